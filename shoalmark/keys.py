@@ -1,0 +1,10 @@
+"""The columns that identify things in survey tables."""
+
+TAXON = ("family", "genus", "species")
+
+# A sample has an address (``sample_url``) and a name. Unlike the address, the name is typed
+# by people: it may be null and two samples may share it.
+SAMPLE_NAME = ("campaignid", "sample")
+
+# Counts and lengths are compared per named sample and taxon.
+SIGHTING = (*SAMPLE_NAME, *TAXON)

@@ -1,0 +1,25 @@
+"""Cutting work into even pieces when it is far larger than its input.
+
+Spark sizes tasks by the bytes that they read. A step that expands or computes a great deal from
+few bytes has to say itself how its rows are to be spread.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def task_count(frame: DataFrame) -> int:
+    """The number of tasks that the session runs after a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt(lots: int, *columns: str) -> Column:
+    """A number below ``lots`` that is spread evenly over the values of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(lots)).cast("int")
+
+
+def every(lots: int) -> Column:
+    """A generator of all numbers below ``lots``, to hand a row to each lot."""
+    return F.explode(F.sequence(F.lit(0), F.lit(lots - 1)))

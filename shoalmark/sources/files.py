@@ -1,0 +1,59 @@
+"""Paths and small notes on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import re
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``; PySpark has no wrapper for them."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of ``names`` under ``folder``, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches ``path`` alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, so that two spellings of one place compare equal."""
+    file_system, located = _locate(spark, str(path))
+    return file_system.makeQualified(located).toString()
+
+
+def completed_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the tables directly under ``folder`` whose writing ran to its end."""
+    file_system, pattern = _locate(spark, child(escape_glob(folder), "*", "_SUCCESS"))
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a line of text, such as how far a job has come."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left at ``path``, if any."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()

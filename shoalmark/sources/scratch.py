@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoalmark.sources.files import child
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if shared is None and not context.master.startswith("local"):
+            raise RuntimeError(
+                f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
+            )
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shoalmark-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the application's folder."""
+    return child(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and cut its lineage."""
+    application_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as a table and read it back.
+
+    Unlike a checkpoint, a table has a size that Spark knows before it plans a join. It is
+    broadcast if it is under the session's limit, sparing the other side a shuffle, and is
+    shuffled if it is not.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
