@@ -219,7 +219,7 @@ def abundance_responses(
         models = checkpoint(_exact_step(moving, samples, blocks, stripes))
         fitted.append(models.filter("converged"))
         moving = models.filter(~F.col("converged"))
-        if moving.count() == 0:
+        if moving.isEmpty():
             ratios = [F.exp(F.col("slopes")[at]).alias(f"{name}_ratio") for at, name in enumerate(_PREDICTORS)]
             baseline = F.exp("intercept").alias("baseline_maxn")
             return stack(*fitted).select(*TAXON, "occupied", baseline, *ratios)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.models.profiles import Profiles, cached_profiles
+from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 from shoalmark.sources.scratch import checkpoint, stage
 
 # First guesses of the centres come from this many profiles, folded into this many dimensions.
@@ -73,7 +73,7 @@ def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFr
         for at, size in enumerate(sizes.tolist())
     ]
     centres = stage(profiles.accumulate(labels.withColumn("scores", F.array(*shares)), clusters))
-    norms = centres.agg(*(F.sum(F.col("weights")[at] ** 2) for at in range(clusters))).first()
+    (norms,) = centres.agg(array_of("sum(pow(weights[{at}], 2))", clusters)).first()
     offsets = np.where(sizes > 0, 1 + np.array(norms), np.inf).tolist()
     squares = F.array(*(offset - 2 * F.col("scores")[at] for at, offset in enumerate(offsets)))
     own = F.get("squares", F.col("cluster"))

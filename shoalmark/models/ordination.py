@@ -3,7 +3,8 @@
 The covariance matrix of the taxa is never formed. A block Krylov method multiplies it with a few
 vectors at a time, one pass over the profiles each, and picks the best directions in the span of
 all vectors so far. The vectors live in a table with a row per taxon; only their small matrix of
-inner products leaves the cluster.
+inner products leaves the cluster. New vectors are described by *recipes*: coefficients on the
+stored ones.
 """
 
 from __future__ import annotations
@@ -14,101 +15,93 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.models.profiles import Profiles, cached_profiles
+from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 from shoalmark.sources.scratch import checkpoint, stage
 
-_SPARE_VECTORS = 4
+_SPARE_VECTORS = 6
 _MIN_PASSES = 3
 _MAX_PASSES = 30
-# Directions and variances this small, relative to 1, are rounding errors.
+# Squared lengths and variances this small, relative to 1, are rounding errors.
 _NOISE = 1e-12
 
 
-def _mix(vectors: Column, recipes: np.ndarray) -> Column:
-    """Linear combinations of an array's elements, one per column of ``recipes``."""
-    return F.transform(
-        F.from_json(F.lit(json.dumps(recipes.T.tolist())), "array<array<double>>"),
-        lambda recipe: F.aggregate(
-            F.zip_with(vectors, recipe, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-        ),
-    )
+def _mix(recipes: np.ndarray) -> Column:
+    """A taxon's element of each vector that a column of ``recipes`` describes."""
+    rows = json.dumps(recipes.T.tolist())
+    product = "aggregate(zip_with(vectors, recipe, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    return F.expr(f"transform(from_json('{rows}', 'array<array<double>>'), recipe -> {product})")
 
 
-def _inner_products(taxa: DataFrame, vectors: Column, width: int) -> np.ndarray:
-    """The ``width`` by ``width`` matrix of inner products of the vectors in an array column."""
-    sums = [f"sum(element * vectors[{at}])" for at in range(width)]
+def _inner_products(taxa: DataFrame, width: int) -> np.ndarray:
+    """The ``width`` by ``width`` matrix of inner products of the stored vectors."""
     rows = (
-        taxa.select(vectors.alias("vectors"))
-        .select("vectors", F.posexplode("vectors").alias("at", "element"))
-        .groupBy("at")
-        .agg(F.expr(f"array({', '.join(sums)})"))
+        taxa.select("vectors", F.posexplode("vectors").alias("position", "element"))
+        .groupBy("position")
+        .agg(array_of("sum(element * vectors[{at}])", width))
         .collect()
     )
     return np.array([products for _, products in sorted(rows)])
 
 
 def _orthonormal(recipes: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Recipes for an orthonormal basis of the span of ``recipes``, whose scale is about 1."""
+    """How to combine ``recipes``, whose scale is about 1, into an orthonormal basis of their span."""
     lengths, directions = np.linalg.eigh(recipes.T @ products @ recipes)
     real = lengths > _NOISE
-    return recipes @ directions[:, real] / np.sqrt(lengths[real])
-
-
-def _centred_scores(profiles: Profiles, vectors: DataFrame, width: int) -> DataFrame:
-    """``Profiles.project`` for the profiles less their mean, which ``vectors`` has as ``mean``."""
-    shifts = vectors.agg(*(F.sum(F.col("mean") * F.col("weights")[at]) for at in range(width)))
-    centred = [F.col("scores")[at] - shift for at, shift in enumerate(shifts.first())]
-    return profiles.project(vectors, width).withColumn("scores", F.array(*centred))
+    return directions[:, real] / np.sqrt(lengths[real])
 
 
-def _random_start(profiles: Profiles, width: int, seed: int) -> DataFrame:
-    """Per taxon its mean and random ``weights``, in proportion to how much it can vary."""
-    scale = F.sqrt(F.sum(F.col("value") ** 2) / profiles.size)
-    draws = (F.xxhash64("column", F.lit(at), F.lit(seed)) / float(2**63) for at in range(width))
-    none = F.array().cast("array<double>")
+def _mean_and_random_start(profiles: Profiles, width: int, seed: int) -> DataFrame:
+    """The mean profile as the first of ``vectors``, and random ``weights`` scaled to each taxon."""
+    draw = f"xxhash64(column, {{at}}, {seed}) / pow(2, 63)"
     return profiles.entries.groupBy("column").agg(
-        (F.sum("value") / profiles.size).alias("mean"),
-        F.array(*(draw * scale for draw in draws)).alias("weights"),
-        none.alias("tried"),
-        none.alias("images"),
+        F.array(F.sum("value") / profiles.size).alias("vectors"),
+        array_of(f"{draw} * sqrt(sum(value * value) / {profiles.size})", width).alias("weights"),
     )
 
 
-def _principal_directions(profiles: Profiles, axes: int, tolerance: float, seed: int) -> DataFrame:
-    """Per taxon its ``mean`` and its ``weights`` on each axis; 0 on an axis without variance."""
-    width, known = axes + _SPARE_VECTORS, 0
-    taxa = stage(_random_start(profiles, width, seed))
-    vectors = F.concat("tried", "images")
+def _with_images(profiles: Profiles, taxa: DataFrame, width: int) -> DataFrame:
+    """Append to ``vectors`` the ``weights`` and their products with the uncentred scatter matrix."""
+    images = profiles.accumulate(profiles.project(taxa, width), width).toDF("column", "images")
+    extended = F.concat("vectors", "weights", "images").alias("vectors")
+    return stage(taxa.join(images, "column").select("column", extended))
+
+
+def _principal_scores(profiles: Profiles, axes: int, tolerance: float, seed: int) -> DataFrame:
+    """Per row its centred ``scores``; they are 0 on an axis along which nothing varies."""
+    width = axes + _SPARE_VECTORS
+    taxa = stage(_mean_and_random_start(profiles, width, seed))
+    tried_at, images_at, stored = [], [], 1
     for passes in range(1, _MAX_PASSES + 1):
-        sums = profiles.accumulate(_centred_scores(profiles, taxa, width), width)
-        images = F.transform("sums", lambda total: total / profiles.size)
-        taxa = stage(
-            taxa.join(sums.withColumnRenamed("weights", "sums"), "column").select(
-                "column",
-                "mean",
-                F.concat("tried", "weights").alias("tried"),
-                F.concat("images", images).alias("images"),
-            )
-        )
-        known += width
-        products = _inner_products(taxa, vectors, 2 * known)
-
-        basis = _orthonormal(np.eye(known), products[:known, :known])
-        variances, rotation = np.linalg.eigh(basis.T @ products[:known, known:] @ basis)
-        leading = [at for at in np.argsort(-variances) if variances[at] > _NOISE]
-        leading = leading[: axes + _SPARE_VECTORS]
+        taxa = _with_images(profiles, taxa, width)
+        tried_at += range(stored, stored + width)
+        images_at += range(stored + width, stored + 2 * width)
+        stored += 2 * width
+        products = _inner_products(taxa, stored)
+
+        unit = np.eye(stored)
+        tried = unit[:, tried_at]
+        images = unit[:, images_at] / profiles.size - np.outer(unit[0], products[0, tried_at])
+        basis = _orthonormal(tried, products)
+        variances, rotation = np.linalg.eigh((tried @ basis).T @ products @ (images @ basis))
+        leading = np.flatnonzero(variances > _NOISE)[::-1][: axes + _SPARE_VECTORS]
         best = basis @ rotation[:, leading]
         # By how much each direction misses being an eigenvector, relative to its variance.
-        residuals = np.vstack([-best, best / variances[leading]])
-        squared_misses = np.diag(residuals.T @ products @ residuals)[:axes]
-        fresh = _orthonormal(residuals, products)
+        misses = images @ best / variances[leading] - tried @ best
+        squared_misses = np.diag(misses.T @ products @ misses)[:axes]
+        fresh = misses @ _orthonormal(misses, products)
         width = fresh.shape[1]
         if width == 0 or (passes >= _MIN_PASSES and squared_misses.max() < tolerance**2):
-            chosen = np.zeros((known, axes))
-            chosen[:, : len(leading)] = best[:, :axes]
-            return taxa.withColumn("weights", _mix(F.col("tried"), chosen))
-        taxa = taxa.withColumn("weights", _mix(vectors, fresh))
-    raise RuntimeError(f"The ordination did not converge in {_MAX_PASSES} passes.")
+            break
+        taxa = taxa.withColumn("weights", _mix(fresh))
+    else:
+        raise RuntimeError(f"The ordination did not converge in {_MAX_PASSES} passes.")
+
+    directions = np.zeros((stored, axes))
+    directions[:, : len(leading)] = tried @ best[:, :axes]
+    shifts = (products[0] @ directions).tolist()
+    centred = F.array(*(F.col("scores")[at] - shift for at, shift in enumerate(shifts)))
+    scores = profiles.project(taxa.withColumn("weights", _mix(directions)), axes)
+    return checkpoint(scores.withColumn("scores", centred))
 
 
 def ordinate_assemblages(
@@ -119,8 +112,7 @@ def ordinate_assemblages(
         raise ValueError("There must be at least one axis.")
     with cached_profiles(metadata, counts) as profiles:
         if profiles.size > 0:
-            directions = _principal_directions(profiles, axes, tolerance, seed)
-            rows = checkpoint(_centred_scores(profiles, directions, axes))
+            rows = _principal_scores(profiles, axes, tolerance, seed)
         else:
             rows = profiles.entries.withColumn("scores", F.array_repeat(F.lit(0.0), axes))
         places = [F.col("scores")[at].alias(f"axis_{at + 1}") for at in range(axes)]

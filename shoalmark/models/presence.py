@@ -26,7 +26,7 @@ def _fitted_probability(training: DataFrame) -> Column:
     """A logistic regression of ``present`` on the features, as an expression."""
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     labelled = training.select(features, F.col("present").cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", tol=1e-10).fit(labelled)
+    model = LogisticRegression(family="binomial", tol=1e-8).fit(labelled)
     terms = (F.col(name) * float(slope) for name, slope in zip(FEATURES, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
     bounded = F.greatest(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS)), F.lit(-_GREATEST_LOG_ODDS))

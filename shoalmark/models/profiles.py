@@ -12,20 +12,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.keys import TAXON
-from shoalmark.operators.abundance import sightings
-from shoalmark.operators.joins import join_on
-from shoalmark.operators.numbering import number_rows
+from shoalmark.operators.numbering import maxn_matrix
 from shoalmark.operators.samples import counted_samples
 from shoalmark.operators.tiles import task_count
-from shoalmark.sources.scratch import checkpoint
 
 # Products with unit vectors are summed as whole numbers of this fraction. The sum then does not
 # depend on the order of the rows, and equal profiles get exactly equal results.
-_UNITS = float(2**60)
+_UNITS = 2**60
+
+
+def array_of(template: str, width: int) -> Column:
+    """An array of one SQL expression per position, which the template refers to as ``{at}``."""
+    return F.expr(f"array({', '.join(template.format(at=at) for at in range(width))})")
 
 
 @dataclass(frozen=True)
@@ -39,38 +40,35 @@ class Profiles:
     def project(self, vectors: DataFrame, width: int) -> DataFrame:
         """Per ``row``, the array ``scores`` of its products with vectors no longer than 1.
 
-        ``vectors`` has, for every ``column``, an array ``weights`` with an element per vector.
+        ``vectors`` has per ``column`` an array ``weights``; a column that it lacks counts as zeros.
         """
-        terms = (F.col("value") * F.col("weights")[at] * _UNITS for at in range(width))
-        scores = F.array(*(F.sum(term.cast("long")) / _UNITS for term in terms))
-        weighted = self.entries.join(vectors.select("column", "weights"), "column")
+        term = f"bigint(value * weights[{{at}}] * {_UNITS})"
+        scores = array_of(f"coalesce(sum({term}), 0) / {_UNITS}", width)
+        weighted = self.entries.join(vectors.select("column", "weights"), "column", "left")
         return weighted.groupBy("row").agg(scores.alias("scores"))
 
     def accumulate(self, rows: DataFrame, width: int) -> DataFrame:
-        """Per ``column``, the array ``weights``: the profiles summed with each of their ``scores``."""
-        sums = (F.sum(F.col("value") * F.col("scores")[at]) for at in range(width))
-        scored = self.entries.join(rows.select("row", "scores").hint("shuffle_hash"), "row")
-        return scored.groupBy("column").agg(F.array(*sums).alias("weights"))
+        """Per ``column``, the array ``weights``: the profiles summed by each of their ``scores``."""
+        scored = self.entries.join(rows.select("row", "scores").hint("merge"), "row")
+        sums = array_of("sum(value * scores[{at}])", width)
+        return scored.groupBy("column").agg(sums.alias("weights"))
 
 
 @contextmanager
 def cached_profiles(metadata: DataFrame, counts: DataFrame) -> Iterator[Profiles]:
     """The profiles of the counted samples that have fish, cached while the block runs.
 
-    Entries stay partitioned by sample, so repeated products do not shuffle them again as long as
-    Spark finds the vectors over taxa small enough to broadcast.
+    Entries stay partitioned and sorted by sample, of which each has at most one per taxon. So
+    repeated products do not shuffle them while the vectors over taxa are small enough to broadcast.
     """
-    samples = number_rows(counted_samples(metadata, "status"), "row", "sample_url")
-    seen = checkpoint(sightings(samples, counts).select("row", *TAXON, "maxn"))
-    taxa = number_rows(seen.groupBy(*TAXON).count(), "column", F.desc("count"), *TAXON)
-    totals = seen.groupBy("row").agg(F.sum("maxn").alias("total"))
+    matrix = maxn_matrix(counted_samples(metadata, "status"), counts)
+    share = F.col("maxn") / F.sum("maxn").over(Window.partitionBy("row"))
     entries = (
-        join_on(join_on(seen, taxa, TAXON, "inner"), totals, ["row"], "inner")
-        .select("row", "column", F.sqrt(F.col("maxn") / F.col("total")).alias("value"))
-        .repartition(task_count(seen), "row")
+        matrix.entries.repartition(task_count(counts), "row")
+        .select("row", "column", F.sqrt(share).alias("value"))
         .persist()
     )
     try:
-        yield Profiles(samples, entries, size=entries.select("row").distinct().count())
+        yield Profiles(matrix.samples, entries, size=entries.select("row").distinct().count())
     finally:
         entries.unpersist()

@@ -16,11 +16,13 @@ from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import is_finite, is_finite_positive
 from shoalmark.functions.numbers import positive_part
 from shoalmark.keys import TAXON
-from shoalmark.operators.abundance import sightings, with_covariates
+from shoalmark.operators.abundance import with_covariates
 from shoalmark.operators.catalogue import MM_PER_CM
 from shoalmark.operators.joins import join_on
+from shoalmark.operators.numbering import MaxnMatrix, maxn_matrix
 from shoalmark.operators.samples import POSITION, distinct_samples
 from shoalmark.operators.validation import clean_metadata
+from shoalmark.sources.parallel import concurrently
 from shoalmark.sources.scratch import stage
 
 _CLASS_CLUES = ("place", "depth", "temperature", "company")
@@ -35,28 +37,33 @@ _COMPANY_SHARPNESS = 2
 _PRIOR_SIGHTINGS = 1.0
 _UNSURPRISING_DEVIATIONS = 2.0
 
+_WATERS = ("deep", "warm")
 
-def _described_sightings(metadata: DataFrame, counts: DataFrame, covariates: DataFrame) -> DataFrame:
+
+def _described_samples(metadata: DataFrame, covariates: DataFrame) -> DataFrame:
+    """Each sample's region, and how ``deep`` and ``warm`` it is in units of one band."""
     samples = distinct_samples(clean_metadata(metadata), "campaignid", *POSITION, "depth_m")
     north, east = (F.floor(F.col(name) / _REGION_DEGREES) for name in POSITION)
     is_placed = is_latitude("latitude_dd") & is_longitude("longitude_dd")
-    described = with_covariates(samples, covariates).select(
+    deep = F.when(is_finite_positive("depth_m"), F.log("depth_m") * _BANDS_PER_LOG_DEPTH)
+    return with_covariates(samples, covariates).select(
         "sample_url",
         "campaignid",
         F.when(is_placed, north * 360 + east).alias("place"),
-        F.when(is_finite_positive("depth_m"), F.log("depth_m") * _BANDS_PER_LOG_DEPTH).alias("deep"),
+        deep.alias("deep"),
         F.when(is_finite("sst_c"), F.col("sst_c") / _BAND_DEGREES_C).alias("warm"),
     )
-    return sightings(described, counts)
 
 
-def _with_classes(seen: DataFrame) -> DataFrame:
-    """Add the bands; ``company`` is the kind of water that the sample's other taxa prefer."""
-    liking = seen.groupBy(*TAXON).agg(F.avg("deep").alias("likes_deep"), F.avg("warm").alias("likes_warm"))
-    seen = join_on(seen, stage(liking.dropna(subset=["likes_deep", "likes_warm"])), TAXON, "left")
-    in_sample = seen.groupBy("sample_url").agg(
+def _classified(matrix: MaxnMatrix) -> DataFrame:
+    """Each sighting's classes; ``company`` is the water that the sample's other taxa prefer."""
+    waters = matrix.samples.select("row", "place", *_WATERS)
+    seen = stage(matrix.entries.join(waters, "row", "left"))
+    likings = seen.groupBy("column").agg(*(F.avg(kind).alias(f"likes_{kind}") for kind in _WATERS))
+    seen = seen.join(stage(likings.dropna()), "column", "left")
+    in_sample = seen.groupBy("row").agg(
         F.count("likes_deep").alias("voters"),
-        *(F.sum(f"likes_{kind}").alias(f"all_like_{kind}") for kind in ("deep", "warm")),
+        *(F.sum(f"likes_{kind}").alias(f"all_like_{kind}") for kind in _WATERS),
     )
 
     def others_like(kind: str) -> Column:
@@ -65,11 +72,8 @@ def _with_classes(seen: DataFrame) -> DataFrame:
         mean = F.try_divide(F.col(f"all_like_{kind}") - F.coalesce(own, F.lit(0.0)), others)
         return F.floor(mean * _COMPANY_SHARPNESS)
 
-    return join_on(seen, in_sample, ["sample_url"], "inner").select(
-        "sample_url",
-        "campaignid",
-        *TAXON,
-        "maxn",
+    return join_on(seen, in_sample, ["row"], "left").select(
+        *matrix.entries.columns,
         "place",
         F.floor("deep").alias("depth"),
         F.floor("warm").alias("temperature"),
@@ -78,38 +82,50 @@ def _with_classes(seen: DataFrame) -> DataFrame:
 
 
 def _class_surprises(seen: DataFrame) -> DataFrame:
-    """The ``surprise`` of meeting each taxon in each ``class`` of each ``clue``."""
+    """The ``surprise`` of meeting each taxon in each ``class`` of each ``clue``, if there is any."""
     tallies = stage(
-        seen.unpivot(list(TAXON), list(_CLASS_CLUES), "clue", "class")
-        .dropna(subset="class")
-        .groupBy("clue", "class", *TAXON)
+        seen.unpivot("column", list(_CLASS_CLUES), "clue", "class")
+        .dropna()
+        .groupBy("clue", "class", "column")
         .agg(F.count("*").alias("met"))
     )
-    margins = {"in_class": ["clue", "class"], "of_taxon": ["clue", *TAXON], "in_all": ["clue"]}
+    margins = {"in_class": ["clue", "class"], "of_taxon": ["clue", "column"], "in_all": ["clue"]}
     table = tallies
     for name, keys in margins.items():
         others = tallies.groupBy(*keys).agg((F.sum("met") - 1).alias(name))
-        table = join_on(table, others, keys, "inner")
+        table = join_on(table, others, keys, "left")
     expected = F.col("of_taxon") * F.try_divide("in_class", "in_all")
     rarity = F.log((expected + _PRIOR_SIGHTINGS) / (F.col("met") - 1 + _PRIOR_SIGHTINGS))
-    return table.filter(rarity > 0).select("clue", "class", *TAXON, rarity.alias("surprise"))
+    return table.filter(rarity > 0).select("clue", "class", "column", rarity.alias("surprise"))
+
+
+def _with_class_surprises(samples: DataFrame, counts: DataFrame) -> DataFrame:
+    matrix = maxn_matrix(samples, counts)
+    scored = stage(_classified(matrix))
+    surprises = stage(_class_surprises(scored))
+    for clue in _CLASS_CLUES:
+        of_clue = surprises.filter(F.col("clue") == clue).drop("clue")
+        named = of_clue.withColumnsRenamed({"class": clue, "surprise": f"{clue}_surprise"})
+        scored = scored.join(named, [clue, "column"], "left")
+    names = matrix.samples.select("row", "sample_url", "campaignid")
+    return scored.join(names, "row", "left").join(matrix.taxa, "column", "left")
 
 
 def _size_surprises(lengths: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per sample and taxon, how odd the fish's mean size is for the taxon and its catalogued maximum."""
-    measured = lengths.filter(is_finite_positive("length_mm")).withColumn("size", F.log("length_mm"))
-    usual = measured.groupBy(*TAXON).agg(F.avg("size").alias("usual"), F.stddev("size").alias("spread"))
+    """The sightings whose mean size is odd for the taxon or above its catalogued maximum."""
+    measured, size = lengths.filter(is_finite_positive("length_mm")), F.log("length_mm")
+    usual = measured.groupBy(*TAXON).agg(F.avg(size).alias("usual"), F.stddev(size).alias("spread"))
     limits = (
         catalogue.filter(is_finite_positive("length_max_cm"))
         .groupBy(*TAXON)
         .agg(F.log(F.max("length_max_cm") * MM_PER_CM).alias("limit"))
     )
-    sizes = measured.groupBy("sample_url", *TAXON).agg(F.avg("size").alias("size"))
+    sizes = measured.groupBy("sample_url", *TAXON).agg(F.avg(size).alias("size"))
     deviations = F.try_divide(F.abs(F.col("size") - F.col("usual")), "spread")
     excess = F.try_divide(F.col("size") - F.col("limit"), "spread")
     oddness = positive_part(deviations - _UNSURPRISING_DEVIATIONS) + positive_part(excess)
     return (
-        join_on(sizes, join_on(usual, limits, TAXON, "left"), TAXON, "inner")
+        join_on(sizes, join_on(usual, limits, TAXON, "left"), TAXON, "left")
         .filter(oddness > 0)
         .select("sample_url", *TAXON, F.log1p(oddness * oddness).alias("size_surprise"))
     )
@@ -123,29 +139,35 @@ def score_sightings(
     catalogue: DataFrame,
 ) -> DataFrame:
     """Every sighting in a known sample, with a surprise per clue and their sum, ``suspicion``."""
-    seen = stage(_with_classes(stage(_described_sightings(metadata, counts, covariates))))
-    surprises = stage(_class_surprises(seen))
-    scored = join_on(seen, _size_surprises(lengths, catalogue), ["sample_url", *TAXON], "left")
-    for clue in _CLASS_CLUES:
-        of_clue = surprises.filter(F.col("clue") == clue).drop("clue")
-        named = of_clue.withColumnsRenamed({"class": clue, "surprise": f"{clue}_surprise"})
-        scored = join_on(scored, named, [clue, *TAXON], "left")
-    columns = [f"{clue}_surprise" for clue in CLUES]
-    strongest = F.greatest(
-        *(F.struct(F.col(f"{clue}_surprise").alias("by"), F.lit(clue).alias("clue")) for clue in CLUES)
+    by_class, by_size = concurrently(
+        counts.sparkSession,
+        [
+            lambda: _with_class_surprises(_described_samples(metadata, covariates), counts),
+            lambda: stage(_size_surprises(lengths, catalogue)),
+        ],
     )
-    return scored.fillna(0.0, columns).select(
-        "sample_url",
-        "campaignid",
-        *TAXON,
-        "maxn",
-        sum(map(F.col, columns)).alias("suspicion"),
-        F.when(strongest["by"] > 0, strongest["clue"]).alias("main_clue"),
-        *columns,
+    columns = {clue: f"{clue}_surprise" for clue in CLUES}
+    labelled = [
+        F.struct(F.col(column).alias("surprise"), F.lit(clue).alias("clue"))
+        for clue, column in columns.items()
+    ]
+    strongest = F.greatest(*labelled)
+    return (
+        join_on(by_class, by_size, ["sample_url", *TAXON], "left")
+        .fillna(0.0, list(columns.values()))
+        .select(
+            "sample_url",
+            "campaignid",
+            *TAXON,
+            "maxn",
+            sum(map(F.col, columns.values())).alias("suspicion"),
+            F.when(strongest["surprise"] > 0, strongest["clue"]).alias("main_clue"),
+            *columns.values(),
+        )
     )
 
 
-def most_suspect(scored: DataFrame, per_campaign: int = 20, min_suspicion: float = 3.0) -> DataFrame:
+def most_suspect(scored: DataFrame, per_campaign: int, min_suspicion: float) -> DataFrame:
     """Each campaign's most suspect sightings, by ``position``, for the team that has the videos."""
     ranking = Window.partitionBy("campaignid").orderBy(F.desc("suspicion"), "sample_url", *TAXON)
     return (

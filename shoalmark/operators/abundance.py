@@ -129,7 +129,7 @@ def by_year(metadata: DataFrame, counts: DataFrame, genus: str, species: str) ->
 
 def top_taxa(metadata: DataFrame, counts: DataFrame, per_campaign: int = 10) -> DataFrame:
     """Each campaign's most abundant taxa, with their share of all its fish."""
-    per_taxon = (
+    per_taxon = checkpoint(
         sightings(counted_samples(metadata, "campaignid"), counts)
         .groupBy("campaignid", *TAXON)
         .agg(F.sum("maxn").alias("individuals"), F.count("*").alias("occupied"))

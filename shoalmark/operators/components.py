@@ -1,46 +1,77 @@
 """Connected components of a graph that is held as a table of edges.
 
-Every node joins the neighbour, or itself, with the least hash; the graph of these groups is
-contracted again under a new hash until no edge is left. Each pass shrinks the graph by a constant
-factor on average, so even a long chain takes a logarithmic number of ever cheaper passes. See
-Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+Every node joins the node with the least hash that it is known to be connected to, and the graph
+of these groups is contracted again under a new hash until no edge is left. Even if only direct
+neighbours were known, each pass would shrink the graph by a constant factor on average (Boegeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020). Here each bounded chunk
+of edges is first solved where it lies, so edges that are stored near each other take one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.joins import join_on
 from shoalmark.sources.scratch import checkpoint
 
+# Half a million edges, at Arrow's default batch size.
+_BATCHES_PER_CHUNK = 50
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node below ``nodes``, the least node that the edges connect it to."""
+    least = np.arange(nodes)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each chunk of edges, the node of least hash in its part of the chunk."""
+    for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
+        ends = np.concatenate([chunk["a"], chunk["b"]])
+        hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+        nodes, first, position = np.unique(ends, return_index=True, return_inverse=True)
+        by_hash = np.argsort(hashes[first])
+        least = _least_connected(*np.argsort(by_hash)[position].reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes[by_hash], "candidate": nodes[by_hash][least]})
+
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("a", "b")
+    hashed = partial(F.xxhash64, F.lit(seed))
     return (
-        edges.withColumn("node", F.explode(ends))
-        .withColumn("candidate", F.explode(ends))
+        edges.select("a", "b", hashed("a").alias("hash_a"), hashed("b").alias("hash_b"))
+        .mapInArrow(_local_leaders, "node long, candidate long")
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("component"))
+        .agg(F.min_by("candidate", hashed("candidate")).alias("component"))
     )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+        edges = join_on(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner")
     ends = ("leader_a", "leader_b")
     between_groups = edges.filter(F.col("leader_a") != F.col("leader_b"))
     return between_groups.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` for each ``node`` of the edges, which have integer ends ``a`` and ``b``.
+    """A ``component`` for each ``node`` of the edges, which have long ends ``a`` and ``b``.
 
     A component is labelled by one of its own nodes.
     """
     passes = []
-    edges = checkpoint(edges)
-    while not passes or edges.count() > 0:
+    edges = checkpoint(edges.distinct())
+    while not passes or not edges.isEmpty():
         passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
         edges = checkpoint(_contract(edges, passes[-1]))
 

@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.names import scientific_name
-from shoalmark.operators.abundance import sightings
-from shoalmark.operators.joins import join_on
-from shoalmark.operators.numbering import number_rows
+from shoalmark.operators.numbering import maxn_matrix
 from shoalmark.operators.samples import counted_samples
 from shoalmark.operators.tiles import dealt, task_count
-from shoalmark.sources.scratch import checkpoint
+from shoalmark.sources.scratch import stage
 
 _NAMES_PER_BLOCK = 2048
 _SAMPLES_PER_STRIPE = 50_000
@@ -47,18 +45,17 @@ def _multiply_tile(tile: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("id_a", "id_b", "together"), np.hstack(sums))))
 
 
-def _shared_samples(occupancy: DataFrame, sample_count: int, block_size: int) -> DataFrame:
-    """``together`` for each ``id_a`` below ``id_b``, from distinct rows of sample and ``id``."""
-    stripes = max(task_count(occupancy), math.ceil(sample_count / _SAMPLES_PER_STRIPE))
-    block = F.call_function("div", F.col("id"), F.lit(block_size)).alias("block")
-    lists = occupancy.groupBy("sample_url", block).agg(F.collect_list("id"))
-    lists_a, lists_b = (lists.toDF("sample_url", f"block_{side}", f"ids_{side}") for side in "ab")
+def _shared_samples(entries: DataFrame, sample_count: int, block_size: int) -> DataFrame:
+    """``together``, the number of shared rows, for each column ``id_a`` below ``id_b``."""
+    stripes = max(task_count(entries), math.ceil(sample_count / _SAMPLES_PER_STRIPE))
+    lists = entries.groupBy("row", F.expr(f"column div {block_size}")).agg(F.collect_list("column"))
+    lists_a, lists_b = (lists.toDF("row", f"block_{side}", f"ids_{side}") for side in "ab")
     tile = ["block_a", "block_b", "stripe"]
     return (
-        join_on(lists_a, lists_b, ["sample_url"], "inner")
+        lists_a.join(lists_b.hint("merge"), "row")
         .filter(F.col("block_a") <= F.col("block_b"))
-        .withColumn("stripe", dealt(stripes, "sample_url"))
-        .drop("sample_url")
+        .withColumn("stripe", dealt(stripes, "row"))
+        .repartition(stripes, *tile)
         .groupBy(*tile)
         .applyInArrow(_multiply_tile, "id_a long, id_b long, together long")
         .groupBy("id_a", "id_b")
@@ -70,16 +67,15 @@ def name_cooccurrence(
     metadata: DataFrame, counts: DataFrame, names_per_block: int = _NAMES_PER_BLOCK
 ) -> DataFrame:
     """Each pair of scientific names that share a counted sample, with Jaccard index and lift."""
-    samples = counted_samples(metadata)
-    sample_count = samples.count()
     named = counts.withColumn("name", scientific_name())
-    occupancy = checkpoint(sightings(samples, named, by=["name"]).drop("maxn"))
-    names = number_rows(occupancy.groupBy("name").count(), "id", F.desc("count"), "name")
+    matrix = maxn_matrix(counted_samples(metadata), named, by=["name"])
+    sample_count, entries = matrix.samples.count(), stage(matrix.entries.drop("maxn"))
+    names = stage(entries.groupBy("column").count().join(matrix.taxa, "column"))
 
-    pairs = _shared_samples(occupancy.join(names, "name"), sample_count, names_per_block)
+    pairs = _shared_samples(entries, sample_count, names_per_block)
     for side in "ab":
-        member = names.select(F.col("id").alias(f"id_{side}"), F.struct("name", "count").alias(side))
-        pairs = pairs.join(member, f"id_{side}")
+        members = names.select("column", F.struct("name", "count")).toDF(f"id_{side}", side)
+        pairs = pairs.join(members, f"id_{side}")
     first, second, together = F.least("a", "b"), F.greatest("a", "b"), F.col("together")
     in_first, in_second = first["count"], second["count"]
     return pairs.select(

@@ -10,16 +10,17 @@ one campaign can be replaced without looking at another.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.numbers import positive_part
-from shoalmark.keys import SAMPLE_NAME, SIGHTING, TAXON
+from shoalmark.keys import SAMPLE_NAME, TAXON
 from shoalmark.operators.catalogue import count_exceeded_limits, large_bodied_carnivores
 from shoalmark.operators.joins import join_on, mark_match, stack
-from shoalmark.operators.reconcile import count_tallies, length_totals
+from shoalmark.operators.reconcile import all_sightings, counts_with_totals
 from shoalmark.operators.samples import link_columns, sample_records, weigh_facts
 from shoalmark.operators.validation import (
     lengths_not_uploaded,
@@ -27,6 +28,8 @@ from shoalmark.operators.validation import (
     was_counted,
     was_measured,
 )
+from shoalmark.sources.parallel import concurrently
+from shoalmark.sources.scratch import stage
 
 # Columns that say what a row's terms are about, and so are kept apart rather than summed.
 _QUALIFIERS = ("count", "stereo_maxn", "is_carnivore")
@@ -100,19 +103,17 @@ def of_counts(
     A count without measured fish adds no shortfall. With a catalogue, rows are also told apart
     by ``is_carnivore``, so that one pairing of counts and lengths serves five scores.
     """
-    paired = join_on(
-        count_tallies(metadata, counts, within),
-        length_totals(metadata, lengths, within),
-        [*within, *SIGHTING],
-        "left",
-    )
+    keep = []
     if catalogue is not None:
-        paired = mark_match(paired, large_bodied_carnivores(catalogue), TAXON, "is_carnivore")
+        counts = mark_match(counts, large_bodied_carnivores(catalogue), TAXON, "is_carnivore")
+        keep = ["is_carnivore"]
     gap = (F.col("number_length") - F.col("count")) * F.col("comparisons")
     return _terms(
-        paired,
+        counts_with_totals(metadata, counts, lengths, keep, within),
         within,
-        *(name for name in _QUALIFIERS if name in paired.columns),
+        "count",
+        "stereo_maxn",
+        *keep,
         count_rows=F.col("count_rows"),
         checks=F.col("checks"),
         surplus=positive_part(gap),
@@ -125,9 +126,6 @@ def of_all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame)
 
     Length totals have no sample address, so success flags are looked up by sample name.
     """
-    paired = join_on(
-        count_tallies(metadata, counts), length_totals(metadata, lengths), SIGHTING, "full"
-    )
     successes = (
         metadata.filter(was_counted() & was_measured())
         .groupBy(*SAMPLE_NAME)
@@ -137,7 +135,7 @@ def of_all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame)
     rows = F.col("count_rows")
     gap = F.when(rows.isNull(), measured).otherwise((measured - F.col("count")) * rows)
     return _terms(
-        join_on(paired, successes, SAMPLE_NAME, "left"),
+        join_on(all_sightings(metadata, counts, lengths), successes, SAMPLE_NAME, "left"),
         (),
         "count",
         count_rows=rows,
@@ -180,12 +178,16 @@ def of_survey(
     catalogue: DataFrame,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The condensed evidence for all ten scores."""
-    evidence = stack(
-        of_metadata(metadata, within),
-        of_sample_names(metadata, {"count": counts, "length": lengths}, within),
-        of_taxa(metadata, counts, catalogue, within),
-        of_counts(metadata, counts, lengths, catalogue, within),
-        of_sizes(metadata, lengths, catalogue, within),
-    )
-    return condense(evidence, within)
+    """Gather and store the evidence for all ten scores. The five sides run as concurrent jobs."""
+    sides = [
+        partial(of_counts, metadata, counts, lengths, catalogue),
+        partial(of_sizes, metadata, lengths, catalogue),
+        partial(of_taxa, metadata, counts, catalogue),
+        partial(of_sample_names, metadata, {"count": counts, "length": lengths}),
+        partial(of_metadata, metadata),
+    ]
+
+    def gather(side: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+        return stage(condense(side(within), within))
+
+    return stack(*concurrently(metadata.sparkSession, [partial(gather, side) for side in sides]))

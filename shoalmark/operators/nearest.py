@@ -114,7 +114,7 @@ def nearest_in_cells(
             places = checkpoint(with_match(places, searches, ["cell"]))
         visited = checkpoint(
             join_on(searches, _cell_contents(places, cell_m), ["cell"], "inner")
-            .filter(at_best <= within_m)
+            .filter((at_best <= within_m) | F.col("best").isNotNull())
             .groupBy(*origin)
             .agg(
                 F.min(F.least(found, F.col("best"))).alias("best"),
@@ -124,6 +124,6 @@ def nearest_in_cells(
         hopes = F.filter("hopes", lambda h: F.col("best").isNull() | (h["bound"] < F.col("best")))
         results.append(visited.filter(F.col("best").isNotNull() & (F.size(hopes) == 0)))
         searches = visited.select(*origin, "best", F.explode(hopes["sub_cell"]).alias("cell"))
-        if searches.count() == 0:
+        if searches.isEmpty():
             return stack(*results).select("search", "best.label", "best.distance")
         cell_m /= _SPLITS_PER_AXIS

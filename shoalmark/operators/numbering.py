@@ -1,17 +1,46 @@
-"""Whole-number ids for rows, to stand in for wide keys in iterative and numeric work."""
+"""Whole-number ids for samples and taxa, to stand in for their names in numeric work."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.sources.scratch import stage
+from shoalmark.keys import TAXON
+from shoalmark.operators.joins import join_on
+from shoalmark.sources.scratch import stage_all
 
 
-def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Add a unique id that follows ``order`` and is consecutive within each partition.
+def with_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique id that is consecutive within each partition.
 
-    ``order`` must tell all rows apart, so that a retried task numbers its rows as before. The
-    result is stored, so that every later use sees the same ids.
+    The rows must be sorted within partitions, so that a retried task numbers them as before, and
+    the result must be stored before it is used twice.
     """
-    return stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+class MaxnMatrix(NamedTuple):
+    """MaxN as a sparse matrix: ``entries`` has ``row``, ``column`` and a positive ``maxn``."""
+
+    samples: DataFrame
+    taxa: DataFrame
+    entries: DataFrame
+
+
+def maxn_matrix(samples: DataFrame, counts: DataFrame, by: Sequence[str] = TAXON) -> MaxnMatrix:
+    """Give the distinct ``samples`` a ``row`` each, and the taxa a ``column``, commonest first."""
+    positive = counts.filter(F.col("count") > 0)
+    taxa = positive.groupBy(*by).count().orderBy(F.desc("count"), *by).drop("count")
+    samples, taxa = stage_all(
+        with_ids(samples.sortWithinPartitions("sample_url"), "row"), with_ids(taxa, "column")
+    )
+    numbered = join_on(positive, taxa, by, "inner").select("sample_url", "column", "count")
+    entries = (
+        join_on(numbered, samples.select("sample_url", "row"), ["sample_url"], "inner")
+        .groupBy("row", "column")
+        .agg(F.max("count").alias("maxn"))
+    )
+    return MaxnMatrix(samples, taxa, entries)

@@ -18,10 +18,10 @@ from shoalmark.operators.nearest import (
     with_cartesian,
     with_cells_in_reach,
 )
-from shoalmark.operators.numbering import number_rows
+from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import POSITION, distinct_samples, located
 from shoalmark.operators.validation import FISHED, NO_TAKE
-from shoalmark.sources.scratch import checkpoint
+from shoalmark.sources.scratch import checkpoint, stage
 
 _CELLS_PER_DISTRICT = 8
 
@@ -91,7 +91,7 @@ def _linked_cells(samples: DataFrame, cells: DataFrame, cell_m: float, link_m: f
         .drop("label")
     )
     found = nearest_in_cells(searches, places, cell_m, link_m).select("search.a", "search.b")
-    return stack(neighbours.filter("leads_are_linked").select("a", "b"), found.distinct())
+    return stack(neighbours.filter("leads_are_linked").select("a", "b"), found)
 
 
 def site_clusters(metadata: DataFrame, link_m: float = 250.0) -> DataFrame:
@@ -110,7 +110,7 @@ def site_clusters(metadata: DataFrame, link_m: float = 250.0) -> DataFrame:
         F.count("*").alias("samples"),
         *bounding_box(),
     )
-    cells = number_rows(occupied, "node", "home")
+    cells = stage(with_ids(occupied.sortWithinPartitions("home"), "node"))
     components = connected_components(_linked_cells(samples, cells, cell_m, link_m))
     cells = cells.join(components, "node", "left").withColumn("site", F.coalesce("component", "node"))
     sites = cells.groupBy("site").agg(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.hashing import FINGERPRINT, fingerprint
 from shoalmark.functions.missing import is_present, strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage, positive_part
 from shoalmark.keys import SAMPLE_NAME, SIGHTING, TAXON
@@ -20,43 +21,62 @@ from shoalmark.operators.validation import (
 )
 
 
-def length_totals(metadata: DataFrame, lengths: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def _pooled_lengths(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    fish = F.col("number") * F.col("copies")
+    measured = is_present("length_mm")
+    return weighed.groupBy(*keys).agg(
+        strict_sum(fish).alias("stereo_maxn"),
+        strict_sum(fish, where=measured).alias("number_length"),
+        F.bool_or(measured).alias("has_measurements"),
+    )
+
+
+def _tallied_counts(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    copies = F.col("copies")
+    return weighed.groupBy(*keys, "count").agg(
+        F.sum(copies).alias("count_rows"),
+        sum_or_zero(copies * F.col("measured_copies")).alias("checks"),
+        sum_or_zero(copies * F.col("complete_copies")).alias("comparisons"),
+    )
+
+
+def length_totals(metadata: DataFrame, lengths: DataFrame) -> DataFrame:
     """The fish in the length data per named sample and taxon.
 
     ``stereo_maxn`` includes 3D points, fish that were located but not measured, and
     ``number_length`` leaves them out. A total is null if it has no rows or a row without a
     number; ``has_measurements`` tells these apart. Samples that share a name are pooled.
     """
-    fish = F.col("number") * F.col("copies")
-    measured = is_present("length_mm")
-    return (
-        weigh_facts(lengths, metadata, within)
-        .groupBy(*within, *SIGHTING)
-        .agg(
-            strict_sum(fish).alias("stereo_maxn"),
-            strict_sum(fish, where=measured).alias("number_length"),
-            F.bool_or(measured).alias("has_measurements"),
-        )
-    )
+    return _pooled_lengths(weigh_facts(lengths, metadata), SIGHTING)
 
 
-def count_tallies(metadata: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Count rows collapsed to one per named sample, taxon and count, with their weights.
+def counts_with_totals(
+    metadata: DataFrame,
+    counts: DataFrame,
+    lengths: DataFrame,
+    keep: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Each distinct ``count`` of a named sample and taxon, with its ``length_totals`` and weights.
 
-    ``count_rows`` is the number of rows. A row is checked against its total once per metadata
+    ``count_rows`` is the number of such rows. A row is checked against its total once per metadata
     row that reports a successful measurement (``checks``), and compared with its measured fish
     once per metadata row that reports a successful count as well (``comparisons``).
+
+    This is the largest join in scoring, so sample and taxon go into it as a fingerprint. Only
+    the campaign and the columns in ``keep`` and ``within`` come out again.
     """
-    copies = F.col("copies")
-    return (
-        weigh_facts(counts, metadata, within)
-        .groupBy(*within, *SIGHTING, "count")
-        .agg(
-            F.sum(copies).alias("count_rows"),
-            sum_or_zero(copies * F.col("measured_copies")).alias("checks"),
-            sum_or_zero(copies * F.col("complete_copies")).alias("comparisons"),
-        )
-    )
+    sighting = fingerprint([*within, *SIGHTING])
+    carried = [*within, "campaignid", *keep]
+    tallies = _tallied_counts(weigh_facts(counts, metadata, within), [*sighting, *carried])
+    totals = _pooled_lengths(weigh_facts(lengths, metadata, within), sighting)
+    return tallies.join(totals, list(FINGERPRINT), "left").drop(*FINGERPRINT)
+
+
+def all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Like ``counts_with_totals``, but with names, and with the totals that have no count."""
+    tallies = _tallied_counts(weigh_facts(counts, metadata), SIGHTING)
+    return join_on(tallies, length_totals(metadata, lengths), SIGHTING, "full")
 
 
 def reconcile_counts(metadata: DataFrame, counts: DataFrame, lengths: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def refine_until_decided(
         undecided = examined.filter("undecided").select(
             *keys, "bin", F.col("low").alias("start"), F.col("high").alias("end")
         )
-        if undecided.count() == 0:
+        if undecided.isEmpty():
             return examined
         finer = (
             join_on(binned_rows, stage(undecided), [*keys, "bin"], "inner")

@@ -19,9 +19,10 @@ from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
 from shoalmark.sources import files, schemas
 from shoalmark.sources.layered import LayeredTable
-from shoalmark.sources.scratch import stage
+from shoalmark.sources.parallel import concurrently
+from shoalmark.sources.scratch import stage, stage_all
 from shoalmark.sources.stores import FactStore, MetadataStore
-from shoalmark.sources.tables import Survey, SurveyFolder, concurrently, save_table
+from shoalmark.sources.tables import Survey, SurveyFolder, save_table
 
 
 def metadata_revision_upsert(
@@ -67,7 +68,7 @@ def _updated_part(folder: SurveyFolder, campaigns: DataFrame) -> Survey:
     )
     parts = [with_match(metadata, campaigns, ["campaignid"])]
     parts += [facts_of_campaigns(facts, metadata, campaigns) for facts in updated]
-    return Survey(*concurrently(folder.spark, [partial(stage, part) for part in parts]))
+    return Survey(*stage_all(*parts))
 
 
 def scorecard_refresh(
@@ -81,15 +82,21 @@ def scorecard_refresh(
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
-    starting = evidence.of_survey(*folder.survey, folder.catalogue)
     path = files.child(output_dir, "scorecard_evidence")
-    stored = LayeredTable(spark, path, ["campaignid"], starting.schema)
-    if not stored.exists():
-        save_table(scorecard_from_evidence(stored.put(starting)), output_dir, SCORECARD)
-
-    changes = (folder.revisions, folder.count_uploads, folder.length_uploads)
-    campaigns = stage(touched_campaigns(folder.metadata, *changes))
-    fresh = evidence.of_survey(*_updated_part(folder, campaigns), folder.catalogue)
-    # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
-    stored.put(stack(fresh, campaigns))
+    stored = LayeredTable(spark, path, ["campaignid"])
+    survey, catalogue = folder.survey, folder.catalogue
+
+    def save_starting_scorecard() -> None:
+        if not stored.exists():
+            rows = stored.put(evidence.of_survey(*survey, catalogue))
+            save_table(scorecard_from_evidence(rows), output_dir, SCORECARD)
+
+    def gather_changes() -> DataFrame:
+        changes = (folder.revisions, folder.count_uploads, folder.length_uploads)
+        campaigns = stage(touched_campaigns(folder.metadata, *changes))
+        # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
+        return stack(evidence.of_survey(*_updated_part(folder, campaigns), catalogue), campaigns)
+
+    _, fresh = concurrently(spark, [save_starting_scorecard, gather_changes])
+    stored.put(fresh)
     return save_table(scorecard_from_evidence(stored.read()), output_dir, SCORECARD)

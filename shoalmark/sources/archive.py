@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.sources import files
+from shoalmark.sources.parallel import concurrently
 from shoalmark.sources.schemas import Table
-from shoalmark.sources.tables import SURVEY_TABLES, Survey, concurrently, read_saved, table_path
+from shoalmark.sources.tables import SURVEY_TABLES, Survey, read_saved, table_path
 
 _PARTITION = "synthesis"
 

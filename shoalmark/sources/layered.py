@@ -40,15 +40,23 @@ class LayeredTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: StructType,
+        schema: StructType | None = None,
         max_layers: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.schema = schema
+        self._schema = schema
         self.max_layers = max_layers
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, or else those that were first written."""
+        if self._schema is None:
+            first = files.child(self.path, self._live_layers()[0].folder_name)
+            self._schema = self.spark.read.parquet(first).schema
+        return self._schema
+
     def _live_layers(self, as_of: int | None = None) -> list[_Layer]:
         names = map(_FOLDER_NAME.fullmatch, files.completed_tables(self.spark, self.path))
         layers = sorted(_Layer(int(name[1]), name[2] == "full") for name in names if name)
@@ -79,6 +87,8 @@ class LayeredTable:
         takes the place of its first attempt.
         """
         layers = self._live_layers()
+        if not layers and self._schema is None:
+            self._schema = rows.schema
         if version is None:
             version = layers[-1].version + 1 if layers else 0
         changes = _Layer(version, is_full=False)

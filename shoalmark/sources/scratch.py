@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.sources.files import child
+from shoalmark.sources.parallel import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,3 +52,8 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """``stage`` several independent frames at once."""
+    return concurrently(frames[0].sparkSession, [partial(stage, frame) for frame in frames])

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from functools import cached_property, partial
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from shoalmark.sources import files, schemas, scratch
+from shoalmark.sources.parallel import concurrently
 from shoalmark.sources.schemas import Table
 
-Result = TypeVar("Result")
-
 
 class MissingColumnsError(ValueError):
     """A stored table lacks columns that its declaration requires."""
@@ -98,13 +95,6 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a handful of independent Spark actions at once, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def save_tables(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
     """``save_table`` for several tables, given by name."""
     spark = next(iter(tables.values())).sparkSession

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shoalmark.session import build_session
+from tests.builders import messy_survey, write_folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,3 +31,13 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("messy"), **messy_survey(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))

@@ -25,11 +25,15 @@ JOBS_WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
 
 
 def run_sql(sql, data_dir):
-    """Run a statement in DuckDB, with each table of the folder as a view."""
+    """Run a statement in DuckDB on the tables of a folder.
+
+    Tables are loaded first: on a view, DuckDB trusts Parquet statistics, which leave out NaN.
+    """
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE TABLE {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
