@@ -18,4 +18,5 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     """
     # A hash skips nulls, so (null, 'a') and ('a', null) have to be told apart separately.
     parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {parts})").alias(half) for seed, half in enumerate(FINGERPRINT)]
+    halves = enumerate(FINGERPRINT)
+    return [F.expr(f"xxhash64({seed}, {parts})").alias(half) for seed, half in halves]

@@ -30,3 +30,8 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 def positive_part(value: Column) -> Column:
     """The value where it is above zero, and 0 otherwise, also for a null."""
     return F.greatest(value, F.lit(0))
+
+
+def clamp(value: Column, reach: float) -> Column:
+    """The nearest number to ``value`` that is at most ``reach`` from zero."""
+    return F.greatest(F.least(value, F.lit(reach)), F.lit(-reach))

@@ -1,19 +1,15 @@
 """A Poisson regression per taxon of MaxN on depth, temperature and reef cover, absences included.
 
-With the intercept profiled out, a taxon with Y fish in all, whose fish sum the predictors to s,
-has the penalised log-likelihood
-
-    b.s - Y log Z(b) - |b|^2 / 2,    where Z(b) is the sum over all samples of exp(b.x).
-
-So the counts are read once, for Y and s, and no zero is ever made. Newton's method needs Z and
-two moments of x at each taxon's current slopes b. Spark computes those in tiles of a block of
-taxa by a stripe of samples. The search first converges on a coarse summary of the samples, which
-leaves about three passes over the real ones.
+The counts are reduced to a few sums per taxon, and no zero is ever made (see ``poisson``). Each
+Newton step then needs moments over all samples for every taxon, which Spark computes in tiles of
+a block of taxa by a stripe of samples. The search first converges on a coarse summary of the
+samples, which leaves about three passes over the real ones.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,174 +17,121 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import is_finite, is_finite_positive
+from shoalmark.functions.numbers import clamp
 from shoalmark.keys import TAXON
+from shoalmark.models import poisson
 from shoalmark.models.arrays import from_matrix, replace_columns, to_matrix
 from shoalmark.operators.abundance import sightings, with_covariates
 from shoalmark.operators.joins import stack
+from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import counted_samples
 from shoalmark.operators.tiles import dealt, every
 from shoalmark.sources.scratch import checkpoint
 
 _PREDICTORS = ("depth", "sst", "reef")
-_WIDTH = len(_PREDICTORS)
 
 _TAXA_PER_BLOCK = 2_000
 _SAMPLES_PER_STRIPE = 500_000
-_POINTS_PER_CHUNK = 512
+_MAX_STEPS = 200
 
 # The summary has cells of half a standard deviation out to eight, so at most 33 ** 3 rows.
 _CELLS_PER_DEVIATION = 2
 _OUTERMOST_CELL = 16
 
-# Convergence is quadratic: after a step this short, the error is about its square.
-_FINAL_STEP = 1e-5
-_MAX_STEPS = 200
 
+def _per_predictor(expression: Callable[[Column], Column]) -> Column:
+    return F.array(*(expression(F.col("x")[at]) for at in range(len(_PREDICTORS))))
 
-def _partial_sums(points: np.ndarray, weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    """Per taxon: log Z, then the weighted means of x and of the products of x, over ``points``."""
-    products = (points[:, :, None] * points[:, None, :]).reshape(len(points), -1)
-    terms = np.column_stack([np.ones(len(points)), points, products]) * weights[:, None]
-    combined = None
-    for start in range(0, len(points), _POINTS_PER_CHUNK):
-        chunk = slice(start, start + _POINTS_PER_CHUNK)
-        exponents = slopes @ points[chunk].T
-        peak = exponents.max(axis=1, keepdims=True)
-        sums = np.exp(exponents - peak) @ terms[chunk]
-        part = np.column_stack([peak + np.log(sums[:, :1]), sums[:, 1:] / sums[:, :1]])
-        combined = part if combined is None else _combine(np.stack([combined, part], axis=1))
-    return combined
 
+def _standardised_samples(metadata: DataFrame, covariates: DataFrame) -> tuple[DataFrame, int]:
+    """The usable samples with their standardised predictors as the array ``x``, and how many."""
+    raw = [F.log("depth_m"), F.col("sst_c"), F.col("reef_cover")]
+    usable = is_finite_positive("depth_m") & is_finite("sst_c") & is_finite("reef_cover")
+    described = with_covariates(counted_samples(metadata, "depth_m"), covariates).filter(usable)
+    samples = checkpoint(described.drop("slope_deg"))
+    scales = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in raw)
+    sample_count, *scales = samples.agg(F.count("*"), *scales).first()
+    scaled = [(x - mean) / sd if sd else F.lit(0.0) for x, (mean, sd) in zip(raw, scales)]
+    return samples.select("sample_url", F.array(*scaled).alias("x")), sample_count
 
-def _combine(parts: np.ndarray) -> np.ndarray:
-    """Merge ``_partial_sums`` of disjoint sets of points, given as taxa by parts by values."""
-    log_total = np.logaddexp.reduce(parts[:, :, :1], axis=1)
-    shares = np.exp(parts[:, :, :1] - log_total[:, None])
-    return np.column_stack([log_total, (shares * parts[:, :, 1:]).sum(axis=1)])
 
+def _summarise(samples: DataFrame) -> DataFrame:
+    """The samples as weighted cells of a grid over the predictors."""
+    cell = _per_predictor(lambda x: clamp(F.floor(x * _CELLS_PER_DEVIATION), _OUTERMOST_CELL))
+    centre = _per_predictor(F.avg)
+    return samples.groupBy(cell).agg(centre.alias("x"), F.count("*").alias("samples"))
 
-def _newton_step(models: pa.Table, sums: np.ndarray) -> pa.Table:
-    """Move every model on from its ``slopes``, at which ``sums`` were taken.
 
-    A model whose last move lowered its objective goes back half the way instead.
-    """
-    fish = models["fish"].to_numpy()
-    target, slopes, last_step = (to_matrix(models[name]) for name in ("target", "slopes", "step"))
-    best = models["objective"].to_numpy()
-    log_total, mean = sums[:, 0], sums[:, 1 : 1 + _WIDTH]
-    covariance = sums[:, 1 + _WIDTH :].reshape(-1, _WIDTH, _WIDTH) - mean[:, :, None] * mean[:, None]
-
-    objective = (slopes * (target - slopes / 2)).sum(axis=1) - fish * log_total
-    improved = objective >= best - 1e-12 * fish * (1 + np.abs(log_total))
-    gradient = target - fish[:, None] * mean - slopes
-    curvature = fish[:, None, None] * covariance + np.eye(_WIDTH)
-    newton = np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0]
-    length = np.linalg.norm(newton, axis=1)
-    longest = np.maximum(1.0, 2 * np.linalg.norm(last_step, axis=1))
-    newton /= np.maximum(1.0, length / longest)[:, None]
-    move = np.where(improved[:, None], newton, -last_step / 2)
-    return replace_columns(
-        models,
-        slopes=from_matrix(slopes + move),
-        step=from_matrix(np.where(improved[:, None], newton, last_step / 2)),
-        objective=np.where(improved, objective, best),
-        intercept=np.log(fish) - log_total - (mean * move).sum(axis=1),
-        converged=improved & (length < _FINAL_STEP),
+def _starting_models(samples: DataFrame, counts: DataFrame, min_occupied: int) -> DataFrame:
+    common_taxa = (
+        sightings(samples, counts)
+        .groupBy(*TAXON)
+        .agg(
+            F.count("*").alias("occupied"),
+            F.sum("maxn").cast("double").alias("fish"),
+            _per_predictor(lambda x: F.sum(x * F.col("maxn"))).alias("target"),
+        )
+        .filter(F.col("occupied") >= min_occupied)
+    )
+    zeros = F.array_repeat(F.lit(0.0), len(_PREDICTORS))
+    return with_ids(common_taxa.sortWithinPartitions(*TAXON), "id").withColumns(
+        {
+            "slopes": zeros,
+            "step": zeros,
+            "objective": F.lit(-math.inf),
+            "intercept": F.lit(0.0),
+            "converged": F.lit(False),
+        }
     )
 
 
-def _fit_to_summary(models: pa.Table, cells: pa.Table) -> pa.Table:
-    """Converge on the summary, and leave the models ready to go on with the real samples."""
-    if models.num_rows == 0:
-        return models
+def _fit_to_summary(start: pa.Table, cells: pa.Table) -> pa.Table:
+    """The models with the slopes that suit the summary, ready to go on with the real samples."""
+    if start.num_rows == 0:
+        return start
     points, weights = to_matrix(cells["x"]), cells["samples"].to_numpy()
-    start, finished = models, []
-    for _ in range(_MAX_STEPS):
-        models = _newton_step(models, _partial_sums(points, weights, to_matrix(models["slopes"])))
+    moving, finished = start, []
+    while moving.num_rows > 0 and len(finished) < _MAX_STEPS:
+        moments = poisson.moments(points, weights, to_matrix(moving["slopes"]))
+        models = poisson.newton_step(moving, moments)
         converged = models["converged"].to_numpy()
         finished.append(models.filter(converged))
-        models = models.filter(~converged)
-        if models.num_rows == 0:
-            break
-    fitted = pa.concat_tables([*finished, models]).sort_by("id")
+        moving = models.filter(~converged)
+    fitted = pa.concat_tables([*finished, moving]).sort_by("id")
     return replace_columns(start.sort_by("id"), slopes=fitted["slopes"])
 
 
-def _sum_tile(models: pa.Table, samples: pa.Table) -> pa.Table:
+def _tile_moments(models: pa.Table, samples: pa.Table) -> pa.Table:
     if models.num_rows == 0 or samples.num_rows == 0:
-        models, sums = models.slice(0, 0), np.empty((0, 1))
+        models, moments = models.slice(0, 0), np.empty((0, 1))
     else:
         points = to_matrix(samples["x"])
-        sums = _partial_sums(points, np.ones(len(points)), to_matrix(models["slopes"]))
-    return models.select(["block", "id"]).append_column("sums", from_matrix(sums))
+        moments = poisson.moments(points, np.ones(len(points)), to_matrix(models["slopes"]))
+    return pa.table({"id": models["id"], "moments": from_matrix(moments)})
 
 
-def _step_block(models: pa.Table, parts: pa.Table) -> pa.Table:
-    sums = to_matrix(parts.sort_by("id")["sums"])
-    return _newton_step(models.sort_by("id"), _combine(sums.reshape(len(models), -1, sums.shape[1])))
+def _step_from_tiles(models: pa.Table, parts: pa.Table) -> pa.Table:
+    moments = to_matrix(parts.sort_by("id")["moments"])
+    per_model = moments.reshape(models.num_rows, -1, moments.shape[1])
+    return poisson.newton_step(models.sort_by("id"), poisson.combine(per_model))
 
 
 def _exact_step(models: DataFrame, samples: DataFrame, blocks: int, stripes: int) -> DataFrame:
     """One Newton step of every model, on all samples."""
-    tile = ["block", "stripe"]
-    tasks = blocks * stripes
-    slopes = models.select("block", "id", "slopes", every(stripes).alias("stripe"))
-    points = samples.select("x", dealt(stripes, "sample_url").alias("stripe"), every(blocks).alias("block"))
+    tiles = blocks * stripes
+    tile = (F.col("block") * stripes + F.col("stripe")).alias("tile")
+    slopes = models.withColumn("stripe", every(stripes)).select(tile, "id", "slopes")
+    striped = samples.withColumn("stripe", dealt(stripes, "sample_url"))
+    points = striped.withColumn("block", every(blocks)).select(tile, "x")
     parts = (
-        slopes.repartition(tasks, *tile)
-        .groupBy(*tile)
-        .cogroup(points.repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(_sum_tile, "block int, id long, sums array<double>")
-    )
-    lot = dealt(tasks, "id").alias("lot")
-    return models.groupBy(lot).cogroup(parts.groupBy(lot)).applyInArrow(_step_block, models.schema)
-
-
-def _standardised_samples(metadata: DataFrame, covariates: DataFrame) -> tuple[DataFrame, int]:
-    """The usable samples with their standardised predictors as the array ``x``, and their number."""
-    raw = [F.log("depth_m"), F.col("sst_c"), F.col("reef_cover")]
-    usable = is_finite_positive("depth_m") & is_finite("sst_c") & is_finite("reef_cover")
-    described = with_covariates(counted_samples(metadata, "depth_m"), covariates).filter(usable)
-    samples = checkpoint(described.drop("slope_deg"))
-    moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in raw)
-    sample_count, *scales = samples.agg(F.count("*"), *moments).first()
-    scaled = [(x - mean) / sd if sd else F.lit(0.0) for x, (mean, sd) in zip(raw, scales)]
-    return samples.select("sample_url", F.array(*scaled).alias("x")), sample_count
-
-
-def _per_predictor(aggregate) -> Column:
-    return F.array(*(aggregate(F.col("x")[at]) for at in range(_WIDTH)))
-
-
-def _summarise(samples: DataFrame) -> DataFrame:
-    """The samples as weighted cells of a grid over the predictors."""
-    reach = F.lit(_OUTERMOST_CELL)
-    cell = _per_predictor(lambda x: F.greatest(F.least(F.floor(x * _CELLS_PER_DEVIATION), reach), -reach))
-    return samples.groupBy(cell).agg(_per_predictor(F.avg).alias("x"), F.count("*").alias("samples"))
-
-
-def _starting_models(samples: DataFrame, counts: DataFrame, min_occupied: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), _WIDTH)
-    return (
-        sightings(samples, counts)
-        .groupBy(*TAXON)
-        .agg(
-            F.count("*").alias("occupied"),
-            F.sum("maxn").cast("double").alias("fish"),
-            _per_predictor(lambda x: F.sum(x * F.col("maxn"))).alias("target"),
-        )
-        .filter(F.col("occupied") >= min_occupied)
-        .withColumns(
-            {
-                "id": F.monotonically_increasing_id(),
-                "slopes": zeros,
-                "step": zeros,
-                "objective": F.lit(-math.inf),
-                "intercept": F.lit(0.0),
-                "converged": F.lit(False),
-            }
-        )
+        slopes.repartitionById(tiles, "tile")
+        .groupBy("tile")
+        .cogroup(points.repartitionById(tiles, "tile").groupBy("tile"))
+        .applyInArrow(_tile_moments, "id long, moments array<double>")
     )
+    lot = dealt(tiles, "id").alias("lot")
+    with_parts = models.groupBy(lot).cogroup(parts.groupBy(lot))
+    return with_parts.applyInArrow(_step_from_tiles, models.schema)
 
 
 def abundance_responses(
@@ -215,12 +158,17 @@ def abundance_responses(
     moving = checkpoint(in_blocks.applyInArrow(_fit_to_summary, models.schema))
 
     fitted = []
-    for _ in range(_MAX_STEPS):
+    while not fitted or not moving.isEmpty():
+        if len(fitted) == _MAX_STEPS:
+            raise RuntimeError(f"Some abundance models did not converge in {_MAX_STEPS} steps.")
         models = checkpoint(_exact_step(moving, samples, blocks, stripes))
         fitted.append(models.filter("converged"))
         moving = models.filter(~F.col("converged"))
-        if moving.isEmpty():
-            ratios = [F.exp(F.col("slopes")[at]).alias(f"{name}_ratio") for at, name in enumerate(_PREDICTORS)]
-            baseline = F.exp("intercept").alias("baseline_maxn")
-            return stack(*fitted).select(*TAXON, "occupied", baseline, *ratios)
-    raise RuntimeError(f"Some abundance models did not converge in {_MAX_STEPS} steps.")
+
+    slopes = F.col("slopes")
+    return stack(*fitted).select(
+        *TAXON,
+        "occupied",
+        F.exp("intercept").alias("baseline_maxn"),
+        *(F.exp(slopes[at]).alias(f"{name}_ratio") for at, name in enumerate(_PREDICTORS)),
+    )

@@ -66,7 +66,7 @@ def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFram
 
 
 def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
-    """Per row: its ``cluster``, its ``distance`` from that cluster's mean and the ``nearest`` one."""
+    """Per row: its ``cluster``, its ``distance`` from that mean and the ``nearest`` cluster."""
     clusters = len(sizes)
     shares = [
         F.when(F.col("cluster") == at, 1 / max(size, 1)).otherwise(0.0)
@@ -116,9 +116,13 @@ def _cluster_rows(profiles: Profiles, clusters: int, tolerance: float, seed: int
 
 
 def cluster_assemblages(
-    metadata: DataFrame, counts: DataFrame, clusters: int = 8, tolerance: float = 0.02, seed: int = 0
+    metadata: DataFrame,
+    counts: DataFrame,
+    clusters: int = 8,
+    tolerance: float = 0.02,
+    seed: int = 0,
 ) -> DataFrame:
-    """The ``cluster`` of each counted sample with fish, and its ``distance`` from the cluster's mean.
+    """Each counted sample with fish: its ``cluster`` and its ``distance`` from the cluster's mean.
 
     At most the share ``tolerance`` of the samples lies nearer to another cluster's mean.
     """

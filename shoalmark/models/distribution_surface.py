@@ -23,8 +23,10 @@ from shoalmark.functions.missing import is_finite, sum_or_zero
 from shoalmark.functions.numbers import positive_part
 from shoalmark.operators.abundance import COVARIATES, species_abundance, with_covariates
 from shoalmark.operators.samples import POSITION, counted_samples, located
+from shoalmark.operators.tiles import task_count
 from shoalmark.sources.scratch import checkpoint
 
+_CELL = ("cell_y", "cell_x")
 _HABITAT = ("log_depth", *COVARIATES)
 _KERNEL_REACH = 3.0
 _Z_95 = 1.959964
@@ -56,33 +58,74 @@ def _variance_components(cells: DataFrame) -> tuple[float, float]:
     return max((mean_square - within) / mean_size, within / 100), within
 
 
+def _described_samples(
+    metadata: DataFrame, counts: DataFrame, covariates: DataFrame, genus: str, species: str
+) -> DataFrame:
+    """Each counted sample's position, habitat and ``response``."""
+    samples = counted_samples(located(metadata), *POSITION, "depth_m")
+    return (
+        species_abundance(with_covariates(samples, covariates), counts, genus, species)
+        .withColumn("log_depth", F.log("depth_m"))
+        .select(
+            *POSITION,
+            *(F.when(is_finite(name), F.col(name)).alias(name) for name in _HABITAT),
+            F.log1p("maxn").alias("response"),
+        )
+    )
+
+
+def _sampled_cells(samples: DataFrame, per_degree: int) -> DataFrame:
+    """Per cell: its samples' mean position, trend and departure, and the departures' scatter."""
+    row, column = (F.floor(F.col(name) * per_degree) for name in POSITION)
+    northernmost_row = F.lit(90 * per_degree - 1)
+    departure = F.col("response") - F.col("trend")
+    return (
+        samples.withColumn("trend", _habitat_trend(samples))
+        .groupBy(F.least(row, northernmost_row).alias("cell_y"), column.alias("cell_x"))
+        .agg(
+            F.count("*").alias("samples"),
+            *(F.avg(name).alias(name) for name in (*POSITION, "trend")),
+            F.avg(departure).alias("departure"),
+            F.var_pop(departure).alias("scatter"),
+        )
+    )
+
+
+def _centre(per_degree: int) -> list[Column]:
+    return [((F.col(index) + 0.5) / per_degree).alias(name) for index, name in zip(_CELL, POSITION)]
+
+
 def _spread(cells: DataFrame, per_degree: int, bandwidth_m: float) -> DataFrame:
-    """Each cell once per map cell in its reach, with the kernel's ``weight``."""
+    """Each cell once per map cell in its reach, with the kernel's ``weight``.
+
+    Cells narrow towards the poles, so the reach takes in more of them, up to a whole circle.
+    """
     reach_degrees = math.degrees(_KERNEL_REACH * bandwidth_m / EARTH_RADIUS_M)
     rows_away = math.ceil(reach_degrees * per_degree) + 1
-    half_circle = 180 * per_degree
     narrowest = F.cos(F.radians(F.least(F.abs("latitude_dd") + reach_degrees, F.lit(89.999))))
-    columns_away = F.ceil(reach_degrees * per_degree / narrowest) + 1
-    steps_east = F.sequence(
-        F.greatest(-columns_away, F.lit(-half_circle)), F.least(columns_away, F.lit(half_circle - 1))
-    )
-    wrapped = F.pmod(F.col("cell_x") + F.col("east") + half_circle, F.lit(2 * half_circle))
+    half_circle = F.lit(180 * per_degree)
+    columns_away = F.least(F.ceil(reach_degrees * per_degree / narrowest) + 1, half_circle)
+    steps_east = F.sequence(-columns_away, F.least(columns_away, half_circle - 1))
+
+    north, east = F.col("north"), F.col("east")
+    neighbour = {
+        "cell_y": F.col("cell_y") + north,
+        "cell_x": F.pmod(F.col("cell_x") + east + half_circle, 2 * half_circle) - half_circle,
+        "is_own_cell": (north == 0) & (east == 0),
+    }
     distance = great_circle_m(*map(F.col, POSITION), *_centre(per_degree)) / bandwidth_m
+    kernel = F.exp(-(F.least(distance, F.lit(_KERNEL_REACH)) ** 2) / 2)
     return (
-        cells.withColumn("north", F.explode(F.sequence(F.lit(-rows_away), F.lit(rows_away))))
+        cells.repartition(task_count(cells), *_CELL)
+        .withColumn("north", F.explode(F.sequence(F.lit(-rows_away), F.lit(rows_away))))
         .withColumn("east", F.explode(steps_east))
-        .withColumns({"cell_y": F.col("cell_y") + F.col("north"), "cell_x": wrapped - half_circle})
-        .withColumn("is_own_cell", (F.col("north") == 0) & (F.col("east") == 0))
+        .withColumns(neighbour)
         .filter(F.col("cell_y").between(-90 * per_degree, 90 * per_degree - 1))
         .filter((distance <= _KERNEL_REACH) | F.col("is_own_cell"))
-        .withColumn("weight", F.col("samples") * F.exp(-F.least(distance, F.lit(_KERNEL_REACH)) ** 2 / 2))
+        .withColumn("weight", F.col("samples") * kernel)
     )
 
 
-def _centre(per_degree: int) -> list[Column]:
-    return [(F.col(index) + 0.5) / per_degree for index in ("cell_y", "cell_x")]
-
-
 def distribution_surface(
     metadata: DataFrame,
     counts: DataFrame,
@@ -99,42 +142,22 @@ def distribution_surface(
     """
     if cells_per_degree < 1 or bandwidth_m <= 0:
         raise ValueError("cells_per_degree and bandwidth_m must be positive.")
-    described = with_covariates(counted_samples(located(metadata), *POSITION, "depth_m"), covariates)
-    samples = checkpoint(
-        species_abundance(described, counts, genus, species)
-        .withColumn("log_depth", F.log("depth_m"))
-        .select(
-            *POSITION,
-            *(F.when(is_finite(name), F.col(name)).alias(name) for name in _HABITAT),
-            F.log1p("maxn").alias("response"),
-        )
-    )
-    row, column = (F.floor(F.col(name) * cells_per_degree) for name in POSITION)
-    departure = F.col("response") - F.col("trend")
-    cells = checkpoint(
-        samples.withColumn("trend", _habitat_trend(samples))
-        .groupBy(F.least(row, F.lit(90 * cells_per_degree - 1)).alias("cell_y"), column.alias("cell_x"))
-        .agg(
-            F.count("*").alias("samples"),
-            *(F.avg(name).alias(name) for name in (*POSITION, "trend")),
-            F.avg(departure).alias("departure"),
-            F.var_pop(departure).alias("scatter"),
-        )
-    )
+    samples = checkpoint(_described_samples(metadata, counts, covariates, genus, species))
+    cells = checkpoint(_sampled_cells(samples, cells_per_degree))
     between, within = _variance_components(cells)
 
     weight, support = F.col("weight"), F.sum("weight")
     evidence = support + within / between
     level = F.sum(weight * F.col("trend")) / support + F.sum(weight * F.col("departure")) / evidence
     margin = _Z_95 * F.sqrt(within / evidence)
-    estimates = {"typical_maxn": level, "typical_low": level - margin, "typical_high": level + margin}
-    centre = [value.alias(name) for name, value in zip(POSITION, _centre(cells_per_degree))]
+    levels = {"typical_maxn": level, "typical_low": level - margin, "typical_high": level + margin}
+    cell = [F.col(index).cast("int").alias(index) for index in _CELL]
     return (
         _spread(cells, cells_per_degree, bandwidth_m)
-        .groupBy(*(F.col(index).cast("int").alias(index) for index in ("cell_y", "cell_x")), *centre)
+        .groupBy(*cell, *_centre(cells_per_degree))
         .agg(
             sum_or_zero(F.when(F.col("is_own_cell"), F.col("samples"))).alias("samples"),
             support.alias("support"),
-            *(positive_part(F.expm1(value)).alias(name) for name, value in estimates.items()),
+            *(positive_part(F.expm1(value)).alias(name) for name, value in levels.items()),
         )
     )

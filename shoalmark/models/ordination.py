@@ -44,7 +44,7 @@ def _inner_products(taxa: DataFrame, width: int) -> np.ndarray:
 
 
 def _orthonormal(recipes: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """How to combine ``recipes``, whose scale is about 1, into an orthonormal basis of their span."""
+    """How to combine ``recipes``, of a scale near 1, into an orthonormal basis of their span."""
     lengths, directions = np.linalg.eigh(recipes.T @ products @ recipes)
     real = lengths > _NOISE
     return directions[:, real] / np.sqrt(lengths[real])
@@ -60,7 +60,7 @@ def _mean_and_random_start(profiles: Profiles, width: int, seed: int) -> DataFra
 
 
 def _with_images(profiles: Profiles, taxa: DataFrame, width: int) -> DataFrame:
-    """Append to ``vectors`` the ``weights`` and their products with the uncentred scatter matrix."""
+    """Append to ``vectors`` the ``weights`` and their images under the uncentred covariance."""
     images = profiles.accumulate(profiles.project(taxa, width), width).toDF("column", "images")
     extended = F.concat("vectors", "weights", "images").alias("vectors")
     return stage(taxa.join(images, "column").select("column", extended))

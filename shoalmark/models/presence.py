@@ -5,13 +5,14 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.dates import leading_year
 from shoalmark.functions.missing import is_finite
+from shoalmark.functions.numbers import clamp
 from shoalmark.operators.abundance import COVARIATES, species_abundance, with_covariates
 from shoalmark.operators.samples import counted_samples
 from shoalmark.sources.scratch import checkpoint
@@ -26,11 +27,10 @@ def _fitted_probability(training: DataFrame) -> Column:
     """A logistic regression of ``present`` on the features, as an expression."""
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     labelled = training.select(features, F.col("present").cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", tol=1e-8).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial").fit(labelled)
     terms = (F.col(name) * float(slope) for name, slope in zip(FEATURES, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
-    bounded = F.greatest(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS)), F.lit(-_GREATEST_LOG_ODDS))
-    return 1 / (1 + F.exp(-bounded))
+    return 1 / (1 + F.exp(-clamp(log_odds, _GREATEST_LOG_ODDS)))
 
 
 def predict_presence(
@@ -50,9 +50,8 @@ def predict_presence(
     samples = counted_samples(metadata.withColumn("held_out", held_out), "depth_m", "held_out")
     usable = reduce(operator.and_, map(is_finite, FEATURES)) & (F.col("depth_m") > 0)
     described = with_covariates(samples, covariates).filter(usable)
-    table = checkpoint(
-        species_abundance(described, counts, genus, species).withColumn("present", F.col("maxn") > 0)
-    )
+    table = species_abundance(described, counts, genus, species)
+    table = checkpoint(table.withColumn("present", F.col("maxn") > 0))
     training = table.filter(~F.col("held_out"))
     (has_both,) = training.agg(F.bool_or("present") & ~F.bool_and("present")).first()
     probability = _fitted_probability(training) if has_both else F.lit(None).cast("double")

@@ -48,7 +48,7 @@ class Profiles:
         return weighted.groupBy("row").agg(scores.alias("scores"))
 
     def accumulate(self, rows: DataFrame, width: int) -> DataFrame:
-        """Per ``column``, the array ``weights``: the profiles summed by each of their ``scores``."""
+        """Per ``column``, the array ``weights``: sums of the profiles, weighted by ``scores``."""
         scored = self.entries.join(rows.select("row", "scores").hint("merge"), "row")
         sums = array_of("sum(value * scores[{at}])", width)
         return scored.groupBy("column").agg(sums.alias("weights"))

@@ -16,7 +16,7 @@ from shoalmark.keys import TAXON
 from shoalmark.operators.abundance import sightings
 from shoalmark.operators.samples import counted_samples
 from shoalmark.operators.tiles import task_count
-from shoalmark.operators.validation import FISHED, NO_TAKE
+from shoalmark.standard import FISHED, NO_TAKE
 
 # Counts up to 1,000 each get a row of the frequency table. Larger ones within 0.1% of each other
 # share a row at their mean, which keeps the table under 40,000 rows for any 64-bit counts.
@@ -62,6 +62,7 @@ def protection_effect(
 
     level = F.floor(F.log("maxn") * _ROWS_PER_LOG_UNIT).alias("level")
     is_inside, fish = F.col("is_inside"), F.col("fish")
+    frequency = F.struct(is_inside, "level", "samples", fish)
     tables = (
         sightings(samples, counts)
         .groupBy(*TAXON, protected.alias("is_inside"), level)
@@ -72,11 +73,12 @@ def protection_effect(
             F.sum("samples").alias("occupied"),
             sum_or_zero(F.when(is_inside, fish)).alias("fish_inside"),
             sum_or_zero(F.when(~is_inside, fish)).alias("fish_outside"),
-            F.sort_array(F.collect_list(F.struct(is_inside, "level", "samples", fish))).alias("table"),
+            F.sort_array(F.collect_list(frequency)).alias("table"),
         )
         .filter((F.col("occupied") >= min_occupied) & F.lit(inside > 0 and outside > 0))
     )
-    return tables.withColumn("gain", gain_interval("table", F.xxhash64(*TAXON, F.lit(seed)))).select(
+    gain = gain_interval("table", F.xxhash64(*TAXON, F.lit(seed)))
+    return tables.withColumn("gain", gain).select(
         *TAXON,
         (F.col("fish_inside") / inside).alias("mean_no_take"),
         (F.col("fish_outside") / outside).alias("mean_fished"),

@@ -57,8 +57,8 @@ def _fit_mixture(rows: np.ndarray, means: np.ndarray, variances: np.ndarray) ->
     fits = np.logaddexp.reduce(_log_densities(powers, *mixtures), axis=1) @ weights
     share, mean, deviation = (values[fits.argmax()] for values in mixtures)
     small, large = np.argsort(mean)
-    mean = mean + centre
-    return [share[small] / share.sum(), mean[small], deviation[small], mean[large], deviation[large]]
+    share, mean = share / share.sum(), mean + centre
+    return [share[small], mean[small], deviation[small], mean[large], deviation[large]]
 
 
 def size_classes(lengths: DataFrame, min_rows: int = 100) -> DataFrame:

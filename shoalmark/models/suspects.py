@@ -82,7 +82,7 @@ def _classified(matrix: MaxnMatrix) -> DataFrame:
 
 
 def _class_surprises(seen: DataFrame) -> DataFrame:
-    """The ``surprise`` of meeting each taxon in each ``class`` of each ``clue``, if there is any."""
+    """The ``surprise``, if any, of meeting each taxon in each ``class`` of each ``clue``."""
     tallies = stage(
         seen.unpivot("column", list(_CLASS_CLUES), "clue", "class")
         .dropna()

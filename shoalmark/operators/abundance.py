@@ -20,8 +20,9 @@ from shoalmark.operators.joins import join_on
 from shoalmark.operators.quantiles import exact_quantiles
 from shoalmark.operators.samples import POSITION, counted_samples, distinct_samples, located
 from shoalmark.operators.species import FISH_PER_RADIUS_UNIT
-from shoalmark.operators.validation import STATUSES, clean_metadata
+from shoalmark.operators.validation import clean_metadata
 from shoalmark.sources.scratch import checkpoint
+from shoalmark.standard import STATUSES
 
 COVARIATES = ("sst_c", "reef_cover", "slope_deg")
 

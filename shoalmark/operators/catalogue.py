@@ -18,47 +18,22 @@ from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on, with_match, without_match
 from shoalmark.operators.samples import distinct_samples
 from shoalmark.operators.validation import was_measured
+from shoalmark.standard import RAY_FINNED_CLASS, STANDARD, Standard
 
 MM_PER_CM = 10
 CODED_TAXON = (*TAXON, "caab_code")
 
-# What makes a large-bodied carnivore: a ray-finned fish above both thresholds, outside these orders.
-CARNIVORE_TROPHIC_LEVEL = 2.8
-LARGE_BODY_CM = 40.0
-RAY_FINNED_CLASS = "Actinopterygii"
-EXCLUDED_ORDERS = (
-    "Anguilliformes",
-    "Ophidiiformes",
-    "Notacanthiformes",
-    "Tetraodontiformes",
-    "Syngnathiformes",
-    "Synbranchiformes",
-    "Stomiiformes",
-    "Siluriformes",
-    "Saccopharyngiformes",
-    "Osmeriformes",
-    "Osteoglossiformes",
-    "Lophiiformes",
-    "Lampriformes",
-    "Beloniformes",
-    "Zeiformes",
-)
-
 
-def large_bodied_carnivores(
-    catalogue: DataFrame,
-    trophic_level_above: float = CARNIVORE_TROPHIC_LEVEL,
-    length_above_cm: float = LARGE_BODY_CM,
-) -> DataFrame:
+def large_bodied_carnivores(catalogue: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """The catalogue rows of large predatory fish whose size at maturity is known.
 
     A missing order is no reason to exclude a row; a missing trait or class is.
     """
     return catalogue.filter(
         (F.col("class") == RAY_FINNED_CLASS)
-        & ~is_one_of("order", EXCLUDED_ORDERS)
-        & (nan_to_null("fb_trophic_level") > trophic_level_above)
-        & (nan_to_null("length_max_cm") > length_above_cm)
+        & ~is_one_of("order", standard.excluded_orders)
+        & (nan_to_null("fb_trophic_level") > standard.carnivore_trophic_level)
+        & (nan_to_null("length_max_cm") > standard.large_body_cm)
         & is_present("fb_length_at_maturity_cm")
     ).drop("caab_code")
 
@@ -150,7 +125,7 @@ def oversize_by_taxon(metadata: DataFrame, lengths: DataFrame, catalogue: DataFr
 
 
 def code_mismatches(lengths: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Catalogued taxa measured under a code that is not theirs, and the oversize rows this hides."""
+    """Catalogued taxa measured under a code that is not theirs, and the oversize rows it hides."""
     coded = _with_numeric_codes(catalogue)
     expected = coded.groupBy(*TAXON).agg(
         F.min("caab_code").alias("expected_code"), F.max("length_max_mm").alias("limit_mm")

@@ -13,7 +13,7 @@ from shoalmark.keys import TAXON
 from shoalmark.operators.abundance import maxn, sightings
 from shoalmark.operators.joins import join_on, stack
 from shoalmark.operators.samples import counted_samples
-from shoalmark.operators.validation import FISHED, NO_TAKE
+from shoalmark.standard import FISHED, NO_TAKE
 
 STANDARD_EFFORTS = (1, 2, 5, 10, 20, 50, 100)
 

@@ -50,13 +50,12 @@ def _shared_samples(entries: DataFrame, sample_count: int, block_size: int) -> D
     stripes = max(task_count(entries), math.ceil(sample_count / _SAMPLES_PER_STRIPE))
     lists = entries.groupBy("row", F.expr(f"column div {block_size}")).agg(F.collect_list("column"))
     lists_a, lists_b = (lists.toDF("row", f"block_{side}", f"ids_{side}") for side in "ab")
-    tile = ["block_a", "block_b", "stripe"]
     return (
         lists_a.join(lists_b.hint("merge"), "row")
         .filter(F.col("block_a") <= F.col("block_b"))
         .withColumn("stripe", dealt(stripes, "row"))
-        .repartition(stripes, *tile)
-        .groupBy(*tile)
+        .repartitionById(stripes, "stripe")
+        .groupBy("stripe", "block_a", "block_b")
         .applyInArrow(_multiply_tile, "id_a long, id_b long, together long")
         .groupBy("id_a", "id_b")
         .agg(F.sum("together").alias("together"))

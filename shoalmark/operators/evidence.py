@@ -30,24 +30,27 @@ from shoalmark.operators.validation import (
 )
 from shoalmark.sources.parallel import concurrently
 from shoalmark.sources.scratch import stage
+from shoalmark.standard import STANDARD, Standard
 
 # Columns that say what a row's terms are about, and so are kept apart rather than summed.
 _QUALIFIERS = ("count", "stereo_maxn", "is_carnivore")
 
 
 def _terms(rows: DataFrame, within: Sequence[str], *qualifiers: str, **terms: Column) -> DataFrame:
-    numbers = [term.cast("long").alias(name) for name, term in terms.items()]
-    return rows.select(*within, "campaignid", *qualifiers, *numbers)
+    named = [term.alias(name) for name, term in terms.items()]
+    return rows.select(*within, "campaignid", *qualifiers, *named)
 
 
-def of_metadata(metadata: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def of_metadata(
+    metadata: DataFrame, within: Sequence[str] = (), standard: Standard = STANDARD
+) -> DataFrame:
     """Metadata rows, those that meet the standard, and those whose lengths were not uploaded."""
     return _terms(
         metadata,
         within,
         metadata_rows=F.lit(1),
-        passing_rows=meets_standard(),
-        not_uploaded_rows=lengths_not_uploaded(),
+        passing_rows=meets_standard(standard).cast("int"),
+        not_uploaded_rows=lengths_not_uploaded(standard).cast("int"),
     )
 
 
@@ -88,24 +91,24 @@ def of_taxa(
     """The distinct taxa counted in a campaign, and those of them that are catalogued."""
     taxa = weigh_facts(counts, metadata, within).select(*within, "campaignid", *TAXON).distinct()
     marked = mark_match(taxa, catalogue, TAXON, "is_known")
-    return _terms(marked, within, taxa=F.lit(1), known_taxa=F.col("is_known"))
+    return _terms(marked, within, taxa=F.lit(1), known_taxa=F.col("is_known").cast("int"))
 
 
 def of_counts(
     metadata: DataFrame,
     counts: DataFrame,
     lengths: DataFrame,
-    catalogue: DataFrame | None = None,
+    carnivores: DataFrame | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Count rows by ``count`` and ``stereo_maxn``, and the fish measured above and below them.
 
-    A count without measured fish adds no shortfall. With a catalogue, rows are also told apart
-    by ``is_carnivore``, so that one pairing of counts and lengths serves five scores.
+    A count without measured fish adds no shortfall. Given the carnivores, rows are also told
+    apart by ``is_carnivore``, so that one pairing of counts and lengths serves five scores.
     """
     keep = []
-    if catalogue is not None:
-        counts = mark_match(counts, large_bodied_carnivores(catalogue), TAXON, "is_carnivore")
+    if carnivores is not None:
+        counts = mark_match(counts, carnivores, TAXON, "is_carnivore")
         keep = ["is_carnivore"]
     gap = (F.col("number_length") - F.col("count")) * F.col("comparisons")
     return _terms(
@@ -129,18 +132,19 @@ def of_all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame)
     successes = (
         metadata.filter(was_counted() & was_measured())
         .groupBy(*SAMPLE_NAME)
-        .agg(F.count("*").alias("successes"))
+        .agg(F.count("*").cast("double").alias("successes"))
     )
     measured = F.when(F.col("has_measurements"), F.col("number_length")).otherwise(0)
     rows = F.col("count_rows")
-    gap = F.when(rows.isNull(), measured).otherwise((measured - F.col("count")) * rows)
+    gap = F.when(rows.isNull(), measured).otherwise(measured - F.col("count"))
+    gap = gap * F.col("successes") * F.coalesce(rows, F.lit(1))
     return _terms(
         join_on(all_sightings(metadata, counts, lengths), successes, SAMPLE_NAME, "left"),
         (),
         "count",
         count_rows=rows,
-        surplus=positive_part(gap * F.col("successes")),
-        shortfall=positive_part(-gap * F.col("successes")),
+        surplus=positive_part(gap),
+        shortfall=positive_part(-gap),
     )
 
 
@@ -177,14 +181,15 @@ def of_survey(
     lengths: DataFrame,
     catalogue: DataFrame,
     within: Sequence[str] = (),
+    standard: Standard = STANDARD,
 ) -> DataFrame:
     """Gather and store the evidence for all ten scores. The five sides run as concurrent jobs."""
     sides = [
-        partial(of_counts, metadata, counts, lengths, catalogue),
+        partial(of_counts, metadata, counts, lengths, large_bodied_carnivores(catalogue, standard)),
         partial(of_sizes, metadata, lengths, catalogue),
         partial(of_taxa, metadata, counts, catalogue),
         partial(of_sample_names, metadata, {"count": counts, "length": lengths}),
-        partial(of_metadata, metadata),
+        partial(of_metadata, metadata, standard=standard),
     ]
 
     def gather(side: Callable[[Sequence[str]], DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from shoalmark.operators.samples import (
     located,
     rows_per_sample,
 )
-from shoalmark.operators.validation import SUCCESS
+from shoalmark.standard import SUCCESS
 
 
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

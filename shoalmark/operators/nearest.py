@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geo import cartesian_m, chord_to_arc_m, great_circle_m
-from shoalmark.operators.joins import join_on, mark_match, stack, with_match
+from shoalmark.operators.joins import join_on, mark_match, stack, with_match, without_match
 from shoalmark.operators.samples import POSITION
+from shoalmark.operators.tiles import task_count
 from shoalmark.sources.scratch import checkpoint
 
 AXES = "xyz"
@@ -86,44 +87,65 @@ def _cell_contents(places: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
+def _visit(
+    searches: DataFrame, contents: DataFrame, within_m: float, measure: Callable[[Column], Column]
+) -> DataFrame:
+    """Per search, the ``best`` place so far and the sub-cells that could hold a better one."""
+    leads = [F.col("lead")[name] for name in POSITION]
+    distances = {
+        "distance": measure(great_circle_m(*map(F.col, POSITION), *leads)),
+        "at_best": measure(least_distance_m(("", ""), ("low_", "high_"))),
+    }
+    found = F.when(F.col("distance") <= within_m, F.struct("distance", "lead.label"))
+    bound = F.struct(F.col("at_best").alias("distance"), "lead.label").alias("bound")
+    in_reach, best = F.col("at_best") <= within_m, F.col("best")
+    hope = F.when(in_reach & (F.col("places") > 1), F.struct(bound, "sub_cell"))
+    promising = F.filter("hopes", lambda entry: best.isNull() | (entry["bound"] < best))
+    # A search is few bytes but many comparisons, so Spark would give the join too few tasks.
+    spread = searches.repartition(task_count(searches), "search")
+    return (
+        join_on(spread, contents, ["cell"], "inner")
+        .withColumns(distances)
+        .filter(in_reach | best.isNotNull())
+        .groupBy("search", *POSITION, *AXES)
+        .agg(F.min(F.least(found, best)).alias("best"), F.collect_list(hope).alias("hopes"))
+        .withColumn("hopes", promising["sub_cell"])
+    )
+
+
 def nearest_in_cells(
     searches: DataFrame,
     places: DataFrame,
     cell_m: float,
     within_m: float,
     measure: Callable[[Column], Column] = lambda metres: metres,
+    team: str | None = None,
 ) -> DataFrame:
     """For each ``search``, the ``label`` and ``distance`` of the nearest place in its cells.
 
     ``searches`` has a row per search and ``cell`` of size ``cell_m`` to look in. Both tables have
     coordinates and ``x``, ``y`` and ``z``. ``measure`` may coarsen distances, as by rounding; ties
     go to the least label. A search that finds nothing ``within_m`` gets no row.
-    """
-    position = [F.col(name) for name in POSITION]
-    distance = measure(great_circle_m(*position, *(F.col("lead")[name] for name in POSITION)))
-    at_best = measure(least_distance_m(("", ""), ("low_", "high_")))
-    found = F.when(distance <= within_m, F.struct(distance.alias("distance"), "lead.label"))
-    hope = F.struct(F.struct(at_best.alias("distance"), "lead.label").alias("bound"), "sub_cell")
-    origin = ["search", *POSITION, *AXES]
 
+    ``team`` names a field of ``search``. If given, a team stops as soon as one of its searches
+    has any place within reach, which need not be the nearest.
+    """
     results = []
     searches = searches.withColumn("best", F.lit(None))
+    places = places.withColumn("cell", cell_of(cell_m))
     while True:
-        places = places.withColumn("cell", cell_of(cell_m))
-        if results:
-            places = checkpoint(with_match(places, searches, ["cell"]))
-        visited = checkpoint(
-            join_on(searches, _cell_contents(places, cell_m), ["cell"], "inner")
-            .filter((at_best <= within_m) | F.col("best").isNotNull())
-            .groupBy(*origin)
-            .agg(
-                F.min(F.least(found, F.col("best"))).alias("best"),
-                F.collect_list(F.when(F.col("places") > 1, hope)).alias("hopes"),
-            )
-        )
-        hopes = F.filter("hopes", lambda h: F.col("best").isNull() | (h["bound"] < F.col("best")))
-        results.append(visited.filter(F.col("best").isNotNull() & (F.size(hopes) == 0)))
-        searches = visited.select(*origin, "best", F.explode(hopes["sub_cell"]).alias("cell"))
+        visited = checkpoint(_visit(searches, _cell_contents(places, cell_m), within_m, measure))
+        successful = visited.filter(F.col("best").isNotNull())
+        if team is None:
+            results.append(successful.filter(F.size("hopes") == 0))
+        else:
+            results.append(successful)
+            its_team = F.col("search")[team].alias(team)
+            done = successful.select(its_team)
+            visited = without_match(visited.select("*", its_team), done, [team])
+        searches = visited.withColumn("cell", F.explode("hopes")).drop("hopes")
         if searches.isEmpty():
             return stack(*results).select("search", "best.label", "best.distance")
         cell_m /= _SPLITS_PER_AXIS
+        places = places.withColumn("cell", cell_of(cell_m))
+        places = checkpoint(with_match(places, searches, ["cell"]))

@@ -20,8 +20,8 @@ from shoalmark.operators.nearest import (
 )
 from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import POSITION, distinct_samples, located
-from shoalmark.operators.validation import FISHED, NO_TAKE
 from shoalmark.sources.scratch import checkpoint, stage
+from shoalmark.standard import FISHED, NO_TAKE
 
 _CELLS_PER_DISTRICT = 8
 
@@ -80,17 +80,14 @@ def _linked_cells(samples: DataFrame, cells: DataFrame, cell_m: float, link_m: f
     """The pairs of cells ``a`` and ``b`` that have two samples within a link of each other."""
     neighbours = checkpoint(_neighbouring_cells(cells, cell_m, link_m))
     places = _distinct_places(samples)
+    doubtful = neighbours.filter(~F.col("leads_are_linked"))
+    search = F.struct(F.struct("a", "b").alias("pair"), "label")
     searches = (
-        join_on(
-            places.withColumn("home_a", cell_of(cell_m)),
-            neighbours.filter(~F.col("leads_are_linked")),
-            ["home_a"],
-            "inner",
-        )
-        .withColumns({"search": F.struct("a", "b", "label"), "cell": F.col("home_b")})
+        join_on(places.withColumn("home_a", cell_of(cell_m)), doubtful, ["home_a"], "inner")
+        .withColumns({"search": search, "cell": F.col("home_b")})
         .drop("label")
     )
-    found = nearest_in_cells(searches, places, cell_m, link_m).select("search.a", "search.b")
+    found = nearest_in_cells(searches, places, cell_m, link_m, team="pair").select("search.pair.*")
     return stack(neighbours.filter("leads_are_linked").select("a", "b"), found)
 
 
@@ -112,7 +109,8 @@ def site_clusters(metadata: DataFrame, link_m: float = 250.0) -> DataFrame:
     )
     cells = stage(with_ids(occupied.sortWithinPartitions("home"), "node"))
     components = connected_components(_linked_cells(samples, cells, cell_m, link_m))
-    cells = cells.join(components, "node", "left").withColumn("site", F.coalesce("component", "node"))
+    cells = cells.join(components, "node", "left")
+    cells = cells.withColumn("site", F.coalesce("component", "node"))
     sites = cells.groupBy("site").agg(
         F.min("lead.sample_url").alias("site_url"), F.sum("samples").alias("site_samples")
     )

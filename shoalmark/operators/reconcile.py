@@ -36,7 +36,8 @@ def _tallied_counts(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFra
     return weighed.groupBy(*keys, "count").agg(
         F.sum(copies).alias("count_rows"),
         sum_or_zero(copies * F.col("measured_copies")).alias("checks"),
-        sum_or_zero(copies * F.col("complete_copies")).alias("comparisons"),
+        # Times a total, this weight grows with the cube of the copies: too fast for 64 bits.
+        sum_or_zero(copies.cast("double") * F.col("complete_copies")).alias("comparisons"),
     )
 
 

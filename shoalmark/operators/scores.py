@@ -1,7 +1,7 @@
 """Ten measures of a campaign's data quality, each an unrounded percentage.
 
 The first five are best at 100 and the last five at 0. A score is null where there is nothing
-to judge: the campaign has no rows of that kind, or its divisor is zero or has a gap. The scores
+to score: the campaign has no rows of that kind, or its divisor is zero or has a gap. The scores
 that compare counts with lengths are also null for a campaign that never uploaded its lengths.
 """
 
@@ -16,7 +16,8 @@ from shoalmark.functions.missing import strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage
 from shoalmark.operators import evidence
 from shoalmark.operators.joins import mark_match, stack
-from shoalmark.sources.scratch import stage
+from shoalmark.sources.scratch import stage_all
+from shoalmark.standard import STANDARD, Standard
 
 
 def _share(part: str, whole: str) -> Column:
@@ -43,7 +44,7 @@ def _passed_share(passes: Column) -> Column:
 
 def _gap_share(gap: str, among: Column | None = None) -> Column:
     among = F.col("count_rows") > 0 if among is None else among
-    counted = strict_sum(F.col("count") * F.col("count_rows"), where=among)
+    counted = strict_sum(F.col("count").cast("double") * F.col("count_rows"), where=among)
     return _if_lengths_uploaded(percentage(F.sum(gap), counted))
 
 
@@ -73,14 +74,14 @@ def _per_campaign(
     columns = [score.alias(name) for name, score in scores.items()]
     return (
         rows.groupBy(*within, "campaignid")
-        .agg((F.sum(having) > 0).alias("is_judged"), *columns)
-        .filter("is_judged")
-        .drop("is_judged")
+        .agg((F.sum(having) > 0).alias("is_scored"), *columns)
+        .filter("is_scored")
+        .drop("is_scored")
     )
 
 
 def scorecard_from_evidence(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The scorecard, from a stored copy of ``evidence.of_survey``."""
+    """The scorecard, from what ``evidence.of_survey`` has gathered."""
     return _per_campaign(
         _mark_counts_among_totals(rows, within),
         "metadata_rows",
@@ -104,12 +105,13 @@ def scorecard(
     lengths: DataFrame,
     catalogue: DataFrame,
     within: Sequence[str] = (),
+    standard: Standard = STANDARD,
 ) -> DataFrame:
     """All ten scores for each campaign in the metadata.
 
     Each value of the ``within`` columns is scored as if the other rows did not exist.
     """
-    rows = stage(evidence.of_survey(metadata, counts, lengths, catalogue, within))
+    rows = evidence.of_survey(metadata, counts, lengths, catalogue, within, standard)
     return scorecard_from_evidence(rows, within)
 
 
@@ -143,12 +145,11 @@ def count_vs_length(metadata: DataFrame, counts: DataFrame, lengths: DataFrame)
     This is lenient: a count passes if any sighting has that total, not only its own. It is the
     established score; ``count_vs_length_by_row`` is the strict one.
     """
-    rows = stack(
-        evidence.of_metadata(metadata),
-        evidence.of_sample_names(metadata, {"count": counts}),
-        evidence.of_counts(metadata, counts, lengths),
+    read_twice = stage_all(
+        evidence.condense(evidence.of_counts(metadata, counts, lengths)),
+        evidence.condense(evidence.of_sample_names(metadata, {"count": counts})),
     )
-    marked = _mark_counts_among_totals(stage(evidence.condense(rows)))
+    marked = _mark_counts_among_totals(stack(*read_twice, evidence.of_metadata(metadata)))
     return _per_campaign(marked, "count_rows", count_vs_length=_passed_share(F.col("is_a_total")))
 
 

@@ -1,4 +1,4 @@
-"""The metadata standard: its vocabulary, its placeholders and its rules."""
+"""Cleaning metadata and holding it to the rules of the standard."""
 
 from __future__ import annotations
 
@@ -12,20 +12,15 @@ from shoalmark.functions.dates import date_time_verdict, parse_instant
 from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import is_one_of, nan_to_null
 from shoalmark.functions.numbers import parse_decimal
-
-# The protection statuses and success flags that the standard allows.
-FISHED = "Fished"
-NO_TAKE = "No-Take"
-STATUSES = (FISHED, NO_TAKE, "I", "II", "III", "IV", "V", "VI")
-SUCCESS = "TRUE"
-FLAGS = (SUCCESS, "FALSE")
-
-# Placeholders that stand for a missing value.
-UNKNOWN_OBSERVER = "Unknown"
-UNKNOWN_DEPTH = 0.0
-
-# The length flag on every sample of a campaign whose lengths were never uploaded.
-LENGTHS_NOT_UPLOADED = "No"
+from shoalmark.standard import (
+    FLAGS,
+    STANDARD,
+    STATUSES,
+    SUCCESS,
+    UNKNOWN_DEPTH,
+    UNKNOWN_OBSERVER,
+    Standard,
+)
 
 _VOCABULARY = {"status": STATUSES, "successful_count": FLAGS, "successful_length": FLAGS}
 
@@ -40,9 +35,9 @@ def was_measured() -> Column:
     return F.col("successful_length").eqNullSafe(SUCCESS)
 
 
-def lengths_not_uploaded() -> Column:
+def lengths_not_uploaded(standard: Standard = STANDARD) -> Column:
     """Whether the sample is flagged as never having had its lengths uploaded."""
-    return F.col("successful_length").eqNullSafe(LENGTHS_NOT_UPLOADED)
+    return F.col("successful_length").eqNullSafe(standard.not_uploaded_flag)
 
 
 def cleaned_values() -> dict[str, Column]:
@@ -56,7 +51,7 @@ def cleaned_values() -> dict[str, Column]:
     }
 
 
-def broken_rules() -> dict[str, Column]:
+def broken_rules(standard: Standard = STANDARD) -> dict[str, Column]:
     """Whether a raw metadata row breaks each rule, by the rule's name. Never null."""
     clean = cleaned_values()
     return {
@@ -64,7 +59,7 @@ def broken_rules() -> dict[str, Column]:
         "latitude": ~is_latitude(clean["latitude_dd"]),
         "date_time": F.col("date_time").isNull(),
         "depth": clean["depth_m"].isNull(),
-        "status": ~is_one_of("status", STATUSES),
+        "status": ~is_one_of("status", standard.statuses),
         "count_flag": ~is_one_of("successful_count", FLAGS),
         "length_flag": ~is_one_of("successful_length", FLAGS),
         "count_observer": was_counted() & clean["observer_count"].isNull(),
@@ -73,9 +68,9 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
-def meets_standard() -> Column:
+def meets_standard(standard: Standard = STANDARD) -> Column:
     """Whether a raw metadata row breaks no rule. Never null."""
-    return ~reduce(operator.or_, broken_rules().values())
+    return ~reduce(operator.or_, broken_rules(standard).values())
 
 
 def clean_metadata(metadata: DataFrame) -> DataFrame:
@@ -83,17 +78,17 @@ def clean_metadata(metadata: DataFrame) -> DataFrame:
     return metadata.withColumns(cleaned_values())
 
 
-def validate_metadata(metadata: DataFrame) -> DataFrame:
+def validate_metadata(metadata: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """Add to each raw row its ``failed_rules`` and a ``metadata_score`` of passed or failed."""
-    names = [F.when(broken, name) for name, broken in broken_rules().items()]
+    names = [F.when(broken, name) for name, broken in broken_rules(standard).items()]
     return metadata.withColumn("failed_rules", F.concat_ws(",", *names)).withColumn(
         "metadata_score", F.when(F.col("failed_rules") == "", "passed").otherwise("failed")
     )
 
 
-def rule_failures(metadata: DataFrame) -> DataFrame:
+def rule_failures(metadata: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """Per campaign, the rows that passed and failed and the rows that broke each rule."""
-    rules = {f"bad_{name}": broken for name, broken in broken_rules().items()}
+    rules = {f"bad_{name}": broken for name, broken in broken_rules(standard).items()}
     failed = reduce(operator.or_, map(F.col, rules))
     return (
         metadata.withColumns(rules)

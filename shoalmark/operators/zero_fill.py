@@ -8,8 +8,9 @@ taxa that each sample already has, and generates the missing rows where they wil
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import sum_or_zero
@@ -17,36 +18,42 @@ from shoalmark.keys import TAXON
 from shoalmark.operators.joins import stack, with_match
 from shoalmark.operators.samples import distinct_samples
 from shoalmark.operators.tiles import dealt, every, task_count
+from shoalmark.sources.parallel import concurrently
 from shoalmark.sources.scratch import stage
+from shoalmark.sources.tables import Survey
 
 _TAXA_PER_LIST = 2_000
 _ROWS_PER_TASK = 20_000_000
+_BROADCAST_BYTES = 16 * 2**20
+_BYTES_AROUND_A_TAXON = 64
 
 
-def _absences(samples: DataFrame, taxa: DataFrame, facts: DataFrame, list_size: int) -> DataFrame:
+def _absences(
+    samples: DataFrame, taxa: DataFrame, facts: DataFrame, list_size: int, broadcast_bytes: int
+) -> DataFrame:
     """Each sample with each taxon for which ``facts`` has no row."""
-    taxon_count = taxa.count()
+    taxon_bytes = F.octet_length(F.concat_ws("", *TAXON)) + _BYTES_AROUND_A_TAXON
+    taxon_count, all_bytes = taxa.agg(F.count("*"), sum_or_zero(taxon_bytes)).first()
     lists = max(1, math.ceil(taxon_count / list_size))
     tasks = max(task_count(samples), math.ceil(samples.count() * taxon_count / _ROWS_PER_TASK))
     stripes = math.ceil(tasks / lists)
-    tile = F.col("list") * stripes + F.col("stripe")
-    in_list, taxon = dealt(lists, *TAXON).alias("list"), F.struct(*TAXON)
 
-    wanted = (
-        taxa.groupBy(in_list)
-        .agg(F.collect_list(taxon).alias("wanted"))
-        .withColumn("stripe", every(stripes))
-        .select(tile.alias("tile"), "wanted")
-    )
+    def in_tiles(rows: DataFrame, stripe: Column) -> DataFrame:
+        tile = F.col("list") * stripes + F.col("stripe")
+        tiled = rows.withColumn("stripe", stripe).withColumn("tile", tile)
+        return tiled.repartitionById(lists * stripes, "tile")
+
+    in_list, taxon = dealt(lists, *TAXON).alias("list"), F.struct(*TAXON)
+    wanted = taxa.groupBy(in_list).agg(F.collect_list(taxon).alias("wanted"))
     held = facts.groupBy("sample_url", in_list).agg(F.collect_set(taxon).alias("held"))
+    work = samples.withColumn("list", every(lists)).join(held, ["sample_url", "list"], "left")
+    work = in_tiles(work, dealt(stripes, "sample_url"))
+    if all_bytes <= broadcast_bytes:
+        work = work.join(F.broadcast(wanted), "list")
+    else:
+        work = work.join(in_tiles(wanted, every(stripes)).hint("shuffle_hash"), "tile")
     return (
-        samples.withColumn("list", every(lists))
-        .join(held, ["sample_url", "list"], "left")
-        .withColumn("stripe", dealt(stripes, "sample_url"))
-        .withColumn("tile", tile)
-        .repartitionById(lists * stripes, "tile")
-        .join(wanted, "tile", "left")
-        .select(*samples.columns, "held", F.explode("wanted").alias("taxon"))
+        work.select(*samples.columns, "held", F.explode("wanted").alias("taxon"))
         .filter(F.col("held").isNull() | ~F.array_contains("held", F.col("taxon")))
         .select(*samples.columns, "taxon.*")
     )
@@ -58,23 +65,36 @@ def zero_fill(
     value: str,
     taxa: DataFrame | None = None,
     taxa_per_list: int = _TAXA_PER_LIST,
+    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """The facts of known samples, plus a row with ``value`` 0 for each absence.
 
     The taxa are those given, or else all in ``facts``, orphans included. New rows are marked
     ``added``; they take the columns that describe a sample from the metadata, and nulls elsewhere.
+    The taxa are broadcast if they measure at most ``broadcast_bytes``, and shuffled otherwise.
     """
     if taxa is not None:
         facts = with_match(facts, taxa, TAXON)
     taxa = stage((facts if taxa is None else taxa).select(*TAXON).distinct())
     inherited = [name for name in metadata.columns if name in facts.drop("sample_url").columns]
-    absences = _absences(distinct_samples(metadata, *inherited), taxa, facts, taxa_per_list)
+    samples = distinct_samples(metadata, *inherited)
+    absences = _absences(samples, taxa, facts, taxa_per_list, broadcast_bytes)
     return stack(
         with_match(facts, metadata, ["sample_url"]).withColumn("added", F.lit(False)),
         absences.withColumns({value: F.lit(0).cast("long"), "added": F.lit(True)}),
     )
 
 
+def with_zeros(survey: Survey) -> Survey:
+    """The dense form of a survey: its counts and its lengths, each filled for its own taxa."""
+    metadata, counts, lengths = survey
+    fills = [
+        partial(zero_fill, metadata, counts, "count"),
+        partial(zero_fill, metadata, lengths, "number"),
+    ]
+    return Survey(metadata, *concurrently(metadata.sparkSession, fills))
+
+
 def filled_taxon_summary(filled: DataFrame, value: str) -> DataFrame:
     """Per taxon of a zero-filled table: its samples, rows, zero rows and fish.
 

@@ -13,7 +13,7 @@ from shoalmark.sources.tables import SurveyFolder, save_tables
 
 
 def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the metadata with numeric coordinates, and nulls for placeholder depths and observers."""
+    """Give the metadata with numeric coordinates and with nulls in place of placeholders."""
     return validation.clean_metadata(SurveyFolder(spark, data_dir).metadata)
 
 

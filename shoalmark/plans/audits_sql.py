@@ -40,7 +40,8 @@ METADATA_RULE_FAILURES = f"""
 def _vocabulary(field: str, allowed: str) -> str:
     return f"""
         SELECT '{field}' AS field, {field} AS value, count(*) AS n_rows,
-               count(DISTINCT [campaignid]) AS campaigns, ({field} IN ({allowed})) IS TRUE AS allowed
+               count(DISTINCT [campaignid]) AS campaigns,
+               ({field} IN ({allowed})) IS TRUE AS allowed
         FROM survey_metadata GROUP BY {field}"""
 
 

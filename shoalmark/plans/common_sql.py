@@ -51,7 +51,8 @@ def percent(part: str, whole: str) -> str:
 
 def keyed(facts: str, metadata: str = "survey_metadata") -> str:
     """Archived facts with the campaign and sample name of every metadata row of their sample."""
-    return f"(SELECT f.*, m.campaignid, m.sample FROM {facts} f LEFT JOIN {metadata} m USING (sample_url))"
+    return f"""(SELECT f.*, m.campaignid, m.sample
+        FROM {facts} f LEFT JOIN {metadata} m USING (sample_url))"""
 
 
 LATITUDE = decimal("latitude_dd")
@@ -67,8 +68,12 @@ BROKEN_RULES = {
     "status": f"(status IN ({STATUSES})) IS NOT TRUE",
     "count_flag": "(successful_count IN ('TRUE', 'FALSE')) IS NOT TRUE",
     "length_flag": "(successful_length IN ('TRUE', 'FALSE')) IS NOT TRUE",
-    "count_observer": "(successful_count = 'TRUE' AND nullif(observer_count, 'Unknown') IS NULL) IS TRUE",
-    "length_observer": "(successful_length = 'TRUE' AND nullif(observer_length, 'Unknown') IS NULL) IS TRUE",
+    "count_observer": (
+        "(successful_count = 'TRUE' AND nullif(observer_count, 'Unknown') IS NULL) IS TRUE"
+    ),
+    "length_observer": (
+        "(successful_length = 'TRUE' AND nullif(observer_length, 'Unknown') IS NULL) IS TRUE"
+    ),
     "sample": "sample IS NULL",
 }
 PASSES = f"NOT ({' OR '.join(BROKEN_RULES.values())})"

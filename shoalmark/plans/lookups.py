@@ -18,6 +18,7 @@ from shoalmark.operators.catalogue import MM_PER_CM, carnivores_only
 from shoalmark.operators.reconcile import length_totals
 from shoalmark.operators.samples import POSITION, attach_sample_keys, describe_facts
 from shoalmark.sources.tables import SurveyFolder
+from shoalmark.standard import STATUSES
 
 
 def sample_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +46,13 @@ def statuses_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the metadata rows whose status the standard allows."""
     rows = SurveyFolder(spark, data_dir).metadata.select("sample_url", "campaignid", "status")
-    return rows.filter(is_one_of("status", validation.STATUSES))
+    return rows.filter(is_one_of("status", STATUSES))
 
 
 def nonstandard_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the metadata rows whose status is misspelt or missing."""
     rows = SurveyFolder(spark, data_dir).metadata.select("sample_url", "campaignid", "status")
-    return rows.filter(~is_one_of("status", validation.STATUSES))
+    return rows.filter(~is_one_of("status", STATUSES))
 
 
 def unattributed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def growth_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_with_catalogue_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each count's own code beside the least readable code that its taxon is catalogued under."""
+    """Give each count's own code beside the lowest code that its taxon is catalogued under."""
     folder = SurveyFolder(spark, data_dir)
     least_code = F.min(parse_code("caab_code")).alias("catalogue_code")
     counts = folder.counts.select("sample_url", *TAXON, "caab_code")

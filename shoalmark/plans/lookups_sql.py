@@ -50,7 +50,8 @@ SCHOOLS = "SELECT * FROM survey_counts WHERE count > 20"
 COUNTS_WITH_SAMPLE_NAMES = f"SELECT * FROM {keyed('survey_counts')}"
 
 CARNIVORE_COUNTS = f"""
-    SELECT * FROM survey_counts c WHERE EXISTS (FROM {CARNIVORES} k WHERE {same("c", "k", TAXON)})"""
+    SELECT * FROM survey_counts c
+    WHERE EXISTS (FROM {CARNIVORES} k WHERE {same("c", "k", TAXON)})"""
 
 UNCATALOGUED_COUNTS = f"""
     SELECT * FROM survey_counts c

@@ -9,7 +9,7 @@ from shoalmark.functions.missing import nan_to_null
 from shoalmark.keys import SIGHTING
 from shoalmark.operators.joins import stack_labelled
 from shoalmark.operators.samples import attach_sample_keys, rows_per_sample
-from shoalmark.operators.zero_fill import filled_taxon_summary, zero_fill
+from shoalmark.operators.zero_fill import filled_taxon_summary, with_zeros
 from shoalmark.plans.defaults import SYNTHESIS_ID
 from shoalmark.sources.archive import SynthesisArchive
 from shoalmark.sources.tables import Survey, SurveyFolder, save_survey, save_tables
@@ -18,11 +18,9 @@ from shoalmark.sources.tables import Survey, SurveyFolder, save_survey, save_tab
 def _extract(
     folder: SurveyFolder, synthesis_id: str, output_dir: str | None, include_zeros: bool
 ) -> Survey:
-    metadata, counts, lengths = folder.survey.of_synthesis(synthesis_id)
-    if include_zeros:
-        counts = zero_fill(metadata, counts, "count")
-        lengths = zero_fill(metadata, lengths, "number")
-    return save_survey(Survey(metadata, counts, lengths), folder.output_folder(output_dir))
+    output_dir = folder.output_folder(output_dir)
+    survey = folder.survey.of_synthesis(synthesis_id)
+    return save_survey(with_zeros(survey) if include_zeros else survey, output_dir)
 
 
 def synthesis_extract(
@@ -84,9 +82,10 @@ def keyed_fact_tables(
     Writes ``keyed_counts`` and ``keyed_lengths``. Facts without metadata stay, with null names.
     """
     folder = SurveyFolder(spark, data_dir)
+    metadata, counts, lengths = folder.survey
     keyed = {
-        "keyed_counts": attach_sample_keys(folder.counts, folder.metadata),
-        "keyed_lengths": attach_sample_keys(folder.lengths.drop("scientific_name"), folder.metadata),
+        "keyed_counts": attach_sample_keys(counts, metadata),
+        "keyed_lengths": attach_sample_keys(lengths.drop("scientific_name"), metadata),
     }
     counts, lengths = save_tables(keyed, folder.output_folder(output_dir))
     return stack_labelled("source", {"count": counts, "length": lengths}).select(

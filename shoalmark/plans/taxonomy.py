@@ -9,18 +9,19 @@ from shoalmark.operators import catalogue, integrity
 from shoalmark.operators.name_matching import suggest_names
 from shoalmark.operators.samples import attach_sample_keys
 from shoalmark.sources.tables import SurveyFolder
+from shoalmark.standard import STANDARD, Standard
 
 
 def large_bodied_carnivores(
     spark: SparkSession,
     data_dir: str,
     *,
-    trophic_level_above: float = catalogue.CARNIVORE_TROPHIC_LEVEL,
-    length_above_cm: float = catalogue.LARGE_BODY_CM,
+    trophic_level_above: float = STANDARD.carnivore_trophic_level,
+    length_above_cm: float = STANDARD.large_body_cm,
 ) -> DataFrame:
     """Select the large-bodied carnivores, the fish most affected by fishing, from the catalogue."""
-    folder = SurveyFolder(spark, data_dir)
-    return catalogue.large_bodied_carnivores(folder.catalogue, trophic_level_above, length_above_cm)
+    standard = Standard(carnivore_trophic_level=trophic_level_above, large_body_cm=length_above_cm)
+    return catalogue.large_bodied_carnivores(SurveyFolder(spark, data_dir).catalogue, standard)
 
 
 def unmatched_taxa(spark: SparkSession, data_dir: str) -> DataFrame:

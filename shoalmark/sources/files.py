@@ -43,6 +43,12 @@ def completed_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch table that this application has just made removed when it ends."""
+    file_system, located = _locate(spark, path)
+    file_system.deleteOnExit(located)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a line of text, such as how far a job has come."""
     file_system, located = _locate(spark, path)

@@ -32,7 +32,7 @@ class LayeredTable:
 
     A folder counts once Spark has finished writing it, so a stopped update is invisible and
     the next attempt takes its place. After ``max_layers`` updates the table is written out in
-    full; earlier folders are no longer read from then on and may be expired.
+    full; once a further update has followed, the folders before that one may be expired.
     """
 
     def __init__(

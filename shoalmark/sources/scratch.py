@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalmark.sources.files import child
+from shoalmark.sources import files
 from shoalmark.sources.parallel import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +32,7 @@ def application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the application's folder."""
-    return child(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return files.child(application_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as a table and read it back.
+    """Write ``frame`` as a new table, which lasts as long as the application, and read it back.
 
     Unlike a checkpoint, a table has a size that Spark knows before it plans a join. It is
     broadcast if it is under the session's limit, sparing the other side a shuffle, and is
@@ -51,6 +51,7 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

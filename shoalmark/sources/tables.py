@@ -154,7 +154,8 @@ class SurveyFolder:
 
     @property
     def survey(self) -> Survey:
-        return Survey(self.metadata, self.counts, self.lengths)
+        opening = [partial(getattr, self, name) for name in Survey._fields]
+        return Survey(*concurrently(self.spark, opening))
 
     def output_folder(self, requested: str | None) -> str:
         """Where a job on these tables writes: the requested folder, or else a new shared one."""

@@ -57,9 +57,9 @@ def keep_summary(
     versioned by batch number, which makes a replayed batch harmless.
     """
     spark = details.sparkSession
-    stored = LayeredTable(spark, files.child(output_dir, f"{name}_details"), detail_keys, details.schema)
-    summary_schema = summarise(stored.history()).schema
-    summary = LayeredTable(spark, files.child(output_dir, name), summary_keys, summary_schema)
+    path = files.child(output_dir, name)
+    stored = LayeredTable(spark, f"{path}_details", detail_keys, details.schema)
+    summary = LayeredTable(spark, path, summary_keys, summarise(stored.history()).schema)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         touched = stored.put(changed, batch_id).select(*summary_keys)

@@ -89,7 +89,8 @@ def stream_oversize_alerts(
         "upload_id", "uploaded_at", "sample_url", *SIGHTING, "number", "length_mm", "length_max_mm"
     )
     path = table_path(output_dir, "oversize_alerts")
-    catch_up(alerts.writeStream.format("parquet").option("path", path), output_dir, "oversize_alerts")
+    writer = alerts.writeStream.format("parquet").option("path", path)
+    catch_up(writer, output_dir, "oversize_alerts")
     return read_saved(spark, path, alerts.schema)
 
 
@@ -142,7 +143,7 @@ def stream_unknown_taxa(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a register of uploaded taxa that the catalogue lacks: when and how widely they appear."""
+    """Keep a register of when and how widely taxa that the catalogue lacks are uploaded."""
     folder = SurveyFolder(spark, data_dir)
     arrivals = read_stream(folder, COUNT_UPLOADS, files_per_batch)
     keys = [*TAXON, "campaignid"]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shoalmark.keys import SAMPLE_NAME
 from shoalmark.sources.schemas import (
     CATALOGUE,
     COUNT_UPLOADS,
@@ -202,7 +203,8 @@ def messy_survey(seed, samples=300):
     def fact(url):
         synthesis = pick([records[url]["synthesis_id"]], ["21", "7"], 0.05)
         code = pick([1], [None, 2, 0])
-        return {"sample_url": url, "synthesis_id": synthesis, "caab_code": code, **taxon(pick(*_TAXA))}
+        row = {"sample_url": url, "synthesis_id": synthesis, "caab_code": code}
+        return row | taxon(pick(*_TAXA))
 
     def counts_of(url):
         values = [pick([1, 1, 2, 3, 5, 0, -1, 40, 60_000], [None], 0.01) for _ in range(6)]
@@ -220,7 +222,7 @@ def messy_survey(seed, samples=300):
     def uploads(rows_of):
         rows = []
         for url in chance.choices(urls, k=samples // 2):
-            names = {key: pick([records[url][key]], [None, "typo"], 0.1) for key in ("campaignid", "sample")}
+            names = {key: pick([records[url][key]], [None, "typo"], 0.1) for key in SAMPLE_NAME}
             version = (chance.randrange(8), chance.randrange(6) / 2)
             rows += [uploaded(row, *version, **names) for row in rows_of(url)]
         return with_repeats(rows)
@@ -240,7 +242,7 @@ def messy_survey(seed, samples=300):
             for name in listed
         ),
         "covariates": with_repeats(
-            {"sample_url": url} | {name: covariate() for name in ("sst_c", "reef_cover", "slope_deg")}
+            {"sample_url": url} | {name: covariate() for name in COVARIATES.schema.names[1:]}
             for url in urls[:-5]
         ),
         "count_uploads": uploads(counts_of),

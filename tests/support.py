@@ -49,7 +49,8 @@ def _sorted_rows(table):
         return (0, 0) if value is None else (1, value)
 
     def values(column):
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
 
     rows = zip(*map(values, table.columns))
     return sorted(rows, key=lambda row: tuple(map(place, row)))
@@ -87,10 +88,9 @@ def by_key(frame, *keys):
     return keyed
 
 
-def executed_plan(frame):
-    """The physical plan of a result as text, after running it."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(frame):
+    """The physical plan of a result as text; the final one if the result has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -28,7 +28,8 @@ def any_ansi_mode(spark, request):
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_parse_decimal(spark):
     readable = {" -1.5e1 ": -15.0, "+2.": 2.0, ".5": 0.5, "007": 7.0}
-    unreadable = [None, "", " ", ".", "NaN", "Infinity", "12d", "1f", "0x1p3", "1,5", "−1", "1\n", "1e"]
+    unreadable = [None, "", " ", ".", "1,5", "−1", "1\n", "1e"]
+    unreadable += ["NaN", "Infinity", "12d", "1f", "0x1p3"]
     assert_maps(spark, numbers.parse_decimal("v"), readable | dict.fromkeys(unreadable))
 
 
@@ -39,14 +40,16 @@ def test_parse_code(spark):
 
 
 def test_percentage_of_nothing_is_null(spark):
-    assert evaluate(spark, numbers.percentage(F.lit(1), "v"), [4, 0, None], "long") == [25, None, None]
+    share = numbers.percentage(F.lit(1), "v")
+    assert evaluate(spark, share, [4, 0, None], "long") == [25, None, None]
 
 
 def test_nan_is_missing_and_not_finite(spark):
     values = [1.0, 0.0, nan, inf, -inf, None]
     assert evaluate(spark, missing.is_present("v"), values, "double") == [1, 1, 0, 1, 1, 0]
     assert evaluate(spark, missing.is_finite("v"), values, "double") == [1, 1, 0, 0, 0, None]
-    assert evaluate(spark, missing.is_finite_positive("v"), values, "double") == [1, 0, 0, 0, 0, None]
+    positive = missing.is_finite_positive("v")
+    assert evaluate(spark, positive, values, "double") == [1, 0, 0, 0, 0, None]
 
 
 def test_a_null_is_in_no_set(spark):

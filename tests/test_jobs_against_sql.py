@@ -1,20 +1,43 @@
-"""Every job with one right answer gives what its plain SQL gives."""
+"""Every job with one right answer gives what its plain SQL gives, by a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import JOBS, JOBS_WITH_SQL, assert_matches_sql
+from tests.support import JOBS, JOBS_WITH_SQL, assert_same_rows, plan_of, run_sql, sql_of
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_survey_data(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected jobs' results and plans. On tiny tables a job mostly waits, so several run."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_messy_data(spark, messy_dir, name):
-    assert_matches_sql(spark, name, messy_dir)
+def test_result_and_plan(request, runs, name, data):
+    plan, rows = runs[name, data].result()
+    assert_same_rows(rows, run_sql(sql_of(JOBS[name]), request.getfixturevalue(data)))
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(runs, name, data):
+    _, rows = runs[name, data].result()
+    assert rows.num_rows == 0

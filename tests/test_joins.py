@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoalmark.operators import joins, scores
 from shoalmark.operators.samples import attach_sample_keys, weigh_facts
 from tests.builders import count, frame, length, sample
-from tests.support import executed_plan, settings
+from tests.support import plan_of, settings
 
 
 @pytest.fixture
@@ -60,12 +60,13 @@ def test_the_rows_of_a_much_copied_record_are_spread_over_tasks(spark):
     assert max(per_task) < 30_000
 
 
-def test_scores_weigh_copies_instead_of_pairing_them(spark):
-    copies = 100_000
-    metadata = copied(frame(spark, "metadata", [sample("u1")]), copies)
-    counts = copied(frame(spark, "counts", [count("u1", "a", copies + 1)]), copies)
+@pytest.mark.parametrize("include_unmatched", [False, True])
+def test_scores_weigh_copies_instead_of_pairing_them(spark, include_unmatched):
+    copies = 3_000_000
+    metadata = copied(copied(frame(spark, "metadata", [sample("u1")]), 3000), 1000)
+    counts = copied(copied(frame(spark, "counts", [count("u1", "a", copies + 1)]), 3000), 1000)
     lengths = frame(spark, "lengths", [length("u1", "a", 100.0)])
-    gaps = scores.length_gaps(metadata, counts, lengths).first()
+    gaps = scores.length_gaps(metadata, counts, lengths, include_unmatched).first()
     assert gaps.shortfall_pct == pytest.approx(copies / (copies + 1) * 100)
 
 
@@ -86,4 +87,6 @@ def test_spark_can_split_a_hot_sample_when_facts_meet_their_metadata(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, as_if_large):
-        assert "skew=true" in executed_plan(weigh_facts(facts, metadata))
+        weighed = weigh_facts(facts, metadata)
+        assert len(weighed.collect()) == 90_000
+        assert "skew=true" in plan_of(weighed)

@@ -11,7 +11,7 @@ from shoalmark.keys import TAXON
 from shoalmark.models.abundance_response import abundance_responses
 from shoalmark.plans import modelling
 from shoalmark.sources.tables import SurveyFolder
-from tests.builders import TREVALLY, count, length, sample, write_folder
+from tests.builders import TABLES, TREVALLY, count, length, sample, write_folder
 from tests.support import assert_same_rows, by_key
 
 
@@ -40,7 +40,8 @@ def dense_survey(data_dir):
 def dense_profiles(data_dir):
     samples, _, maxn = dense_survey(data_dir)
     totals = maxn.sum(axis=1)
-    return samples.sample_url[totals > 0].tolist(), np.sqrt(maxn[totals > 0] / totals[totals > 0, None])
+    has_fish = totals > 0
+    return samples.sample_url[has_fish].tolist(), np.sqrt(maxn[has_fish] / totals[has_fish, None])
 
 
 def folder_of_communities(folder, communities):
@@ -48,7 +49,9 @@ def folder_of_communities(folder, communities):
     return write_folder(
         folder,
         metadata=[sample(f"u{at}") for at in range(len(communities))],
-        counts=[count(f"u{at}", *seen) for at, fish in enumerate(communities) for seen in fish.items()],
+        counts=[
+            count(f"u{at}", *seen) for at, fish in enumerate(communities) for seen in fish.items()
+        ],
     )
 
 
@@ -91,7 +94,8 @@ def test_presence_model_is_the_logistic_fit_to_the_earlier_years(spark, data_dir
     slopes, train = np.zeros(5), x[~held_out]
     for _ in range(25):
         p = 1 / (1 + np.exp(-train @ slopes))
-        slopes += np.linalg.solve(train.T * (p * (1 - p)) @ train, train.T @ (present[~held_out] - p))
+        gradient = train.T @ (present[~held_out] - p)
+        slopes += np.linalg.solve(train.T * (p * (1 - p)) @ train, gradient)
     probability = 1 / (1 + np.exp(-x @ slopes))
 
     with caplog.at_level(logging.INFO, "shoalmark"):
@@ -119,7 +123,8 @@ def test_presence_model_when_depth_tells_all_or_nothing(spark, tmp_path, seen_fr
     rows = modelling.species_presence_model(spark, data_dir).collect()
     assert len(rows) == 20
     if seen_from == 10:
-        assert all(0 < row.probability < 1 and (row.probability > 0.5) == row.present for row in rows)
+        assert all(0 < row.probability < 1 for row in rows)
+        assert all((row.probability > 0.5) == row.present for row in rows)
     else:
         assert {row.probability for row in rows} == {None}
 
@@ -155,15 +160,23 @@ def test_abundance_responses_in_small_blocks_with_extreme_schools(spark, tmp_pat
     data_dir = write_folder(
         tmp_path,
         metadata=[sample(url, depth_m=1.0 + at) for at, url in enumerate(urls)],
-        covariates=[{"sample_url": url, "sst_c": random.normal(20), "reef_cover": 0.1} for url in urls],
+        covariates=[
+            {"sample_url": url, "sst_c": random.normal(20), "reef_cover": 0.1} for url in urls
+        ],
         counts=[count(url, "everywhere", 3) for url in urls]
         + [count("u0", "school", 10**7), count("u1", "school", 1), count("u59", "stray", 1)],
     )
     folder = SurveyFolder(spark, data_dir)
-    result = abundance_responses(folder.metadata, folder.counts, folder.covariates, 1, taxa_per_block=1)
+    tables = (folder.metadata, folder.counts, folder.covariates)
+    result = abundance_responses(*tables, min_occupied=1, taxa_per_block=1)
     assert_responses_are_optimal(result, data_dir, min_occupied=1)
 
 
+def assert_equal_profiles_agree(profiles, results):
+    with_results = np.column_stack([profiles, results])
+    assert len(set(map(tuple, with_results))) == len(set(map(tuple, profiles)))
+
+
 def squared_distances(profiles, centres):
     return 1 - 2 * profiles @ centres.T + (centres**2).sum(axis=1)
 
@@ -190,7 +203,7 @@ def test_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
     random = np.random.default_rng(3)
     usual = np.median([converged_kmeans_cost(profiles, random) for _ in range(7)])
     assert (distances**2).sum() <= 1.02 * usual
-    assert len({(*p, label) for p, label in zip(profiles, labels)}) == len(set(map(tuple, profiles)))
+    assert_equal_profiles_agree(profiles, labels)
 
 
 @pytest.mark.parametrize("rare_kinds", [0, 3, 7])
@@ -215,7 +228,7 @@ def assert_axes_are_principal(spark, data_dir):
     directions = np.linalg.lstsq(centred, axes[:, greatest > 1e-12])[0]
     assert centred @ directions == pytest.approx(axes[:, greatest > 1e-12], abs=1e-8)
     assert directions.T @ directions == pytest.approx(np.eye(directions.shape[1]), abs=1e-4)
-    assert len({(*p, *place) for p, place in zip(profiles, axes)}) == len(set(map(tuple, profiles)))
+    assert_equal_profiles_agree(profiles, axes)
 
 
 def test_ordination_finds_the_principal_components(spark, data_dir):
@@ -228,7 +241,10 @@ def test_ordination_finds_the_principal_components(spark, data_dir):
         [{"a": 1}],
         [{"a": 1, "b": 2}, {"a": 2, "b": 4}],
         [{"a": 1}, {"b": 1}, {"b": 5}],
-        [{f"s{kind}": 1 for kind in kinds} for kinds in np.random.default_rng(4).integers(150, size=(600, 5))],
+        [
+            {f"s{kind}": 1 for kind in kinds}
+            for kinds in np.random.default_rng(4).integers(150, size=(600, 5))
+        ],
     ],
     ids=["one sample", "one profile", "two profiles", "no structure"],
 )
@@ -237,15 +253,18 @@ def test_ordination_of_degenerate_surveys(spark, tmp_path, communities):
 
 
 def test_the_surface_predicts_held_out_samples_better_than_the_mean(spark, medium_dir, tmp_path):
-    names = {"metadata": "survey_metadata", "counts": "survey_counts", "covariates": "sample_covariates"}
-    tables = {kind: pq.read_table(f"{medium_dir}/{name}.parquet").to_pylist() for kind, name in names.items()}
+    tables = {
+        kind: pq.read_table(f"{medium_dir}/{TABLES[kind].name}.parquet").to_pylist()
+        for kind in ("metadata", "counts", "covariates")
+    }
     samples, taxa, maxn = dense_survey(medium_dir)
     samples["truth"] = np.log1p(maxn[:, [taxon[1:] == TREVALLY[1:] for taxon in taxa]].max(axis=1))
     held_out = samples.sample(frac=0.25, random_state=5)
     hidden = set(held_out.sample_url)
     tables["metadata"] = [row for row in tables["metadata"] if row["sample_url"] not in hidden]
 
-    surface = modelling.species_distribution_surface(spark, write_folder(tmp_path, **tables)).toPandas()
+    data_dir = write_folder(tmp_path, **tables)
+    surface = modelling.species_distribution_surface(spark, data_dir).toPandas()
     assert not surface.duplicated(["cell_y", "cell_x"]).any()
     assert surface.eval("0 <= typical_low <= typical_maxn <= typical_high").all()
     for index, name in (("cell_y", "latitude_dd"), ("cell_x", "longitude_dd")):
@@ -259,7 +278,9 @@ def test_the_surface_wraps_the_date_line_and_is_less_sure_away_from_samples(spar
     places = [("10.05", "179.95")] * 40 + [("90", "0"), ("-40", "180")] * 20
     data_dir = write_folder(
         tmp_path,
-        metadata=[sample(f"u{at}", latitude_dd=y, longitude_dd=x) for at, (y, x) in enumerate(places)],
+        metadata=[
+            sample(f"u{at}", latitude_dd=y, longitude_dd=x) for at, (y, x) in enumerate(places)
+        ],
         counts=[count(f"u{at}", TREVALLY, 20 + at % 9) for at in range(40)],
     )
     cells = by_key(modelling.species_distribution_surface(spark, data_dir), "cell_y", "cell_x")
@@ -268,7 +289,7 @@ def test_the_surface_wraps_the_date_line_and_is_less_sure_away_from_samples(spar
     assert here.typical_low < 24 < here.typical_high
     assert across.typical_high - across.typical_low > 2 * (here.typical_high - here.typical_low)
     assert sum(cell.samples for cell in cells.values()) == len(places)
-    assert all(abs(cell.latitude_dd) < 90 and abs(cell.longitude_dd) < 180 for cell in cells.values())
+    assert all(abs(c.latitude_dd) < 90 and abs(c.longitude_dd) < 180 for c in cells.values())
 
 
 def test_planted_misidentifications_lead_the_list_of_suspects(spark, tmp_path):
@@ -290,10 +311,13 @@ def test_planted_misidentifications_lead_the_list_of_suspects(spark, tmp_path):
     first, second = modelling.suspect_identifications(spark, data_dir).orderBy("position").collect()
     assert (first.sample_url, first.species) == ("temperate3", "tropical_a")
     assert min(first.place_surprise, first.depth_surprise, first.company_surprise) > 2
-    assert (second.sample_url, second.species, second.main_clue) == ("tropical0", "tropical_a", "size")
+    assert (second.sample_url, second.species) == ("tropical0", "tropical_a")
+    assert second.main_clue == "size"
 
 
-@pytest.mark.parametrize("job", [modelling.species_distribution_surface, modelling.suspect_identifications])
+@pytest.mark.parametrize(
+    "job", [modelling.species_distribution_surface, modelling.suspect_identifications]
+)
 def test_maps_and_suspects_hold_finite_numbers_whatever_the_input(spark, messy_dir, job):
     options = {"min_suspicion": 0.0} if job is modelling.suspect_identifications else {}
     numbers = job(spark, messy_dir, **options).toPandas().select_dtypes("number")

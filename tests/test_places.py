@@ -6,7 +6,7 @@ import pytest
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.places import nearest_fished_sample, site_clusters
 from tests.builders import frame, sample
-from tests.support import by_key
+from tests.support import by_key, settings
 
 METRES_PER_DEGREE = 111_195
 
@@ -54,7 +54,8 @@ def assert_controls(spark, positions, statuses, within_m):
     for at in (at for at, status in enumerate(statuses) if status == "No-Take"):
         distance, url = min((metres[at, other], f"u{other}") for other in fished)
         expected[f"u{at}"] = (url, distance) if distance <= within_m else (None, None)
-    found = by_key(nearest_fished_sample(as_metadata(spark, positions, statuses), within_m), "sample_url")
+    metadata = as_metadata(spark, positions, statuses)
+    found = by_key(nearest_fished_sample(metadata, within_m), "sample_url")
     assert {url: row[1:] for url, row in found.items()} == expected
 
 
@@ -107,12 +108,14 @@ def test_a_long_chain_is_one_site_up_to_its_gap(spark):
     assert_sites(spark, [(0.0, east) for east in np.random.default_rng(5).permutation(longitudes)])
 
 
-def test_components_of_a_star_a_ring_and_a_loop(spark):
+def test_components_of_a_star_a_ring_and_a_loop_scattered_over_tasks(spark):
     star = [(0, leaf) for leaf in range(1, 200)]
-    ring = [(1000 + at, 1000 + (at + 1) % 50) for at in range(50)]
+    ring = [(1000 + at, 1000 + (at + 1) % 500) for at in range(500)]
     edges = spark.createDataFrame([*star, *ring, (5000, 5000)], "a long, b long")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = connected_components(edges).collect()
     members = {}
-    for node, component in connected_components(edges).collect():
+    for node, component in labels:
         members.setdefault(component, set()).add(node)
-    assert sorted(members.values(), key=min) == [set(range(200)), set(range(1000, 1050)), {5000}]
+    assert sorted(members.values(), key=min) == [set(range(200)), set(range(1000, 1500)), {5000}]
     assert all(component in nodes for component, nodes in members.items())

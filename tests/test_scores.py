@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.operators import scores
+from shoalmark.standard import Standard
 from tests.builders import TREVALLY, catalogued, count, frame, length, sample
 from tests.support import assert_same_rows, by_key
 
@@ -106,6 +107,15 @@ def test_a_repeated_catalogue_row_doubles_oversize_fish_but_not_the_divisor(spar
     assert [result["A"][1]] == percentages(15 / 19)
 
 
+def test_a_programme_can_set_its_own_standard(spark):
+    statuses = ("Fished", "No-Take", "No-take")
+    own = Standard(statuses=statuses, not_uploaded_flag="FALSE", large_body_cm=30)
+    card = by_key(scores.scorecard(*frames(spark, worked_survey()), standard=own), "campaignid")
+    assert card["A"].metadata_format == 75
+    assert [card["A"].count_less_length_large_bodied_carnivores] == percentages(2 / 20)
+    assert (card["C"].count_vs_length, card["D"].count_vs_length) == (100, None)
+
+
 def test_strict_variants(spark):
     tables = frames(spark, worked_survey())[:3]
     by_row = by_key(scores.count_vs_length_by_row(*tables), "campaignid")
@@ -123,7 +133,8 @@ def test_row_order_and_partitioning_do_not_matter(spark):
 def test_counts_with_typed_names_can_be_scored_against_lengths_without(spark):
     metadata = frame(spark, "metadata", [sample("u1"), sample("u2")])
     counts = frame(spark, "counts", [count("u1", "a", 1), count("u2", "a", 1)])
-    typed = counts.withColumns({"campaignid": F.lit("A"), "sample": F.translate("sample_url", "2", "z")})
+    mistyped = F.translate("sample_url", "2", "z")
+    typed = counts.withColumns({"campaignid": F.lit("A"), "sample": mistyped})
     lengths = frame(spark, "lengths", [length("u1", "a", 100.0, 2), length("u2", "a", 100.0, 5)])
     card = scores.scorecard(metadata, typed, lengths, frame(spark, "catalogue", [])).first()
     assert (card.metadata_matches_count, card.metadata_matches_length) == (50, 100)

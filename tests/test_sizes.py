@@ -68,7 +68,8 @@ def test_sketched_quantiles_are_within_one_percent_of_their_rank(spark, length_r
     assert found.keys() == fish.keys()
     for taxon, (sizes, numbers) in fish.items():
         row, shares = found[taxon], numbers / numbers.sum()
-        assert (row.individuals, row.min_mm, row.max_mm) == (numbers.sum(), sizes.min(), sizes.max())
+        assert row.individuals == numbers.sum()
+        assert (row.min_mm, row.max_mm) == (sizes.min(), sizes.max())
         assert list(row[4:]) == sorted(row[4:])
         for level, value in zip((0.05, 0.25, 0.5, 0.75, 0.95), row[5:]):
             assert shares[sizes < value].sum() <= level + 0.01

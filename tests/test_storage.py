@@ -56,7 +56,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert staged.count() == 3
 
 
-def test_an_extract_holds_the_rows_unchanged_and_replaces_earlier_output(spark, messy_dir, tmp_path):
+def test_an_extract_holds_unchanged_rows_and_replaces_earlier_output(spark, messy_dir, tmp_path):
     output_dir = str(tmp_path)
     syntheses.synthesis_extract(spark, messy_dir, output_dir=output_dir, include_zeros=True)
     (tmp_path / "survey_counts.parquet" / "part-half-written.parquet").write_text("PAR1")
@@ -128,6 +128,7 @@ def test_failed_metadata_is_saved_raw_and_passed_metadata_clean(spark, tmp_path)
 
 def test_orphans_are_set_aside_unchanged(spark, tmp_path):
     lost = [count("lost", "a", None), count("lost", "a", None)]
-    data_dir = write_folder(tmp_path / "in", metadata=[sample("u1")], counts=[count("u1", "a", 1), *lost])
+    counts = [count("u1", "a", 1), *lost]
+    data_dir = write_folder(tmp_path / "in", metadata=[sample("u1")], counts=counts)
     audits.orphan_facts(spark, data_dir, output_dir=str(tmp_path))
     assert_same_rows(pq.read_table(tmp_path / "orphan_counts.parquet"), arrow_table("counts", lost))

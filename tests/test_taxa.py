@@ -57,7 +57,8 @@ def test_suggestions_among_scrambled_names(spark, max_distance):
         return (chance.choice(["F", "E", None]), *words)
 
     known = {name() for _ in range(60)} | {("F", "a", None), ("F", "long", "x" * 300)}
-    seen = [name() for _ in range(400)] + [("F", None, "a"), ("F", "long", "x" * 150 + "y" + "x" * 150)]
+    seen = [name() for _ in range(400)]
+    seen += [("F", None, "a"), ("F", "long", "x" * 150 + "y" + "x" * 150)]
     counts = frame(spark, "counts", [count("u1", taxon, 1) for taxon in seen])
     catalogue = frame(spark, "catalogue", [catalogued(taxon) for taxon in [*known, *known]])
     found = by_key(suggest_names(counts, catalogue, max_distance), *TAXON)
@@ -92,7 +93,8 @@ def test_occupancy_estimates_are_close(spark, request, data):
         assert row.samples == pytest.approx(len(set(urls[key])), rel=0.05)
 
 
-def test_zero_fill_in_several_lists_adds_each_absence_once(spark, messy_dir):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_zero_fill_in_several_lists_adds_each_absence_once(spark, messy_dir, broadcast_bytes):
     folder = SurveyFolder(spark, messy_dir)
     samples = {row.sample_url: row.synthesis_id for row in folder.metadata.collect()}
     facts = folder.counts.collect()
@@ -103,7 +105,8 @@ def test_zero_fill_in_several_lists_adds_each_absence_once(spark, messy_dir):
         for taxon in {taxon for _, taxon in held}
         if (url, taxon) not in held
     ]
-    filled = zero_fill(folder.metadata, folder.counts, "count", taxa_per_list=2)
+    sizes = {"taxa_per_list": 2, "broadcast_bytes": broadcast_bytes}
+    filled = zero_fill(folder.metadata, folder.counts, "count", **sizes)
     assert Counter(map(tuple, filled.collect())) == Counter(expected)
 
 

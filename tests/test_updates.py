@@ -67,7 +67,9 @@ def test_changes_may_come_in_any_batches_and_twice(spark, tmp_path, name, kinds,
     survey, job = messy_survey(seed=2), JOBS[name]
     batch_of = random.Random(0).choices(range(3), k=1000)
     for run, batch in enumerate([2, 0, 1, 0]):
-        changes = {kind: [r for r in survey[kind] if batch_of[r[version]] == batch] for kind in kinds}
+        changes = {
+            kind: [row for row in survey[kind] if batch_of[row[version]] == batch] for kind in kinds
+        }
         data_dir = write_folder(tmp_path / f"in{run}", **(survey | changes))
         result = job(spark, data_dir, output_dir=str(tmp_path / "store"))
     assert_same_rows(result, run_sql(sql_of(job), write_folder(tmp_path / "all", **survey)))
