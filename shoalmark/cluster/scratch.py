@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalmark.sources import files
-from shoalmark.sources.parallel import concurrently
+from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,14 +41,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``frame`` as a new table, which lasts as long as the application, and read it back.
 
     Unlike a checkpoint, a table has a size that Spark knows before it plans a join. It is
     broadcast if it is under the session's limit, sparing the other side a shuffle, and is
-    shuffled if it is not.
+    shuffled if it is not. ``spark`` is the session to read it in, by default the frame's own.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
     files.remove_at_exit(spark, path)

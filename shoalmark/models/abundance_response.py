@@ -16,17 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
+from shoalmark.cluster.tiles import dealt, every
 from shoalmark.functions.missing import is_finite, is_finite_positive
 from shoalmark.functions.numbers import clamp
-from shoalmark.keys import TAXON
 from shoalmark.models import poisson
 from shoalmark.models.arrays import from_matrix, replace_columns, to_matrix
 from shoalmark.operators.abundance import sightings, with_covariates
 from shoalmark.operators.joins import stack
 from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import counted_samples
-from shoalmark.operators.tiles import dealt, every
-from shoalmark.sources.scratch import checkpoint
+from shoalmark.survey import TAXON
 
 _PREDICTORS = ("depth", "sst", "reef")
 

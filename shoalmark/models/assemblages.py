@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint, stage
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
-from shoalmark.sources.scratch import checkpoint, stage
 
 # First guesses of the centres come from this many profiles, folded into this many dimensions.
 # They only save passes: every sample takes part in all that follows.

@@ -18,13 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
+from shoalmark.cluster.tiles import task_count
 from shoalmark.functions.geo import EARTH_RADIUS_M, great_circle_m
 from shoalmark.functions.missing import is_finite, sum_or_zero
 from shoalmark.functions.numbers import positive_part
 from shoalmark.operators.abundance import COVARIATES, species_abundance, with_covariates
 from shoalmark.operators.samples import POSITION, counted_samples, located
-from shoalmark.operators.tiles import task_count
-from shoalmark.sources.scratch import checkpoint
 
 _CELL = ("cell_y", "cell_x")
 _HABITAT = ("log_depth", *COVARIATES)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import is_finite_positive, sum_or_zero
-from shoalmark.keys import TAXON
 from shoalmark.operators.value_bins import refine_until_decided
+from shoalmark.survey import TAXON
 
 
 def _clip_bins(bins: pa.Table, deviations: float) -> pa.Table:

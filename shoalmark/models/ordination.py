@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint, stage
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
-from shoalmark.sources.scratch import checkpoint, stage
 
 _SPARE_VECTORS = 6
 _MIN_PASSES = 3

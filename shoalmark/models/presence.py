@@ -10,12 +10,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
 from shoalmark.functions.dates import leading_year
 from shoalmark.functions.missing import is_finite
 from shoalmark.functions.numbers import clamp
 from shoalmark.operators.abundance import COVARIATES, species_abundance, with_covariates
 from shoalmark.operators.samples import counted_samples
-from shoalmark.sources.scratch import checkpoint
 
 FEATURES = ("depth_m", *COVARIATES)
 

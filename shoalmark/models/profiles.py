@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.tiles import task_count
 from shoalmark.operators.numbering import maxn_matrix
 from shoalmark.operators.samples import counted_samples
-from shoalmark.operators.tiles import task_count
 
 # Products with unit vectors are summed as whole numbers of this fraction. The sum then does not
 # depend on the order of the rows, and equal profiles get exactly equal results.

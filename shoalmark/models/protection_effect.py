@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.tiles import task_count
 from shoalmark.functions.missing import sum_or_zero
-from shoalmark.keys import TAXON
 from shoalmark.operators.abundance import sightings
 from shoalmark.operators.samples import counted_samples
-from shoalmark.operators.tiles import task_count
 from shoalmark.standard import FISHED, NO_TAKE
+from shoalmark.survey import TAXON
 
 # Counts up to 1,000 each get a row of the frequency table. Larger ones within 0.1% of each other
 # share a row at their mean, which keeps the table under 40,000 rows for any 64-bit counts.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import is_finite_positive
-from shoalmark.keys import TAXON
 from shoalmark.operators.value_bins import log_bins
+from shoalmark.survey import TAXON
 
 LEAST_DEVIATION = 0.05
 

@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.cluster.scratch import stage
 from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import is_finite, is_finite_positive
 from shoalmark.functions.numbers import positive_part
-from shoalmark.keys import TAXON
 from shoalmark.operators.abundance import with_covariates
 from shoalmark.operators.catalogue import MM_PER_CM
 from shoalmark.operators.joins import join_on
 from shoalmark.operators.numbering import MaxnMatrix, maxn_matrix
 from shoalmark.operators.samples import POSITION, distinct_samples
 from shoalmark.operators.validation import clean_metadata
-from shoalmark.sources.parallel import concurrently
-from shoalmark.sources.scratch import stage
+from shoalmark.survey import TAXON
 
 _CLASS_CLUES = ("place", "depth", "temperature", "company")
 CLUES = (*_CLASS_CLUES, "size")

@@ -11,18 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
 from shoalmark.functions.dates import leading_year
 from shoalmark.functions.missing import is_finite_positive, nan_to_null
 from shoalmark.functions.names import is_species
 from shoalmark.functions.numbers import percentage
-from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on
 from shoalmark.operators.quantiles import exact_quantiles
 from shoalmark.operators.samples import POSITION, counted_samples, distinct_samples, located
 from shoalmark.operators.species import FISH_PER_RADIUS_UNIT
 from shoalmark.operators.validation import clean_metadata
-from shoalmark.sources.scratch import checkpoint
 from shoalmark.standard import STATUSES
+from shoalmark.survey import TAXON
 
 COVARIATES = ("sst_c", "reef_cover", "slope_deg")
 

@@ -14,11 +14,11 @@ from shoalmark.functions.missing import (
     sum_or_zero,
 )
 from shoalmark.functions.numbers import parse_code, percentage
-from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on, with_match, without_match
 from shoalmark.operators.samples import distinct_samples
 from shoalmark.operators.validation import was_measured
 from shoalmark.standard import RAY_FINNED_CLASS, STANDARD, Standard
+from shoalmark.survey import TAXON
 
 MM_PER_CM = 10
 CODED_TAXON = (*TAXON, "caab_code")

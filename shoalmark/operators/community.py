@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import sum_or_zero
 from shoalmark.functions.numbers import positive_part
-from shoalmark.keys import TAXON
 from shoalmark.operators.abundance import maxn, sightings
 from shoalmark.operators.joins import join_on, stack
 from shoalmark.operators.samples import counted_samples
 from shoalmark.standard import FISHED, NO_TAKE
+from shoalmark.survey import TAXON
 
 STANDARD_EFFORTS = (1, 2, 5, 10, 20, 50, 100)
 

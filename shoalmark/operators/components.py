@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
 from shoalmark.operators.joins import join_on
-from shoalmark.sources.scratch import checkpoint
 
 # Half a million edges, at Arrow's default batch size.
 _BATCHES_PER_CHUNK = 50

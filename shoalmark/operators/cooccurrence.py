@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.tiles import dealt, task_count
 from shoalmark.functions.names import scientific_name
 from shoalmark.operators.numbering import maxn_matrix
 from shoalmark.operators.samples import counted_samples
-from shoalmark.operators.tiles import dealt, task_count
-from shoalmark.sources.scratch import stage
 
 _NAMES_PER_BLOCK = 2048
 _SAMPLES_PER_STRIPE = 50_000

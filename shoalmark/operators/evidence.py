@@ -16,8 +16,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.cluster.scratch import stage
 from shoalmark.functions.numbers import positive_part
-from shoalmark.keys import SAMPLE_NAME, TAXON
 from shoalmark.operators.catalogue import count_exceeded_limits, large_bodied_carnivores
 from shoalmark.operators.joins import join_on, mark_match, stack
 from shoalmark.operators.reconcile import all_sightings, counts_with_totals
@@ -28,9 +29,8 @@ from shoalmark.operators.validation import (
     was_counted,
     was_measured,
 )
-from shoalmark.sources.parallel import concurrently
-from shoalmark.sources.scratch import stage
 from shoalmark.standard import STANDARD, Standard
+from shoalmark.survey import SAMPLE_NAME, TAXON
 
 # Columns that say what a row's terms are about, and so are kept apart rather than summed.
 _QUALIFIERS = ("count", "stereo_maxn", "is_carnivore")

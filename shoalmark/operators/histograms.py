@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import stage
 from shoalmark.functions.missing import is_finite, sum_or_zero
-from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on, stack
-from shoalmark.sources.scratch import stage
+from shoalmark.survey import TAXON
 
 DEFAULT_BINS = 20
 

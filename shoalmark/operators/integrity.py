@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.keys import SAMPLE_NAME, SIGHTING, TAXON
 from shoalmark.operators.joins import mark_match, stack_labelled, without_match
 from shoalmark.operators.samples import (
     POSITION,
@@ -18,6 +17,7 @@ from shoalmark.operators.samples import (
     rows_per_sample,
 )
 from shoalmark.standard import SUCCESS
+from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

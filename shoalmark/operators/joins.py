@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.operators.tiles import task_count
+from shoalmark.cluster.tiles import task_count
 
 _REPEATS_PER_PIECE = 1024
 

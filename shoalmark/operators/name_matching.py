@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.names import scientific_name
-from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on, without_match
+from shoalmark.survey import TAXON
 
 _PIECE = ["cut_length", "piece", "text"]
 

@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint
+from shoalmark.cluster.tiles import task_count
 from shoalmark.functions.geo import cartesian_m, chord_to_arc_m, great_circle_m
 from shoalmark.operators.joins import join_on, mark_match, stack, with_match, without_match
 from shoalmark.operators.samples import POSITION
-from shoalmark.operators.tiles import task_count
-from shoalmark.sources.scratch import checkpoint
 
 AXES = "xyz"
 

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.keys import TAXON
+from shoalmark.cluster.scratch import stage_all
 from shoalmark.operators.joins import join_on
-from shoalmark.sources.scratch import stage_all
+from shoalmark.survey import TAXON
 
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint, stage
 from shoalmark.functions.geo import EARTH_RADIUS_M, great_circle_m
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.joins import join_on, stack
@@ -20,7 +21,6 @@ from shoalmark.operators.nearest import (
 )
 from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import POSITION, distinct_samples, located
-from shoalmark.sources.scratch import checkpoint, stage
 from shoalmark.standard import FISHED, NO_TAKE
 
 _CELLS_PER_DISTRICT = 8

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import is_finite
-from shoalmark.keys import TAXON
 from shoalmark.operators.value_bins import refine_until_decided
+from shoalmark.survey import TAXON
 
 # Together these keep a sketched quantile within 1/200 + 1/1000 of its rank.
 _SKETCH_POINTS = 100

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shoalmark.functions.hashing import FINGERPRINT, fingerprint
 from shoalmark.functions.missing import is_present, strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage, positive_part
-from shoalmark.keys import SAMPLE_NAME, SIGHTING, TAXON
 from shoalmark.operators.joins import join_on, repeat_rows, stack, stack_labelled
 from shoalmark.operators.samples import describe_facts, distinct_samples, link_columns, weigh_facts
 from shoalmark.operators.validation import (
@@ -19,6 +18,7 @@ from shoalmark.operators.validation import (
     was_counted,
     was_measured,
 )
+from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 
 def _pooled_lengths(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

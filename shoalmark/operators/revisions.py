@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import sum_or_zero
-from shoalmark.keys import TAXON
 from shoalmark.operators.joins import join_on, stack, without_match
+from shoalmark.survey import TAXON
 
 REVISION = ("revised_at", "revision_id")
 UPLOAD = ("uploaded_at", "upload_id")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import sum_or_zero
 from shoalmark.functions.numbers import parse_decimal
-from shoalmark.keys import SAMPLE_NAME
 from shoalmark.operators.joins import join_on, repeat_rows, stack
 from shoalmark.operators.validation import was_counted, was_measured
+from shoalmark.survey import SAMPLE_NAME
 
 POSITION = ("latitude_dd", "longitude_dd")
 

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import stage_all
 from shoalmark.functions.missing import strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage
 from shoalmark.operators import evidence
 from shoalmark.operators.joins import mark_match, stack
-from shoalmark.sources.scratch import stage_all
 from shoalmark.standard import STANDARD, Standard
 
 

@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.scratch import checkpoint, stage
 from shoalmark.operators.joins import join_on
-from shoalmark.sources.scratch import checkpoint, stage
 
 BINS_PER_LOG_UNIT = 4096
 _PARTS_PER_SPLIT = 1024

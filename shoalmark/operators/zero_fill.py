@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.tiles import dealt, every, task_count
 from shoalmark.functions.missing import sum_or_zero
-from shoalmark.keys import TAXON
-from shoalmark.operators.joins import stack, with_match
+from shoalmark.operators.joins import join_on, stack, with_match
+from shoalmark.operators.numbering import with_ids
 from shoalmark.operators.samples import distinct_samples
-from shoalmark.operators.tiles import dealt, every, task_count
-from shoalmark.sources.parallel import concurrently
-from shoalmark.sources.scratch import stage
-from shoalmark.sources.tables import Survey
+from shoalmark.survey import TAXON, Survey
 
 _TAXA_PER_LIST = 2_000
 _ROWS_PER_TASK = 20_000_000
@@ -31,7 +31,7 @@ _BYTES_AROUND_A_TAXON = 64
 def _absences(
     samples: DataFrame, taxa: DataFrame, facts: DataFrame, list_size: int, broadcast_bytes: int
 ) -> DataFrame:
-    """Each sample with each taxon for which ``facts`` has no row."""
+    """Each sample with each of the numbered taxa for which ``facts`` has no row."""
     taxon_bytes = F.octet_length(F.concat_ws("", *TAXON)) + _BYTES_AROUND_A_TAXON
     taxon_count, all_bytes = taxa.agg(F.count("*"), sum_or_zero(taxon_bytes)).first()
     lists = max(1, math.ceil(taxon_count / list_size))
@@ -43,9 +43,13 @@ def _absences(
         tiled = rows.withColumn("stripe", stripe).withColumn("tile", tile)
         return tiled.repartitionById(lists * stripes, "tile")
 
-    in_list, taxon = dealt(lists, *TAXON).alias("list"), F.struct(*TAXON)
-    wanted = taxa.groupBy(in_list).agg(F.collect_list(taxon).alias("wanted"))
-    held = facts.groupBy("sample_url", in_list).agg(F.collect_set(taxon).alias("held"))
+    listed = taxa.withColumn("list", dealt(lists, "id"))
+    wanted = listed.groupBy("list").agg(F.collect_list(F.struct("id", *TAXON)).alias("wanted"))
+    held = (
+        join_on(facts.select("sample_url", *TAXON), listed, TAXON, "inner")
+        .groupBy("sample_url", "list")
+        .agg(F.collect_set("id").alias("held"))
+    )
     work = samples.withColumn("list", every(lists)).join(held, ["sample_url", "list"], "left")
     work = in_tiles(work, dealt(stripes, "sample_url"))
     if all_bytes <= broadcast_bytes:
@@ -54,8 +58,8 @@ def _absences(
         work = work.join(in_tiles(wanted, every(stripes)).hint("shuffle_hash"), "tile")
     return (
         work.select(*samples.columns, "held", F.explode("wanted").alias("taxon"))
-        .filter(F.col("held").isNull() | ~F.array_contains("held", F.col("taxon")))
-        .select(*samples.columns, "taxon.*")
+        .filter(F.col("held").isNull() | ~F.array_contains("held", F.col("taxon.id")))
+        .select(*samples.columns, *(f"taxon.{rank}" for rank in TAXON))
     )
 
 
@@ -75,7 +79,8 @@ def zero_fill(
     """
     if taxa is not None:
         facts = with_match(facts, taxa, TAXON)
-    taxa = stage((facts if taxa is None else taxa).select(*TAXON).distinct())
+    taxa = (facts if taxa is None else taxa).select(*TAXON).distinct()
+    taxa = stage(with_ids(taxa.sortWithinPartitions(*TAXON), "id"))
     inherited = [name for name in metadata.columns if name in facts.drop("sample_url").columns]
     samples = distinct_samples(metadata, *inherited)
     absences = _absences(samples, taxa, facts, taxa_per_list, broadcast_bytes)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.keys import SAMPLE_NAME
 from shoalmark.operators import integrity, validation
 from shoalmark.operators.joins import stack, stack_labelled
 from shoalmark.operators.samples import rows_per_sample
 from shoalmark.sources.tables import SurveyFolder, save_tables
+from shoalmark.survey import SAMPLE_NAME
 
 
 def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import nan_to_null
-from shoalmark.keys import TAXON
 from shoalmark.operators import species
 from shoalmark.operators.histograms import DEFAULT_BINS
 from shoalmark.operators.zero_fill import zero_fill
 from shoalmark.plans.defaults import GENUS, NAMES
 from shoalmark.sources.schemas import DEPLOYMENT_COLUMNS
 from shoalmark.sources.tables import SurveyFolder
+from shoalmark.survey import TAXON
 
 
 def species_checklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from shoalmark.functions.missing import is_one_of, is_present, nan_to_null, strict_sum
 from shoalmark.functions.names import scientific_name
 from shoalmark.functions.numbers import parse_code, parse_decimal, percentage
-from shoalmark.keys import SAMPLE_NAME, TAXON
 from shoalmark.operators import joins, validation
 from shoalmark.operators.catalogue import MM_PER_CM, carnivores_only
 from shoalmark.operators.reconcile import length_totals
 from shoalmark.operators.samples import POSITION, attach_sample_keys, describe_facts
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.standard import STATUSES
+from shoalmark.survey import SAMPLE_NAME, TAXON
 
 
 def sample_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoalmark.cluster import files
 from shoalmark.operators import scores
 from shoalmark.operators.catalogue import carnivores_only
 from shoalmark.operators.joins import stack_labelled
 from shoalmark.operators.revisions import latest_uploads
-from shoalmark.sources import files
 from shoalmark.sources.archive import SynthesisArchive, save_by_synthesis
 from shoalmark.sources.tables import SurveyFolder, save_table, save_tables
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.functions.missing import nan_to_null
-from shoalmark.keys import SIGHTING
 from shoalmark.operators.joins import stack_labelled
 from shoalmark.operators.samples import attach_sample_keys, rows_per_sample
 from shoalmark.operators.zero_fill import filled_taxon_summary, with_zeros
 from shoalmark.plans.defaults import SYNTHESIS_ID
 from shoalmark.sources.archive import SynthesisArchive
-from shoalmark.sources.tables import Survey, SurveyFolder, save_survey, save_tables
+from shoalmark.sources.tables import SurveyFolder, save_survey, save_tables
+from shoalmark.survey import SIGHTING, Survey
 
 
 def _extract(

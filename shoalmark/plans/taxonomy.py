@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalmark.keys import SIGHTING
 from shoalmark.operators import catalogue, integrity
 from shoalmark.operators.name_matching import suggest_names
 from shoalmark.operators.samples import attach_sample_keys
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.standard import STANDARD, Standard
+from shoalmark.survey import SIGHTING
 
 
 def large_bodied_carnivores(

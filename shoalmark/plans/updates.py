@@ -10,6 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.cluster.scratch import stage, stage_all
 from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
 from shoalmark.operators.joins import stack, stack_labelled, with_match
@@ -17,12 +20,11 @@ from shoalmark.operators.refresh import facts_of_campaigns, touched_campaigns
 from shoalmark.operators.revisions import apply_revisions, apply_uploads, merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
-from shoalmark.sources import files, schemas
+from shoalmark.sources import schemas
 from shoalmark.sources.layered import LayeredTable
-from shoalmark.sources.parallel import concurrently
-from shoalmark.sources.scratch import stage, stage_all
 from shoalmark.sources.stores import FactStore, MetadataStore
-from shoalmark.sources.tables import Survey, SurveyFolder, save_table
+from shoalmark.sources.tables import SurveyFolder, save_table
+from shoalmark.survey import Survey
 
 
 def metadata_revision_upsert(

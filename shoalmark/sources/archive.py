@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.sources import files
-from shoalmark.sources.parallel import concurrently
+from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
 from shoalmark.sources.schemas import Table
-from shoalmark.sources.tables import SURVEY_TABLES, Survey, read_saved, table_path
+from shoalmark.sources.tables import SURVEY_TABLES, read_saved, table_path
+from shoalmark.survey import Survey
 
 _PARTITION = "synthesis"
 

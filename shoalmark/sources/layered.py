@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoalmark.cluster import files
 from shoalmark.operators.joins import with_match, without_match
-from shoalmark.sources import files
 from shoalmark.sources.tables import empty_table
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|full)")

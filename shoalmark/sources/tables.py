@@ -4,36 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from shoalmark.sources import files, schemas, scratch
-from shoalmark.sources.parallel import concurrently
+from shoalmark.cluster import files, scratch
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.sources import schemas
 from shoalmark.sources.schemas import Table
+from shoalmark.survey import Survey
+
+SURVEY_TABLES = (schemas.METADATA, schemas.COUNTS, schemas.LENGTHS)
 
 
 class MissingColumnsError(ValueError):
     """A stored table lacks columns that its declaration requires."""
 
 
-class Survey(NamedTuple):
-    """The three raw tables of a survey."""
-
-    metadata: DataFrame
-    counts: DataFrame
-    lengths: DataFrame
-
-    def of_synthesis(self, synthesis_id: str) -> Survey:
-        """The rows that carry this synthesis id."""
-        return Survey(*(rows.filter(F.col("synthesis_id") == synthesis_id) for rows in self))
-
-
-SURVEY_TABLES = (schemas.METADATA, schemas.COUNTS, schemas.LENGTHS)
-
-
 def table_path(folder: str, name: str) -> str:
     """Where the table called ``name`` lives in ``folder``."""
     return files.child(folder, f"{name}.parquet")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoalmark.cluster import files
 from shoalmark.functions.numbers import percentage
 from shoalmark.operators.joins import stack
 from shoalmark.operators.revisions import REVISION, latest_revisions
 from shoalmark.operators.validation import meets_standard
-from shoalmark.sources import files
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import REVISIONS
 from shoalmark.sources.tables import SurveyFolder, read_saved, save_table, table_path

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoalmark.sources import files
+from shoalmark.cluster import files
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SurveyFolder, stored_schema, table_path

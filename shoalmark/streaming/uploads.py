@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.cluster.scratch import stage
 from shoalmark.functions.dates import utc_date
 from shoalmark.functions.missing import is_present, sum_or_zero
-from shoalmark.keys import SAMPLE_NAME, SIGHTING, TAXON
 from shoalmark.operators.catalogue import oversize_lengths
 from shoalmark.operators.joins import mark_match, stack, without_match
 from shoalmark.operators.reconcile import side_by_side
-from shoalmark.sources import files
 from shoalmark.sources.schemas import COUNT_UPLOADS, LENGTH_UPLOADS
-from shoalmark.sources.tables import SurveyFolder, read_saved, save_table, table_path
+from shoalmark.sources.tables import SurveyFolder, read_saved, table_path
 from shoalmark.streaming.runner import catch_up, keep_summary, read_stream
+from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 _ACCEPTED = "accepted"
 
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation collapses them
+    before the shuffle, and a row is new as long as all its copies have one batch's timestamp.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+        .drop("is_new")
+    )
+
+
 def _with_verdict(counts: DataFrame, metadata: DataFrame, catalogue: DataFrame) -> DataFrame:
     marked = mark_match(counts, metadata, SAMPLE_NAME, "sample_known")
     marked = mark_match(marked, catalogue, TAXON, "taxon_known")
@@ -44,26 +63,28 @@ def stream_count_ingest(
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
-    arrivals = read_stream(folder, COUNT_UPLOADS, files_per_batch).dropDuplicates()
-    judged = _with_verdict(arrivals, folder.metadata, folder.catalogue)
+    arrivals = _first_deliveries(read_stream(folder, COUNT_UPLOADS, files_per_batch))
+    with_verdict = partial(_with_verdict, metadata=folder.metadata, catalogue=folder.catalogue)
     is_accepted = F.col("verdict") == _ACCEPTED
-    destinations = {
+    tables = {
         table_path(output_dir, "accepted_counts"): is_accepted,
         table_path(output_dir, "quarantined_counts"): ~is_accepted,
     }
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for path, belongs in destinations.items():
-                # Each batch has a folder of its own, so a replay overwrites rather than repeats.
-                batch_path = files.child(path, f"batch={batch_id}")
-                batch.filter(belongs).write.mode("overwrite").parquet(batch_path)
-        finally:
-            batch.unpersist()
-
-    catch_up(judged.writeStream.foreachBatch(append), output_dir, "count_ingest")
-    written = (read_saved(spark, path, judged.schema) for path in destinations)
+        # The lookups run outside the stream, where adaptive execution can split a hot sample.
+        rows = with_verdict(stage(batch, spark))
+
+        def write(path: str) -> None:
+            # Each batch has a folder of its own, so a replay overwrites rather than repeats.
+            batch_path = files.child(path, f"batch={batch_id}")
+            rows.filter(tables[path]).write.mode("overwrite").parquet(batch_path)
+
+        concurrently(spark, [partial(write, path) for path in tables])
+
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(append)
+    catch_up(writer, output_dir, "count_ingest")
+    written = (read_saved(spark, path, with_verdict(arrivals).schema) for path in tables)
     return (
         stack(*written)
         .groupBy("upload_id", "verdict")
@@ -94,6 +115,18 @@ def stream_oversize_alerts(
     return read_saved(spark, path, alerts.schema)
 
 
+def _quality_per_day(per_sample: DataFrame, metadata: DataFrame) -> DataFrame:
+    unmatched = F.when(~F.col("sample_known"), F.col("n_rows"))
+    return (
+        mark_match(per_sample, metadata, SAMPLE_NAME, "sample_known")
+        .groupBy("upload_day")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_rows", "individuals", "unmeasured_rows")),
+            sum_or_zero(unmatched).alias("unmatched_rows"),
+        )
+    )
+
+
 def stream_daily_upload_quality(
     spark: SparkSession,
     data_dir: str,
@@ -101,29 +134,22 @@ def stream_daily_upload_quality(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Track per UTC day how much length data arrives, and how much is unmeasured or unmatched.
-
-    Keeps the table ``daily_upload_quality``. It has one row per day, so each batch rewrites it.
-    """
+    """Track per UTC day how much length data arrives, and how much is unmeasured or unmatched."""
     folder = SurveyFolder(spark, data_dir)
-    output_dir, name = folder.output_folder(output_dir), "daily_upload_quality"
-    arrivals = read_stream(folder, LENGTH_UPLOADS, files_per_batch)
-    days = (
-        mark_match(arrivals, folder.metadata, SAMPLE_NAME, "sample_known")
-        .groupBy(utc_date("uploaded_at").alias("upload_day"))
+    keys = ["upload_day", *SAMPLE_NAME]
+    per_sample = (
+        read_stream(folder, LENGTH_UPLOADS, files_per_batch)
+        .withColumn("upload_day", utc_date("uploaded_at"))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
             sum_or_zero("number").alias("individuals"),
             F.count_if(~is_present("length_mm")).alias("unmeasured_rows"),
-            F.count_if(~F.col("sample_known")).alias("unmatched_rows"),
         )
     )
-
-    def publish(all_days: DataFrame, batch_id: int) -> None:
-        save_table(all_days, output_dir, name)
-
-    catch_up(days.writeStream.outputMode("complete").foreachBatch(publish), output_dir, name)
-    return read_saved(spark, table_path(output_dir, name), days.schema)
+    per_day = partial(_quality_per_day, metadata=folder.metadata)
+    output_dir, name = folder.output_folder(output_dir), "daily_upload_quality"
+    return keep_summary(per_sample, keys, per_day, ["upload_day"], output_dir, name)
 
 
 def _register_taxa(per_campaign: DataFrame) -> DataFrame:

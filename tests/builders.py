@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoalmark.keys import SAMPLE_NAME
 from shoalmark.sources.schemas import (
     CATALOGUE,
     COUNT_UPLOADS,
@@ -20,6 +19,7 @@ from shoalmark.sources.schemas import (
     METADATA,
     REVISIONS,
 )
+from shoalmark.survey import SAMPLE_NAME
 
 TABLES = {
     "metadata": METADATA,

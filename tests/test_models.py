@@ -7,10 +7,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from shoalmark.keys import TAXON
 from shoalmark.models.abundance_response import abundance_responses
 from shoalmark.plans import modelling
 from shoalmark.sources.tables import SurveyFolder
+from shoalmark.survey import TAXON
 from tests.builders import TABLES, TREVALLY, count, length, sample, write_folder
 from tests.support import assert_same_rows, by_key
 

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shoalmark.keys import TAXON
 from shoalmark.models.length_trimming import trim_length_outliers
 from shoalmark.models.size_classes import size_classes
 from shoalmark.operators.histograms import histograms_by_taxon
 from shoalmark.operators.quantiles import exact_quantiles, length_quantiles
+from shoalmark.survey import TAXON
 from tests.builders import frame, length
 from tests.support import by_key
 

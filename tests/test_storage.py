@@ -6,11 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shoalmark.cluster import scratch
 from shoalmark.operators import scores
 from shoalmark.plans import audits, scoring, syntheses
-from shoalmark.sources import scratch
 from shoalmark.sources.archive import SynthesisArchive
-from shoalmark.sources.tables import MissingColumnsError, Survey, SurveyFolder
+from shoalmark.sources.tables import MissingColumnsError, SurveyFolder
+from shoalmark.survey import Survey
 from tests.builders import arrow_table, count, frame, length, sample, write_folder
 from tests.support import assert_matches_sql, assert_same_rows
 

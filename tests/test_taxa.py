@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from shoalmark.keys import TAXON
 from shoalmark.operators.cooccurrence import name_cooccurrence
 from shoalmark.operators.name_matching import suggest_names
 from shoalmark.operators.zero_fill import zero_fill
 from shoalmark.plans import ecology, ecology_sql, taxonomy
 from shoalmark.sources.tables import SurveyFolder
+from shoalmark.survey import TAXON
 from tests.builders import catalogued, count, frame, sample
 from tests.support import assert_same_rows, by_key, run_sql
 
