@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import checkpoint, stage
+from shoalmark.cluster.tiles import every
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 
 # First guesses of the centres come from this many profiles, folded into this many dimensions.
@@ -45,24 +46,34 @@ def _local_kmeans(points: np.ndarray, clusters: int, random: np.random.Generator
 
 
 def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """A ``cluster`` for a bounded random choice of rows, and the size of each cluster."""
-    rows = profiles.entries.select("row").distinct()
-    chosen = rows.orderBy(F.xxhash64("row", F.lit(seed))).limit(_SEED_PROFILES)
-    folded = (
+    """A ``cluster`` for a bounded random choice of rows, and the size of each cluster.
+
+    Several attempts run side by side, and the one with the lowest cost is taken.
+    """
+
+    def attempt(folded: pa.Table) -> pa.Table:
+        number = folded["attempt"][0].as_py()
+        rows, positions = np.unique(folded["row"].to_numpy(), return_inverse=True)
+        points = np.zeros((len(rows), _SEED_DIMENSIONS))
+        points[positions, folded["dimension"].to_numpy()] = folded["value"].to_numpy()
+        cost, labels = _local_kmeans(points, clusters, np.random.default_rng([seed, number]))
+        outcome = {"cost": np.full(len(rows), cost), "attempt": np.full(len(rows), number)}
+        return pa.table({"row": rows, "cluster": labels.astype(np.int32), **outcome})
+
+    all_rows = profiles.entries.select("row").distinct()
+    chosen = all_rows.orderBy(F.xxhash64("row", F.lit(seed))).limit(_SEED_PROFILES)
+    attempts = checkpoint(
         profiles.entries.join(chosen, "row", "semi")
         .groupBy("row", (F.col("column") % _SEED_DIMENSIONS).alias("dimension"))
         .agg(F.sum("value").alias("value"))
-        .toArrow()
+        .withColumn("attempt", every(_SEED_ATTEMPTS))
+        .repartitionById(_SEED_ATTEMPTS, "attempt")
+        .groupBy("attempt")
+        .applyInArrow(attempt, "row long, cluster int, cost double, attempt long")
     )
-    ids, positions = np.unique(folded["row"].to_numpy(), return_inverse=True)
-    points = np.zeros((len(ids), _SEED_DIMENSIONS))
-    points[positions, folded["dimension"].to_numpy()] = folded["value"].to_numpy()
-    random = np.random.default_rng(seed)
-    attempts = [_local_kmeans(points, clusters, random) for _ in range(_SEED_ATTEMPTS)]
-    _, labels = min(attempts, key=lambda attempt: attempt[0])
-    spark = profiles.entries.sparkSession
-    labelled = spark.createDataFrame(pa.table({"row": ids, "cluster": labels.astype(np.int32)}))
-    return labelled, np.bincount(labels, minlength=clusters)
+    sizes = array_of("count_if(cluster = {at})", clusters)
+    _, best, sizes = min(attempts.groupBy("cost", "attempt").agg(sizes).collect())
+    return attempts.filter(F.col("attempt") == best).select("row", "cluster"), np.array(sizes)
 
 
 def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
@@ -99,7 +110,7 @@ def _cluster_rows(profiles: Profiles, clusters: int, tolerance: float, seed: int
         nearest = F.col("nearest")
         tally = measured.agg(
             F.count_if(~nearest.eqNullSafe(F.col("cluster"))).alias("moved"),
-            F.array(*(F.count_if(nearest == at) for at in range(clusters))).alias("sizes"),
+            array_of("count_if(nearest = {at})", clusters).alias("sizes"),
             F.max(F.struct("distance", "row", "cluster")).alias("outlier"),
         ).first()
         if not is_assignment or tally.moved > tolerance * profiles.size:

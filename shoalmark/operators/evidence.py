@@ -89,7 +89,8 @@ def of_taxa(
     metadata: DataFrame, counts: DataFrame, catalogue: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct taxa counted in a campaign, and those of them that are catalogued."""
-    taxa = weigh_facts(counts, metadata, within).select(*within, "campaignid", *TAXON).distinct()
+    seen = counts.select(*link_columns(counts, within), *TAXON).distinct()
+    taxa = weigh_facts(seen, metadata, within).select(*within, "campaignid", *TAXON).distinct()
     marked = mark_match(taxa, catalogue, TAXON, "is_known")
     return _terms(marked, within, taxa=F.lit(1), known_taxa=F.col("is_known").cast("int"))
 

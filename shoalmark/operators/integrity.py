@@ -74,7 +74,7 @@ def unmatched_taxa(metadata: DataFrame, counts: DataFrame, catalogue: DataFrame)
     """Per campaign, the counted taxa that the catalogue lacks and in how many samples they are."""
     unknown = without_match(counts, catalogue, TAXON).select(*link_columns(counts), *TAXON)
     return (
-        describe_facts(unknown, metadata, ["campaignid"])
+        describe_facts(unknown.distinct(), metadata, ["campaignid"])
         .groupBy("campaignid", *TAXON)
         .agg(F.count_distinct("sample_url").alias("samples"))
     )

@@ -1,4 +1,8 @@
-"""Comparing how many fish were counted with how many were measured."""
+"""Comparing how many fish were counted with how many were measured.
+
+Facts are reduced twice: per sample address before they meet the metadata, and per sample name
+before they meet each other. So neither a huge sample nor a much-used name makes a join lopsided.
+"""
 
 from __future__ import annotations
 
@@ -21,23 +25,44 @@ from shoalmark.operators.validation import (
 from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 
-def _pooled_lengths(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    fish = F.col("number") * F.col("copies")
-    measured = is_present("length_mm")
-    return weighed.groupBy(*keys).agg(
-        strict_sum(fish).alias("stereo_maxn"),
-        strict_sum(fish, where=measured).alias("number_length"),
-        F.bool_or(measured).alias("has_measurements"),
+def _pooled_lengths(
+    metadata: DataFrame, lengths: DataFrame, keys: Sequence[Column | str], within: Sequence[str]
+) -> DataFrame:
+    is_measured, copies = is_present("length_mm"), F.col("copies")
+    per_address = lengths.groupBy(*link_columns(lengths, within), *TAXON).agg(
+        strict_sum("number").alias("fish"),
+        strict_sum("number", where=is_measured).alias("measured"),
+        F.bool_or(is_measured).alias("any_measured"),
+    )
+    return (
+        weigh_facts(per_address, metadata, within)
+        .groupBy(*keys)
+        .agg(
+            strict_sum(F.col("fish") * copies).alias("stereo_maxn"),
+            strict_sum(F.col("measured") * copies, F.col("any_measured")).alias("number_length"),
+            F.bool_or("any_measured").alias("has_measurements"),
+        )
     )
 
 
-def _tallied_counts(weighed: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    copies = F.col("copies")
-    return weighed.groupBy(*keys, "count").agg(
-        F.sum(copies).alias("count_rows"),
-        sum_or_zero(copies * F.col("measured_copies")).alias("checks"),
-        # Times a total, this weight grows with the cube of the copies: too fast for 64 bits.
-        sum_or_zero(copies.cast("double") * F.col("complete_copies")).alias("comparisons"),
+def _tallied_counts(
+    metadata: DataFrame,
+    counts: DataFrame,
+    keys: Sequence[Column | str],
+    within: Sequence[str],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    alike = counts.groupBy(*link_columns(counts, within), *TAXON, *keep, "count")
+    rows = F.col("repeats") * F.col("copies")
+    return (
+        weigh_facts(alike.agg(F.count("*").alias("repeats")), metadata, within)
+        .groupBy(*keys, *keep, "count")
+        .agg(
+            F.sum(rows).alias("count_rows"),
+            sum_or_zero(rows * F.col("measured_copies")).alias("checks"),
+            # Times a total, this weight grows with the cube of the copies: too fast for 64 bits.
+            sum_or_zero(rows.cast("double") * F.col("complete_copies")).alias("comparisons"),
+        )
     )
 
 
@@ -48,7 +73,7 @@ def length_totals(metadata: DataFrame, lengths: DataFrame) -> DataFrame:
     ``number_length`` leaves them out. A total is null if it has no rows or a row without a
     number; ``has_measurements`` tells these apart. Samples that share a name are pooled.
     """
-    return _pooled_lengths(weigh_facts(lengths, metadata), SIGHTING)
+    return _pooled_lengths(metadata, lengths, SIGHTING, within=())
 
 
 def counts_with_totals(
@@ -68,15 +93,14 @@ def counts_with_totals(
     the campaign and the columns in ``keep`` and ``within`` come out again.
     """
     sighting = fingerprint([*within, *SIGHTING])
-    carried = [*within, "campaignid", *keep]
-    tallies = _tallied_counts(weigh_facts(counts, metadata, within), [*sighting, *carried])
-    totals = _pooled_lengths(weigh_facts(lengths, metadata, within), sighting)
+    tallies = _tallied_counts(metadata, counts, [*sighting, *within, "campaignid"], within, keep)
+    totals = _pooled_lengths(metadata, lengths, sighting, within)
     return tallies.join(totals, list(FINGERPRINT), "left").drop(*FINGERPRINT)
 
 
 def all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame) -> DataFrame:
     """Like ``counts_with_totals``, but with names, and with the totals that have no count."""
-    tallies = _tallied_counts(weigh_facts(counts, metadata), SIGHTING)
+    tallies = _tallied_counts(metadata, counts, SIGHTING, within=())
     return join_on(tallies, length_totals(metadata, lengths), SIGHTING, "full")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shoalmark.functions.missing import is_one_of, is_present, nan_to_null, strict_sum
 from shoalmark.functions.names import scientific_name
 from shoalmark.functions.numbers import parse_code, parse_decimal, percentage
-from shoalmark.operators import joins, validation
+from shoalmark.operators import evidence, joins, validation
 from shoalmark.operators.catalogue import MM_PER_CM, carnivores_only
 from shoalmark.operators.reconcile import length_totals
-from shoalmark.operators.samples import POSITION, attach_sample_keys, describe_facts
+from shoalmark.operators.samples import POSITION, attach_sample_keys
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.standard import STATUSES
 from shoalmark.survey import SAMPLE_NAME, TAXON
@@ -149,9 +149,8 @@ def fish_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxa_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each campaign's number of distinct taxa, partly named ones included."""
     folder = SurveyFolder(spark, data_dir)
-    counts = describe_facts(folder.counts, folder.metadata, ["campaignid"])
-    taxa = counts.select("campaignid", *TAXON).distinct()
-    return taxa.groupBy("campaignid").agg(F.count("*").alias("taxa"))
+    taxa = evidence.of_taxa(folder.metadata, folder.counts, folder.catalogue)
+    return taxa.groupBy("campaignid").agg(F.sum("taxa").alias("taxa"))
 
 
 def rows_per_taxon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,15 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("shoalmark tests", local_cores=4, settings=settings)
+    settings = {
+        "spark.driver.memory": "6g",
+        # Tiny tables never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("shoalmark tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
