@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.operators.joins import stack, with_match, without_match
+from shoalmark.cluster.scratch import stage, stage_all
+from shoalmark.operators.joins import mark_match, stack, with_match
+from shoalmark.survey import Survey
 
 
 def touched_campaigns(metadata: DataFrame, revisions: DataFrame, *uploads: DataFrame) -> DataFrame:
@@ -19,7 +21,16 @@ def touched_campaigns(metadata: DataFrame, revisions: DataFrame, *uploads: DataF
     return stack(*(rows.select("campaignid") for rows in campaigns)).distinct()
 
 
-def facts_of_campaigns(facts: DataFrame, metadata: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The facts of the given campaigns' samples, and those that have no metadata."""
-    elsewhere = without_match(metadata, campaigns, ["campaignid"])
-    return without_match(facts, elsewhere, ["sample_url"])
+def part_of_survey(survey: Survey, campaigns: DataFrame) -> Survey:
+    """The given campaigns' metadata and facts, and the facts that have no metadata, stored.
+
+    The wanted samples are listed first, from the facts' addresses alone. If they are few, Spark
+    broadcasts the list and the facts of all other samples are dropped where they are read.
+    """
+    metadata = with_match(survey.metadata, campaigns, ["campaignid"])
+    facts = (survey.counts, survey.lengths)
+    in_use = stack(*(rows.select("sample_url") for rows in facts)).distinct()
+    orphaned = mark_match(in_use, survey.metadata, ["sample_url"], "known").filter("NOT known")
+    wanted = stage(stack(metadata, orphaned).select("sample_url").distinct())
+    selected = (with_match(rows, wanted, ["sample_url"]) for rows in facts)
+    return Survey(*stage_all(metadata, *selected))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.cluster.scratch import stage, stage_all
+from shoalmark.cluster.scratch import stage_all
 from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
-from shoalmark.operators.joins import stack, stack_labelled, with_match
-from shoalmark.operators.refresh import facts_of_campaigns, touched_campaigns
+from shoalmark.operators.joins import stack, stack_labelled
+from shoalmark.operators.refresh import part_of_survey, touched_campaigns
 from shoalmark.operators.revisions import apply_revisions, apply_uploads, merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
@@ -61,16 +61,18 @@ def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return stack_labelled("source", summaries)
 
 
-def _updated_part(folder: SurveyFolder, campaigns: DataFrame) -> Survey:
-    """The given campaigns' rows after all revisions and uploads, stored for scoring."""
-    metadata = stage(apply_revisions(folder.metadata, folder.revisions))
-    updated = (
-        apply_uploads(folder.counts, folder.count_uploads),
-        apply_uploads(folder.lengths, folder.length_uploads),
+def _fresh_evidence(folder: SurveyFolder) -> DataFrame:
+    """The evidence of the touched campaigns, after all revisions and uploads."""
+    changes = (folder.revisions, folder.count_uploads, folder.length_uploads)
+    campaigns, metadata = stage_all(
+        touched_campaigns(folder.metadata, *changes),
+        apply_revisions(folder.metadata, folder.revisions),
     )
-    parts = [with_match(metadata, campaigns, ["campaignid"])]
-    parts += [facts_of_campaigns(facts, metadata, campaigns) for facts in updated]
-    return Survey(*stage_all(*parts))
+    counts = apply_uploads(folder.counts, folder.count_uploads)
+    lengths = apply_uploads(folder.lengths, folder.length_uploads)
+    touched = part_of_survey(Survey(metadata, counts, lengths), campaigns)
+    # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
+    return stack(evidence.of_survey(*touched, folder.catalogue), campaigns)
 
 
 def scorecard_refresh(
@@ -93,12 +95,6 @@ def scorecard_refresh(
             rows = stored.put(evidence.of_survey(*survey, catalogue))
             save_table(scorecard_from_evidence(rows), output_dir, SCORECARD)
 
-    def gather_changes() -> DataFrame:
-        changes = (folder.revisions, folder.count_uploads, folder.length_uploads)
-        campaigns = stage(touched_campaigns(folder.metadata, *changes))
-        # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
-        return stack(evidence.of_survey(*_updated_part(folder, campaigns), catalogue), campaigns)
-
-    _, fresh = concurrently(spark, [save_starting_scorecard, gather_changes])
+    _, fresh = concurrently(spark, [save_starting_scorecard, partial(_fresh_evidence, folder)])
     stored.put(fresh)
     return save_table(scorecard_from_evidence(stored.read()), output_dir, SCORECARD)

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose partitions all measure this small is hashed rather than sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per taxon, and a task meets far more taxa than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Streams accept rows however late, so their state must be able to outgrow the heap.
@@ -39,4 +41,6 @@ def build_session(
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Survey tables compress so well that a few megabytes are worth several tasks.
+        builder = builder.config("spark.sql.files.openCostInBytes", "512k")
     return builder.config(map=dict(settings or {})).getOrCreate()
