@@ -20,13 +20,14 @@ def application_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
-            raise RuntimeError(
-                f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
-            )
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shoalmark-"))
+    shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if shared is not None:
+        if current is None or not current.startswith(files.qualified(spark, shared)):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoalmark-"))
     return context.getCheckpointDir()
 
 

@@ -105,5 +105,5 @@ class SynthesisArchive:
         )
 
     def load(self, synthesis_id: str | None = None) -> Survey:
-        """Everything stored, or one synthesis without so much as listing the others' files."""
+        """The declared columns of all syntheses, or of one without listing the others' files."""
         return Survey(*(self._read(table, synthesis_id) for table in SURVEY_TABLES))

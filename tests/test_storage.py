@@ -1,6 +1,7 @@
 """Reading, saving and archiving tables, also after a run that stopped half way."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,6 +56,21 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
     assert staged.count() == 3
+    assert scratch.application_folder(spark) == scratch.application_folder(spark)
+
+
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_only_one_machine_may_do_without_a_shared_folder(master):
+    session = Mock()
+    session.conf.get.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    if master == "yarn":
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.application_folder(session)
+    else:
+        scratch.application_folder(session)
+        assert Path(*session.sparkContext.setCheckpointDir.call_args.args).is_dir()
 
 
 def test_an_extract_holds_unchanged_rows_and_replaces_earlier_output(spark, messy_dir, tmp_path):
