@@ -25,7 +25,8 @@ class Table:
     schema: StructType
 
 
-def _table(name: str, **columns: DataType) -> Table:
+def declare(name: str, **columns: DataType) -> Table:
+    """The table of this name, with these columns in this order."""
     return Table(name, StructType([StructField(*column) for column in columns.items()]))
 
 
@@ -67,10 +68,10 @@ _DEPLOYMENT = {
 
 DEPLOYMENT_COLUMNS = tuple(_DEPLOYMENT)
 
-METADATA = _table("survey_metadata", **_ARCHIVED, **_DEPLOYMENT)
-COUNTS = _table("survey_counts", **_ARCHIVED, **_COUNT)
-LENGTHS = _table("survey_lengths", **_ARCHIVED, **_LENGTH)
-CATALOGUE = _table(
+METADATA = declare("survey_metadata", **_ARCHIVED, **_DEPLOYMENT)
+COUNTS = declare("survey_counts", **_ARCHIVED, **_COUNT)
+LENGTHS = declare("survey_lengths", **_ARCHIVED, **_LENGTH)
+CATALOGUE = declare(
     "life_history",
     **_TAXON,
     **{"caab_code": _TEXT, "class": _TEXT, "order": _TEXT},
@@ -78,12 +79,12 @@ CATALOGUE = _table(
     length_max_cm=_REAL,
     fb_length_at_maturity_cm=_REAL,
 )
-COVARIATES = _table(
+COVARIATES = declare(
     "sample_covariates", sample_url=_TEXT, sst_c=_REAL, reef_cover=_REAL, slope_deg=_REAL
 )
-COUNT_UPLOADS = _table("count_uploads", **_UPLOADED, **_COUNT)
-LENGTH_UPLOADS = _table("length_uploads", **_UPLOADED, **_LENGTH)
-REVISIONS = _table(
+COUNT_UPLOADS = declare("count_uploads", **_UPLOADED, **_COUNT)
+LENGTH_UPLOADS = declare("length_uploads", **_UPLOADED, **_LENGTH)
+REVISIONS = declare(
     "metadata_revisions",
     revision_id=LongType(),
     revised_at=TimestampType(),
