@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -59,3 +62,18 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """``stage`` several independent frames at once."""
     return concurrently(frames[0].sparkSession, [partial(stage, frame) for frame in frames])
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends, for steps that are all staged.
+
+    They would otherwise stay until the JVM happens to collect its garbage, and a job of many steps
+    would need disk space for all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
