@@ -49,6 +49,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(located)
 
 
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table early. Any path but one given to ``remove_at_exit`` is left alone."""
+    file_system, located = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(located):
+        file_system.delete(located, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a line of text, such as how far a job has come."""
     file_system, located = _locate(spark, path)

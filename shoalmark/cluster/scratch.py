@@ -45,6 +45,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write(frame: DataFrame, spark: SparkSession) -> str:
+    path = new_folder(spark, "stage")
+    frame.write.parquet(path)
+    files.remove_at_exit(spark, path)
+    return path
+
+
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``frame`` as a new table, which lasts as long as the application, and read it back.
 
@@ -53,10 +60,18 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     shuffled if it is not. ``spark`` is the session to read it in, by default the frame's own.
     """
     spark = spark or frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(_write(frame, spark))
+
+
+@contextmanager
+def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``stage`` for one pass or batch: the table is removed when the block ends."""
+    spark = spark or frame.sparkSession
+    path = _write(frame, spark)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        files.remove_now(spark, path)
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shoalmark.cli import all_jobs
 
@@ -93,6 +95,32 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_plans(examine):
+    """Hand over the plan of every frame that is staged, saved, checkpointed or collected."""
+
+    def watched(action):
+        def examine_first(frame, *arguments, **options):
+            examine(plan_of(frame))
+            return action(frame, *arguments, **options)
+
+        return examine_first
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(watched(DataFrame.write.fget)))
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(DataFrame, name, watched(getattr(DataFrame, name)))
+        yield
+
+
+@contextmanager
+def executed_plans():
+    """A list that receives the plans of ``watching_plans``."""
+    plans = []
+    with watching_plans(plans.append):
+        yield plans
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the duration of a block."""

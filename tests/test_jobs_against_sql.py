@@ -4,40 +4,45 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import JOBS, JOBS_WITH_SQL, assert_same_rows, plan_of, run_sql, sql_of
+from tests.support import JOBS, JOBS_WITH_SQL, assert_same_rows, run_sql, sql_of, watching_plans
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scales(plan):
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """The selected jobs' results and plans. On tiny tables a job mostly waits, so several run."""
+    """The selected jobs' results. On tiny tables a job mostly waits, so several run at once.
+
+    A job fails as soon as any frame that it computes has a plan that would not scale.
+    """
 
     def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return plan_of(result), result.toArrow()
+        return JOBS[name](spark, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_plans(assert_scales):
+        yield {
+            (case["name"], case["data"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["data"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_result_and_plan(request, runs, name, data):
-    plan, rows = runs[name, data].result()
-    assert_same_rows(rows, run_sql(sql_of(JOBS[name]), request.getfixturevalue(data)))
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    expected = run_sql(sql_of(JOBS[name]), request.getfixturevalue(data))
+    assert_same_rows(runs[name, data].result(), expected)
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(runs, name, data):
-    _, rows = runs[name, data].result()
-    assert rows.num_rows == 0
+    assert runs[name, data].result().num_rows == 0
