@@ -92,3 +92,11 @@ REVISIONS = declare(
     **_ARCHIVED,
     **_DEPLOYMENT,
 )
+REVIEWS = declare(
+    "sighting_reviews",
+    review_id=LongType(),
+    reviewed_at=TimestampType(),
+    sample_url=_TEXT,
+    **_TAXON,
+    verdict=_TEXT,
+)

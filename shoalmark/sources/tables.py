@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from shoalmark.cluster import files, scratch
 from shoalmark.cluster.parallel import concurrently
 from shoalmark.sources import schemas
+from shoalmark.sources.file_columns import incomplete_file
 from shoalmark.sources.schemas import Table
 from shoalmark.survey import Survey
 
@@ -33,15 +34,23 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*blanks).limit(0)
 
 
-def stored_schema(spark: SparkSession, path: str, table: Table) -> StructType:
-    """The schema of the files at ``path``, which must have all of the table's columns.
+def stored_schema(
+    spark: SparkSession, path: str, table: Table, every_file: bool = True
+) -> StructType:
+    """The schema of the files at ``path``, each of which must have all of the table's columns.
 
-    Spark would fill a missing column with nulls, and every score would quietly change.
+    Spark would fill a missing column with nulls, and every score would quietly change. Without
+    ``every_file``, one file is taken to speak for all.
     """
-    stored = spark.read.parquet(path).schema
-    missing = [name for name in table.schema.names if name not in stored.names]
+    rows = spark.read.parquet(path)
+    stored, names = rows.schema, table.schema.names
+    where, missing = path, set(names) - set(stored.names)
+    if every_file and len(rows.inputFiles()) > 1:
+        fields = [stored[name] if name in stored.names else table.schema[name] for name in names]
+        where, missing = incomplete_file(spark, path, fields) or (where, missing)
     if missing:
-        raise MissingColumnsError(f"{table.name} at {path} lacks columns: {', '.join(missing)}")
+        listed = ", ".join(name for name in names if name in missing)
+        raise MissingColumnsError(f"{table.name} at {where} lacks columns: {listed}")
     return stored
 
 
@@ -51,13 +60,13 @@ def _convert(stored: StructField, declared: StructField) -> Column:
     return F.upper(converted) if is_flag else converted
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, every_file: bool = True) -> DataFrame:
     """Read a table with its declared columns first and any further columns after them.
 
     A column stored under another type is converted: boolean success flags become 'TRUE' and
     'FALSE', and a value that the declared type cannot hold becomes null.
     """
-    stored = stored_schema(spark, path, table)
+    stored = stored_schema(spark, path, table, every_file)
     conversions = {
         field.name: _convert(stored[field.name], field)
         for field in table.schema
@@ -140,6 +149,10 @@ class SurveyFolder:
     def revisions(self) -> DataFrame:
         return self._read(schemas.REVISIONS)
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._read(schemas.REVIEWS)
+
     @property
     def survey(self) -> Survey:
         opening = [partial(getattr, self, name) for name in Survey._fields]

@@ -17,6 +17,7 @@ from shoalmark.sources.schemas import (
     LENGTH_UPLOADS,
     LENGTHS,
     METADATA,
+    REVIEWS,
     REVISIONS,
 )
 from shoalmark.survey import SAMPLE_NAME
@@ -30,6 +31,7 @@ TABLES = {
     "count_uploads": COUNT_UPLOADS,
     "length_uploads": LENGTH_UPLOADS,
     "revisions": REVISIONS,
+    "reviews": REVIEWS,
 }
 TREVALLY = ("F1", "Pseudocaranx", "spp")
 
@@ -106,7 +108,7 @@ def frame(spark, kind, rows):
 
 
 def write_folder(folder, **tables):
-    """Write all eight tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for kind, table in TABLES.items():
         pq.write_table(arrow_table(kind, tables.get(kind, [])), f"{folder}/{table.name}.parquet")
@@ -183,7 +185,7 @@ _CATALOGUE_VALUES = {
 
 
 def messy_survey(seed, samples=300):
-    """All eight tables, full of nulls, NaN, repeats, ties, shared names and orphans."""
+    """All tables but the reviews, full of nulls, NaN, repeats, ties, shared names and orphans."""
     chance = random.Random(seed)
 
     def pick(usual, odd, odds=0.2):
