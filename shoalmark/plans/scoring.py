@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
 from shoalmark.operators import scores
 from shoalmark.operators.catalogue import carnivores_only
 from shoalmark.operators.joins import stack_labelled
 from shoalmark.operators.revisions import latest_uploads
-from shoalmark.sources.archive import SynthesisArchive, save_by_synthesis
-from shoalmark.sources.tables import SurveyFolder, save_table, save_tables
+from shoalmark.sources.archive import SynthesisArchive, save_by_synthesis, synthesis_ids
+from shoalmark.sources.tables import SurveyFolder, save_table, save_tables, table_path
+from shoalmark.standard import STANDARD, Standard
 
 SCORECARD = "scorecard"
+_DELIVERED = "delivered_syntheses"
 
 
 def campaign_scorecard(
@@ -23,6 +27,7 @@ def campaign_scorecard(
     *,
     output_dir: str | None = None,
     catalogue_path: str | None = None,
+    standard: Standard = STANDARD,
 ) -> DataFrame:
     """Score every campaign on ten measures of data quality and save the scorecard.
 
@@ -31,7 +36,8 @@ def campaign_scorecard(
     """
     folder = SurveyFolder(spark, data_dir, catalogue_path)
     output_dir = folder.output_folder(output_dir)
-    return save_table(scores.scorecard(*folder.survey, folder.catalogue), output_dir, SCORECARD)
+    card = scores.scorecard(*folder.survey, folder.catalogue, standard=standard)
+    return save_table(card, output_dir, SCORECARD)
 
 
 def upload_scorecard(
@@ -40,6 +46,7 @@ def upload_scorecard(
     *,
     output_dir: str | None = None,
     catalogue_path: str | None = None,
+    standard: Standard = STANDARD,
 ) -> DataFrame:
     """Score every campaign on the latest upload of each of its samples, and save the scorecard.
 
@@ -54,7 +61,7 @@ def upload_scorecard(
         "latest_lengths": latest_uploads(folder.length_uploads),
     }
     counts, lengths = save_tables(latest, output_dir)
-    card = scores.scorecard(metadata, counts, lengths, catalogue)
+    card = scores.scorecard(metadata, counts, lengths, catalogue, standard=standard)
     return save_table(card, output_dir, "upload_scorecard")
 
 
@@ -64,11 +71,13 @@ def synthesis_to_scorecard(
     *,
     output_dir: str | None = None,
     catalogue_path: str | None = None,
+    standard: Standard = STANDARD,
 ) -> DataFrame:
     """Archive every synthesis, then score each from the archive as if it were the only one.
 
     All syntheses are scored by one plan, not in a loop. If a run on the same ``data_dir`` stopped
-    after archiving, the next one goes straight to scoring.
+    after archiving, the next one goes straight to scoring. Syntheses that only earlier runs
+    brought keep their stored rows and scorecards, and are not returned.
     """
     folder = SurveyFolder(spark, data_dir, catalogue_path)
     output_dir = folder.output_folder(output_dir)
@@ -78,10 +87,14 @@ def synthesis_to_scorecard(
 
     if files.read_note(spark, progress) != archived:
         files.write_note(spark, progress, "archiving")
-        archive.store(folder.survey)
+        survey = folder.survey
+        list_them = partial(save_table, synthesis_ids(survey), output_dir, _DELIVERED)
+        concurrently(spark, [partial(archive.store, survey), list_them])
         files.write_note(spark, progress, archived)
-    cards = scores.scorecard(*archive.load(), folder.catalogue, within=["synthesis_id"])
-    saved = save_by_synthesis(cards, output_dir, "synthesis_scorecards", keep_others=False)
+    delivered = spark.read.parquet(table_path(output_dir, _DELIVERED))
+    stored = archive.load_listed(delivered)
+    cards = scores.scorecard(*stored, folder.catalogue, ["synthesis_id"], standard)
+    saved = save_by_synthesis(cards, output_dir, "synthesis_scorecards", delivered)
     files.write_note(spark, progress, "scored")
     return saved
 

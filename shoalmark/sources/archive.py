@@ -8,9 +8,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
+from shoalmark.operators.joins import stack, with_match, without_match
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SURVEY_TABLES, read_saved, table_path
 from shoalmark.survey import Survey
@@ -34,21 +36,37 @@ def _folder_name_column() -> Column:
     return F.when(is_plain, synthesis_id).otherwise(F.sha2(synthesis_id, 256))
 
 
-def save_by_synthesis(rows: DataFrame, folder: str, name: str, keep_others: bool) -> DataFrame:
-    """Write a table with a folder per synthesis, and read the whole table back.
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_saved(spark, path, schema).filter("synthesis_id IS NOT NULL").drop(_PARTITION)
 
-    With ``keep_others``, stored syntheses that ``rows`` does not have stay as they are.
-    Every task writes its own files, so a very large synthesis is not gathered in one place.
+
+def synthesis_ids(survey: Survey) -> DataFrame:
+    """Each ``synthesis_id`` that has a row in any of the three tables."""
+    return stack(*(rows.select("synthesis_id") for rows in survey)).distinct()
+
+
+def save_by_synthesis(rows: DataFrame, folder: str, name: str, replaced: DataFrame) -> DataFrame:
+    """Make ``rows`` the only rows of the ``replaced`` syntheses, and read those back.
+
+    Each synthesis has a folder, and those of other syntheses stay as they are. An overwrite would
+    pass over a synthesis that has lost all its rows, so that one gets a blank row, which no reader
+    here returns. One job writes it all, and splits a large synthesis over several tasks.
     """
-    path = table_path(folder, name)
+    spark, path = rows.sparkSession, table_path(folder, name)
+    replaced = replaced.select("synthesis_id")
+    written = rows.withColumn(_PARTITION, _folder_name_column())
+    if files.exists(spark, path):
+        known = with_match(replaced, _read(spark, path, rows.schema), replaced.columns)
+        emptied = without_match(known, rows, replaced.columns)
+        written = stack(written, emptied.select(_folder_name_column().alias(_PARTITION)))
     (
-        rows.withColumn(_PARTITION, _folder_name_column())
+        written.hint("rebalance", _PARTITION)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(_PARTITION)
         .parquet(path)
     )
-    return read_saved(rows.sparkSession, path, rows.schema).drop(_PARTITION)
+    return with_match(_read(spark, path, rows.schema), replaced, replaced.columns)
 
 
 class SynthesisArchive:
@@ -67,34 +85,14 @@ class SynthesisArchive:
             return path
         return files.child(path, f"{_PARTITION}={_folder_name(synthesis_id)}")
 
-    def _read(self, table: Table, synthesis_id: str | None = None) -> DataFrame:
-        rows = read_saved(self.spark, self._path(table, synthesis_id), table.schema)
-        return rows.drop(_PARTITION)
-
     def _replace(self, table: Table, synthesis_id: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._path(table, synthesis_id))
 
-    def _store(self, table: Table, rows: DataFrame, delivered_ids: DataFrame) -> None:
-        if files.exists(self.spark, self._path(table)):
-            # An overwrite passes over a synthesis that comes with no rows for this table.
-            emptied = (
-                self._read(table)
-                .select("synthesis_id")
-                .intersect(delivered_ids)
-                .subtract(rows.select("synthesis_id").distinct())
-            )
-            for (synthesis_id,) in emptied.toLocalIterator():
-                self._replace(table, synthesis_id, rows.limit(0))
-        save_by_synthesis(rows, self.root, table.name, keep_others=True)
-
     def store(self, survey: Survey) -> None:
         """Store every synthesis of ``survey`` in place of its earlier rows; others stay."""
-        metadata, counts, lengths = (rows.select("synthesis_id") for rows in survey)
-        delivered_ids = metadata.union(counts).union(lengths).distinct()
+        save = partial(save_by_synthesis, folder=self.root, replaced=synthesis_ids(survey))
         tables = zip(SURVEY_TABLES, survey)
-        concurrently(
-            self.spark, [partial(self._store, table, rows, delivered_ids) for table, rows in tables]
-        )
+        concurrently(self.spark, [partial(save, rows, name=table.name) for table, rows in tables])
 
     def replace(self, synthesis_id: str, survey: Survey) -> None:
         """Store one synthesis of ``survey`` in place of its earlier rows."""
@@ -106,4 +104,9 @@ class SynthesisArchive:
 
     def load(self, synthesis_id: str | None = None) -> Survey:
         """The declared columns of all syntheses, or of one without listing the others' files."""
-        return Survey(*(self._read(table, synthesis_id) for table in SURVEY_TABLES))
+        paths = {self._path(table, synthesis_id): table.schema for table in SURVEY_TABLES}
+        return Survey(*(_read(self.spark, path, schema) for path, schema in paths.items()))
+
+    def load_listed(self, listed: DataFrame) -> Survey:
+        """The syntheses of which ``listed`` has the ``synthesis_id``."""
+        return Survey(*(with_match(rows, listed, ["synthesis_id"]) for rows in self.load()))

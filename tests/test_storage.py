@@ -7,14 +7,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoalmark.cluster import scratch
+from shoalmark.cluster import files, scratch
 from shoalmark.operators import scores
 from shoalmark.plans import audits, scoring, syntheses
 from shoalmark.sources.archive import SynthesisArchive
-from shoalmark.sources.tables import MissingColumnsError, SurveyFolder
+from shoalmark.sources.tables import MissingColumnsError, SurveyFolder, read_table
 from shoalmark.survey import Survey
-from tests.builders import arrow_table, count, frame, length, sample, write_folder
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.builders import (
+    TABLES,
+    arrow_table,
+    count,
+    deliver,
+    frame,
+    length,
+    revision,
+    sample,
+    write_folder,
+)
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans
 
 
 def survey_of(spark, synthesis_id, url, with_lengths=True):
@@ -38,6 +48,25 @@ def test_a_missing_column_is_named(spark, tmp_path):
         scoring.campaign_scorecard(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("place", ["part-!.parquet", "part-9.parquet"], ids=["first", "last"])
+@pytest.mark.parametrize(
+    ("kind", "row", "lacking"),
+    [
+        ("counts", count("u1", "a", 1), ["species"]),
+        ("lengths", length("u1", "a", 1.0), ["caab_code", "length_mm", "number"]),
+        ("revisions", revision("u1", 1, 1), ["revised_at", "withdrawn"]),
+    ],
+)
+def test_a_column_that_one_file_lacks_is_named_with_it(spark, tmp_path, kind, row, lacking, place):
+    table, path = TABLES[kind], tmp_path / f"{TABLES[kind].name}.parquet"
+    deliver(tmp_path, kind, [row, row])
+    deliver(tmp_path, kind, [row | dict.fromkeys(lacking) | {"count": -2_000_000_000}])
+    assert read_table(spark, str(path), table).count() == 3
+    pq.write_table(arrow_table(kind, [row]).drop_columns(lacking), path / place)
+    with pytest.raises(MissingColumnsError, match=f"{place} lacks columns: {', '.join(lacking)}$"):
+        read_table(spark, str(path), table)
+
+
 def test_other_storage_types_are_converted_and_further_columns_kept(spark, tmp_path):
     row = sample("u1", site="x", latitude_dd=-32.5, depth_m="deep", successful_count=True, boat="B")
     pq.write_table(pa.Table.from_pylist([row]), tmp_path / "survey_metadata.parquet")
@@ -59,6 +88,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.application_folder(spark) == scratch.application_folder(spark)
 
 
+def test_only_own_scratch_tables_are_released(spark, tmp_path):
+    with scratch.staged(spark.range(3)) as staged:
+        (folder,) = {path.rpartition("/")[0] for path in staged.inputFiles()}
+        assert staged.count() == 3
+    assert not files.exists(spark, folder)
+    files.remove_now(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["local[2]", "yarn"])
 def test_only_one_machine_may_do_without_a_shared_folder(master):
     session = Mock()
@@ -110,6 +148,26 @@ def test_a_new_download_replaces_its_own_synthesis_entirely(spark, tmp_path, one
     assert urls(archive.load("never stored")) == [[], [], []]
 
 
+def test_any_number_of_syntheses_is_emptied_by_one_write_per_table(spark, tmp_path):
+    metadata = frame(spark, "metadata", [sample("u", synthesis_id=str(at)) for at in range(20)])
+    counts = frame(spark, "counts", [count("u", "a", 1, synthesis_id=str(at)) for at in range(20)])
+    archive, no_lengths = SynthesisArchive(spark, str(tmp_path)), frame(spark, "lengths", [])
+    archive.store(Survey(metadata, counts.union(counts).repartition(4), no_lengths))
+    assert len(archive.load().counts.inputFiles()) == 20
+    with executed_plans() as plans:
+        archive.store(Survey(metadata, counts.limit(0), no_lengths))
+    assert len(plans) == 3
+    assert [table.count() for table in archive.load()] == [20, 0, 0]
+
+
+def test_only_the_delivered_syntheses_are_scored(spark, tmp_path):
+    rows = [sample("u1", synthesis_id="1"), sample("u2", synthesis_id="2", campaignid="B")]
+    only_a_count = {"counts": [count("u2", "a", 1, synthesis_id="2")]}
+    for run, tables in enumerate([{"metadata": rows}, {"metadata": rows[:1]}, only_a_count]):
+        data_dir = write_folder(tmp_path / f"in{run}", **tables)
+        assert_matches_sql(spark, "synthesis_to_scorecard", data_dir, output_dir=str(tmp_path))
+
+
 def test_scoring_restarts_from_the_archive_after_a_stop(spark, messy_dir, tmp_path, monkeypatch):
     def stop(*arguments, **options):
         raise InterruptedError
