@@ -6,31 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage, stage_all
-from shoalmark.operators.joins import mark_match, stack, with_match
+from shoalmark.operators.joins import stack, with_match, without_match
+from shoalmark.operators.samples import distinct_samples
 from shoalmark.survey import Survey
 
 
-def touched_campaigns(metadata: DataFrame, revisions: DataFrame, *uploads: DataFrame) -> DataFrame:
-    """The campaigns that a revised or uploaded sample was, is or has ever been in.
+def touched_campaigns(changed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The campaigns of the changed samples, by the metadata before and after the change.
 
-    The null campaign is always among them, because it holds the facts that have no metadata.
+    A sample without metadata touches the null campaign, which holds its facts.
     """
-    changed = stack(*(rows.select("sample_url") for rows in (revisions, *uploads)))
-    no_campaign = metadata.sparkSession.range(1).withColumn("campaignid", F.lit(None))
-    campaigns = (with_match(metadata, changed, ["sample_url"]), revisions, no_campaign)
-    return stack(*(rows.select("campaignid") for rows in campaigns)).distinct()
+    homes = (
+        changed.join(distinct_samples(metadata, "campaignid"), "sample_url", "left")
+        for metadata in (before, after)
+    )
+    return stack(*homes).select("campaignid").distinct()
 
 
 def part_of_survey(survey: Survey, campaigns: DataFrame) -> Survey:
-    """The given campaigns' metadata and facts, and the facts that have no metadata, stored.
+    """The given campaigns' metadata and facts, stored. The facts are scanned once.
 
-    The wanted samples are listed first, from the facts' addresses alone. If they are few, Spark
-    broadcasts the list and the facts of all other samples are dropped where they are read.
+    Their samples are listed first. If the list is short, Spark broadcasts it and the facts of all
+    other samples are dropped where they are read.
     """
     metadata = with_match(survey.metadata, campaigns, ["campaignid"])
-    facts = (survey.counts, survey.lengths)
-    in_use = stack(*(rows.select("sample_url") for rows in facts)).distinct()
-    orphaned = mark_match(in_use, survey.metadata, ["sample_url"], "known").filter("NOT known")
-    wanted = stage(stack(metadata, orphaned).select("sample_url").distinct())
-    selected = (with_match(rows, wanted, ["sample_url"]) for rows in facts)
-    return Survey(*stage_all(metadata, *selected))
+    # Facts without metadata are on no list, so for their campaign the other samples are listed.
+    with_orphans = not campaigns.filter(F.col("campaignid").isNull()).isEmpty()
+    select = without_match if with_orphans else with_match
+    listed = stage(select(survey.metadata, campaigns, ["campaignid"]).select("sample_url"))
+    facts = (select(rows, listed, ["sample_url"]) for rows in (survey.counts, survey.lengths))
+    return Survey(*stage_all(metadata, *facts))

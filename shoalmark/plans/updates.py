@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.cluster.scratch import stage_all
+from shoalmark.cluster.scratch import stage
 from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
 from shoalmark.operators.joins import stack, stack_labelled
 from shoalmark.operators.refresh import part_of_survey, touched_campaigns
-from shoalmark.operators.revisions import apply_revisions, apply_uploads, merged_sample_summary
+from shoalmark.operators.revisions import merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
 from shoalmark.sources import schemas
 from shoalmark.sources.layered import LayeredTable
-from shoalmark.sources.stores import FactStore, MetadataStore
+from shoalmark.sources.stores import FactStore, MetadataStore, SurveyStore
 from shoalmark.sources.tables import SurveyFolder, save_table
 from shoalmark.survey import Survey
 
@@ -33,9 +33,9 @@ def metadata_revision_upsert(
     """Apply corrections, new samples and withdrawals to the stored metadata, and return it."""
     folder = SurveyFolder(spark, data_dir)
     store = MetadataStore(spark, files.child(folder.output_folder(output_dir), "current_metadata"))
-    store.start_from(folder.metadata)
+    store.start_from(folder.metadata.distinct())
     store.merge(folder.revisions)
-    return store.records().withColumn("depth_m", nan_to_null("depth_m"))
+    return store.rows().withColumn("depth_m", nan_to_null("depth_m"))
 
 
 def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -61,40 +61,39 @@ def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return stack_labelled("source", summaries)
 
 
-def _fresh_evidence(folder: SurveyFolder) -> DataFrame:
-    """The evidence of the touched campaigns, after all revisions and uploads."""
-    changes = (folder.revisions, folder.count_uploads, folder.length_uploads)
-    campaigns, metadata = stage_all(
-        touched_campaigns(folder.metadata, *changes),
-        apply_revisions(folder.metadata, folder.revisions),
-    )
-    counts = apply_uploads(folder.counts, folder.count_uploads)
-    lengths = apply_uploads(folder.lengths, folder.length_uploads)
-    touched = part_of_survey(Survey(metadata, counts, lengths), campaigns)
-    # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
-    return stack(evidence.of_survey(*touched, folder.catalogue), campaigns)
-
-
 def scorecard_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the saved scorecard up to date with all revisions and uploads so far.
 
-    The evidence behind the scorecard is stored per campaign, and only that of touched campaigns
-    is gathered again. All scores are then derived anew from the evidence, which is small, because
-    one campaign's length totals bear on every campaign's ``count_vs_length``.
+    The merged tables are kept beside the scorecard, and so is its evidence, per campaign. Only the
+    evidence of campaigns that have changed since it was stored is gathered again. All scores are
+    then derived anew from the evidence, which is small, because one campaign's length totals bear
+    on every campaign's ``count_vs_length``.
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
-    path = files.child(output_dir, "scorecard_evidence")
-    stored = LayeredTable(spark, path, ["campaignid"])
+    inputs = SurveyStore(spark, files.child(output_dir, "scorecard_inputs"))
+    stored = LayeredTable(spark, files.child(output_dir, "scorecard_evidence"), ["campaignid"])
     survey, catalogue = folder.survey, folder.catalogue
+    # Evidence bears the version of the inputs that it reflects, so a stopped run is caught up with.
+    reflected = max(0, stored.version())
 
     def save_starting_scorecard() -> None:
         if not stored.exists():
             rows = stored.put(evidence.of_survey(*survey, catalogue))
             save_table(scorecard_from_evidence(rows), output_dir, SCORECARD)
 
-    _, fresh = concurrently(spark, [save_starting_scorecard, partial(_fresh_evidence, folder)])
-    stored.put(fresh)
+    def fresh_evidence() -> tuple[DataFrame, int]:
+        changes = Survey(folder.revisions, folder.count_uploads, folder.length_uploads)
+        version = inputs.update(survey, changes)
+        current, earlier = inputs.survey(), inputs.metadata.rows(as_of=reflected)
+        changed = inputs.changed_samples(after=reflected)
+        campaigns = stage(touched_campaigns(changed, earlier, current.metadata))
+        gathered = evidence.of_survey(*part_of_survey(current, campaigns), catalogue)
+        # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
+        return stack(gathered, campaigns), version
+
+    _, fresh = concurrently(spark, [save_starting_scorecard, fresh_evidence])
+    stored.put(*fresh)
     return save_table(scorecard_from_evidence(stored.read()), output_dir, SCORECARD)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoalmark.cluster import files
+from shoalmark.cluster.tiles import dealt
 from shoalmark.operators.joins import with_match, without_match
 from shoalmark.sources.tables import empty_table
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|full)")
+_BUCKET = "key_bucket"
+_MOST_BUCKETS = 4096
 
 
 class _Layer(NamedTuple):
@@ -32,7 +35,11 @@ class LayeredTable:
 
     A folder counts once Spark has finished writing it, so a stopped update is invisible and
     the next attempt takes its place. After ``max_layers`` updates the table is written out in
-    full; once a further update has followed, the folders before that one may be expired.
+    full, and ``superseded`` then names the folders that may be expired.
+
+    With ``bucket_by``, some of the keys, each folder is partitioned by their hash, so that looking
+    up a few keys reads a few partitions. As with the state of a stream, there are as many buckets
+    as the session had shuffle partitions when the table was started.
     """
 
     def __init__(
@@ -42,43 +49,80 @@ class LayeredTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         max_layers: int = 32,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = schema
         self.max_layers = max_layers
+        self.bucket_by = list(bucket_by)
 
     @property
     def schema(self) -> StructType:
         """The declared columns, or else those that were first written."""
         if self._schema is None:
             first = files.child(self.path, self._live_layers()[0].folder_name)
-            self._schema = self.spark.read.parquet(first).schema
+            self._schema = self.spark.read.parquet(first).drop(_BUCKET).schema
         return self._schema
 
-    def _live_layers(self, as_of: int | None = None) -> list[_Layer]:
+    @cached_property
+    def _bucket(self) -> Column:
+        note = files.child(self.path, "buckets.txt")
+        if not self.exists():
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            files.write_note(self.spark, note, str(min(partitions, _MOST_BUCKETS)))
+        if not (buckets := files.read_note(self.spark, note)):
+            raise ValueError(f"The table at {self.path} was started without buckets.")
+        return dealt(int(buckets), *self.bucket_by)
+
+    def _layers(self) -> list[_Layer]:
         names = map(_FOLDER_NAME.fullmatch, files.completed_tables(self.spark, self.path))
-        layers = sorted(_Layer(int(name[1]), name[2] == "full") for name in names if name)
-        layers = [layer for layer in layers if as_of is None or layer.version <= as_of]
+        return sorted(_Layer(int(name[1]), name[2] == "full") for name in names if name)
+
+    def _live_layers(self, as_of: int | None = None) -> list[_Layer]:
+        layers = [layer for layer in self._layers() if as_of is None or layer.version <= as_of]
         last_full = max((at for at, layer in enumerate(layers) if layer.is_full), default=0)
         return layers[last_full:]
 
-    def _read_layer(self, layer: _Layer) -> DataFrame:
-        path = files.child(self.path, layer.folder_name)
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _read_layer(self, layer: _Layer, buckets: list[int] | None = None) -> DataFrame:
+        schema = StructType([*self.schema]).add(_BUCKET, "integer")
+        rows = self.spark.read.schema(schema).parquet(files.child(self.path, layer.folder_name))
+        if buckets is not None:
+            rows = rows.filter(F.col(_BUCKET).isin(buckets))
+        return rows.drop(_BUCKET)
+
+    def _read_layers(self, layers: Sequence[_Layer]) -> DataFrame:
+        nothing = empty_table(self.spark, self.schema)
+        return reduce(DataFrame.union, map(self._read_layer, layers), nothing)
 
     def _write_layer(self, rows: DataFrame, layer: _Layer) -> None:
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
+        if self.bucket_by:
+            # Adaptive execution gives a crowded bucket several tasks.
+            spread = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+            writer = spread.write.partitionBy(_BUCKET)
         (
-            rows.select(*self.schema.names)
-            .write.mode("overwrite")
+            writer.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(files.child(self.path, layer.folder_name))
         )
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_layers())
+        return bool(self._layers())
+
+    def version(self) -> int:
+        """The number of the last completed write, counted from 0; -1 before the first."""
+        return max((layer.version for layer in self._layers()), default=-1)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last update needs any more."""
+        needed = self._live_layers(as_of=self.version() - 1)
+        older = (layer for layer in self._layers() if needed and layer.version < needed[0].version)
+        return [files.child(self.path, layer.folder_name) for layer in older]
 
     def put(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored.
@@ -99,15 +143,23 @@ class LayeredTable:
 
     def history(self) -> DataFrame:
         """The current rows and superseded ones, which is cheaper than telling them apart."""
-        layers = map(self._read_layer, self._live_layers())
-        return reduce(DataFrame.union, layers, empty_table(self.spark, self.schema))
+        return self._read_layers(self._live_layers())
+
+    def changes_after(self, version: int) -> DataFrame:
+        """The rows that later updates brought, whether or not they are still current."""
+        later = (layer for layer in self._layers() if layer.version > version)
+        return self._read_layers([layer for layer in later if not layer.is_full])
 
     def read(self, only: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of version ``as_of``.
 
-        ``only`` holds values of some or all key columns; other rows are dropped at the scan.
+        ``only`` holds the wanted values of some or all key columns. If these include ``bucket_by``,
+        the partitions of other buckets are not read.
         """
-        layers = [self._read_layer(layer) for layer in self._live_layers(as_of)]
+        buckets = None
+        if only is not None and self.bucket_by and set(self.bucket_by) <= set(only.columns):
+            (buckets,) = only.agg(F.collect_set(self._bucket)).first()
+        layers = [self._read_layer(layer, buckets) for layer in self._live_layers(as_of)]
         if not layers:
             return empty_table(self.spark, self.schema)
         base, *updates = layers

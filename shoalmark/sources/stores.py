@@ -6,11 +6,15 @@ repeating a merge, or finishing it after a stop, leaves the same table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoalmark.operators.joins import stack
+from shoalmark.cluster import files
+from shoalmark.cluster.parallel import concurrently
+from shoalmark.operators.joins import join_on, stack
 from shoalmark.operators.revisions import (
     REVISION,
     UPLOAD,
@@ -22,6 +26,7 @@ from shoalmark.sources import schemas
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import empty_table
+from shoalmark.survey import Survey
 
 
 def _start(table: LayeredTable, rows: DataFrame) -> None:
@@ -30,43 +35,86 @@ def _start(table: LayeredTable, rows: DataFrame) -> None:
 
 
 class MetadataStore:
-    """One current record per sample. A withdrawal is kept, so that no older revision undoes it."""
+    """Each sample's current record. A withdrawal is kept, so that no older revision undoes it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LayeredTable(spark, path, ["sample_url"], schemas.REVISIONS.schema)
+        self.table = LayeredTable(spark, path, ["sample_url"], schemas.REVISIONS.schema)
 
     def start_from(self, metadata: DataFrame) -> None:
-        """Write the unrevised records, unless the store has been started before."""
-        _start(self._table, metadata.distinct().withColumn("withdrawn", F.lit(False)))
+        """Write the unrevised records as they are, unless the store has been started before."""
+        _start(self.table, metadata.withColumn("withdrawn", F.lit(False)))
 
-    def merge(self, revisions: DataFrame) -> None:
+    def merge(self, revisions: DataFrame, version: int | None = None) -> None:
         """Insert, replace and withdraw records."""
         latest = latest_revisions(revisions)
-        self._table.put(newer_than_stored(latest, self._table.history(), REVISION))
+        self.table.put(newer_than_stored(latest, self.table.history(), REVISION), version)
 
-    def records(self) -> DataFrame:
+    def rows(self, as_of: int | None = None) -> DataFrame:
         """The current records, with the ``revision_id`` of those that were revised."""
-        current = self._table.read().filter(~F.col("withdrawn"))
+        current = self.table.read(as_of=as_of).filter(~F.col("withdrawn"))
         return current.select(*schemas.METADATA.schema.names, "revision_id")
 
 
 class FactStore:
     """Count or length rows, where a sample's latest upload replaces all its earlier rows."""
 
-    def __init__(self, spark: SparkSession, path: str, table: Table):
+    def __init__(self, spark: SparkSession, path: str, table: Table, omit: tuple[str, ...] = ()):
+        kept = [field for field in table.schema if field.name not in omit]
         version = [schemas.COUNT_UPLOADS.schema[name] for name in UPLOAD]
-        schema = StructType([*table.schema, *version])
-        self._table = LayeredTable(spark, path, ["sample_url"], schema)
+        self.table = LayeredTable(spark, path, ["sample_url"], StructType([*kept, *version]))
 
     def start_from(self, facts: DataFrame) -> None:
         """Write the archived rows, unless the store has been started before."""
-        _start(self._table, facts)
+        _start(self.table, facts)
+
+    def merge(self, uploads: DataFrame, version: int | None = None) -> None:
+        """Take in whole uploads.
 
-    def merge(self, uploads: DataFrame) -> None:
-        """Take in whole uploads. They name no synthesis, so their ``synthesis_id`` is null."""
-        newer = newer_than_stored(latest_uploads(uploads), self._table.history(), UPLOAD)
-        self._table.put(newer.withColumn("synthesis_id", F.lit(None).cast("string")))
+        They name no synthesis, so they take the least ``synthesis_id`` of the rows that they
+        replace, and null if there are none.
+        """
+        stored = self.table.history()
+        newer = newer_than_stored(latest_uploads(uploads), stored, UPLOAD)
+        if "synthesis_id" in stored.columns:
+            homes = stored.groupBy("sample_url").agg(F.min("synthesis_id").alias("synthesis_id"))
+            newer = join_on(newer.drop("synthesis_id"), homes, ["sample_url"], "left")
+        self.table.put(newer, version)
 
     def rows(self) -> DataFrame:
         """The current rows, with ``uploaded_at`` and ``upload_id`` for those that were uploaded."""
-        return self._table.read()
+        return self.table.read()
+
+
+class SurveyStore:
+    """The columns of a survey that its scores depend on, in three stores with common versions."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        unscored = ("synthesis_id", "scientific_name")
+        self.spark = spark
+        self.metadata = MetadataStore(spark, files.child(path, "metadata"))
+        self._stores = (
+            self.metadata,
+            FactStore(spark, files.child(path, "counts"), schemas.COUNTS, (*unscored, "caab_code")),
+            FactStore(spark, files.child(path, "lengths"), schemas.LENGTHS, unscored),
+        )
+
+    def update(self, start: Survey, changes: Survey) -> int:
+        """Merge revisions and uploads, into ``start`` on first use, and give the new version."""
+        version = max(0, *(store.table.version() for store in self._stores)) + 1
+
+        def update_one(store: MetadataStore | FactStore, rows: DataFrame, news: DataFrame) -> None:
+            store.start_from(rows)
+            store.merge(news, version)
+
+        parts = zip(self._stores, start, changes)
+        concurrently(self.spark, [partial(update_one, *part) for part in parts])
+        return version
+
+    def changed_samples(self, after: int) -> DataFrame:
+        """Each ``sample_url`` that a version later than ``after`` has really changed."""
+        changes = (store.table.changes_after(after).select("sample_url") for store in self._stores)
+        return stack(*changes).distinct()
+
+    def survey(self) -> Survey:
+        """The three tables as they are now."""
+        return Survey(*(store.rows() for store in self._stores))

@@ -1,14 +1,18 @@
 """Stored tables end up the same however revisions and uploads are batched, ordered or repeated."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from shoalmark.operators import evidence
 from shoalmark.plans import updates
 from shoalmark.sources.layered import LayeredTable
+from shoalmark.sources.schemas import COUNTS
+from shoalmark.sources.stores import FactStore
 from tests.builders import count, length, messy_survey, revision, sample, uploaded, write_folder
-from tests.support import JOBS, assert_matches_sql, assert_same_rows, run_sql, sql_of
+from tests.support import JOBS, assert_matches_sql, assert_same_rows, run_sql, settings, sql_of
 
 
 @pytest.fixture
@@ -56,25 +60,75 @@ def test_many_updates_are_folded_into_one_layer(layered):
     assert folders == {"00000003-full", "00000004-changes"}
 
 
-@pytest.mark.parametrize(
-    ("name", "kinds", "version"),
-    [
-        ("metadata_revision_upsert", ["revisions"], "revision_id"),
-        ("upload_merge", ["count_uploads", "length_uploads"], "upload_id"),
-    ],
-)
-def test_changes_may_come_in_any_batches_and_twice(spark, tmp_path, name, kinds, version):
+def test_superseded_folders_may_go_without_harm_to_a_replay(layered, tmp_path):
+    table, rows = layered
+    for version in range(8):
+        table.put(rows(("a", version), (f"k{version}", 10 + version)), version)
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        before = [version - 1, *range(10, 10 + version)] if version else []
+        assert values(table.read(as_of=version - 1)) == before
+    assert values(table.read()) == [7, *range(10, 18)]
+    assert {int(folder.name[:8]) for folder in tmp_path.iterdir()} == {6, 7}
+
+
+def test_a_table_keeps_its_buckets_when_the_session_changes(spark, tmp_path):
+    def table():
+        return LayeredTable(spark, str(tmp_path), ["k", "v"], bucket_by=["k"])
+
+    rows = spark.range(100).selectExpr("id % 50 AS k", "id AS v")
+    table().put(rows.filter("v < 50"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        table().put(rows.filter("v >= 50"))
+        assert values(table().read(only=rows.filter("k < 3").select("k"))) == [0, 1, 2, 50, 51, 52]
+
+
+@pytest.mark.parametrize("name", ["metadata_revision_upsert", "upload_merge", "scorecard_refresh"])
+def test_changes_may_come_in_any_batches_and_twice(spark, tmp_path, name):
     survey, job = messy_survey(seed=2), JOBS[name]
     batch_of = random.Random(0).choices(range(3), k=1000)
+    ids = {"revisions": "revision_id", "count_uploads": "upload_id", "length_uploads": "upload_id"}
     for run, batch in enumerate([2, 0, 1, 0]):
         changes = {
-            kind: [row for row in survey[kind] if batch_of[row[version]] == batch] for kind in kinds
+            kind: [row for row in survey[kind] if batch_of[row[version]] == batch]
+            for kind, version in ids.items()
         }
         data_dir = write_folder(tmp_path / f"in{run}", **(survey | changes))
         result = job(spark, data_dir, output_dir=str(tmp_path / "store"))
     assert_same_rows(result, run_sql(sql_of(job), write_folder(tmp_path / "all", **survey)))
 
 
+def test_uploaded_rows_stay_in_the_synthesis_of_those_they_replace(spark, tmp_path):
+    for run in range(2):
+        uploads = [uploaded(count(url, "a", 5), run, run) for url in ("known", "new")]
+        archived = [count("known", "a", 1, synthesis_id="7")]
+        data_dir = write_folder(tmp_path / f"in{run}", counts=archived, count_uploads=uploads)
+        updates.upload_merge(spark, data_dir, output_dir=str(tmp_path))
+    stored = FactStore(spark, str(tmp_path / "current_counts"), COUNTS).rows()
+    found = stored.select("sample_url", "synthesis_id", "upload_id").collect()
+    assert sorted(found) == [("known", "7", 1), ("new", None, 1)]
+
+
+def test_a_refresh_catches_up_with_a_stopped_one_and_skips_old_news(spark, tmp_path, monkeypatch):
+    metadata = [sample("u1"), sample("u2"), sample("u3", campaignid="B")]
+    failing = [revision("", at, 1) | row | {"status": None} for at, row in enumerate(metadata)]
+
+    def refresh(run, revisions):
+        data_dir = write_folder(tmp_path / f"in{run}", metadata=metadata, revisions=revisions)
+        card = updates.scorecard_refresh(spark, data_dir, output_dir=str(tmp_path))
+        return dict(card.select("campaignid", "metadata_format").collect())
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    assert refresh(0, failing[:1]) == {"A": 50, "B": 100}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(evidence, "of_survey", stop)
+        refresh(1, failing[2:])
+    assert refresh(2, failing[1:2]) == refresh(3, failing) == {"A": 0, "B": 0}
+    assert pq.read_table(max((tmp_path / "scorecard_evidence").iterdir())).num_rows == 0
+
+
 def test_a_late_revision_does_not_undo_a_withdrawal(spark, tmp_path):
     arrivals = [revision("u1", 1, 5, withdrawn=True), revision("u1", 9, 4), revision("u1", 2, 5)]
     seen = []
