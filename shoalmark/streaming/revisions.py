@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.cluster import files
+from shoalmark.cluster.scratch import staged
 from shoalmark.functions.numbers import percentage
 from shoalmark.operators.joins import stack
 from shoalmark.operators.revisions import REVISION, latest_revisions
 from shoalmark.operators.validation import meets_standard
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import REVISIONS
-from shoalmark.sources.tables import SurveyFolder, read_saved, save_table, table_path
+from shoalmark.sources.tables import SurveyFolder, save_table
 from shoalmark.streaming.runner import catch_up, read_stream
 
 _NAME = "metadata_format"
@@ -47,33 +48,31 @@ def stream_metadata_format(
 
     The stream's state holds the latest revision of each revised sample. When that changes, the
     sample's old verdict is taken off its old campaign's tally and the new one added to the new
-    campaign's. The table ``metadata_format`` lists the campaigns that still have samples.
+    campaign's. Once the stream has caught up, the table ``metadata_format`` is written anew from
+    the tallies, with the campaigns that still have samples.
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
     unrevised = _verdicts(folder.metadata.withColumn("withdrawn", F.lit(False))).distinct()
-    verdicts = LayeredTable(
-        spark, files.child(output_dir, "sample_verdicts"), ["sample_url"], unrevised.schema
-    )
-    tallies = LayeredTable(
-        spark, files.child(output_dir, "campaign_tallies"), ["campaignid"], _tally(unrevised).schema
-    )
+
+    def table(name: str, key: str, like: DataFrame) -> LayeredTable:
+        path = files.child(output_dir, name)
+        return LayeredTable(spark, path, [key], like.schema, bucket_by=[key])
+
+    verdicts = table("sample_verdicts", "sample_url", unrevised)
+    tallies = table("campaign_tallies", "campaignid", _tally(unrevised))
     if not tallies.exists():
         tallies.put(_tally(verdicts.put(unrevised, version=0)), version=0)
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        new = verdicts.put(changed, batch_id + 1)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, spark) as changed:
+            new = verdicts.put(changed, batch_id + 1)
         old = verdicts.read(only=new.select("sample_url"), as_of=batch_id)
-        moves = stack(_tally(new), _tally(old, sign=-1))
-        before = tallies.read(only=moves.select("campaignid"), as_of=batch_id)
         sums = [F.sum(name).alias(name) for name in ("samples", "passing")]
-        tallies.put(stack(before, moves).groupBy("campaignid").agg(*sums), batch_id + 1)
-        save_table(_scores(tallies.read()), output_dir, _NAME)
+        with staged(stack(_tally(new), _tally(old, sign=-1))) as moves:
+            before = tallies.read(only=moves.select("campaignid"), as_of=batch_id)
+            tallies.put(stack(before, moves).groupBy("campaignid").agg(*sums), batch_id + 1)
 
     latest = latest_revisions(_verdicts(read_stream(folder, REVISIONS, files_per_batch), *REVISION))
     catch_up(latest.writeStream.outputMode("update").foreachBatch(update), output_dir, _NAME)
-
-    scores, path = _scores(tallies.read()), table_path(output_dir, _NAME)
-    if not files.exists(spark, path):
-        return save_table(scores, output_dir, _NAME)
-    return read_saved(spark, path, scores.schema)
+    return save_table(_scores(tallies.read()), output_dir, _NAME)

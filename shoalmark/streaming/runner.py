@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoalmark.cluster import files
+from shoalmark.cluster.scratch import staged
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SurveyFolder, stored_schema, table_path
@@ -49,20 +50,26 @@ def keep_summary(
     summary_keys: Sequence[str],
     output_dir: str,
     name: str,
+    relevant: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Maintain a summary of a streaming aggregation in a table, and return that table.
 
-    Spark cannot chain two aggregations without a watermark. So the changed rows of the first are
-    stored, and the summary is made again for just the keys that they belong to. Both tables are
-    versioned by batch number, which makes a replayed batch harmless.
+    Spark cannot chain two aggregations without a watermark. So those changed rows of the first that
+    are ``relevant`` are stored, bucketed by the summary's keys, and the summary is made again from
+    just the buckets of the keys that they belong to. Both tables are versioned by batch number,
+    which makes a replayed batch harmless.
     """
     spark = details.sparkSession
     path = files.child(output_dir, name)
-    stored = LayeredTable(spark, f"{path}_details", detail_keys, details.schema)
+    stored = LayeredTable(
+        spark, f"{path}_details", detail_keys, details.schema, bucket_by=summary_keys
+    )
     summary = LayeredTable(spark, path, summary_keys, summarise(stored.history()).schema)
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        touched = stored.put(changed, batch_id).select(*summary_keys)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # The rest runs outside the stream, where adaptive execution can split a hot key.
+        with staged(batch, spark) as changed:
+            touched = stored.put(relevant(changed), batch_id).select(*summary_keys)
         summary.put(summarise(stored.read(only=touched)), batch_id)
 
     catch_up(details.writeStream.outputMode("update").foreachBatch(update), output_dir, name)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.scratch import staged
 from shoalmark.functions.dates import utc_date
 from shoalmark.functions.missing import is_present, sum_or_zero
 from shoalmark.operators.catalogue import oversize_lengths
@@ -23,16 +25,21 @@ from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 _ACCEPTED = "accepted"
 
 
+def _batch_number(rows: pa.Array) -> pa.Array:
+    """The number of the running micro-batch, which Spark tells only to its tasks."""
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation collapses them
-    before the shuffle, and a row is new as long as all its copies have one batch's timestamp.
+    before the shuffle, and a row is new as long as all its copies came in one batch.
     """
     return (
-        rows.withColumn("batch_time", F.current_timestamp())
+        rows.withColumn("batch", F.arrow_udf(_batch_number, "long")(F.lit(True)))
         .groupBy(*rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .filter("is_new")
         .drop("is_new")
     )
@@ -71,16 +78,15 @@ def stream_count_ingest(
         table_path(output_dir, "quarantined_counts"): ~is_accepted,
     }
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # The lookups run outside the stream, where adaptive execution can split a hot sample.
-        rows = with_verdict(stage(batch, spark))
+    def write(rows: DataFrame, path: str, batch_id: int) -> None:
+        # Each batch has a folder of its own, so a replay overwrites rather than repeats.
+        batch_path = files.child(path, f"batch={batch_id}")
+        rows.filter(tables[path]).write.mode("overwrite").parquet(batch_path)
 
-        def write(path: str) -> None:
-            # Each batch has a folder of its own, so a replay overwrites rather than repeats.
-            batch_path = files.child(path, f"batch={batch_id}")
-            rows.filter(tables[path]).write.mode("overwrite").parquet(batch_path)
-
-        concurrently(spark, [partial(write, path) for path in tables])
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # The lookups run once, outside the stream, where adaptive execution can split a hot sample.
+        with staged(batch, spark) as arrived, staged(with_verdict(arrived)) as judged:
+            concurrently(spark, [partial(write, judged, path, batch_id) for path in tables])
 
     writer = arrivals.writeStream.outputMode("update").foreachBatch(append)
     catch_up(writer, output_dir, "count_ingest")
@@ -173,17 +179,15 @@ def stream_unknown_taxa(
     folder = SurveyFolder(spark, data_dir)
     arrivals = read_stream(folder, COUNT_UPLOADS, files_per_batch)
     keys = [*TAXON, "campaignid"]
-    per_campaign = (
-        without_match(arrivals, folder.catalogue, TAXON)
-        .groupBy(*keys)
-        .agg(
-            F.min(F.struct("uploaded_at", "upload_id")).alias("first"),
-            F.max("uploaded_at").alias("last_seen"),
-            F.count("*").alias("n_rows"),
-        )
+    per_campaign = arrivals.groupBy(*keys).agg(
+        F.min(F.struct("uploaded_at", "upload_id")).alias("first"),
+        F.max("uploaded_at").alias("last_seen"),
+        F.count("*").alias("n_rows"),
     )
-    output_dir = folder.output_folder(output_dir)
-    return keep_summary(per_campaign, keys, _register_taxa, TAXON, output_dir, "unknown_taxa")
+    # Rows are reduced before they meet the catalogue, so a very common taxon is no hot key.
+    unknown = partial(without_match, lookup=folder.catalogue, keys=TAXON)
+    output_dir, name = folder.output_folder(output_dir), "unknown_taxa"
+    return keep_summary(per_campaign, keys, _register_taxa, TAXON, output_dir, name, unknown)
 
 
 def _agreement_per_upload(records: DataFrame) -> DataFrame:

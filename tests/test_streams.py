@@ -2,11 +2,14 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from shoalmark.cluster import files
+from shoalmark.cluster.scratch import application_folder
 from shoalmark.sources.tables import MissingColumnsError
 from tests.builders import TABLES, count, deliver, frame, messy_survey, revision, sample, uploaded
-from tests.support import JOBS, assert_matches_sql
+from tests.support import JOBS, assert_matches_sql, executed_plans, settings
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED = ("count_uploads", "length_uploads", "revisions")
@@ -70,3 +73,36 @@ def test_a_stream_with_a_missing_column_does_not_start(spark, tmp_path):
     lacking.write.mode("append").parquet(f"{data_dir}/length_uploads.parquet")
     with pytest.raises(MissingColumnsError, match="number"):
         JOBS["stream_oversize_alerts"](spark, data_dir)
+
+
+def test_a_half_written_table_of_scores_is_not_trusted(spark, tmp_path):
+    data_dir = start_folder(tmp_path / "in", [sample("u1")], [])
+    (tmp_path / "out" / "metadata_format.parquet" / "_temporary").mkdir(parents=True)
+    scores = JOBS["stream_metadata_format"](spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert scores.collect() == [("A", 1, 100)]
+
+
+def test_a_batch_of_one_key_reads_only_that_keys_partition(spark, tmp_path):
+    data_dir, name = start_folder(tmp_path / "in", [], []), "stream_upload_reconciliation"
+    deliver(data_dir, "count_uploads", [uploaded(count("u1", "a", 1), at, 1) for at in range(40)])
+    deliver(data_dir, "length_uploads", [])
+    JOBS[name](spark, data_dir, output_dir=str(tmp_path / "out"))
+
+    # The files of all other partitions are deliberately corrupted, so reading one would fail.
+    stored = list(tmp_path.glob("out/upload_reconciliation_details/*/*/*.parquet"))
+    others = [path for path in stored if 7 not in pq.read_table(path)["upload_id"].to_pylist()]
+    assert len(others) == len(stored) - 1 > 1
+    for path in others:
+        path.write_text("not a table")
+    deliver(data_dir, "count_uploads", [uploaded(count("u2", "a", 1), 7, -90)])
+    assert_matches_sql(spark, name, data_dir, output_dir=str(tmp_path / "out"))
+
+
+def test_ingest_reads_the_metadata_once_per_batch_and_leaves_no_scratch(spark, tmp_path):
+    data_dir = start_folder(tmp_path / "in", [sample("u1")], [])
+    deliver(data_dir, "count_uploads", [uploaded(count("u1", "a", 1), 1, 1)])
+    scratch_before = files.completed_tables(spark, application_folder(spark))
+    with executed_plans() as plans, settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        JOBS["stream_count_ingest"](spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert sum("survey_metadata.parquet" in plan for plan in plans) == 1
+    assert files.completed_tables(spark, application_folder(spark)) == scratch_before
