@@ -23,6 +23,7 @@ from shoalmark.operators.samples import counted_samples
 
 _NAMES_PER_BLOCK = 2048
 _SAMPLES_PER_STRIPE = 50_000
+_TILE = ("stripe", "block_a", "block_b")
 
 
 def _flatten(lists: pa.Array) -> np.ndarray:
@@ -45,8 +46,11 @@ def _multiply_tile(tile: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("id_a", "id_b", "together"), np.hstack(sums))))
 
 
-def _shared_samples(entries: DataFrame, sample_count: int, block_size: int) -> DataFrame:
-    """``together``, the number of shared rows, for each column ``id_a`` below ``id_b``."""
+def deal_tiles(entries: DataFrame, sample_count: int, block_size: int) -> DataFrame:
+    """Each sample's ids in every two blocks, spread over the tasks by tile.
+
+    The tiles of one sample with very many names thus reach many tasks.
+    """
     stripes = max(task_count(entries), math.ceil(sample_count / _SAMPLES_PER_STRIPE))
     lists = entries.groupBy("row", F.expr(f"column div {block_size}")).agg(F.collect_list("column"))
     lists_a, lists_b = (lists.toDF("row", f"block_{side}", f"ids_{side}") for side in "ab")
@@ -54,8 +58,15 @@ def _shared_samples(entries: DataFrame, sample_count: int, block_size: int) -> D
         lists_a.join(lists_b.hint("merge"), "row")
         .filter(F.col("block_a") <= F.col("block_b"))
         .withColumn("stripe", dealt(stripes, "row"))
-        .repartitionById(stripes, "stripe")
-        .groupBy("stripe", "block_a", "block_b")
+        .repartition(stripes, *_TILE)
+    )
+
+
+def _shared_samples(entries: DataFrame, sample_count: int, block_size: int) -> DataFrame:
+    """``together``, the number of shared rows, for each column ``id_a`` below ``id_b``."""
+    return (
+        deal_tiles(entries, sample_count, block_size)
+        .groupBy(*_TILE)
         .applyInArrow(_multiply_tile, "id_a long, id_b long, together long")
         .groupBy("id_a", "id_b")
         .agg(F.sum("together").alias("together"))

@@ -85,13 +85,17 @@ def of_sample_names(
     )
 
 
+def counted_taxa(metadata: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct taxa counted in each campaign."""
+    seen = counts.select(*link_columns(counts, within), *TAXON)
+    return weigh_facts(seen, metadata, within).select(*within, "campaignid", *TAXON).distinct()
+
+
 def of_taxa(
     metadata: DataFrame, counts: DataFrame, catalogue: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct taxa counted in a campaign, and those of them that are catalogued."""
-    seen = counts.select(*link_columns(counts, within), *TAXON).distinct()
-    taxa = weigh_facts(seen, metadata, within).select(*within, "campaignid", *TAXON).distinct()
-    marked = mark_match(taxa, catalogue, TAXON, "is_known")
+    marked = mark_match(counted_taxa(metadata, counts, within), catalogue, TAXON, "is_known")
     return _terms(marked, within, taxa=F.lit(1), known_taxa=F.col("is_known").cast("int"))
 
 

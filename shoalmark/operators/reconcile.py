@@ -1,7 +1,8 @@
 """Comparing how many fish were counted with how many were measured.
 
-Facts are reduced twice: per sample address before they meet the metadata, and per sample name
-before they meet each other. So neither a huge sample nor a much-used name makes a join lopsided.
+Lengths, of which a sighting has many, are reduced per sample address before they meet the metadata.
+Counts have about one row per sighting already, and a huge sample's are split by adaptive execution.
+Both are reduced per sample name before they meet each other, so a much-used name does no harm.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ def _tallied_counts(
     within: Sequence[str],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    alike = counts.groupBy(*link_columns(counts, within), *TAXON, *keep, "count")
-    rows = F.col("repeats") * F.col("copies")
+    narrow = counts.select(*link_columns(counts, within), *TAXON, *keep, "count")
+    rows = F.col("copies")
     return (
-        weigh_facts(alike.agg(F.count("*").alias("repeats")), metadata, within)
+        weigh_facts(narrow, metadata, within)
         .groupBy(*keys, *keep, "count")
         .agg(
             F.sum(rows).alias("count_rows"),

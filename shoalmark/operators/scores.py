@@ -115,10 +115,11 @@ def scorecard(
     return scorecard_from_evidence(rows, within)
 
 
-def metadata_format(metadata: DataFrame) -> DataFrame:
+def metadata_format(metadata: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """The percentage of metadata rows that meet the standard."""
     score = _share("passing_rows", "metadata_rows")
-    return _per_campaign(evidence.of_metadata(metadata), "metadata_rows", metadata_format=score)
+    rows = evidence.of_metadata(metadata, standard=standard)
+    return _per_campaign(rows, "metadata_rows", metadata_format=score)
 
 
 def metadata_matches_count(metadata: DataFrame, counts: DataFrame) -> DataFrame:

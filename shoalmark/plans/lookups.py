@@ -149,8 +149,8 @@ def fish_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxa_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each campaign's number of distinct taxa, partly named ones included."""
     folder = SurveyFolder(spark, data_dir)
-    taxa = evidence.of_taxa(folder.metadata, folder.counts, folder.catalogue)
-    return taxa.groupBy("campaignid").agg(F.sum("taxa").alias("taxa"))
+    taxa = evidence.counted_taxa(folder.metadata, folder.counts)
+    return taxa.groupBy("campaignid").agg(F.count("*").alias("taxa"))
 
 
 def rows_per_taxon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.support import JOBS, assert_matches_sql, plan_of, settings
+from shoalmark.cluster.scratch import checkpoint, stage
+from shoalmark.operators.cooccurrence import deal_tiles
+from shoalmark.operators.ranking import with_row_numbers
+from tests.support import (
+    JOBS,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    plan_of,
+    settings,
+)
 
 
 def scans_of(spark, name, data_dir, table):
@@ -55,3 +67,27 @@ def test_results_are_the_same_when_nothing_is_small(spark, messy_dir, name):
     }
     with settings(spark, as_if_large):
         assert_matches_sql(spark, name, messy_dir)
+
+
+@pytest.mark.parametrize("store", [stage, checkpoint])
+def test_the_plans_of_stored_frames_are_seen_too(spark, store):
+    with executed_plans() as plans:
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert any("NestedLoop" in plan for plan in plans)
+
+
+def test_the_tiles_of_one_sample_with_many_names_reach_every_task(spark):
+    entries = spark.range(1000).selectExpr("0 AS row", "id AS column")
+    tiles = deal_tiles(entries, sample_count=1, block_size=100)
+    per_task = tiles.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert (per_task.sum(), len(per_task)) == (55, 4)
+    assert per_task.max() < 25
+
+
+def test_a_large_group_is_numbered_as_a_window_would_but_in_several_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id % 4 = 0, id % 7, NULL) group", "hash(id) merit")
+    window = Window.partitionBy("group").orderBy(F.desc("merit"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_row_numbers(rows, ["group"], [F.desc("merit")], "n")
+    assert_same_rows(numbered, rows.withColumn("n", F.row_number().over(window).cast("long")))
+    assert all(spark.read.parquet(path).count() < 1200 for path in numbered.inputFiles())
