@@ -1,104 +1,100 @@
-"""Types of fish community, by k-means on the samples' profiles."""
+"""Types of fish community, by k-means on the samples' profiles.
+
+The start is that of k-means|| (Bahmani et al., "Scalable k-means++", VLDB 2012). A few rounds draw
+more centres than are wanted, each favouring the profiles far from those drawn before. All samples
+join their nearest centre, and these cells are merged by Ward's criterion.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import checkpoint, stage
-from shoalmark.cluster.tiles import every
+from shoalmark.cluster.scratch import checkpoint, staged
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 
-# First guesses of the centres come from this many profiles, folded into this many dimensions.
-# They only save passes: every sample takes part in all that follows.
-_SEED_PROFILES = 4096
-_SEED_DIMENSIONS = 512
-_SEED_ATTEMPTS = 6
-_SEED_STEPS = 25
+_DRAWING_ROUNDS = 2
+_DRAWS_PER_CLUSTER = 2
 
 _MAX_PASSES = 100
 # Squared distances below this are rounding errors.
 _NOISE = 1e-14
 
 
-def _local_kmeans(points: np.ndarray, clusters: int, random: np.random.Generator):
-    """The cost and labels of one k-means run on a small matrix, from a greedy k-means++ start."""
-    norms = (points**2).sum(axis=1)
+def _means(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Per ``column``, the array ``weights`` of its mean in each cluster."""
+    share = F.lit((1 / np.maximum(sizes, 1)).tolist())[F.col("cluster")]
+    scores = array_of("if(cluster = {at}, share, 0)", len(sizes))
+    weighted = labels.withColumn("share", share).withColumn("scores", scores)
+    return profiles.accumulate(weighted, len(sizes))
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.maximum(norms[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
 
-    centres = points[random.integers(len(points), size=1)]
-    nearest = squared_distances(centres)[:, 0]
-    while len(centres) < clusters and nearest.max() > _NOISE:
-        candidates = points[random.choice(len(points), size=4, p=nearest / nearest.sum())]
-        outcomes = np.minimum(squared_distances(candidates), nearest[:, None])
-        best = outcomes.sum(axis=0).argmin()
-        centres, nearest = np.vstack([centres, candidates[best]]), outcomes[:, best]
-    for _ in range(_SEED_STEPS):
-        labels = squared_distances(centres).argmin(axis=1)
-        members = (np.unique(labels)[:, None] == labels).astype(float)
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    distances = squared_distances(centres)
-    return distances.min(axis=1).sum(), distances.argmin(axis=1)
+def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Per row: its ``cluster`` and ``distance``, the ``nearest`` one and its squared ``gap``."""
+    clusters = len(sizes)
+    with staged(_means(profiles, labels, sizes)) as centres:
+        (norms,) = centres.agg(array_of("sum(pow(weights[{at}], 2))", clusters)).first()
+        offsets = F.lit(np.where(sizes > 0, 1 + np.array(norms), np.inf).tolist())
+        squares = F.zip_with(offsets, "scores", lambda offset, score: offset - 2 * score)
+        own, gap = F.get("squares", F.col("cluster")), F.array_min("squares")
+        return checkpoint(
+            profiles.project(centres, clusters)
+            .select("row", squares.alias("squares"))
+            .join(labels, "row", "left")
+            .select(
+                "row",
+                "cluster",
+                F.when(own < _NOISE, 0.0).otherwise(F.sqrt(own)).alias("distance"),
+                (F.array_position("squares", gap) - 1).cast("int").alias("nearest"),
+                gap.alias("gap"),
+            )
+        )
 
 
-def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """A ``cluster`` for a bounded random choice of rows, and the size of each cluster.
+def _draw_cells(profiles: Profiles, draws: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each row's nearest among the drawn centres, as its ``cluster``, and the size of each cell."""
+    measured = profiles.entries.select("row").distinct().withColumn("gap", F.lit(1.0))
+    centres: set[int] = set()
+    for turn in range(_DRAWING_ROUNDS):
+        # In a race of exponential waiting times, a row wins in proportion to its rate.
+        uniform = f"(shiftrightunsigned(xxhash64(row, {seed}, {turn}, {{at}}), 11) + 1) / {2**53}"
+        winners = array_of(f"min_by(row, -ln({uniform}) / gap)", draws)
+        centres |= set(measured.filter(F.col("gap") > _NOISE).agg(winners).first()[0]) - {None}
+        numbered = F.posexplode(F.lit(sorted(centres)).cast("array<long>")).alias("cluster", "row")
+        labels = measured.sparkSession.range(1, numPartitions=1).select(numbered)
+        measured = _measure(profiles, labels, np.ones(len(centres)))
+    (sizes,) = measured.agg(array_of("count_if(nearest = {at})", len(centres))).first()
+    return measured.select("row", F.col("nearest").alias("cluster")), np.array(sizes)
+
+
+def _merge_cells(products: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
+    """A cluster for each cell, given the products of the cells' means with each other."""
+    members = np.diag(sizes)[sizes > 0]
+    while len(members) > clusters:
+        totals = members.sum(axis=1)
+        between = members @ products @ members.T / np.outer(totals, totals.astype(float))
+        squares = np.add.outer(between.diagonal(), between.diagonal()) - 2 * between
+        added_cost = squares / np.add.outer(1 / totals, 1 / totals)
+        np.fill_diagonal(added_cost, np.inf)
+        kept, merged = np.unravel_index(added_cost.argmin(), added_cost.shape)
+        members[kept] += members[merged]
+        members = np.delete(members, merged, axis=0)
+    return members.argmax(axis=0)
 
-    Several attempts run side by side, and the one with the lowest cost is taken.
-    """
 
-    def attempt(folded: pa.Table) -> pa.Table:
-        number = folded["attempt"][0].as_py()
-        rows, positions = np.unique(folded["row"].to_numpy(), return_inverse=True)
-        points = np.zeros((len(rows), _SEED_DIMENSIONS))
-        points[positions, folded["dimension"].to_numpy()] = folded["value"].to_numpy()
-        cost, labels = _local_kmeans(points, clusters, np.random.default_rng([seed, number]))
-        outcome = {"cost": np.full(len(rows), cost), "attempt": np.full(len(rows), number)}
-        return pa.table({"row": rows, "cluster": labels.astype(np.int32), **outcome})
-
-    all_rows = profiles.entries.select("row").distinct()
-    chosen = all_rows.orderBy(F.xxhash64("row", F.lit(seed))).limit(_SEED_PROFILES)
-    attempts = checkpoint(
-        profiles.entries.join(chosen, "row", "semi")
-        .groupBy("row", (F.col("column") % _SEED_DIMENSIONS).alias("dimension"))
-        .agg(F.sum("value").alias("value"))
-        .withColumn("attempt", every(_SEED_ATTEMPTS))
-        .repartitionById(_SEED_ATTEMPTS, "attempt")
-        .groupBy("attempt")
-        .applyInArrow(attempt, "row long, cluster int, cost double, attempt long")
-    )
-    sizes = array_of("count_if(cluster = {at})", clusters)
-    _, best, sizes = min(attempts.groupBy("cost", "attempt").agg(sizes).collect())
-    return attempts.filter(F.col("attempt") == best).select("row", "cluster"), np.array(sizes)
-
-
-def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
-    """Per row: its ``cluster``, its ``distance`` from that mean and the ``nearest`` cluster."""
-    clusters = len(sizes)
-    shares = [
-        F.when(F.col("cluster") == at, 1 / max(size, 1)).otherwise(0.0)
-        for at, size in enumerate(sizes.tolist())
-    ]
-    centres = stage(profiles.accumulate(labels.withColumn("scores", F.array(*shares)), clusters))
-    (norms,) = centres.agg(array_of("sum(pow(weights[{at}], 2))", clusters)).first()
-    offsets = np.where(sizes > 0, 1 + np.array(norms), np.inf).tolist()
-    squares = F.array(*(offset - 2 * F.col("scores")[at] for at, offset in enumerate(offsets)))
-    own = F.get("squares", F.col("cluster"))
-    return checkpoint(
-        profiles.project(centres, clusters)
-        .select("row", squares.alias("squares"))
-        .join(labels, "row", "left")
-        .select(
-            "row",
-            "cluster",
-            F.when(own < _NOISE, 0.0).otherwise(F.sqrt(own)).alias("distance"),
-            (F.array_position("squares", F.array_min("squares")) - 1).cast("int").alias("nearest"),
-        )
+def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """A first ``cluster`` for every row, and the size of each cluster."""
+    cells, sizes = _draw_cells(profiles, _DRAWS_PER_CLUSTER * clusters, seed)
+    products = (
+        _means(profiles, cells, sizes)
+        .select("weights", F.posexplode("weights").alias("cell", "weight"))
+        .groupBy("cell")
+        .agg(array_of("sum(weight * weights[{at}])", len(sizes)))
     )
+    cluster_of = _merge_cells(np.array([p for _, p in sorted(products.collect())]), sizes, clusters)
+    labels = cells.withColumn("cluster", F.lit(cluster_of.tolist())[F.col("cluster")])
+    return labels, np.bincount(cluster_of, sizes, clusters).astype(np.int64)
 
 
 def _cluster_rows(profiles: Profiles, clusters: int, tolerance: float, seed: int) -> DataFrame:

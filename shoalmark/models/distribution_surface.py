@@ -6,13 +6,18 @@ map cell averages the departures around it under a Gaussian kernel and trusts th
 as the amount of nearby data warrants (empirical Bayes). Away from the samples the map therefore
 falls back on the habitat trend and its interval widens.
 
-Samples are first reduced to sums per cell. Only cells are spread to their neighbours, so a
-crowded site costs no more than a lone sample.
+The interval takes the true departures to be correlated over one bandwidth. It covers the noise of
+the samples, what smoothing misses of departures and habitat, and the error of the fitted trend.
+
+Cells are of about equal area: the nearer a row of cells is to a pole, the fewer it has. Samples are
+first reduced to sums per cell. Only cells are spread to their neighbours, so a crowded site costs
+no more than a lone sample.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import checkpoint
 from shoalmark.cluster.tiles import task_count
-from shoalmark.functions.geo import EARTH_RADIUS_M, great_circle_m
+from shoalmark.functions.geo import EARTH_RADIUS_M, cartesian_m, great_circle_m
 from shoalmark.functions.missing import is_finite, sum_or_zero
 from shoalmark.functions.numbers import positive_part
 from shoalmark.operators.abundance import COVARIATES, species_abundance, with_covariates
@@ -45,17 +50,49 @@ def _habitat_trend(samples: DataFrame) -> Column:
     return sum((value * slope for value, slope in zip(centred, slopes)), F.lit(level))
 
 
-def _variance_components(cells: DataFrame) -> tuple[float, float]:
-    """The variance of departures between places and between samples of one place."""
+class _Variances(NamedTuple):
+    """Of departures ``between`` and ``within`` places, of the ``trend``, and of its ``fit``."""
+
+    between: float
+    within: float
+    trend: float
+    fit: float
+
+
+def _variances(cells: DataFrame) -> _Variances:
     size, departure = F.col("samples"), F.col("departure")
-    within, mean_square, mean_size = cells.agg(
+    within, mean_square, mean_size, trend, count = cells.agg(
         F.try_divide(F.sum(size * F.col("scatter")), F.sum(size - 1)),
         F.avg(size * departure * departure),
         F.avg(size),
+        F.var_pop("trend"),
+        F.count("*"),
     ).first()
     mean_square, mean_size = mean_square or 0.0, mean_size or 1.0
     within = max(mean_square / 2 if within is None else within, 1e-9)
-    return max((mean_square - within) / mean_size, within / 100), within
+    between = max((mean_square - within) / mean_size, within / 100)
+    leverage = min(1.0, (1 + len(_HABITAT)) / max(count, 1))
+    return _Variances(between, within, trend or 0.0, leverage * (between + within / mean_size))
+
+
+def _row_latitude(row: Column, per_degree: int) -> Column:
+    return (row + 0.5) / per_degree
+
+
+def _cells_in_row(row: Column, per_degree: int) -> Column:
+    return F.ceil(360 * per_degree * F.cos(F.radians(_row_latitude(row, per_degree))))
+
+
+def _column_at(longitude: Column, row: Column, per_degree: int) -> Column:
+    """Cells are counted eastwards from longitude -180."""
+    cells = _cells_in_row(row, per_degree)
+    return F.floor((longitude + 180) / 360 * cells) % cells
+
+
+def cell_of(per_degree: int) -> list[Column]:
+    """The ``cell_y`` and ``cell_x`` of a numeric position, by which to look it up on the map."""
+    row = F.least(F.floor(F.col("latitude_dd") * per_degree), F.lit(90 * per_degree - 1))
+    return [row.alias("cell_y"), _column_at(F.col("longitude_dd"), row, per_degree).alias("cell_x")]
 
 
 def _described_samples(
@@ -76,12 +113,10 @@ def _described_samples(
 
 def _sampled_cells(samples: DataFrame, per_degree: int) -> DataFrame:
     """Per cell: its samples' mean position, trend and departure, and the departures' scatter."""
-    row, column = (F.floor(F.col(name) * per_degree) for name in POSITION)
-    northernmost_row = F.lit(90 * per_degree - 1)
     departure = F.col("response") - F.col("trend")
     return (
         samples.withColumn("trend", _habitat_trend(samples))
-        .groupBy(F.least(row, northernmost_row).alias("cell_y"), column.alias("cell_x"))
+        .groupBy(*cell_of(per_degree))
         .agg(
             F.count("*").alias("samples"),
             *(F.avg(name).alias(name) for name in (*POSITION, "trend")),
@@ -92,40 +127,69 @@ def _sampled_cells(samples: DataFrame, per_degree: int) -> DataFrame:
 
 
 def _centre(per_degree: int) -> list[Column]:
-    return [((F.col(index) + 0.5) / per_degree).alias(name) for index, name in zip(_CELL, POSITION)]
+    row = F.col("cell_y")
+    longitude = (F.col("cell_x") + 0.5) * 360 / _cells_in_row(row, per_degree) - 180
+    return [_row_latitude(row, per_degree).alias("latitude_dd"), longitude.alias("longitude_dd")]
 
 
 def _spread(cells: DataFrame, per_degree: int, bandwidth_m: float) -> DataFrame:
-    """Each cell once per map cell in its reach, with the kernel's ``weight``.
-
-    Cells narrow towards the poles, so the reach takes in more of them, up to a whole circle.
-    """
-    reach_degrees = math.degrees(_KERNEL_REACH * bandwidth_m / EARTH_RADIUS_M)
-    rows_away = math.ceil(reach_degrees * per_degree) + 1
-    narrowest = F.cos(F.radians(F.least(F.abs("latitude_dd") + reach_degrees, F.lit(89.999))))
-    half_circle = F.lit(180 * per_degree)
-    columns_away = F.least(F.ceil(reach_degrees * per_degree / narrowest) + 1, half_circle)
-    steps_east = F.sequence(-columns_away, F.least(columns_away, half_circle - 1))
-
-    north, east = F.col("north"), F.col("east")
-    neighbour = {
-        "cell_y": F.col("cell_y") + north,
-        "cell_x": F.pmod(F.col("cell_x") + east + half_circle, 2 * half_circle) - half_circle,
-        "is_own_cell": (north == 0) & (east == 0),
-    }
+    """Each cell once per map cell in its reach, with the ``kernel`` between the two."""
+    reach = min(_KERNEL_REACH * bandwidth_m / EARTH_RADIUS_M, math.pi / 2)
+    rows_away = math.ceil(math.degrees(reach) * per_degree)
+    row, own_row = F.col("row"), F.col("cell_y")
+    rows = F.sequence(
+        F.greatest(own_row - rows_away, F.lit(-90 * per_degree)),
+        F.least(own_row + rows_away, F.lit(90 * per_degree - 1)),
+    )
+    # A reach that takes in a pole takes in all longitudes.
+    sine = math.sin(reach) / F.cos(F.radians("latitude_dd"))
+    turn = F.when(sine < 1, F.asin(sine) / (2 * math.pi)).otherwise(0.5)
+    in_row = _cells_in_row(row, per_degree)
+    away = F.ceil(turn * in_row)
+    steps = F.sequence(-away, F.least(away, in_row - away - 1))
+    column = F.pmod(_column_at(F.col("longitude_dd"), row, per_degree) + F.col("step"), in_row)
+
+    is_own_cell = (row == own_row) & (column == F.col("cell_x"))
     distance = great_circle_m(*map(F.col, POSITION), *_centre(per_degree)) / bandwidth_m
-    kernel = F.exp(-(F.least(distance, F.lit(_KERNEL_REACH)) ** 2) / 2)
     return (
         cells.repartition(task_count(cells), *_CELL)
-        .withColumn("north", F.explode(F.sequence(F.lit(-rows_away), F.lit(rows_away))))
-        .withColumn("east", F.explode(steps_east))
-        .withColumns(neighbour)
-        .filter(F.col("cell_y").between(-90 * per_degree, 90 * per_degree - 1))
+        .withColumn("row", F.explode(rows))
+        .withColumn("step", F.explode(steps))
+        .withColumns({"cell_y": row, "cell_x": column, "is_own_cell": is_own_cell})
         .filter((distance <= _KERNEL_REACH) | F.col("is_own_cell"))
-        .withColumn("weight", F.col("samples") * kernel)
+        .withColumn("kernel", F.exp(-(F.least(distance, F.lit(_KERNEL_REACH)) ** 2) / 2))
     )
 
 
+def _estimates(variances: _Variances, bandwidth_m: float) -> dict[str, Column]:
+    """The aggregates that make a map cell's value and interval from the cells spread to it."""
+    weight = F.col("samples") * F.col("kernel")
+    support = F.sum(weight)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / support
+
+    trust = support / (support + variances.within / variances.between)
+    level = mean(F.col("trend")) + trust * mean(F.col("departure"))
+
+    # The samples' mean correlation with the map cell and, judged by their scatter, with each other.
+    with_cell = mean(F.col("kernel"))
+    inwards = sum(mean(axis) ** 2 for axis in cartesian_m(*POSITION).values())
+    with_each_other = 1 / (1 + positive_part(EARTH_RADIUS_M**2 - inwards) / bandwidth_m**2)
+
+    def missed_share(taken: Column) -> Column:
+        return positive_part(1 - 2 * taken * with_cell + taken**2 * with_each_other)
+
+    margin = _Z_95 * F.sqrt(
+        variances.within * trust**2 * with_cell / support
+        + variances.between * missed_share(trust)
+        + variances.trend * missed_share(F.lit(1.0))
+        + variances.fit * (1 - trust) ** 2
+    )
+    levels = {"typical_maxn": level, "typical_low": level - margin, "typical_high": level + margin}
+    return {"support": support} | {name: positive_part(F.expm1(at)) for name, at in levels.items()}
+
+
 def distribution_surface(
     metadata: DataFrame,
     counts: DataFrame,
@@ -144,20 +208,13 @@ def distribution_surface(
         raise ValueError("cells_per_degree and bandwidth_m must be positive.")
     samples = checkpoint(_described_samples(metadata, counts, covariates, genus, species))
     cells = checkpoint(_sampled_cells(samples, cells_per_degree))
-    between, within = _variance_components(cells)
-
-    weight, support = F.col("weight"), F.sum("weight")
-    evidence = support + within / between
-    level = F.sum(weight * F.col("trend")) / support + F.sum(weight * F.col("departure")) / evidence
-    margin = _Z_95 * F.sqrt(within / evidence)
-    levels = {"typical_maxn": level, "typical_low": level - margin, "typical_high": level + margin}
+    estimates = _estimates(_variances(cells), bandwidth_m)
     cell = [F.col(index).cast("int").alias(index) for index in _CELL]
     return (
         _spread(cells, cells_per_degree, bandwidth_m)
         .groupBy(*cell, *_centre(cells_per_degree))
         .agg(
             sum_or_zero(F.when(F.col("is_own_cell"), F.col("samples"))).alias("samples"),
-            support.alias("support"),
-            *(positive_part(F.expm1(value)).alias(name) for name, value in levels.items()),
+            *(estimate.alias(name) for name, estimate in estimates.items()),
         )
     )

@@ -2,35 +2,49 @@
 
 Redrawing samples with replacement only changes how often each MaxN value occurs. A replicate is
 therefore one multinomial draw over a taxon's frequency table, whatever the number of samples.
+A long table is dealt into lots. Every lot repeats the same draw of how many samples fall to each
+lot, and then splits its own share among its exact values, so the lots can be drawn in any tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.tiles import task_count
+from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.tiles import dealt, task_count
 from shoalmark.functions.missing import sum_or_zero
 from shoalmark.operators.abundance import sightings
+from shoalmark.operators.joins import join_on
 from shoalmark.operators.samples import counted_samples
 from shoalmark.standard import FISHED, NO_TAKE
 from shoalmark.survey import TAXON
 
-# Counts up to 1,000 each get a row of the frequency table. Larger ones within 0.1% of each other
-# share a row at their mean, which keeps the table under 40,000 rows for any 64-bit counts.
-_ROWS_PER_LOG_UNIT = 1000
 _INTERVAL = (0.025, 0.975)
 
+# The usual values share one lot, and those of larger schools are dealt into so many more.
+_USUAL_MAXN = 1000
+_SCHOOL_LOTS = 255
+_DRAWS_AT_ONCE = 1 << 22
+
 
-def _redrawn_means(
-    random: np.random.Generator, samples: np.ndarray, fish: np.ndarray, total: int, replicates: int
-) -> np.ndarray:
-    """Replicates of the mean over ``total`` samples, of which those in the table hold fish."""
-    chances = np.append(samples, total - samples.sum()) / total
-    drawn = random.multinomial(total, chances, size=replicates)
-    return drawn[:, :-1] @ (fish / samples) / total
+def _redrawn_fish(lot: dict, total: int, replicates: int) -> np.ndarray:
+    """The fish that a lot's values add to each replicate of ``total`` samples."""
+    seed = [lot["seed"] % 2**64, int(lot["is_inside"])]
+    held = {each["lot"]: each["held"] for each in lot["lots"] if each["is_inside"] == seed[1]}
+    chances = np.array([*held.values(), total - sum(held.values())]) / total
+    shares = np.random.default_rng(seed).multinomial(total, chances, size=replicates)
+    own = shares[:, list(held).index(lot["lot"])]
+
+    values, samples = np.array([(row["maxn"], row["samples"]) for row in lot["table"]], float).T
+    random = np.random.default_rng([*seed, lot["lot"] + 1])
+    batches = np.array_split(own, math.ceil(replicates * len(values) / _DRAWS_AT_ONCE))
+    draws = (random.multinomial(batch, samples / samples.sum()) for batch in batches)
+    return np.concatenate([drawn @ values for drawn in draws])
 
 
 def protection_effect(
@@ -50,38 +64,49 @@ def protection_effect(
     inside, outside = samples.agg(F.count_if(protected), F.count_if(~protected)).first()
 
     @F.arrow_udf("array<double>")
-    def gain_interval(tables: pa.Array, seeds: pa.Array) -> pa.Array:
-        intervals = []
-        for table, taxon_seed in zip(tables, seeds.to_numpy().astype(np.uint64)):
-            is_inside, _, held, fish = (np.asarray(field) for field in table.values.flatten())
-            random = np.random.default_rng(taxon_seed)
-            gains = _redrawn_means(random, held[is_inside], fish[is_inside], inside, replicates)
-            gains -= _redrawn_means(random, held[~is_inside], fish[~is_inside], outside, replicates)
-            intervals.append(np.quantile(gains, _INTERVAL, method="inverted_cdf"))
-        return pa.array(intervals, pa.list_(pa.float64()))
+    def redrawn_gains(lots: pa.Array) -> pa.Array:
+        gains = []
+        for lot in map(pa.StructScalar.as_py, lots):
+            total, sign = (inside, 1) if lot["is_inside"] else (outside, -1)
+            gains.append(sign * _redrawn_fish(lot, total, replicates) / total)
+        return pa.array(gains, pa.list_(pa.float64()))
 
-    level = F.floor(F.log("maxn") * _ROWS_PER_LOG_UNIT).alias("level")
-    is_inside, fish = F.col("is_inside"), F.col("fish")
-    frequency = F.struct(is_inside, "level", "samples", fish)
-    tables = (
+    is_inside, maxn, fish = F.col("is_inside"), F.col("maxn"), F.col("fish")
+    lot = F.when(maxn <= _USUAL_MAXN, 0).otherwise(1 + dealt(_SCHOOL_LOTS, "maxn"))
+    lots = stage(
         sightings(samples, counts)
-        .groupBy(*TAXON, protected.alias("is_inside"), level)
-        .agg(F.count("*").alias("samples"), F.sum("maxn").alias("fish"))
-        .repartition(task_count(counts), *TAXON)
-        .groupBy(*TAXON)
+        .groupBy(*TAXON, protected.alias("is_inside"), "maxn")
+        .agg(F.count("*").alias("samples"))
+        .groupBy(*TAXON, "is_inside", lot.alias("lot"))
         .agg(
-            F.sum("samples").alias("occupied"),
-            sum_or_zero(F.when(is_inside, fish)).alias("fish_inside"),
-            sum_or_zero(F.when(~is_inside, fish)).alias("fish_outside"),
-            F.sort_array(F.collect_list(frequency)).alias("table"),
+            F.sum("samples").alias("held"),
+            F.sum(maxn * F.col("samples")).alias("fish"),
+            F.sort_array(F.collect_list(F.struct("maxn", "samples"))).alias("table"),
+        )
+    )
+    taxa = (
+        lots.groupBy(*TAXON)
+        .agg(
+            F.sum("held").alias("occupied"),
+            (sum_or_zero(F.when(is_inside, fish)) / max(inside, 1)).alias("mean_no_take"),
+            (sum_or_zero(F.when(~is_inside, fish)) / max(outside, 1)).alias("mean_fished"),
+            F.sort_array(F.collect_list(F.struct("is_inside", "lot", "held"))).alias("lots"),
         )
         .filter((F.col("occupied") >= min_occupied) & F.lit(inside > 0 and outside > 0))
+        .withColumn("seed", F.xxhash64(*TAXON, F.lit(seed)))
+    )
+    summed = F.aggregate(
+        F.sort_array(F.collect_list("gains")),
+        F.array_repeat(F.lit(0.0), replicates),
+        lambda so_far, gains: F.zip_with(so_far, gains, lambda a, b: a + b),
     )
-    gain = gain_interval("table", F.xxhash64(*TAXON, F.lit(seed)))
-    return tables.withColumn("gain", gain).select(
-        *TAXON,
-        (F.col("fish_inside") / inside).alias("mean_no_take"),
-        (F.col("fish_outside") / outside).alias("mean_fished"),
-        F.col("gain")[0].alias("gain_low"),
-        F.col("gain")[1].alias("gain_high"),
+    low, high = (F.col("gains")[math.ceil(share * replicates) - 1] for share in _INTERVAL)
+    return (
+        join_on(lots, taxa, TAXON, "inner")
+        .repartition(task_count(counts), *TAXON, "is_inside", "lot")
+        .withColumn("gains", redrawn_gains(F.struct("seed", "is_inside", "lot", "lots", "table")))
+        .groupBy(*TAXON, "mean_no_take", "mean_fished")
+        .agg(F.sort_array(summed).alias("gains"))
+        .withColumns({"gain_low": low, "gain_high": high})
+        .drop("gains")
     )

@@ -9,18 +9,19 @@ to have a pattern is never surprising.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.parallel import concurrently
 from shoalmark.cluster.scratch import stage
 from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import is_finite, is_finite_positive
-from shoalmark.functions.numbers import positive_part
+from shoalmark.functions.numbers import percentage, positive_part
 from shoalmark.operators.abundance import with_covariates
 from shoalmark.operators.catalogue import MM_PER_CM
 from shoalmark.operators.joins import join_on
 from shoalmark.operators.numbering import MaxnMatrix, maxn_matrix
+from shoalmark.operators.ranking import with_row_numbers
 from shoalmark.operators.samples import POSITION, distinct_samples
 from shoalmark.operators.validation import clean_metadata
 from shoalmark.survey import TAXON
@@ -38,11 +39,13 @@ _PRIOR_SIGHTINGS = 1.0
 _UNSURPRISING_DEVIATIONS = 2.0
 
 _WATERS = ("deep", "warm")
+_CONFIRMED, _MISIDENTIFIED = "confirmed", "misidentified"
 
 
-def _described_samples(metadata: DataFrame, covariates: DataFrame) -> DataFrame:
-    """Each sample's region, and how ``deep`` and ``warm`` it is in units of one band."""
-    samples = distinct_samples(clean_metadata(metadata), "campaignid", *POSITION, "depth_m")
+def _described_samples(metadata: DataFrame, counts: DataFrame, covariates: DataFrame) -> DataFrame:
+    """Each sample with counts and, if known, its region and how ``deep`` and ``warm``, in bands."""
+    known = distinct_samples(clean_metadata(metadata), "campaignid", *POSITION, "depth_m")
+    samples = distinct_samples(counts).join(known, "sample_url", "left")
     north, east = (F.floor(F.col(name) / _REGION_DEGREES) for name in POSITION)
     is_placed = is_latitude("latitude_dd") & is_longitude("longitude_dd")
     deep = F.when(is_finite_positive("depth_m"), F.log("depth_m") * _BANDS_PER_LOG_DEPTH)
@@ -138,11 +141,15 @@ def score_sightings(
     covariates: DataFrame,
     catalogue: DataFrame,
 ) -> DataFrame:
-    """Every sighting in a known sample, with a surprise per clue and their sum, ``suspicion``."""
+    """Every sighting, with a surprise per clue and their sum, ``suspicion``.
+
+    A clue that a sighting lacks, as place and depth without metadata, is no surprise.
+    """
+    samples = _described_samples(metadata, counts, covariates)
     by_class, by_size = concurrently(
         counts.sparkSession,
         [
-            lambda: _with_class_surprises(_described_samples(metadata, covariates), counts),
+            lambda: _with_class_surprises(samples, counts),
             lambda: stage(_size_surprises(lengths, catalogue)),
         ],
     )
@@ -167,12 +174,39 @@ def score_sightings(
     )
 
 
-def most_suspect(scored: DataFrame, per_campaign: int, min_suspicion: float) -> DataFrame:
-    """Each campaign's most suspect sightings, by ``position``, for the team that has the videos."""
-    ranking = Window.partitionBy("campaignid").orderBy(F.desc("suspicion"), "sample_url", *TAXON)
+def ranked_suspects(scored: DataFrame, min_suspicion: float) -> DataFrame:
+    """All sightings that are so suspect, by ``position`` in the campaign that has their videos."""
+    suspects = stage(scored.filter(F.col("suspicion") >= min_suspicion))
+    order = [F.desc("suspicion"), "sample_url", *TAXON]
+    ranked = with_row_numbers(suspects, ["campaignid"], order, "position")
+    return ranked.select("campaignid", "position", *scored.drop("campaignid").columns)
+
+
+def review_outcomes(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How well each whole-number ``min_suspicion`` agrees with the experts, to choose one by.
+
+    A sighting's latest clear verdict counts, in any case and padding. ``flagged`` counts the
+    sightings from that suspicion on, of which experts ``reviewed`` some and found some
+    ``misidentified``. Precision and recall are percentages among the reviewed sightings.
+    """
+    keys, verdict = ["sample_url", *TAXON], F.lower(F.trim("verdict"))
+    is_wrong = F.max_by(verdict == _MISIDENTIFIED, F.struct("reviewed_at", "review_id"))
+    settled = reviews.filter(verdict.isin(_CONFIRMED, _MISIDENTIFIED)).groupBy(*keys)
+    tallies = {
+        "flagged": F.count("*"),
+        "reviewed": F.count("is_wrong"),
+        "misidentified": F.count_if("is_wrong"),
+    }
+    levels = stage(
+        join_on(scored, settled.agg(is_wrong.alias("is_wrong")), keys, "left")
+        .groupBy(F.floor("suspicion").cast("int").alias("level"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+    )
+    (all_wrong,) = levels.agg(F.sum("misidentified")).first()
     return (
-        scored.filter(F.col("suspicion") >= min_suspicion)
-        .withColumn("position", F.row_number().over(ranking))
-        .filter(F.col("position") <= per_campaign)
-        .select("campaignid", "position", *scored.drop("campaignid").columns)
+        levels.withColumn("min_suspicion", F.explode(F.sequence(F.lit(0), "level")))
+        .groupBy("min_suspicion")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .withColumn("precision_pct", percentage("misidentified", "reviewed"))
+        .withColumn("recall_pct", percentage("misidentified", F.lit(all_wrong or 0)))
     )

@@ -11,6 +11,7 @@ from shoalmark.models.abundance_response import abundance_responses
 from shoalmark.models.assemblages import cluster_assemblages
 from shoalmark.models.distribution_surface import distribution_surface
 from shoalmark.models.ordination import ordinate_assemblages
+from shoalmark.models.permanova import protection_permanova
 from shoalmark.models.protection_effect import protection_effect
 from shoalmark.plans.defaults import GENUS, SPECIES
 from shoalmark.sources.tables import SurveyFolder, save_table
@@ -78,6 +79,14 @@ def assemblage_ordination(spark: SparkSession, data_dir: str, *, axes: int = 2)
     return ordinate_assemblages(folder.metadata, folder.counts, axes)
 
 
+def assemblage_permanova(
+    spark: SparkSession, data_dir: str, *, permutations: int = 1999, seed: int = 0
+) -> DataFrame:
+    """Test at each location whether protection explains more of the community than chance would."""
+    folder = SurveyFolder(spark, data_dir)
+    return protection_permanova(folder.metadata, folder.counts, permutations, seed)
+
+
 def species_distribution_surface(
     spark: SparkSession,
     data_dir: str,
@@ -94,9 +103,16 @@ def species_distribution_surface(
 
 
 def suspect_identifications(
-    spark: SparkSession, data_dir: str, *, per_campaign: int = 20, min_suspicion: float = 3.0
+    spark: SparkSession, data_dir: str, *, min_suspicion: float = 3.0
 ) -> DataFrame:
     """Rank each campaign's sightings that are probably misidentified, for an expert to check."""
     folder = SurveyFolder(spark, data_dir)
     scored = suspects.score_sightings(*folder.survey, folder.covariates, folder.catalogue)
-    return suspects.most_suspect(scored, per_campaign, min_suspicion)
+    return suspects.ranked_suspects(scored, min_suspicion)
+
+
+def suspect_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the suspicion scores against experts' reviews, to choose a threshold for them."""
+    folder = SurveyFolder(spark, data_dir)
+    scored = suspects.score_sightings(*folder.survey, folder.covariates, folder.catalogue)
+    return suspects.review_outcomes(scored, folder.reviews)

@@ -1,6 +1,7 @@
 """The statistical models against dense calculations and held-out samples."""
 
 import logging
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -8,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoalmark.models.abundance_response import abundance_responses
+from shoalmark.models.distribution_surface import cell_of
+from shoalmark.models.permanova import protection_permanova
 from shoalmark.plans import modelling
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.survey import TAXON
-from tests.builders import TABLES, TREVALLY, count, length, sample, write_folder
+from tests.builders import TABLES, TREVALLY, count, day, length, sample, write_folder
 from tests.support import assert_same_rows, by_key
 
 
@@ -78,6 +81,19 @@ def test_bootstrap_intervals_match_redrawing_the_samples(spark, data_dir):
     assert_same_rows(result, modelling.protection_effect_bootstrap(spark, data_dir))
 
 
+def test_the_bootstrap_redraws_large_counts_exactly(spark, tmp_path):
+    schools = [10**6, 10**6 + 1, 10**6 + 7]
+    data_dir = write_folder(
+        tmp_path,
+        metadata=[sample("fished"), *(sample(f"u{at}", status="No-Take") for at in range(3))],
+        counts=[count(f"u{at}", "a", school) for at, school in enumerate(schools)],
+    )
+    (row,) = modelling.protection_effect_bootstrap(
+        spark, data_dir, min_occupied=1, replicates=20_000
+    ).collect()
+    assert (row.gain_low, row.gain_high) == pytest.approx((schools[0], schools[-1]), abs=1e-6)
+
+
 def test_no_effect_is_estimated_without_no_take_samples(spark, tmp_path):
     data_dir = folder_of_communities(tmp_path, [{"a": 1}] * 30)
     assert modelling.protection_effect_bootstrap(spark, data_dir).collect() == []
@@ -190,7 +206,7 @@ def converged_kmeans_cost(profiles, random):
         centres = np.array([profiles[labels == at].mean(axis=0) for at in np.unique(labels)])
 
 
-def test_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
+def assert_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
     urls, profiles = dense_profiles(data_dir)
     found = by_key(modelling.assemblage_clusters(spark, data_dir), "sample_url")
     assert set(found) == set(urls)
@@ -206,6 +222,20 @@ def test_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
     assert_equal_profiles_agree(profiles, labels)
 
 
+def test_clusters_are_as_tight_as_plain_kmeans(spark, data_dir):
+    assert_clusters_are_as_tight_as_plain_kmeans(spark, data_dir)
+
+
+def test_clusters_of_many_varied_profiles_and_taxa(spark, tmp_path):
+    random = np.random.default_rng(7)
+    faunas = random.dirichlet(np.full(900, 0.02), size=12) * 0.9 + 0.1 / 900
+    kinds = random.choice(12, size=12_000, p=random.dirichlet(np.ones(12)))
+    hauls = (random.multinomial(25, faunas[kind]) for kind in kinds)
+    communities = [{f"s{at}": int(haul[at]) for at in np.flatnonzero(haul)} for haul in hauls]
+    data_dir = folder_of_communities(tmp_path, communities)
+    assert_clusters_are_as_tight_as_plain_kmeans(spark, data_dir)
+
+
 @pytest.mark.parametrize("rare_kinds", [0, 3, 7])
 def test_rare_profiles_get_clusters_beside_a_crowd_of_equal_ones(spark, tmp_path, rare_kinds):
     crowd = [{"a": 1 + at % 3, "b": 2 + 2 * (at % 3)} for at in range(9000)]
@@ -252,6 +282,67 @@ def test_ordination_of_degenerate_surveys(spark, tmp_path, communities):
     assert_axes_are_principal(spark, folder_of_communities(tmp_path, communities))
 
 
+def dense_permanova(data_dir):
+    """Per location its samples, both spreads, and the p-value from all or many arrangements."""
+    samples, _, maxn = dense_survey(data_dir)
+    random, expected = np.random.default_rng(8), {}
+    compared = samples[samples.status.isin(["No-Take", "Fished"]) & maxn.any(axis=1)]
+    for location, group in compared.groupby("location"):
+        status, values = (group.status == "No-Take").to_numpy(), maxn[group.index] ** 0.25
+        if not 2 <= status.sum() <= len(group) - 2:
+            continue
+        squares = np.square([abs(values - v).sum(1) / (values + v).sum(1) for v in values])
+        if len(group) <= 12:
+            chosen = combinations(range(len(group)), status.sum())
+            others = [np.isin(range(len(group)), protected) for protected in chosen]
+        else:
+            others = random.permuted(np.tile(status, (10_000, 1)), axis=1)
+        arranged = np.vstack([status, others])
+        within = sum((z * (z @ squares)).sum(1) / 2 / z[0].sum() for z in (arranged, ~arranged))
+        chance = np.mean(within[1:] <= within[0] + 1e-12)
+        expected[location] = (len(group), squares.sum() / 2 / len(group), within[0], chance)
+    return expected
+
+
+def assert_permanova_is_right(result, data_dir):
+    found, expected = by_key(result, "location"), dense_permanova(data_dir)
+    assert found.keys() == expected.keys() != set()
+    for location, (*spreads, chance) in expected.items():
+        assert found[location][1:4] == pytest.approx(spreads, abs=1e-9)
+        allowed = 0.003 + 4 * np.sqrt(chance * (1 - chance) / 999)
+        assert 0 < found[location].p_value == pytest.approx(chance, abs=allowed)
+
+
+@pytest.mark.parametrize("block_size", [512, 12])
+def test_permanova_matches_the_dense_test_in_blocks_of_any_size(spark, data_dir, block_size):
+    metadata, counts, _ = SurveyFolder(spark, data_dir).survey
+    result = protection_permanova(metadata, counts, block_size=block_size)
+    assert_permanova_is_right(result, data_dir)
+    doubled = (rows.union(rows).repartition(3) for rows in (metadata, counts))
+    assert_same_rows(result, protection_permanova(*doubled, block_size=block_size))
+
+
+def test_permanova_counts_tied_arrangements(spark, tmp_path):
+    faunas = {"apart": "aabb", "mixed": "abab", "alike": "aaaa", "too few": "aab"}
+    members = [
+        (f"{place}{at}", place, at, name)
+        for place, names in faunas.items()
+        for at, name in enumerate(names)
+    ]
+    data_dir = write_folder(
+        tmp_path,
+        metadata=[
+            sample(url, location=place, status="No-Take" if at < 2 else "Fished")
+            for url, place, at, _ in members
+        ],
+        counts=[count(url, name, 3) for url, _, _, name in members],
+    )
+    result = modelling.assemblage_permanova(spark, data_dir)
+    assert_permanova_is_right(result, data_dir)
+    chances = dict(result.select("location", "p_value").collect())
+    assert chances == {"apart": pytest.approx(1 / 3, abs=0.04), "mixed": 1, "alike": 1}
+
+
 def test_the_surface_predicts_held_out_samples_better_than_the_mean(spark, medium_dir, tmp_path):
     tables = {
         kind: pq.read_table(f"{medium_dir}/{TABLES[kind].name}.parquet").to_pylist()
@@ -267,8 +358,10 @@ def test_the_surface_predicts_held_out_samples_better_than_the_mean(spark, mediu
     surface = modelling.species_distribution_surface(spark, data_dir).toPandas()
     assert not surface.duplicated(["cell_y", "cell_x"]).any()
     assert surface.eval("0 <= typical_low <= typical_maxn <= typical_high").all()
-    for index, name in (("cell_y", "latitude_dd"), ("cell_x", "longitude_dd")):
-        held_out[index] = np.floor(pd.to_numeric(held_out[name], errors="coerce") * 10)
+    positions = held_out[["latitude_dd", "longitude_dd"]].apply(pd.to_numeric, errors="coerce")
+    positions = positions.query("abs(latitude_dd) <= 90 and abs(longitude_dd) <= 180")
+    cells = spark.createDataFrame(positions).select(*cell_of(10)).toPandas()
+    held_out = held_out.join(cells.set_index(positions.index))
     tested = held_out.merge(surface, on=["cell_y", "cell_x"])
     assert len(tested) > 0.95 * len(held_out)
     assert ((np.log1p(tested.typical_maxn) - tested.truth) ** 2).mean() < 0.95 * tested.truth.var()
@@ -284,7 +377,8 @@ def test_the_surface_wraps_the_date_line_and_is_less_sure_away_from_samples(spar
         counts=[count(f"u{at}", TREVALLY, 20 + at % 9) for at in range(40)],
     )
     cells = by_key(modelling.species_distribution_surface(spark, data_dir), "cell_y", "cell_x")
-    here, across = cells[100, 1799], cells[100, -1798]
+    here, across = cells[max(key for key in cells if key[0] == 100)], cells[100, 2]
+    assert (here.longitude_dd, across.longitude_dd) == pytest.approx((179.95, -179.75), abs=0.01)
     assert (here.samples, across.samples) == (40, 0)
     assert here.typical_low < 24 < here.typical_high
     assert across.typical_high - across.typical_low > 2 * (here.typical_high - here.typical_low)
@@ -292,18 +386,62 @@ def test_the_surface_wraps_the_date_line_and_is_less_sure_away_from_samples(spar
     assert all(abs(c.latitude_dd) < 90 and abs(c.longitude_dd) < 180 for c in cells.values())
 
 
-def test_planted_misidentifications_lead_the_list_of_suspects(spark, tmp_path):
-    # Two made-up faunas that never mix, except for the two errors planted at the end.
+def test_a_sample_makes_about_as_many_cells_at_any_latitude(spark, tmp_path):
+    latitudes = np.array([-89.8, -60, 0, 45, 88, 90])
+    metadata = [sample(f"u{at}", latitude_dd=str(at)) for at in latitudes]
+    data_dir = write_folder(tmp_path, metadata=metadata)
+    surface = modelling.species_distribution_surface(spark, data_dir)
+    nearest = abs(surface.toPandas().latitude_dd.to_numpy()[:, None] - latitudes).argmin(axis=1)
+    in_reach = np.pi * 45**2 / 11.12**2
+    assert np.bincount(nearest) == pytest.approx([in_reach] * len(latitudes), rel=0.15)
+
+
+@pytest.mark.parametrize(("sites", "repeats"), [(150, 12), (2000, 3)])
+def test_the_intervals_cover_a_known_surface(spark, tmp_path, sites, repeats):
+    def temperature(north, east):
+        return 20 + north + np.sin(3 * east)
+
+    def level(north, east):
+        patches = np.sin(6 * north + 3 * east) + np.cos(7 * east - 4 * north)
+        return 5 + 0.2 * (temperature(north, east) - 20) + 0.6 * patches
+
+    random = np.random.default_rng(9)
+    places = list(enumerate(np.repeat(random.uniform(-3, 3, (sites, 2)), repeats, axis=0)))
+    data_dir = write_folder(
+        tmp_path,
+        metadata=[
+            sample(f"u{at}", latitude_dd=str(y), longitude_dd=str(x)) for at, (y, x) in places
+        ],
+        covariates=[{"sample_url": f"u{at}", "sst_c": temperature(*place)} for at, place in places],
+        counts=[
+            count(f"u{at}", TREVALLY, round(np.expm1(random.normal(level(*place), 0.5))))
+            for at, place in places
+        ],
+    )
+    surface = modelling.species_distribution_surface(spark, data_dir).toPandas()
+    truth = np.expm1(level(surface.latitude_dd, surface.longitude_dd))
+    assert truth.between(surface.typical_low, surface.typical_high).mean() >= 0.93
+    margin = (np.log1p(surface.typical_high) - np.log1p(surface.typical_maxn)).mean()
+    assert margin < 4 * (np.log1p(surface.typical_maxn) - np.log1p(truth)).std()
+
+
+def two_faunas(samples_of_each):
+    """The tables of one campaign in two made-up faunas that never mix."""
     random = np.random.default_rng(6)
     waters = {"tropical": ("-12", 8.0, 28.0), "temperate": ("-42", 90.0, 13.0)}
     tables = {"metadata": [], "covariates": [], "counts": [], "lengths": []}
     for water, (latitude, depth, temperature) in waters.items():
-        for url in (f"{water}{at}" for at in range(100)):
+        for url in (f"{water}{at}" for at in range(samples_of_each)):
             tables["metadata"].append(sample(url, latitude_dd=latitude, depth_m=depth))
             tables["covariates"].append({"sample_url": url, "sst_c": temperature})
             for name in (f"{water}_{kind}" for kind in "abcdef"):
                 tables["counts"].append(count(url, name, 2))
                 tables["lengths"].append(length(url, name, random.lognormal(5, 0.1)))
+    return tables
+
+
+def test_planted_misidentifications_lead_the_list_of_suspects(spark, tmp_path):
+    tables = two_faunas(100)
     tables["counts"].append(count("temperate3", "tropical_a", 1))
     tables["lengths"][0]["length_mm"] *= 8
 
@@ -315,6 +453,44 @@ def test_planted_misidentifications_lead_the_list_of_suspects(spark, tmp_path):
     assert second.main_clue == "size"
 
 
+def test_all_suspects_of_a_campaign_are_ranked_and_orphans_judged_too(spark, tmp_path):
+    tables = two_faunas(400)
+    planted = {(f"temperate{at}", f"tropical_{'abcdef'[at % 6]}") for at in range(50)}
+    tables["counts"] += [count(url, name, 1) for url, name in planted]
+    tables["counts"] += [count("lost", f"temperate_{kind}", 1) for kind in "abc"]
+    tables["lengths"].append(length("lost", "temperate_a", 2000.0))
+
+    found = modelling.suspect_identifications(spark, write_folder(tmp_path, **tables))
+    orphan, *ranked = found.orderBy("campaignid", "position").collect()
+    assert (orphan.sample_url, orphan.position, orphan.main_clue) == ("lost", 1, "size")
+    assert {(row.sample_url, row.species) for row in ranked[:50]} == planted
+    assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
+    assert ranked == sorted(ranked, key=lambda row: -row.suspicion)
+
+
+def test_suspicion_is_measured_against_each_sightings_latest_clear_review(spark, tmp_path):
+    tables = two_faunas(100)
+    tables["counts"] += [count(f"temperate{at}", "tropical_a", 1) for at in (1, 2)]
+    opinions = [
+        ("temperate1", 1, "confirmed"),
+        ("temperate1", 2, " Misidentified"),
+        ("temperate1", 3, "unsure"),
+        ("tropical1", 1, "misidentified"),
+        ("tropical2", 1, "confirmed"),
+        ("tropical3", 1, "confirmed"),
+        ("tropical4", 1, None),
+        ("never counted", 1, "misidentified"),
+    ]
+    tables["reviews"] = 2 * [
+        count(url, "tropical_a", 1, review_id=at, reviewed_at=day(on_day), verdict=verdict)
+        for at, (url, on_day, verdict) in enumerate(opinions)
+    ]
+    found = modelling.suspect_review_outcomes(spark, write_folder(tmp_path, **tables))
+    by_level = by_key(found, "min_suspicion")
+    assert by_level[0] == (0, 1202, 4, 2, 50, 100)
+    assert by_level[8] == (8, 2, 1, 1, 100, 50)
+
+
 @pytest.mark.parametrize(
     "job", [modelling.species_distribution_surface, modelling.suspect_identifications]
 )
