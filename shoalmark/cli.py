@@ -9,10 +9,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+import shoalmark
 from shoalmark.plans import (
     audits,
     ecology,
@@ -21,6 +24,7 @@ from shoalmark.plans import (
     lookups,
     modelling,
     reconciliation,
+    releases,
     scoring,
     sizes,
     syntheses,
@@ -33,6 +37,7 @@ from shoalmark.streaming import revisions, uploads
 JOB_MODULES = (
     syntheses,
     scoring,
+    releases,
     reconciliation,
     audits,
     taxonomy,
@@ -48,11 +53,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -63,46 +68,65 @@ def _options(job: Callable) -> dict[str, object]:
     return job.__kwdefaults__ or {}
 
 
-def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.set_defaults(job=job)
-    parser.add_argument("data_dir", help="the folder that holds the input tables")
-    hints = get_type_hints(job)
-    for name, default in _options(job).items():
+def _add_options(parser: argparse.ArgumentParser, owner: Callable, defaults: dict) -> None:
+    """An option per argument. A dataclass of settings gives an option per field."""
+    hints = get_type_hints(owner)
+    for name, default in defaults.items():
         hint = hints[name]
+        if is_dataclass(hint):
+            _add_options(parser, hint, asdict(default))
+            continue
         if hint is bool:
             form = {"action": argparse.BooleanOptionalAction}
         else:
-            several = "+" if get_origin(hint) is Sequence else None
+            several = "+" if get_origin(hint) in (Sequence, tuple) else None
             form = {"type": next(iter(get_args(hint)), hint), "nargs": several}
         flag = "--" + name.replace("_", "-")
         parser.add_argument(flag, default=default, help="default: %(default)s", **form)
+
+
+def _chosen(request: argparse.Namespace, defaults: dict) -> dict[str, object]:
+    return {
+        name: replace(default, **_chosen(request, asdict(default)))
+        if is_dataclass(default)
+        else getattr(request, name)
+        for name, default in defaults.items()
+    }
+
+
+def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.set_defaults(job=job)
+    parser.add_argument("data_dir", help="the folder that holds the input tables")
+    _add_options(parser, job, _options(job))
     parser.add_argument("--save", metavar="PATH", help="write the result to this new table")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print if nothing is saved")
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a sub-command per job."""
-    parser = argparse.ArgumentParser(
-        prog="shoalmark", description="Score and analyse underwater video fish surveys."
-    )
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, package: ModuleType = shoalmark
+) -> argparse.ArgumentParser:
+    """A parser for a package, with a sub-command per job of the modules."""
+    summary = package.__doc__.splitlines()[0]
+    parser = argparse.ArgumentParser(prog=package.__name__, description=summary)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job, and print or save its result."""
-    request = build_parser().parse_args(arguments)
+    request = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoalmark").setLevel(logging.INFO)
     spark = build_session(f"shoalmark {request.job.__name__}", request.local_cores)
-    options = {name: getattr(request, name) for name in _options(request.job)}
-    result = request.job(spark, request.data_dir, **options)
+    result = request.job(spark, request.data_dir, **_chosen(request, _options(request.job)))
     if request.save:
         result.write.format(request.format).option("header", True).save(request.save)
     else:

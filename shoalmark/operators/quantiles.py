@@ -21,7 +21,7 @@ _SKETCH_ACCURACY = 1000
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    """Linearly interpolated quantiles of finite positive values, in a column per level.
+    """Linearly interpolated quantiles of finite values, in a column per level.
 
     Spark's own ``percentile`` holds all of a group's distinct values in one task. This finds
     the two values around each quantile by counting through bins instead.

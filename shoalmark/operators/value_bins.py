@@ -1,6 +1,6 @@
 """Small summaries of groups that are too large to sort or gather in one task.
 
-A group's positive values are aggregated into narrow bins on a logarithmic scale. The number of
+A group's values are aggregated into narrow bins on a logarithmic scale. The number of
 bins depends on the spread of the values and not on how many there are: some 28,000 for lengths
 from 1 cm to 10 m. A question about order can usually be answered exactly from the bins. When
 the answer lies inside a bin, only that bin is split further.
@@ -18,10 +18,13 @@ from shoalmark.operators.joins import join_on
 
 BINS_PER_LOG_UNIT = 4096
 _PARTS_PER_SPLIT = 1024
+_BEYOND_POSITIVE_BINS = 2**40
 
 
 def _bin_of(value: str, per_log_unit: int) -> Column:
-    return F.floor(F.log(value) * per_log_unit).alias("bin")
+    """Negative values have bins of their own, and zeros the null bin."""
+    positive, negative = (F.floor(F.log(sign * F.col(value)) * per_log_unit) for sign in (1, -1))
+    return F.coalesce(positive, negative + _BEYOND_POSITIVE_BINS).alias("bin")
 
 
 def _summary(value: str) -> list[Column]:

@@ -126,6 +126,13 @@ def oversize(lengths: str) -> str:
         WHERE {no_nan("l.length_mm")} > s.length_max_mm)"""
 
 
+def is_oversize(alias: str) -> str:
+    """Whether a length row exceeds any catalogued maximum."""
+    return f"""EXISTS (
+        FROM {SIZE_LIMITS} s WHERE {same(alias, "s", f"{TAXON}, caab_code")}
+        AND {no_nan(f"{alias}.length_mm")} > s.length_max_mm)"""
+
+
 def pooled_lengths(keyed_lengths: str, keys: str = SIGHTING) -> str:
     """Both length totals per named sample and taxon."""
     return f"""(

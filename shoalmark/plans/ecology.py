@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.operators import abundance, community
 from shoalmark.operators.cooccurrence import name_cooccurrence
+from shoalmark.operators.thermal import temperature_index
 from shoalmark.plans.defaults import GENUS, SPECIES
 from shoalmark.sources.tables import SurveyFolder
 
@@ -88,3 +89,11 @@ def species_accumulation(
 def approx_taxon_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in how many samples each species, genus and family was seen."""
     return community.approximate_occupancy(SurveyFolder(spark, data_dir).counts)
+
+
+def community_temperature_index(
+    spark: SparkSession, data_dir: str, *, min_samples: int = 10
+) -> DataFrame:
+    """Track whether each location's community shifts towards warm-water taxa over the years."""
+    folder = SurveyFolder(spark, data_dir)
+    return temperature_index(folder.metadata, folder.counts, folder.covariates, min_samples)

@@ -122,3 +122,20 @@ SPECIES_ACCUMULATION = f"""
            ) FILTER (occupied IS NOT NULL), 0) AS expected_taxa
     FROM efforts e LEFT JOIN taxa t ON {same("e", "t", "campaignid")}
     WHERE effort <= samples GROUP BY 1, 2, 3"""
+
+COMMUNITY_TEMPERATURE_INDEX = f"""
+    WITH seen AS (
+        FROM {_SIGHTINGS} LEFT JOIN (
+            SELECT DISTINCT sample_url, sst_c FROM sample_covariates WHERE isfinite(sst_c)
+        ) USING (sample_url)),
+    midpoints AS (
+        SELECT {TAXON}, (quantile_cont(sst_c, 0.05) + quantile_cont(sst_c, 0.95)) / 2 AS midpoint
+        FROM seen GROUP BY ALL HAVING count(sst_c) >= 10),
+    indexed AS (
+        SELECT sample_url, location, TRY_CAST(date_time[:4] AS INTEGER) AS survey_year, sst_c,
+               sum(midpoint * ln(1 + maxn)) / sum(ln(1 + maxn)) AS index_c
+        FROM seen s JOIN midpoints m ON {same("s", "m", TAXON)}
+        WHERE location IS NOT NULL AND regexp_matches(date_time, '^[0-9]{{4}}-') GROUP BY ALL)
+    SELECT location, survey_year, count(*) AS samples,
+           avg(index_c) AS mean_index_c, avg(sst_c) AS mean_sst_c
+    FROM indexed GROUP BY ALL"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.models.length_trimming import trim_length_outliers
 from shoalmark.models.size_classes import size_classes
-from shoalmark.operators import catalogue
+from shoalmark.operators import biomass, catalogue
 from shoalmark.operators.histograms import DEFAULT_BINS, histograms_by_taxon
 from shoalmark.operators.quantiles import length_quantiles
 from shoalmark.sources.tables import SurveyFolder
@@ -30,6 +30,14 @@ def carnivore_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.carnivore_maturity(folder.metadata, folder.lengths, folder.catalogue)
 
 
+def sample_biomass(
+    spark: SparkSession, data_dir: str, *, factor: float = 0.01, exponent: float = 3.0
+) -> DataFrame:
+    """Estimate each counted sample's fish biomass, borrowing sizes for unmeasured fish."""
+    folder = SurveyFolder(spark, data_dir)
+    return biomass.sample_biomass(*folder.survey, folder.catalogue, factor, exponent)
+
+
 def length_outlier_trimming(
     spark: SparkSession, data_dir: str, *, deviations: float = 3.0
 ) -> DataFrame:

@@ -1,6 +1,16 @@
 """The results of the length jobs that have exactly one right answer, in plain SQL."""
 
-from shoalmark.plans.common_sql import CARNIVORES, SAMPLES, TAXON, percent, same, total
+from shoalmark.plans.common_sql import (
+    CARNIVORES,
+    COUNTED_SAMPLES,
+    MAXN,
+    SAMPLES,
+    TAXON,
+    is_oversize,
+    percent,
+    same,
+    total,
+)
 
 LENGTH_HISTOGRAMS_BY_TAXON = f"""
     WITH scaled AS (
@@ -44,3 +54,26 @@ LENGTH_OUTLIER_TRIMMING = f"""
     SELECT {TAXON}, count(*) AS kept_rows, all_rows - count(*) AS removed_rows,
            min(length_mm) AS min_kept_mm, max(length_mm) AS max_kept_mm
     FROM remaining WHERE is_final GROUP BY {TAXON}, all_rows"""
+
+SAMPLE_BIOMASS = f"""
+    WITH fish AS (
+        SELECT l.*, m.campaignid, m.sample_url IS NOT NULL AS is_known,
+               number * 0.01 * pow(length_mm / 10, 3) AS grams
+        FROM survey_lengths l LEFT JOIN {SAMPLES} m ON l.sample_url = m.sample_url
+        WHERE isfinite(length_mm) AND length_mm > 0 AND number > 0 AND NOT {is_oversize("l")}),
+    sized AS (
+        SELECT x.*,
+            (SELECT sum(grams) / sum(number) FROM fish f
+             WHERE {same("f", "x", f"sample_url, {TAXON}")}) AS own,
+            (SELECT sum(grams) / sum(number) FROM fish f
+             WHERE is_known AND {same("f", "x", f"campaignid, {TAXON}")}) AS nearby,
+            (SELECT sum(grams) / sum(number) FROM fish f WHERE {same("f", "x", TAXON)}) AS anywhere,
+            EXISTS (FROM {CARNIVORES} c WHERE {same("c", "x", TAXON)}) AS is_carnivore
+        FROM (FROM {COUNTED_SAMPLES} LEFT JOIN {MAXN} USING (sample_url)) x),
+    weighed AS (SELECT *, maxn * coalesce(own, nearby, anywhere) / 1000 AS kg FROM sized)
+    SELECT sample_url, campaignid, status,
+           coalesce(sum(kg), 0) AS biomass_kg,
+           coalesce(sum(kg) FILTER (is_carnivore), 0) AS carnivore_kg,
+           {total("if(own IS NULL AND anywhere IS NOT NULL, maxn, 0)")} AS borrowed_fish,
+           {total("if(anywhere IS NULL, maxn, 0)")} AS unsized_fish
+    FROM weighed GROUP BY ALL"""

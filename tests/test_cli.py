@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoalmark.cli import build_parser, main
+from tests.builders import sample, write_folder
 
 
 def test_a_job_s_arguments_become_typed_options():
@@ -26,3 +27,12 @@ def test_a_result_is_printed_or_saved(small_dir, tmp_path, capsys):
     assert "No-Take" in capsys.readouterr().out
     main(["species_length_histogram", small_dir, "--bins", "5", "--save", str(tmp_path / "bins")])
     assert sorted(pq.read_table(tmp_path / "bins")["bin"].to_pylist()) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_standard_can_be_set_field_by_field(tmp_path):
+    metadata = [sample("u1", status="Reserve"), sample("u2")]
+    data_dir = write_folder(tmp_path / "in", metadata=metadata)
+    rules = ["--statuses", "Reserve", "Fished", "--large-body-cm", "55.5"]
+    main(["campaign_scorecard", data_dir, *rules, "--save", str(tmp_path / "card")])
+    assert pq.read_table(tmp_path / "card")["metadata_format"].to_pylist() == [100]
