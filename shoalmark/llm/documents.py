@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.llm.fitting import SparseRows
 from shoalmark.llm.words import portions, utf8_bytes
 
 KEY = ("id_order", "text_hash")
@@ -82,3 +83,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, size: int) -
     )
     one_per_id = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return one_per_id.select("text", "label").distinct()
+
+
+def collect_examples(examples: DataFrame, features: Column) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a ``labelled_texts`` sample, in the same order on every run."""
+    order = F.xxhash64("text", "label").alias("order")
+    table = examples.select(features.alias("features"), "label", order).toArrow().sort_by("order")
+    return SparseRows.from_arrow(table["features"]), table["label"].to_numpy()

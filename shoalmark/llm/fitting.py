@@ -4,13 +4,49 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from shoalmark.llm.words import Ragged
+
+SPARSE_ROW = "columns array<int>, amounts array<float>"
 
 _REMEMBERED_STEPS = 10
 _SUFFICIENT_DECREASE = 1e-4
 
 
+class SparseRows(NamedTuple):
+    """A matrix with a row per text, as the ``columns`` that are not 0 and their ``amounts``."""
+
+    columns: Ragged
+    amounts: np.ndarray
+
+    @classmethod
+    def count(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> SparseRows:
+        """How often each row is paired with each column."""
+        cells, counts = np.unique(rows * width + columns, return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(height + 1) * width)
+        return cls(Ragged((cells % max(width, 1)).astype(np.int32), offsets), counts)
+
+    @classmethod
+    def from_arrow(cls, rows: pa.ChunkedArray) -> SparseRows:
+        columns, amounts = map(Ragged.from_arrow, rows.flatten())
+        return cls(columns, amounts.values)
+
+    def to_arrow(self) -> pa.StructArray:
+        amounts = Ragged(self.amounts.astype(np.float32), self.columns.offsets).to_arrow()
+        return pa.StructArray.from_arrays([self.columns.to_arrow(), amounts], self._fields)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return Ragged(weights.take(self.columns.values) * self.amounts, self.columns.offsets).sums()
+
+    def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        shares = np.repeat(per_row, self.columns.sizes) * self.amounts
+        return np.bincount(self.columns.values, shares, width).astype(float)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, free of overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))

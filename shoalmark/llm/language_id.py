@@ -22,6 +22,7 @@ from shoalmark.llm.words import fold
 
 UNDETERMINED = "und"
 
+_OUTCOME = "lang_pred string, saved long, margin double"
 _PASSAGE_BYTES = 256
 
 # A long text soon serves as its own dictionary, so it is compressed in independent blocks.
@@ -129,7 +130,7 @@ def identify_language(
     A null text, one without a letter, and any text if there are no dictionaries, is 'und' with
     score 0, and rejected. Each row is judged alone, whatever its other columns hold.
     """
-    contest = from_text(_Contest(dictionaries, level), "lang_pred string, saved long, margin double")
+    contest = from_text(_Contest(dictionaries, level), _OUTCOME)
     return docs.withColumns(
         {
             "lang_pred": contest["lang_pred"],

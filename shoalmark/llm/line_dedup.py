@@ -47,10 +47,10 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     partition that they came from. Only the winners then give up their origin, and so meet.
     """
     locally = Window.partitionBy(*FINGERPRINT, "origin").orderBy(*KEY, "span")
-    is_winner = F.row_number().over(locally) == 1
+    origin_unless_first = F.when(F.row_number().over(locally) > 1, F.col("origin"))
     return (
         windows.withColumn("origin", F.spark_partition_id())
-        .withColumns({"rank": F.rank().over(locally), "origin": F.when(~is_winner, F.col("origin"))})
+        .withColumns({"rank": F.rank().over(locally), "origin": origin_unless_first})
         .withColumn("rank", F.greatest("rank", F.rank().over(locally)))
         .filter(F.col("rank") > 1)
         .select(*KEY, "span")

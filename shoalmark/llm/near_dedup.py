@@ -123,7 +123,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all neighbourhoods with their ``text``, and each one's number of ``blocks``."""
+    """The members of all neighbourhoods with their ``text``, and how many ``blocks`` each has."""
     members = stage(_neighbourhoods(nodes).join(nodes.select("node", *KEY, "bytes"), "node"))
     layout = members.groupBy("pivot").agg(similarity._blocks_needed().alias("blocks"))
     wanted = (

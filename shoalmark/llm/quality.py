@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.llm.documents import from_text, labelled_texts
-from shoalmark.llm.fitting import minimise, sigmoid
+from shoalmark.llm.documents import collect_examples, from_text, labelled_texts
+from shoalmark.llm.fitting import SPARSE_ROW, SparseRows, minimise, sigmoid
 from shoalmark.llm.words import (
     Ragged,
     distinct,
@@ -28,7 +28,7 @@ from shoalmark.llm.words import (
     word_bounds,
 )
 
-_FEATURE_BITS = 16
+_FEATURES = 1 << 16
 _LEAST_GAP = 1e-3
 
 # The kinds of byte that make up a word's shape; any other byte is of kind 0.
@@ -53,7 +53,7 @@ class QualityModel:
     weights: np.ndarray
 
 
-def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+def _features(texts: pa.Array) -> SparseRows:
     """Each text's hashed features, and for each the square root of its count per word.
 
     The features are words, word shapes, a mark for each three words that repeat earlier ones, and
@@ -65,46 +65,34 @@ def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     shapes = np.minimum(ends - starts.values, 12).astype(np.uint64) << 6
     shapes |= _KIND_OF_BYTE[data.values[starts.values]] << 3 | _KIND_OF_BYTE[data.values[ends - 1]]
     triples = hashed_ngrams(words, 3)
-    rows = np.arange(len(texts)) << _FEATURE_BITS
-    of_word = np.repeat(rows, words.sizes)
-    marks = [np.repeat(rows, triples.sizes - distinct(triples).sizes), rows + 1]
-    hashed = [(hashes >> 64 - _FEATURE_BITS).view(np.int64) for hashes in (words.values, mix(shapes))]
-    cells, counts = np.unique(
-        np.concatenate([*marks, *(of_word | part for part in hashed)]), return_counts=True
-    )
-    offsets = np.append(np.searchsorted(cells, rows), len(cells))
-    features = Ragged((cells & (1 << _FEATURE_BITS) - 1).astype(np.int32), offsets)
-    return features, np.sqrt(counts / np.repeat(np.maximum(words.sizes, 1), features.sizes))
-
-
-def _describe(texts: pa.Array) -> pa.Array:
-    features, amounts = _features(texts)
-    columns = [features.to_arrow(), Ragged(amounts.astype(np.float32), features.offsets).to_arrow()]
-    return pa.StructArray.from_arrays(columns, ["features", "amounts"])
-
-
-def _fit(examples: pa.Table, ridge: float) -> QualityModel:
-    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    size, cuts = 1 << _FEATURE_BITS, len(grades) - 1
+    repeats = triples.sizes - distinct(triples).sizes
+    each_text = np.arange(len(texts))
+    rows = [words.owners, words.owners, np.repeat(each_text, repeats), each_text]
+    columns = [(hashes & _FEATURES - 1).view(np.int64) for hashes in (words.values, mix(shapes))]
+    columns += [np.zeros_like(rows[2]), np.ones_like(each_text)]
+    found = SparseRows.count(np.concatenate(rows), np.concatenate(columns), len(texts), _FEATURES)
+    lengths = np.repeat(np.maximum(words.sizes, 1), found.columns.sizes)
+    return SparseRows(found.columns, np.sqrt(found.amounts / lengths))
+
+
+def _fit(features: SparseRows, ratings: np.ndarray, ridge: float) -> QualityModel:
+    grades, ranks = np.unique(ratings, return_inverse=True)
+    size, cuts = _FEATURES, len(grades) - 1
     if cuts < 1:
         return QualityModel(tuple(grades.tolist()), (), np.zeros(size))
-    features = Ragged.from_arrow(examples["features"])
-    columns = features.values.astype(np.intp)
-    amounts = Ragged.from_arrow(examples["amounts"]).values
 
     # A point holds the weights, the first threshold, and the gaps to the further ones.
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:size]
         bounds = np.concatenate([[-np.inf], np.cumsum(point[size:]), [np.inf]])
-        merit = Ragged(weights[columns] * amounts, features.offsets).sums()
+        merit = features.times(weights)
         over, under = merit - bounds[ranks], bounds[ranks + 1] - merit
         between = -np.expm1(-over - under)
         value = np.sum(np.logaddexp(0, -over) + np.logaddexp(0, -under) - np.log(between))
         too_low, too_high, squeeze = sigmoid(-over), sigmoid(-under), 1 / between - 1
-        pulls = np.repeat(too_high - too_low, features.sizes) * amounts
         by_bound = np.bincount(ranks, too_low + squeeze, cuts + 2)
         by_bound -= np.bincount(ranks + 1, too_high + squeeze, cuts + 2)
-        by_weight = np.bincount(columns, pulls, size) + 2 * ridge * weights
+        by_weight = features.transposed_times(too_high - too_low, size) + 2 * ridge * weights
         by_gap = np.cumsum(by_bound[cuts:0:-1])[::-1]
         return value + ridge * weights @ weights, np.concatenate([by_weight, by_gap])
 
@@ -129,24 +117,18 @@ def train_quality(
     of both grades. More than ``max_grades`` different grades are an error.
     """
     ratings = ratings.select("doc_id", F.col("grade").cast("double"))
-    described = from_text(_describe, "features array<int>, amounts array<float>")
-    examples = labelled_texts(docs, ratings, "grade", max_examples).select(
-        "label",
-        described["features"].alias("features"),
-        described["amounts"].alias("amounts"),
-        F.xxhash64("text", "label").alias("order"),
-    )
-    # A fixed order of the examples makes the fit repeatable to the last bit.
-    examples = examples.toArrow().sort_by("order")
-    if len(examples["label"].unique()) > max_grades:
+    described = from_text(lambda texts: _features(texts).to_arrow(), SPARSE_ROW)
+    examples = labelled_texts(docs, ratings, "grade", max_examples)
+    features, grades = collect_examples(examples, described)
+    if len(np.unique(grades)) > max_grades:
         raise ValueError(f"The ratings use more than {max_grades} grades; round them first.")
-    return _fit(examples, ridge)
+    return _fit(features, grades, ridge)
 
 
 def _merits(weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    features, amounts = _features(texts)
-    merits = Ragged(weights[features.values] * amounts, features.offsets).sums()
-    return pa.array(np.where(features.sizes > 1, merits, -np.inf))
+    features = _features(texts)
+    has_words = features.columns.sizes > 1
+    return pa.array(np.where(has_words, features.times(weights), -np.inf))
 
 
 def grade_quality(

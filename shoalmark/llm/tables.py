@@ -18,4 +18,5 @@ PAGES = declare("pages", page_id=_ID, url=_TEXT)
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One of these tables, from the folder that holds them."""
-    return read_table(spark, table_path(data_dir, table.name), table)
+    # Footers keep no statistics of long texts, so checking every file would read the corpus.
+    return read_table(spark, table_path(data_dir, table.name), table, every_file=False)

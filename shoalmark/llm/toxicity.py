@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that the names of gro
 Counterfactual logit pairing (Garg et al., "Counterfactual fairness in text classification through
 robustness", AIES 2019) swaps such names in labelled sentences and penalises any change of score.
 
-The model is a logistic regression on the presence of words and word pairs. No weight is negative,
-so no amount of harmless text around an insult can hide it.
+The model is a logistic regression on words, word pairs and stems; the stems carry what was learned
+from one form of a word to its others. No weight is negative, so polite words cannot offset abuse.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage
 from shoalmark.cluster.tiles import dealt, every
-from shoalmark.llm.documents import bounded_sample, from_text, labelled_texts
-from shoalmark.llm.fitting import minimise, sigmoid
-from shoalmark.llm.words import Ragged, distinct, fold, hashed_ngrams, hashed_words, ranges
+from shoalmark.llm.documents import bounded_sample, collect_examples, from_text, labelled_texts
+from shoalmark.llm.fitting import SPARSE_ROW, SparseRows, minimise, sigmoid
+from shoalmark.llm.words import Ragged, fold, hash_spans, hashed_ngrams, utf8_bytes, word_bounds
 
 # Neutral names of groups: by gender, orientation, religion, origin, and age or disability.
 IDENTITY_TERMS = (
@@ -38,50 +38,73 @@ IDENTITY_TERMS = (
 )
 
 _SWAPS_PER_SENTENCE = 4
-_RIDGE = 0.01
+_STEM_BYTES = (4, 6)
+_USUAL_WORDS = 200
+_RIDGE = 0.05
+_USES = "array<struct<term:long,strength:double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are ``bias`` plus the ``weights`` of the ``terms`` that it has."""
+    """The log odds of a text are ``bias`` plus the weighted strengths of its hashed ``terms``."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """The different hashes of each text's words and word pairs."""
-    words = hashed_words(fold(texts))
-    pairs = hashed_ngrams(words, 2)
-    offsets = words.offsets + pairs.offsets
-    both = np.empty(offsets[-1], np.uint64)
-    both[ranges(offsets[:-1], words.sizes)] = words.values
-    both[ranges(offsets[:-1] + words.sizes, pairs.sizes)] = pairs.values
-    return distinct(Ragged(both.view(np.int64), offsets))
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, pairs and stems, the text of each, and each text's length."""
+    data = utf8_bytes(fold(texts))
+    starts, ends = word_bounds(data)
+    words = Ragged(hash_spans(data.values, starts.values, ends), starts.offsets)
+    kinds = [words, hashed_ngrams(words, 2)]
+    for size in _STEM_BYTES:
+        longer = starts.where(ends - starts.values > size)
+        stems = ~hash_spans(data.values, longer.values, longer.values + size)
+        kinds.append(Ragged(stems, longer.offsets))
+    hashes = np.concatenate([kind.values for kind in kinds]).view(np.int64)
+    return hashes, np.concatenate([kind.owners for kind in kinds]), words.sizes
 
 
-def _known_terms(vocabulary: np.ndarray, texts: pa.Array) -> Ragged:
-    """The places of each text's terms in the sorted vocabulary."""
-    terms = _terms(texts)
-    places = np.searchsorted(vocabulary, terms.values)
-    known = (places < len(vocabulary)) & (np.append(vocabulary, 0)[places] == terms.values)
-    return Ragged(places.astype(np.int32), terms.offsets).where(known)
+def _strengths(
+    vocabulary: np.ndarray, hashes: np.ndarray, owners: np.ndarray, lengths: np.ndarray
+) -> SparseRows:
+    """How strongly each text uses each term of a sorted vocabulary.
+
+    As in BM25, repeats count for less and less, and one mention for less in a long text.
+    """
+    places = np.searchsorted(vocabulary, hashes)
+    known = (places < len(vocabulary)) & (np.append(vocabulary, 0)[places] == hashes)
+    columns, counts = SparseRows.count(owners[known], places[known], len(lengths), len(vocabulary))
+    damping = np.repeat(1 + lengths / _USUAL_WORDS, columns.sizes) / 2
+    return SparseRows(columns, 2 * counts / (counts + damping))
 
 
 def _features(vocabulary: np.ndarray, text: Column | None = None) -> Column:
-    return from_text(lambda texts: _known_terms(vocabulary, texts).to_arrow(), "array<int>", text)
+    def known_terms(texts: pa.Array) -> pa.Array:
+        return _strengths(vocabulary, *_terms(texts)).to_arrow()
+
+    return from_text(known_terms, SPARSE_ROW, text)
+
+
+def _all_terms(texts: pa.Array) -> pa.Array:
+    hashes, owners, lengths = _terms(texts)
+    vocabulary = np.unique(hashes)
+    columns, amounts = _strengths(vocabulary, hashes, owners, lengths)
+    uses = pa.StructArray.from_arrays([vocabulary[columns.values], amounts], ["term", "strength"])
+    return Ragged(uses, columns.offsets).to_arrow()
 
 
 def _telling_terms(examples: DataFrame, size: int) -> np.ndarray:
     """The ``size`` terms that lean most significantly towards the toxic examples, sorted."""
     (base_rate,) = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    terms = from_text(lambda texts: _terms(texts).to_arrow(), "array<long>")
-    lean = (F.sum("label") - F.count("*") * base_rate) / F.sqrt(F.count("*"))
+    strength = F.col("strength")
+    lean = F.sum((F.col("label") - base_rate) * strength) / F.sqrt(F.sum(strength * strength))
     leaning = (
-        examples.select("label", F.explode(terms).alias("term"))
+        examples.select("label", F.inline(from_text(_all_terms, _USES)))
         .groupBy("term")
-        .agg(lean.alias("lean"))
+        .agg(lean.cast("float").alias("lean"))
         .filter(F.col("lean") > 0)
     )
     return np.sort(leaning.orderBy(F.desc("lean"), "term").limit(size).toArrow()["term"].to_numpy())
@@ -103,28 +126,27 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_T
 
 
 def _fit(
-    examples: pa.Table, pairs: pa.Table, size: int, sparsity: float, fairness: float
+    features: SparseRows,
+    labels: np.ndarray,
+    pairs: pa.Table,
+    size: int,
+    sparsity: float,
+    fairness: float,
 ) -> np.ndarray:
     """The weights and, last, the bias that minimise the penalised log loss."""
-    labels = examples["label"].to_numpy()
-    present = Ragged.from_arrow(examples["terms"])
-    lost, gained = Ragged.from_arrow(pairs["lost"]), Ragged.from_arrow(pairs["gained"])
-
-    def total(rows: Ragged, weights: np.ndarray) -> np.ndarray:
-        return Ragged(weights[rows.values], rows.offsets).sums()
-
-    def spread(rows: Ragged, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(rows.values, np.repeat(amounts, rows.sizes), size + 1)
+    before, after = map(SparseRows.from_arrow, pairs.columns)
+    # The bias is penalised only enough to keep it finite when a class is missing.
+    ridge = np.append(np.full(size, _RIDGE), _RIDGE / 100)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = total(present, point) + point[-1]
-        changes = total(gained, point) - total(lost, point)
+        log_odds = features.times(point) + point[-1]
+        changes = after.times(point) - before.times(point)
         errors = sigmoid(log_odds) - labels
         value = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + sparsity * point[:-1].sum()
-        value += fairness * changes @ changes + _RIDGE * point @ point
-        gradient = spread(present, errors) + np.append(np.full(size, sparsity), errors.sum())
-        gradient += 2 * fairness * (spread(gained, changes) - spread(lost, changes))
-        return value, gradient + 2 * _RIDGE * point
+        value += fairness * changes @ changes + ridge @ point**2
+        unfair = after.transposed_times(changes, size) - before.transposed_times(changes, size)
+        by_weight = features.transposed_times(errors, size) + sparsity + 2 * fairness * unfair
+        return value, np.append(by_weight, errors.sum()) + 2 * ridge * point
 
     return minimise(objective, np.zeros(size + 1), np.append(np.zeros(size), -np.inf))
 
@@ -134,7 +156,7 @@ def train_toxicity(
     labels: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.2,
     max_examples: int = 20_000,
     max_terms: int = 4096,
 ) -> ToxicityModel:
@@ -153,21 +175,17 @@ def train_toxicity(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     examples = stage(labelled_texts(docs, labels, "toxic", max_examples))
     vocabulary = _telling_terms(examples, max_terms)
-    before, after = (_features(vocabulary, F.col(name)) for name in ("sentence", "swapped"))
-    pairs = bounded_sample(counterfactuals(examples, identity_terms), max_examples).select(
-        F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("gained")
-    )
-    described = examples.select("label", _features(vocabulary).alias("terms"))
-    # A fixed order of the examples makes the fit repeatable to the last bit.
-    described = described.orderBy("label", "terms").limit(max_examples)
-    fitted = _fit(described.toArrow(), pairs.toArrow(), len(vocabulary), sparsity, fairness)
+    swaps = bounded_sample(counterfactuals(examples, identity_terms), max_examples)
+    pairs = swaps.withColumns({name: _features(vocabulary, F.col(name)) for name in swaps.columns})
+    features, toxic = collect_examples(examples, _features(vocabulary))
+    fitted = _fit(features, toxic, pairs.toArrow(), len(vocabulary), sparsity, fairness)
     used = np.flatnonzero(fitted[:-1])
     return ToxicityModel(vocabulary[used], fitted[used], float(fitted[-1]))
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    known = _known_terms(model.terms, texts)
-    return pa.array(sigmoid(Ragged(model.weights[known.values], known.offsets).sums() + model.bias))
+    strengths = _strengths(model.terms, *_terms(texts))
+    return pa.array(sigmoid(strengths.times(model.weights) + model.bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
