@@ -16,8 +16,8 @@ from shoalmark.llm.documents import KEY, document_key, keep_documents, text_or_e
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _WHITE_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
-# Splitters are sampled to the driver, so they hold a text's first bytes and a hash of the whole,
-# which also tells apart the many texts that open alike.
+# The sample of splitters must stay small, so they hold a text's first bytes and a hash of the
+# whole, which also tells apart the many texts that open alike.
 _LEAD_BYTES = 16
 _PLACE = ("lead", "digest")
 

@@ -11,9 +11,10 @@ from shoalmark.llm.decontamination import find_contamination
 from shoalmark.llm.exact_dedup import exact_duplicates
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
 from shoalmark.llm.line_dedup import remove_repeated_lines
-from shoalmark.llm.near_dedup import Similarity, near_duplicates
+from shoalmark.llm.near_dedup import near_duplicates
 from shoalmark.llm.packing import pack_pieces
 from shoalmark.llm.quality import grade_quality, train_quality
+from shoalmark.llm.similarity import Similarity
 from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, read
 from shoalmark.llm.token_shards import packed_sequences, write_token_shards
 from shoalmark.llm.tokens import token_pieces, with_checksums

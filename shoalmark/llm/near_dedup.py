@@ -5,109 +5,39 @@
    pivot, make up one neighbourhood, so that a pair is not examined again for every band.
 3. A neighbourhood is cut into blocks of bounded size. Within a block, nodes that share a band are
    screened by their likeliest similarity and then verified on their full sets.
-4. Across the blocks of a large neighbourhood, only nodes that are not yet connected meet. A crowd
-   of near copies thus costs work in proportion to its size, and not to its pairs.
+4. Across the blocks of a large neighbourhood, only nodes that are not yet connected meet, and only
+   if enough of their shingles occur outside their own group. A crowd of near copies, or of pages
+   with one template, thus costs work in proportion to its size and not to its pairs.
 
 Only links that join two groups are ever written.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import short_lived_shuffles, stage
 from shoalmark.cluster.tiles import task_count
 from shoalmark.llm.documents import KEY, document_key, from_text, keep_documents
-from shoalmark.llm.setsketch import REGISTERS, band_keys, band_width, likeliest_similarity, sketch
-from shoalmark.llm.words import Ragged, distinct, hashed_ngrams, hashed_words
-from shoalmark.models.arrays import from_matrix
+from shoalmark.llm.similarity import HOLDERS, LINKS, SUMMARY, Similarity
 from shoalmark.operators.components import connected_components
-from shoalmark.operators.joins import join_on
-
-_BLOCK_BYTES = 4 << 20
+from shoalmark.operators.joins import join_on, without_match
 
-# A pair is verified unless its estimate lies so many standard errors under the threshold.
-_STANDARD_ERRORS = 6
+# Rounding must never rule out a pair that lies exactly at the threshold.
+_ROUNDING = 1e-9
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When documents are linked, and how the search for links is laid out.
+def _blocks_needed(similarity: Similarity) -> Column:
+    by_count = F.count("*") / similarity.block_size
+    return F.ceil(F.greatest(by_count, F.sum("bytes") / similarity.block_bytes))
 
-    Shingles are ``width`` words long, and the Jaccard similarity must reach ``threshold``. A pair
-    at exactly the threshold shares no band with a chance of at most ``miss_rate``, and closer pairs
-    far more rarely. ``block_size`` bounds a task's nodes and has no effect on the groups.
-    """
 
-    threshold: float = 0.8
-    width: int = 5
-    miss_rate: float = 1e-5
-    block_size: int = 256
-
-    def __post_init__(self):
-        if not (0 < self.threshold <= 1 and self.width >= 1):
-            raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
-
-    def _summaries(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        words = hashed_words(pc.ascii_lower(texts))
-        sets = distinct(hashed_ngrams(words, self.width, keep_short=True))
-        registers = sketch(sets)
-        return sets, registers, band_keys(registers, band_width(self.threshold, self.miss_rate))
-
-    def _describe(self, texts: pa.Array) -> pa.Array:
-        sets, _, bands = self._summaries(texts)
-        digests = pa.array(map(xxhash.xxh3_128_digest, sets.rows()), pa.binary())
-        columns = [sets.sizes, digests, from_matrix(bands)]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "buckets"])
-
-    def _link(self, tile: pa.Table) -> pa.Table:
-        """Enough verified links to connect all similar nodes whose ``label`` still differs."""
-        tile = tile.sort_by("node")
-        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-        sets, registers, bands = self._summaries(tile["text"].combine_chunks())
-        shingles, sizes = sets.rows(), sets.sizes
-        needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
-        error = math.sqrt(self.threshold * (1 - self.threshold) / REGISTERS)
-        least_estimate = self.threshold - _STANDARD_ERRORS * max(error, 0.01)
-
-        links = []
-        for new, own in enumerate(shingles):
-            earlier = np.flatnonzero(labels[:new] != labels[new])
-            earlier = earlier[(bands[earlier] == bands[new]).any(axis=1)]
-            if not len(earlier):
-                continue
-            estimates = likeliest_similarity(
-                registers[new], len(own), registers[earlier], sizes[earlier]
-            )
-            for old in earlier[estimates >= least_estimate].tolist():
-                if labels[old] == labels[new]:
-                    continue
-                other = shingles[old]
-                shared = np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
-                if out_of * shared >= needed * (len(own) + len(other) - shared):
-                    links.append((old, new))
-                    labels[labels == labels[new]] = labels[old]
-        ends = nodes[np.array(links, np.intp).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
-
-    def _links_in(self, tiles: DataFrame, *which_tile: str) -> DataFrame:
-        # Few bytes may mean much work here, so the number of tasks is not left to their size.
-        tiles = tiles.select(*which_tile, "node", "label", "text")
-        groups = tiles.repartition(task_count(tiles), *which_tile).groupBy(*which_tile)
-        return stage(groups.applyInArrow(lambda tile: self._link(tile), "a long, b long"))
-
-    def _blocks_needed(self) -> Column:
-        by_count, by_bytes = F.count("*") / self.block_size, F.sum("bytes") / _BLOCK_BYTES
-        return F.ceil(F.greatest(by_count, by_bytes))
+def _links_in(tiles: DataFrame, which_tile: list[str], similarity: Similarity) -> DataFrame:
+    # Few bytes may mean much work here, so the number of tasks is not left to their size.
+    tiles = tiles.select(*which_tile, "node", "label", "text")
+    groups = tiles.repartition(task_count(tiles), *which_tile).groupBy(*which_tile)
+    return stage(groups.applyInArrow(lambda tile: similarity.links(tile), LINKS))
 
 
 def _block_among(blocks: str) -> Column:
@@ -124,16 +54,17 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all neighbourhoods with their ``text``, and how many ``blocks`` each has."""
-    members = stage(_neighbourhoods(nodes).join(nodes.select("node", *KEY, "bytes"), "node"))
-    layout = members.groupBy("pivot").agg(similarity._blocks_needed().alias("blocks"))
+    about = ["node", "bytes", "n_shingles"]
+    members = stage(_neighbourhoods(nodes).join(nodes.select(*KEY, *about), "node"))
+    layout = members.groupBy("pivot").agg(_blocks_needed(similarity).alias("blocks"))
     wanted = (
         join_on(members, layout, ["pivot"], "inner")
-        .groupBy(*KEY, "node", "bytes")
+        .groupBy(*KEY, *about)
         .agg(F.collect_list(F.struct("pivot", "blocks")).alias("memberships"))
     )
     texts = docs.select(*document_key(), F.make_valid_utf8("text").alias("text"))
     fetched = stage(texts.dropDuplicates(KEY).join(wanted, list(KEY)))
-    return fetched.select("node", "bytes", "text", F.inline("memberships"))
+    return fetched.select(*about, "text", F.inline("memberships"))
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -141,18 +72,45 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
+def _mark_strays(members: DataFrame) -> DataFrame:
+    """Mark the members outside their neighbourhood's largest group, and add its least set size."""
+    neighbourhoods = (
+        members.groupBy("pivot", "label")
+        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.min("least").alias("least"))
+    )
+    marked = join_on(members, neighbourhoods, ["pivot"], "inner")
+    return stage(marked.withColumn("is_stray", F.col("label") != F.col("main")))
+
+
+def _without_hopeless_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the strays that provably reach the threshold with no member of another group.
+
+    At best such a partner holds all of a stray's shingles that any other group holds, and has no
+    more shingles than the least set around.
+    """
+    nodes = members.groupBy("node", "label", "bytes").agg(
+        F.bool_or("is_stray").alias("is_stray"), F.any_value("text").alias("text")
+    )
+    holders = stage(nodes.mapInArrow(similarity.holders, HOLDERS))
+    is_shared = F.bool_or("is_mixed") | (F.min("label") != F.max("label"))
+    shared = holders.groupBy("shingle").agg(is_shared.alias("is_shared")).filter("is_shared")
+    private = without_match(holders, shared, ["shingle"]).groupBy("node").count()
+    common = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    at_best = common / (F.col("n_shingles") + F.greatest("least", common) - common)
+    has_hope = ~F.col("is_stray") | (at_best >= similarity.threshold - _ROUNDING)
+    return stage(members.join(private, "node", "left").filter(has_hope).drop("count"))
+
+
 def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of blocks in which every two members of different ``label`` meet.
+    """Pairs of blocks in which every stray meets every other member of its neighbourhood.
 
-    A neighbourhood's largest group gets blocks of its own, and these never meet each other.
+    The largest group gets blocks of its own, and these never meet each other.
     """
-    groups = members.groupBy("pivot", "label").count()
-    largest = groups.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    is_stray = (F.col("label") != F.col("main")).alias("is_stray")
-    members = stage(join_on(members, largest, ["pivot"], "inner").select("*", is_stray))
     layout = (
         members.groupBy("pivot", "is_stray")
-        .agg(similarity._blocks_needed().alias("needed"))
+        .agg(_blocks_needed(similarity).alias("needed"))
         .groupBy("pivot")
         .agg(
             F.max(F.when(F.col("is_stray"), F.col("needed"))).alias("stray_blocks"),
@@ -176,22 +134,26 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = _candidates(docs, nodes, similarity)
     blocks = members.withColumns({"block": _block_among("blocks"), "label": F.col("node")})
-    links = similarity._links_in(blocks, "pivot", "block")
+    links = _links_in(blocks, ["pivot", "block"], similarity)
     components = stage(connected_components(links))
     crowded = members.filter(F.col("blocks") > 1)
     if crowded.isEmpty():
         return components
-    tiles = _open_tiles(_labelled(crowded, components), similarity)
-    further = similarity._links_in(tiles, "pivot", "low", "high")
+    crowded = _mark_strays(_labelled(crowded, components))
+    if crowded.filter("is_stray").isEmpty():
+        return components
+    tiles = _open_tiles(_without_hopeless_strays(crowded, similarity), similarity)
+    further = _links_in(tiles, ["pivot", "low", "high"], similarity)
     return components if further.isEmpty() else stage(connected_components(links.union(further)))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    summary = from_text(similarity._describe, "n_shingles long, digest binary, buckets array<long>")
+    summary = from_text(similarity.summaries, SUMMARY)
     size, row = F.octet_length("text").alias("bytes"), F.monotonically_increasing_id().alias("row")
     rows = docs.select("doc_id", *document_key(), size, summary.alias("summary"))
     rows = stage(rows.select("doc_id", *KEY, "bytes", "summary.*", row))
-    first = F.min(F.struct(*KEY, F.col("row").alias("node"), "doc_id", "bytes", "buckets"))
+    node = F.col("row").alias("node")
+    first = F.min(F.struct(*KEY, node, "doc_id", "bytes", "n_shingles", "buckets"))
     nodes = rows.filter(F.col("n_shingles") > 0).groupBy("digest").agg(first.alias("first"))
     nodes = stage(nodes.select("digest", "first.*"))
 

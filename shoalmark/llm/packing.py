@@ -1,7 +1,7 @@
 """Packing pieces into as few sequences as possible, from one plan for the whole corpus.
 
-Only the histogram of lengths reaches the driver. The plan says where the n-th piece of each length
-goes, so the pieces need no more than to be numbered within their length.
+The plan is made from the histogram of lengths alone. It says where the n-th piece of each
+length goes, so the pieces need no more than to be numbered within their length.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from shoalmark.llm import jobs, jobs_sql, near_dedup, setsketch
-from shoalmark.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from shoalmark.llm.near_dedup import drop_near_duplicates, near_duplicates
+from shoalmark.llm.similarity import Similarity
 from shoalmark.llm.words import Ragged, mix
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -93,13 +94,31 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_under_it_are_not(spark
 
 def test_the_members_of_a_crowd_do_not_meet_each_other_again(spark):
     members = spark.range(1000).selectExpr(
-        "0 AS pivot", "id AS node", "if(id < 3, id, 3) AS label", "10 AS bytes"
+        "0 AS pivot", "id AS node", "if(id < 3, id, 3) AS label", "10 AS bytes", "5 AS n_shingles"
     )
-    tiles = near_dedup._open_tiles(members, Similarity(block_size=10))
+    tiles = near_dedup._open_tiles(near_dedup._mark_strays(members), Similarity(block_size=10))
     assert tiles.filter("label = 3").count() == 997
     assert tiles.groupBy("low", "high").count().filter("count > 30").isEmpty()
 
 
+@pytest.mark.parametrize("crowd", ["near copies", "one template"])
+def test_a_crowd_costs_work_in_proportion_to_its_size(spark, monkeypatch, crowd):
+    texts = list(variants(600, 4, 4))
+    if crowd == "one template":
+        texts = [" ".join(words(120, "template") + words(40 + at % 2, at // 2)) for at in range(600)]
+    dealt, links_in = [], near_dedup._links_in
+
+    def counting(tiles, *arguments):
+        dealt.append(tiles.count())
+        return links_in(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links_in", counting)
+    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_size=32))
+    assert by_key(found, "doc_id") == compare_all_pairs(list(enumerate(texts)), 85)
+    within_blocks, across_blocks = dealt
+    assert across_blocks <= within_blocks / 10
+
+
 def test_odd_rows_and_columns(spark):
     rows = [*ODD_ROWS, (950, VERY_LONG + " and more"), (None, VERY_LONG)]
     docs = with_clashing_columns(documents(spark, rows))
