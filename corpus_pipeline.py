@@ -16,8 +16,9 @@ from shoalmark.llm.decontamination import find_contamination
 from shoalmark.llm.documents import unwrapped
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
 from shoalmark.llm.line_dedup import remove_repeated_lines
-from shoalmark.llm.near_dedup import Similarity, drop_near_duplicates
+from shoalmark.llm.near_dedup import drop_near_duplicates
 from shoalmark.llm.packing import pack_pieces
+from shoalmark.llm.similarity import Similarity
 from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, read
 from shoalmark.llm.tokens import token_pieces, with_checksums
 
