@@ -20,7 +20,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    goes when the application ends.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -30,7 +31,9 @@ def application_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoalmark-"))
+        temporary = tempfile.mkdtemp(prefix="shoalmark-")
+        context.setCheckpointDir(temporary)
+        files.remove_at_exit(spark, temporary)
     return context.getCheckpointDir()
 
 

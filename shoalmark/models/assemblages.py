@@ -1,6 +1,6 @@
 """Types of fish community, by k-means on the samples' profiles.
 
-The start is that of k-means|| (Bahmani et al., "Scalable k-means++", VLDB 2012). A few rounds draw
+The start is that of k-means|| (Bahmani et al., "Scalable k-means++", VLDB 2012). A few passes draw
 more centres than are wanted, each favouring the profiles far from those drawn before. All samples
 join their nearest centre, and these cells are merged by Ward's criterion.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoalmark.cluster.scratch import checkpoint, staged
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 
-_DRAWING_ROUNDS = 2
+_DRAWING_PASSES = 2
 _DRAWS_PER_CLUSTER = 2
 
 _MAX_PASSES = 100
@@ -56,7 +56,7 @@ def _draw_cells(profiles: Profiles, draws: int, seed: int) -> tuple[DataFrame, n
     """Each row's nearest among the drawn centres, as its ``cluster``, and the size of each cell."""
     measured = profiles.entries.select("row").distinct().withColumn("gap", F.lit(1.0))
     centres: set[int] = set()
-    for turn in range(_DRAWING_ROUNDS):
+    for turn in range(_DRAWING_PASSES):
         # In a race of exponential waiting times, a row wins in proportion to its rate.
         uniform = f"(shiftrightunsigned(xxhash64(row, {seed}, {turn}, {{at}}), 11) + 1) / {2**53}"
         winners = array_of(f"min_by(row, -ln({uniform}) / gap)", draws)

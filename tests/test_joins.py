@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.operators import joins, scores
+from shoalmark.operators.numbering import maxn_matrix
+from shoalmark.operators.reconcile import counts_with_totals, reconcile_counts
 from shoalmark.operators.samples import attach_sample_keys, weigh_facts
+from shoalmark.survey import TAXON
 from tests.builders import count, frame, length, sample
 from tests.support import plan_of, settings
 
@@ -70,23 +73,37 @@ def test_scores_weigh_copies_instead_of_pairing_them(spark, include_unmatched):
     assert gaps.shortfall_pct == pytest.approx(copies / (copies + 1) * 100)
 
 
-def test_spark_can_split_a_hot_sample_when_facts_meet_their_metadata(spark):
-    def url(number):
-        return F.concat(F.lit("u"), number).alias("sample_url")
+@pytest.mark.parametrize("forced", ["true", "false"])
+@pytest.mark.parametrize(
+    ("operator", "hot_joins"),
+    [
+        (lambda metadata, counts, _: weigh_facts(counts, metadata), 1),
+        (lambda metadata, counts, _: maxn_matrix(metadata, counts).entries, 2),
+        (reconcile_counts, 2),
+        (counts_with_totals, 1),
+    ],
+    ids=["weigh_facts", "maxn_matrix", "reconcile_counts", "counts_with_totals"],
+)
+def test_spark_can_split_a_hot_sample_and_taxon(spark, operator, hot_joins, forced):
+    def name(number):
+        return F.concat(F.lit("u"), number)
 
     row = F.col("id")
+    skewed = name(F.when(row % 3 == 0, 0).otherwise(row % 5000))
     facts = spark.range(90_000, numPartitions=12).select(
-        url(F.when(row % 3 == 0, 0).otherwise(row % 5000)), F.md5(row.cast("string")).alias("note")
+        *(skewed.alias(key) for key in ("sample_url", *TAXON)), F.crc32(name(row)).alias("count")
     )
-    described = ("campaignid", "sample", "successful_count", "successful_length")
-    metadata = spark.range(5000).select(url(row), *(F.lit("x").alias(name) for name in described))
+    lengths = facts.withColumnRenamed("count", "number").withColumn("length_mm", F.lit(1.0))
+    described = ("sample_url", "campaignid", "sample", "successful_count", "successful_length")
+    metadata = spark.range(5000).select(*(name(row).alias(column) for column in described))
     as_if_large = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": forced,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, as_if_large):
-        weighed = weigh_facts(facts, metadata)
-        assert len(weighed.collect()) == 90_000
-        assert "skew=true" in plan_of(weighed)
+        result = operator(metadata, facts, lengths)
+        assert result.toArrow().num_rows >= 5000
+        assert plan_of(result).count("skew=true") >= hot_joins
