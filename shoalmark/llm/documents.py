@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,9 +56,12 @@ def from_text(
 ) -> Column:
     """A column that ``compute`` derives from whole texts, which it gets in bounded portions."""
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        sizes = utf8_bytes(texts).sizes + _OVERHEAD_PER_TEXT
-        return pa.concat_arrays([compute(texts[part]) for part in portions(sizes, portion_bytes)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sizes = utf8_bytes(texts).sizes + _OVERHEAD_PER_TEXT
+            for part in portions(sizes, portion_bytes):
+                yield compute(texts[part])
+            pa.default_memory_pool().release_unused()
 
     text = text_or_empty() if text is None else text
     return F.arrow_udf(in_portions, result_type)(F.make_valid_utf8(text))

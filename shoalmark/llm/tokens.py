@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoalmark.llm.documents import from_text
-from shoalmark.llm.words import Ragged, ranges, utf8_bytes
+from shoalmark.llm.words import Ragged, hash_spans, ranges, utf8_bytes
 
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 2 << 20
 
 # The bytes with which no white space character begins in UTF-8.
 _IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -74,6 +74,45 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return _strings(data, bounds), np.searchsorted(bounds, offsets)
 
 
+class _WordMemory:
+    """The ids of words met before, in buffers of a fixed size.
+
+    A word's hash names the slot that points to it. The word there is compared in full, so a
+    collision costs no more than encoding a word again. Entry 0 is empty and equals no word.
+    """
+
+    def __init__(self, size: int):
+        self.slots = np.zeros(4 * size, np.int32)
+        self.words = Ragged(np.zeros(12 * size, np.uint8), np.zeros(size + 1, np.int64))
+        self.ids = Ragged(np.zeros(5 * size, np.uint32), np.zeros(size + 1, np.int64))
+        self.count = 1
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(words)
+        return hash_spans(data, offsets[:-1], offsets[1:]) % len(self.slots)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The entry of each word, or 0."""
+        entries = self.slots[self._slots_of(words)]
+        stored = _strings(self.words.values, self.words.offsets[: self.count + 1])
+        return entries * np.asarray(pc.equal(stored.take(entries), words))
+
+    def add(self, words: pa.Array, ids: Ragged) -> None:
+        """Remember the words or, if they do not fit, make room for later ones."""
+        count = self.count + len(words)
+        for store, rows in ((self.words, utf8_bytes(words)), (self.ids, ids)):
+            bounds = store.offsets[self.count] + rows.offsets
+            if count >= len(store.offsets) or bounds[-1] > len(store.values):
+                # Common words are met early, so the latest ones go.
+                self.count -= self.count // 8
+                self.slots[self.slots >= self.count] = 0
+                return
+            store.values[bounds[0] : bounds[-1]] = rows.values
+            store.offsets[self.count : count + 1] = bounds
+        self.slots[self._slots_of(words)] = np.arange(self.count, count)
+        self.count = count
+
+
 class _Encoder:
     """Encodes each different word once and looks up the rest, which is several times faster.
 
@@ -83,13 +122,15 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = vocabulary.load()
-        self.words = pa.array([], pa.large_string())
-        self.ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self.memory = _WordMemory(_REMEMBERED_WORDS)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a {token} b" for token in added)])
         apart, whole = self._one_by_one(_cut_into_words(probe)[0]), self._one_by_one(probe)
-        separable = np.array_equal(apart.values, whole.values)
-        self.encode = self._by_word if separable else self._one_by_one
+        self.is_separable = np.array_equal(apart.values, whole.values)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text."""
+        return self._by_word(texts) if self.is_separable else self._one_by_one(texts)
 
     def _one_by_one(self, texts: pa.Array) -> Ragged:
         encodings = (self.tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
@@ -115,18 +156,16 @@ class _Encoder:
 
     def _by_word(self, texts: pa.Array) -> Ragged:
         words, firsts = _cut_into_words(texts)
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new, stored = self._in_runs(coded.dictionary[known:]), self.ids.offsets[known]
-        self.ids = Ragged(
-            np.concatenate([self.ids.values[:stored], new.values]),
-            np.concatenate([self.ids.offsets[:known], stored + new.offsets]),
-        )
-        self.words = coded.dictionary
-        if len(self.words) > _REMEMBERED_WORDS:
-            # Common words are met early, so a full memory keeps its older part.
-            self.words = self.words[: _REMEMBERED_WORDS * 3 // 4]
-        per_word = self.ids.take(coded.indices[known:].to_numpy())
+        coded = words.dictionary_encode()
+        entries = self.memory.find(coded.dictionary)
+        is_new = entries == 0
+        new_words = coded.dictionary.filter(is_new)
+        known, new = self.memory.ids.take(entries), self._in_runs(new_words)
+        self.memory.add(new_words, new)
+        sizes = np.append(known.sizes, new.sizes)
+        both = Ragged.of_sizes(np.append(known.values, new.values), sizes)
+        rows = np.where(is_new, len(entries) + np.cumsum(is_new) - 1, np.arange(len(entries)))
+        per_word = both.take(rows[coded.indices.to_numpy()])
         return Ragged(per_word.values, per_word.offsets[firsts])
 
 

@@ -43,7 +43,7 @@ def assert_encodes_like_the_tokenizer(encoder, texts):
 def test_remembered_words_give_the_tokenizers_own_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 200)
     encoder = tokens._Encoder(vocabulary())
-    assert encoder.encode == encoder._by_word
+    assert encoder.is_separable
 
     @settings(database=None, deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
@@ -58,6 +58,7 @@ def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     tokenizer = vocabulary.load()
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = tokens._Encoder(replace(vocabulary, definition=tokenizer.to_str()))
+    assert not encoder.is_separable
     assert_encodes_like_the_tokenizer(encoder, ["One, two. Three", ""])
 
 
