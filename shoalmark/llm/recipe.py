@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.llm.tokens import Vocabulary
+from shoalmark.llm.tokens import Vocabulary, read_definition
 from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule
 
 SEQUENCE_TOKENS = 4096
@@ -45,10 +45,11 @@ def graded_ratings(labels: DataFrame) -> DataFrame:
 
 def byte_vocabulary(folder: str | None = None) -> Vocabulary:
     """A byte-level vocabulary, from whose 16-bit ids any text can be restored exactly."""
-    options = {"end_id": 50256, "id_type": "<u2", "plain_text": True}
-    return Vocabulary.from_file("byte_bpe_50k.json", folder, **options)
+    definition = read_definition("byte_bpe_50k.json", folder)
+    ranks = read_definition("byte_bpe_50k.tiktoken", folder)
+    return Vocabulary(definition, end_id=50256, id_type="<u2", plain_text=True, ranks=ranks)
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """A lower-case vocabulary that drops white space, with 32-bit ids."""
-    return Vocabulary.from_file("word_bpe_49k.json", folder, end_id=1)
+    return Vocabulary(read_definition("word_bpe_49k.json", folder), end_id=1)

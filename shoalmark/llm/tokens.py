@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from dataclasses import dataclass
+from itertools import chain
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +28,9 @@ _PORTION_BYTES = 2 << 20
 _IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# How the usual byte-level vocabularies split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # A tokenizer is trusted to treat words separately if it does so in this text.
 _PROBE = "It's the U.S., of course.\n\n  Él  a\tété là ; e.g., 3.14,  so... 世界 . ,x the end. "
 
@@ -34,18 +40,14 @@ class Vocabulary:
     """A ``tokenizers`` definition, the id that ends a document, and the type of stored ids.
 
     With ``plain_text``, the name of a special token is ordinary text where a document has it.
+    Such a vocabulary, if byte-level, may also give its ``tiktoken`` ``ranks``, which encode faster.
     """
 
     definition: str
     end_id: int
     id_type: str = "<u4"
     plain_text: bool = False
-
-    @classmethod
-    def from_file(cls, name: str, folder: str | None = None, **options) -> Vocabulary:
-        """Read a definition from ``folder``, by default the one that TOKENIZER_DIR names."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), **options)
+    ranks: str | None = None
 
     def load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -56,6 +58,27 @@ class Vocabulary:
         return tokenizer
 
 
+def read_definition(name: str, folder: str | None = None) -> str:
+    """A vocabulary file from ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+class _RankedBytes:
+    """A byte-level vocabulary in ``tiktoken``, whose tokens spell out the text that they encode."""
+
+    def __init__(self, ranks: str):
+        ids = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
+        self.sizes = np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
+        self.encoding = tiktoken.Encoding(
+            "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ids, special_tokens={}
+        )
+
+    def encode(self, runs: list[str], byte_offsets: np.ndarray) -> Ragged:
+        """The ids of consecutive runs of text, cut into rows at the offsets."""
+        ids = np.fromiter(chain.from_iterable(map(self.encoding.encode_ordinary, runs)), np.uint32)
+        return Ragged(ids, np.searchsorted(np.cumsum(self.sizes[ids]), byte_offsets, "right"))
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
@@ -122,6 +145,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = vocabulary.load()
+        self.ranked = vocabulary.ranks and vocabulary.plain_text and _RankedBytes(vocabulary.ranks)
         self.memory = _WordMemory(_REMEMBERED_WORDS)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a {token} b" for token in added)])
@@ -144,9 +168,12 @@ class _Encoder:
         follows &= _IS_VISIBLE[data.take(offsets[:-1] + 1, mode="clip")]
         follows[::_WORDS_PER_CALL] = False
         leaders = np.flatnonzero(np.append(~follows, True))
+        runs = _strings(data, offsets[leaders]).to_pylist()
+        if self.ranked:
+            return self.ranked.encode(runs, offsets)
         characters = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy()))
         ids, starts, counts = [], [], []
-        for run in _strings(data, offsets[leaders]).to_pylist():
+        for run in runs:
             encoding = self.tokenizer.encode(run, add_special_tokens=False)
             ids += encoding.ids
             starts += map(itemgetter(0), encoding.offsets)

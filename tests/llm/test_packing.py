@@ -25,7 +25,6 @@ from tests.llm.corpus import (
     ODD_ROWS,
     assert_other_columns_survive,
     documents,
-    prose,
     stored,
     with_clashing_columns,
     write_corpus,
@@ -57,7 +56,7 @@ def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     vocabulary = recipe.byte_vocabulary()
     tokenizer = vocabulary.load()
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    encoder = tokens._Encoder(replace(vocabulary, definition=tokenizer.to_str()))
+    encoder = tokens._Encoder(replace(vocabulary, definition=tokenizer.to_str(), ranks=None))
     assert not encoder.is_separable
     assert_encodes_like_the_tokenizer(encoder, ["One, two. Three", ""])
 
