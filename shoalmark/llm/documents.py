@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.llm.fitting import SparseRows
@@ -14,6 +14,7 @@ from shoalmark.llm.words import portions, utf8_bytes
 KEY = ("id_order", "text_hash")
 
 _AFTER_EVERY_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Even an empty text takes some working memory, as much as a text of this many bytes.
 _OVERHEAD_PER_TEXT = 1024
@@ -54,7 +55,14 @@ def from_text(
     text: Column | None = None,
     portion_bytes: int = 1 << 20,
 ) -> Column:
-    """A column that ``compute`` derives from whole texts, which it gets in bounded portions."""
+    """A column that ``compute`` derives from whole texts, which it gets in bounded portions.
+
+    A batch of texts is held several times outside the JVM's heap, so a session that has not chosen
+    the size of Arrow batches is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "8m")
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
