@@ -9,6 +9,7 @@ of edges is first solved where it lies, so edges that are stored near each other
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -23,6 +24,7 @@ from shoalmark.operators.joins import join_on
 
 # Half a million edges, at Arrow's default batch size.
 _BATCHES_PER_CHUNK = 50
+_EDGES_PER_CHUNK = 500_000
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -71,8 +73,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     edges = checkpoint(edges.distinct())
-    while not passes or not edges.isEmpty():
-        passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
+    while (remaining := edges.count()) or not passes:
+        # Full chunks settle more in a pass than the thin partitions that contraction leaves.
+        chunks = edges.coalesce(max(1, math.ceil(remaining / _EDGES_PER_CHUNK)))
+        passes.append(checkpoint(_choose_leaders(chunks, seed=len(passes))))
         edges = checkpoint(_contract(edges, passes[-1]))
 
     labels = passes.pop()

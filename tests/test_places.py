@@ -108,7 +108,9 @@ def test_a_long_chain_is_one_site_up_to_its_gap(spark):
     assert_sites(spark, [(0.0, east) for east in np.random.default_rng(5).permutation(longitudes)])
 
 
-def test_components_of_a_star_a_ring_and_a_loop_scattered_over_tasks(spark):
+@pytest.mark.parametrize("chunk", [20, 500_000])
+def test_components_of_a_star_a_ring_and_a_loop_scattered_over_tasks(spark, monkeypatch, chunk):
+    monkeypatch.setattr("shoalmark.operators.components._EDGES_PER_CHUNK", chunk)
     star = [(0, leaf) for leaf in range(1, 200)]
     ring = [(1000 + at, 1000 + (at + 1) % 500) for at in range(500)]
     edges = spark.createDataFrame([*star, *ring, (5000, 5000)], "a long, b long")
