@@ -14,6 +14,8 @@ Only links that join two groups are ever written.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,19 +133,24 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    nothing = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    if members.isEmpty():
+        return nothing
+    for narrow in (_mark_strays, partial(_without_hopeless_strays, similarity=similarity)):
+        members = narrow(members)
+        if members.filter("is_stray").isEmpty():
+            return nothing
+    return _links_in(_open_tiles(members, similarity), ["pivot", "low", "high"], similarity)
+
+
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = _candidates(docs, nodes, similarity)
     blocks = members.withColumns({"block": _block_among("blocks"), "label": F.col("node")})
     links = _links_in(blocks, ["pivot", "block"], similarity)
     components = stage(connected_components(links))
-    crowded = members.filter(F.col("blocks") > 1)
-    if crowded.isEmpty():
-        return components
-    crowded = _mark_strays(_labelled(crowded, components))
-    if crowded.filter("is_stray").isEmpty():
-        return components
-    tiles = _open_tiles(_without_hopeless_strays(crowded, similarity), similarity)
-    further = _links_in(tiles, ["pivot", "low", "high"], similarity)
+    crowded = _labelled(members.filter(F.col("blocks") > 1), components)
+    further = _links_across_blocks(crowded, similarity)
     return components if further.isEmpty() else stage(connected_components(links.union(further)))
 
 

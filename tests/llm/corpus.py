@@ -19,7 +19,8 @@ SYLLABLES = {
 # Names that the operators use for results or along the way.
 CLASHING = (
     "row id_order text_hash spans lines remaining origin rank digest content lead piece pieces "
-    "kept run node label bytes score margin found matches draw number copies order shard ids summary"
+    "kept run node label bytes score margin found matches draw number copies order shard ids "
+    "summary"
 ).split()
 
 

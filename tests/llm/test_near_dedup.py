@@ -105,7 +105,8 @@ def test_the_members_of_a_crowd_do_not_meet_each_other_again(spark):
 def test_a_crowd_costs_work_in_proportion_to_its_size(spark, monkeypatch, crowd):
     texts = list(variants(600, 4, 4))
     if crowd == "one template":
-        texts = [" ".join(words(120, "template") + words(40 + at % 2, at // 2)) for at in range(600)]
+        template = words(120, "template")
+        texts = [" ".join(template + words(40 + at % 2, at // 2)) for at in range(600)]
     dealt, links_in = [], near_dedup._links_in
 
     def counting(tiles, *arguments):
@@ -115,8 +116,8 @@ def test_a_crowd_costs_work_in_proportion_to_its_size(spark, monkeypatch, crowd)
     monkeypatch.setattr(near_dedup, "_links_in", counting)
     found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_size=32))
     assert by_key(found, "doc_id") == compare_all_pairs(list(enumerate(texts)), 85)
-    within_blocks, across_blocks = dealt
-    assert across_blocks <= within_blocks / 10
+    within_blocks, *across_blocks = dealt
+    assert sum(across_blocks) <= within_blocks / 10
 
 
 def test_odd_rows_and_columns(spark):
