@@ -39,7 +39,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every three lines that occurred earlier, and drop a document if that leaves it blank."""
-    cleaned = remove_repeated_lines(_shielded(docs))
+    # The rows are about to be shuffled, and their texts need not travel twice.
+    lean = _shielded(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = remove_repeated_lines(lean)
     untouched = F.col("removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     remaining = cleaned.filter(untouched | F.col("text").rlike(r"\S"))
