@@ -14,6 +14,7 @@ from shoalmark.llm.words import portions, utf8_bytes
 KEY = ("id_order", "text_hash")
 
 _AFTER_EVERY_ID = 2**63 - 1
+_SPARE_DRAWS = 100
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Even an empty text takes some working memory, as much as a text of this many bytes.
@@ -76,8 +77,14 @@ def from_text(
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` different rows, drawn by their hash, so the same ones on every run."""
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size)
+    """At most ``size`` different rows: those of least hash, so the same ones on every run.
+
+    Rows whose hash is far too great to be among them are dropped where they are read.
+    """
+    draw = F.xxhash64(*rows.columns)
+    (different,) = rows.agg(F.approx_count_distinct(draw)).first()
+    share = (2 * size + _SPARE_DRAWS) / max(different, 1)
+    return rows.filter(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(size)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:

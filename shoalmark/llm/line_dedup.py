@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.hashing import FINGERPRINT, fingerprint
 from shoalmark.llm.documents import KEY, document_key, unwrapped, wrapped
+from shoalmark.operators.joins import join_on
 
 _PADDING = " \t\r\x0b\x0c"
 _SPANS = "array<struct<first_line:int,last_line:int>>"
@@ -99,8 +100,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     )
     text, spans, lines = F.col("row.text"), F.col("spans"), F.col("lines")
     rows = (
-        wrapped(docs)
-        .join(cuts, list(KEY), "left")
+        join_on(wrapped(docs), cuts, KEY, "left")
         .withColumn("lines", F.when(spans.isNotNull(), F.split(text, "\n")))
         .withColumn("remaining", _outside(lines, spans))
     )

@@ -175,7 +175,7 @@ def train_toxicity(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     examples = stage(labelled_texts(docs, labels, "toxic", max_examples))
     vocabulary = _telling_terms(examples, max_terms)
-    swaps = bounded_sample(counterfactuals(examples, identity_terms), max_examples)
+    swaps = bounded_sample(stage(counterfactuals(examples, identity_terms)), max_examples)
     pairs = swaps.withColumns({name: _features(vocabulary, F.col(name)) for name in swaps.columns})
     features, toxic = collect_examples(examples, _features(vocabulary))
     fitted = _fit(features, toxic, pairs.toArrow(), len(vocabulary), sparsity, fairness)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.llm import jobs, recipe
-from shoalmark.llm.documents import labelled_texts
+from shoalmark.llm.documents import bounded_sample, labelled_texts
 from shoalmark.llm.quality import grade_quality, train_quality
 from shoalmark.llm.tables import DOCUMENTS, LABELS, read
 from tests.llm.corpus import (
@@ -78,6 +78,12 @@ def test_the_sample_is_bounded_even_if_ids_repeat(spark):
     assert labelled_texts(docs, ratings, "grade", 7).count() == 7
 
 
+def test_the_sample_holds_the_rows_of_least_hash_beside_a_crowd_of_copies(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, id, -1) AS value")
+    expected = rows.distinct().orderBy(F.xxhash64("value")).limit(50)
+    assert bounded_sample(rows, 50).collect() == expected.collect()
+
+
 def test_too_many_grades_are_refused(spark):
     docs = documents(spark, [(at, f"text {at}") for at in range(5)])
     with pytest.raises(ValueError, match="more than 4 grades"):
