@@ -71,14 +71,36 @@ def _longest_in_stock(stock: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(stock > 0, np.arange(len(stock)), 0))
 
 
+def fullest_filling(room: int, stock: np.ndarray) -> np.ndarray:
+    """How many of each length in stock leave the least of ``room``, sparing the shortest pieces.
+
+    This is a subset sum, in which bit ``n`` of an integer says that ``n`` can be reached.
+    """
+    reachable, within_room, steps = 1, (2 << room) - 1, []
+    for length in np.flatnonzero(stock[: room + 1])[::-1].tolist():
+        for copies in _doublings(min(int(stock[length]), room // length)):
+            steps.append((length, copies, reachable))
+            reachable |= (reachable << copies * length) & within_room
+        if reachable >> room:
+            break
+    taken, filled = np.zeros_like(stock), reachable.bit_length() - 1
+    for length, copies, reachable_before in reversed(steps):
+        if not (reachable_before >> filled) & 1:
+            taken[length] += copies
+            filled -= copies * length
+    return taken
+
+
 def _realise(first: int, planned: list[int], stock: np.ndarray, leeway: int) -> np.ndarray:
     """How many of each true length to take for ``first`` and the ``planned`` sizes after it.
 
     Lengths differ a little from the size of their class. The last two are chosen together to make
-    up for that, and whatever room remains is filled by best fit.
+    up for that, and whatever room remains is filled by best fit. If that leaves more room than was
+    planned, as it does once few lengths are in stock, the pieces after the first are chosen anew.
     """
-    left, room = stock.copy(), len(stock) - 1 - first
-    left[first] -= 1
+    others, space = stock.copy(), len(stock) - 1 - first
+    others[first] -= 1
+    left, room, planned_room = others.copy(), space, max(0, space - sum(planned))
     while len(fitting := np.flatnonzero(left[: room + 1])):
         length, copies = fitting[-1], 1
         if len(planned) >= 2:
@@ -90,6 +112,11 @@ def _realise(first: int, planned: list[int], stock: np.ndarray, leeway: int) ->
             copies = min(left[length], room // length)
         left[length] -= copies
         room, planned = room - copies * length, planned[1:]
+    if room > planned_room:
+        tighter, pieces = fullest_filling(space, others), (others - left).sum()
+        # Any more pieces would be short ones, which other configurations count on.
+        if tighter @ np.arange(len(stock)) > space - room and tighter.sum() <= pieces:
+            left = others - tighter
     return stock - left
 
 
@@ -114,7 +141,7 @@ def plan_sequences(histogram: np.ndarray) -> Counter:
             longest = classes[np.flatnonzero(counts)[-1]]
             planned = np.repeat(sizes, counts)[-2::-1].tolist()
             while repeats and stock[longest].any():
-                first = longest[stock[longest] > 0][-1]
+                first = int(longest[stock[longest] > 0][-1])
                 taken = _realise(first, planned, stock, max(1, capacity // _CLASSES))
                 used = np.flatnonzero(taken)[::-1]
                 times = min(repeats, (stock[used] // taken[used]).min())

@@ -17,7 +17,12 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shoalmark.llm import jobs, recipe, tokens
-from shoalmark.llm.configurations import dearest_configuration, fractional_cover, plan_sequences
+from shoalmark.llm.configurations import (
+    dearest_configuration,
+    fractional_cover,
+    fullest_filling,
+    plan_sequences,
+)
 from shoalmark.llm.packing import pack_pieces
 from shoalmark.llm.token_shards import as_matrix, best_fit_decreasing, packed_sequences
 from shoalmark.llm.tokens import token_pieces
@@ -92,6 +97,23 @@ def test_the_knapsack_finds_the_dearest_configuration():
         assert chosen @ prices == pytest.approx((options[options @ sizes <= 40] @ prices).max())
 
 
+def test_the_subset_sum_leaves_the_least_room():
+    random = np.random.default_rng(1)
+    for room in range(41):
+        lengths, stock = random.choice(np.arange(1, 41), 4, replace=False), np.zeros(41, np.int64)
+        stock[lengths] = random.integers(0, 6, 4)
+        sums = np.array(list(product(*(range(count + 1) for count in stock[lengths])))) @ lengths
+        taken = fullest_filling(room, stock)
+        assert (taken <= stock).all()
+        assert taken @ np.arange(41) == sums[sums <= room].max()
+
+
+def test_rounding_loses_nothing_to_best_fit_decreasing_on_a_long_tail():
+    lengths = np.random.default_rng(0).lognormal(7, 1.2, 50_000).astype(int) % 4096 + 1
+    plan = plan_sequences(np.bincount(lengths, minlength=4097))
+    assert plan.total() <= len(rooms_left_by_best_fit(lengths.tolist(), 4096))
+
+
 def test_the_program_is_solved_where_best_fit_decreasing_is_at_its_worst():
     sizes, demands = np.array([1004, 1034, 1044, 2058]), np.array([12, 6, 6, 6]) * 10**9
     usage = fractional_cover(sizes, demands, 4096)
