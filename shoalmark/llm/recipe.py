@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.llm.tokens import Vocabulary, read_definition
-from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule
+from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
 
 SEQUENCE_TOKENS = 4096
 
@@ -43,6 +43,12 @@ def graded_ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def page_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict by the site rules, and else by a model of the ``labelled`` addresses."""
+    judged = judge_urls(pages, train_url_model(labelled), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def byte_vocabulary(folder: str | None = None) -> Vocabulary:
     """A byte-level vocabulary, from whose 16-bit ids any text can be restored exactly."""
     definition = read_definition("byte_bpe_50k.json", folder)
