@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.cluster import scratch
-from shoalmark.llm import recipe, url_filter
+from shoalmark.llm import recipe
 from shoalmark.llm.decontamination import find_contamination
 from shoalmark.llm.exact_dedup import exact_duplicates
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
@@ -15,11 +15,11 @@ from shoalmark.llm.near_dedup import near_duplicates
 from shoalmark.llm.packing import pack_pieces
 from shoalmark.llm.quality import grade_quality, train_quality
 from shoalmark.llm.similarity import Similarity
-from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, read
+from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, URL_LABELS, read
 from shoalmark.llm.token_shards import packed_sequences, write_token_shards
 from shoalmark.llm.tokens import token_pieces, with_checksums
 from shoalmark.llm.toxicity import score_toxicity, train_toxicity
-from shoalmark.sources.tables import table_path
+from shoalmark.sources.tables import read_table, table_path
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, width: int = 3) -> DataFrame:
@@ -116,13 +116,8 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block every page by its address: by the site rules, and else by a learned model.
 
-    The model learns from the Parquet table of ``url`` and ``blocked`` at ``labelled_urls``. Without
-    one, it learns from a sample of the pages, labelled by the words in their host names.
+    The model learns from a table of ``url`` and ``blocked``: the folder's ``url_labels``, unless
+    ``labelled_urls`` is the path of another.
     """
-    pages = read(spark, data_dir, PAGES)
-    if labelled_urls is None:
-        labelled = url_filter.label_by_host_words(pages)
-    else:
-        labelled = spark.read.parquet(labelled_urls)
-    judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), recipe.SITE_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    path = labelled_urls or table_path(data_dir, URL_LABELS.name)
+    return recipe.page_verdicts(read(spark, data_dir, PAGES), read_table(spark, path, URL_LABELS))

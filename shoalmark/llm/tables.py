@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from shoalmark.sources.schemas import Table, declare
 from shoalmark.sources.tables import read_table, table_path
@@ -14,6 +14,7 @@ DOCUMENTS = declare("documents", doc_id=_ID, text=_TEXT, lang=_TEXT, source=_TEX
 LABELS = declare("labels", doc_id=_ID, quality=IntegerType(), toxic=IntegerType())
 BENCHMARK = declare("benchmark", item_id=_ID, text=_TEXT)
 PAGES = declare("pages", page_id=_ID, url=_TEXT)
+URL_LABELS = declare("url_labels", url=_TEXT, blocked=BooleanType())
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -22,14 +22,6 @@ from shoalmark.llm.documents import bounded_sample
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in a host name that mark gambling, pill selling, adult content, advertising or spam.
-UNWANTED_WORDS = (
-    *("casino", "poker", "bet", "bets", "betting", "slots", "lottery"),
-    *("pills", "viagra", "cialis"),
-    *("adult", "porn", "xxx", "escort"),
-    *("ads", "adserver", "tracker", "spam"),
-)
-
 _NGRAM_WIDTHS = (3, 4, 5)
 
 
@@ -72,16 +64,6 @@ def _ngrams() -> Column:
     return F.concat(*(of(part, width) for part in ("host", "path") for width in _NGRAM_WIDTHS))
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """A first labelled table, for want of a reviewed one: each ``url``, and whether ``blocked``.
-
-    An address is blocked if one of the words stands alone in its host name. A model that is
-    trained on this also catches the words where they are joined to others or misspelt.
-    """
-    named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
-    return split_urls(pages).select("url", named.alias("blocked"))
-
-
 def train_url_model(
     labelled: DataFrame, features: int = 1 << 14, ridge: float = 1e-4, max_examples: int = 20_000
 ) -> UrlModel:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, URL_LABELS
 
 SYLLABLES = {
     "aa": "ka lo mi ra tu ne so ba ki ma".split(),
@@ -70,9 +70,9 @@ def assert_other_columns_survive(row, *results):
 
 
 def write_corpus(folder, **tables):
-    """Write the four tables from rows in declared column order; those not given are empty."""
+    """Write the five tables from rows in declared column order; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES):
+    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES, URL_LABELS):
         rows = [dict(zip(table.schema.names, row)) for row in tables.get(table.name, [])]
         stored = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
         pq.write_table(stored, f"{folder}/{table.name}.parquet")

@@ -6,7 +6,7 @@ import corpus_pipeline
 from shoalmark import cli, llm
 from shoalmark.cluster.scratch import stage
 from shoalmark.llm import jobs
-from shoalmark.llm.tables import DOCUMENTS, read
+from shoalmark.llm.tables import DOCUMENTS, PAGES, read
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_other_columns_survive,
@@ -87,9 +87,15 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("name", ["deduplicated_lines", "exact_duplicate_groups", "url_verdicts"])
-def test_some_jobs_never_leave_the_jvm(spark, small_dir, name):
+def test_some_jobs_never_leave_the_jvm(spark, small_dir, tmp_path, name):
+    options = {}
+    if name == "url_verdicts":
+        options["labelled_urls"] = str(tmp_path / "labelled")
+        # These labels are made up for the test.
+        labelled = read(spark, small_dir, PAGES).selectExpr("url", "page_id % 2 = 0 AS blocked")
+        labelled.write.parquet(options["labelled_urls"])
     with executed_plans() as plans:
-        JOBS[name](spark, small_dir).collect()
+        JOBS[name](spark, small_dir, **options).collect()
     assert plans
     assert not any(step in plan for plan in plans for step in ("Python", "Arrow", "Pandas"))
 

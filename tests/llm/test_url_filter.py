@@ -6,15 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.llm import jobs
-from shoalmark.llm.url_filter import (
-    ALLOW,
-    BLOCK,
-    Rule,
-    UrlModel,
-    judge_urls,
-    label_by_host_words,
-    train_url_model,
-)
+from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
+from shoalmark.sources.tables import MissingColumnsError
 from tests.llm.corpus import (
     assert_other_columns_survive,
     with_clashing_columns,
@@ -78,15 +71,10 @@ def test_a_labelled_table_decides_where_no_rule_does(spark, tmp_path):
     assert [row.verdict for row in found] == [BLOCK, ALLOW, ALLOW]
 
 
-def test_only_whole_words_of_the_host_give_a_first_label(spark):
-    urls = ["http://best-CASINO7.example.org/", "http://alphabet.example.org/casino", None]
-    labelled = label_by_host_words(spark.createDataFrame(zip(urls), "url string"))
-    assert [row.blocked for row in labelled.collect()] == [True, False, False]
-
-
-def test_the_job_blocks_few_of_the_pages_that_no_rule_fits(spark, medium_dir):
-    found = jobs.url_verdicts(spark, medium_dir).filter("rule IS NULL").toPandas()
-    assert 0 < (found.verdict == BLOCK).mean() < 0.2
+def test_a_labelled_table_without_its_label_is_refused(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, pages=[(1, "http://a.org/")])
+    with pytest.raises(MissingColumnsError, match="blocked"):
+        jobs.url_verdicts(spark, data_dir, labelled_urls=f"{data_dir}/pages.parquet")
 
 
 @pytest.mark.parametrize(
