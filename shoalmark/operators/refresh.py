@@ -11,6 +11,12 @@ from shoalmark.operators.samples import distinct_samples
 from shoalmark.survey import Survey
 
 
+def catalogue_edition(catalogue: DataFrame) -> str:
+    """A digest that changes with the catalogue's rows, repeats included, but not their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    return str(catalogue.agg(F.sum(row_hash)).first()[0])
+
+
 def touched_campaigns(changed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The campaigns of the changed samples, by the metadata before and after the change.
 

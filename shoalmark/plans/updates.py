@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
@@ -16,7 +17,7 @@ from shoalmark.cluster.scratch import stage
 from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
 from shoalmark.operators.joins import stack, stack_labelled
-from shoalmark.operators.refresh import part_of_survey, touched_campaigns
+from shoalmark.operators.refresh import catalogue_edition, part_of_survey, touched_campaigns
 from shoalmark.operators.revisions import merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
@@ -69,7 +70,7 @@ def scorecard_refresh(
     The merged tables are kept beside the scorecard, and so is its evidence, per campaign. Only the
     evidence of campaigns that have changed since it was stored is gathered again. All scores are
     then derived anew from the evidence, which is small, because one campaign's length totals bear
-    on every campaign's ``count_vs_length``.
+    on every campaign's ``count_vs_length``. A changed species catalogue touches every campaign.
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
@@ -78,10 +79,11 @@ def scorecard_refresh(
     survey, catalogue = folder.survey, folder.catalogue
     # Evidence bears the version of the inputs that it reflects, so a stopped run is caught up with.
     reflected = max(0, stored.version())
+    is_first_run, edition = not stored.exists(), F.lit(catalogue_edition(catalogue))
 
     def save_starting_scorecard() -> None:
-        if not stored.exists():
-            rows = stored.put(evidence.of_survey(*survey, catalogue))
+        if is_first_run:
+            rows = stored.put(evidence.of_survey(*survey, catalogue).withColumn("edition", edition))
             save_table(scorecard_from_evidence(rows), output_dir, SCORECARD)
 
     def fresh_evidence() -> tuple[DataFrame, int]:
@@ -89,10 +91,14 @@ def scorecard_refresh(
         version = inputs.update(survey, changes)
         current, earlier = inputs.survey(), inputs.metadata.rows(as_of=reflected)
         changed = inputs.changed_samples(after=reflected)
-        campaigns = stage(touched_campaigns(changed, earlier, current.metadata))
+        touched = touched_campaigns(changed, earlier, current.metadata)
+        if not is_first_run:
+            outdated = stored.read().filter(F.col("edition") != edition)
+            touched = touched.union(outdated.select("campaignid")).distinct()
+        campaigns = stage(touched)
         gathered = evidence.of_survey(*part_of_survey(current, campaigns), catalogue)
         # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
-        return stack(gathered, campaigns), version
+        return stack(gathered, campaigns).withColumn("edition", edition), version
 
     _, fresh = concurrently(spark, [save_starting_scorecard, fresh_evidence])
     stored.put(*fresh)

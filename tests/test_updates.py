@@ -11,7 +11,16 @@ from shoalmark.plans import updates
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import COUNTS
 from shoalmark.sources.stores import FactStore
-from tests.builders import count, length, messy_survey, revision, sample, uploaded, write_folder
+from tests.builders import (
+    catalogued,
+    count,
+    length,
+    messy_survey,
+    revision,
+    sample,
+    uploaded,
+    write_folder,
+)
 from tests.support import JOBS, assert_matches_sql, assert_same_rows, run_sql, settings, sql_of
 
 
@@ -129,6 +138,23 @@ def test_a_refresh_catches_up_with_a_stopped_one_and_skips_old_news(spark, tmp_p
     assert pq.read_table(max((tmp_path / "scorecard_evidence").iterdir())).num_rows == 0
 
 
+def test_a_new_catalogue_reaches_the_campaigns_without_changes(spark, tmp_path):
+    survey = {
+        "metadata": [sample("u1"), sample("u2", campaignid="B")],
+        "counts": [count(url, name, 1) for url in ("u1", "u2") for name in "ab"],
+    }
+
+    def refresh(names, revisions):
+        tables = survey | {"catalogue": map(catalogued, names), "revisions": revisions}
+        data_dir = write_folder(tmp_path / names, **tables)
+        card = updates.scorecard_refresh(spark, data_dir, output_dir=str(tmp_path))
+        return dict(card.select("campaignid", "count_matches_schema").collect())
+
+    assert refresh("a", []) == {"A": 50, "B": 50}
+    assert refresh("ab", [revision("u1", 1, 1)]) == refresh("ba", []) == {"A": 100, "B": 100}
+    assert pq.read_table(max((tmp_path / "scorecard_evidence").iterdir())).num_rows == 0
+
+
 def test_a_late_revision_does_not_undo_a_withdrawal(spark, tmp_path):
     arrivals = [revision("u1", 1, 5, withdrawn=True), revision("u1", 9, 4), revision("u1", 2, 5)]
     seen = []
