@@ -77,13 +77,16 @@ def judge_survey(
     These are: 'orphan', without metadata; 'campaign_rejected', if the campaign's metadata or taxon
     names score under ``min_score``; 'metadata_failed'; for facts 'unsuccessful', 'unknown_taxon',
     'bad_value' (null or negative) and 'oversize'; 'repeat' for all but one record of a sample and
-    all but a greatest count of a sighting; and otherwise 'released'.
+    all but a greatest count of a sighting; and otherwise 'released'. A table that already has a
+    column ``verdict`` is refused, since its rows could not be kept unchanged.
     """
+    if any(name.lower() == "verdict" for rows in survey for name in rows.columns):
+        raise ValueError("An input table has a column called verdict; rename it before a release.")
     samples = stage(_judge_samples(survey, catalogue, min_score, standard))
 
     def by_sample(name: str, rows: DataFrame) -> DataFrame:
         verdicts = samples.select("sample_url", F.col(name).alias("verdict"))
-        judged = join_on(rows.drop("verdict"), verdicts, ["sample_url"], "left")
+        judged = join_on(rows, verdicts, ["sample_url"], "left")
         return judged.fillna({"verdict": "orphan"})
 
     metadata, counts, lengths = map(by_sample, Survey._fields, survey)

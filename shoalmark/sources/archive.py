@@ -6,7 +6,7 @@ import hashlib
 import re
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
 from shoalmark.operators.joins import stack, with_match, without_match
 from shoalmark.sources.schemas import Table
-from shoalmark.sources.tables import SURVEY_TABLES, read_saved, table_path
+from shoalmark.sources.tables import SURVEY_TABLES, empty_table, read_saved, table_path
 from shoalmark.survey import Survey
 
 _PARTITION = "synthesis"
@@ -23,6 +23,12 @@ _PARTITION = "synthesis"
 # case-sensitive text does not survive as a folder name. The id itself stays in the rows.
 _PLAIN_ID = "[a-z0-9-]{1,48}"
 
+# No id gives this folder name. The folder tells readers the columns of a table without rows.
+_COLUMNS_ONLY = "COLUMNS"
+
+# Readers of Parquet tables pass over the files whose names begin with an underscore.
+_EMPTIED = "_emptied"
+
 
 def _folder_name(synthesis_id: str) -> str:
     if re.fullmatch(_PLAIN_ID, synthesis_id):
@@ -37,7 +43,25 @@ def _folder_name_column() -> Column:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_saved(spark, path, schema).filter("synthesis_id IS NOT NULL").drop(_PARTITION)
+    return read_saved(spark, path, schema).drop(_PARTITION)
+
+
+def _replacing_folders(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the folders of the rows' syntheses, a large one in several tasks."""
+    return (
+        rows.withColumn(_PARTITION, _folder_name_column())
+        .hint("rebalance", _PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(_PARTITION)
+    )
+
+
+def _empty_folders(syntheses: DataFrame, path: str) -> None:
+    """Put a note of its id in place of the files of each of the syntheses that has stored rows."""
+    named = syntheses.withColumn(_PARTITION, _folder_name_column())
+    emptied = with_match(named, read_saved(named.sparkSession, path, named.schema), [_PARTITION])
+    _replacing_folders(emptied).option("mapreduce.output.basename", _EMPTIED).text(path)
 
 
 def synthesis_ids(survey: Survey) -> DataFrame:
@@ -48,25 +72,22 @@ def synthesis_ids(survey: Survey) -> DataFrame:
 def save_by_synthesis(rows: DataFrame, folder: str, name: str, replaced: DataFrame) -> DataFrame:
     """Make ``rows`` the only rows of the ``replaced`` syntheses, and read those back.
 
-    Each synthesis has a folder, and those of other syntheses stay as they are. An overwrite would
-    pass over a synthesis that has lost all its rows, so that one gets a blank row, which no reader
-    here returns. One job writes it all, and splits a large synthesis over several tasks.
+    Each synthesis has a folder, and those of other syntheses stay as they are. An overwrite passes
+    over a synthesis that has lost all its rows, so a second job empties all such folders at once.
+    Any reader of Parquet then finds exactly the stored rows, and the table's columns even if there
+    are none. If a run stops between the two jobs, the next one completes it.
     """
     spark, path = rows.sparkSession, table_path(folder, name)
     replaced = replaced.select("synthesis_id")
-    written = rows.withColumn(_PARTITION, _folder_name_column())
-    if files.exists(spark, path):
-        known = with_match(replaced, _read(spark, path, rows.schema), replaced.columns)
-        emptied = without_match(known, rows, replaced.columns)
-        written = stack(written, emptied.select(_folder_name_column().alias(_PARTITION)))
-    (
-        written.hint("rebalance", _PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_PARTITION)
-        .parquet(path)
-    )
-    return with_match(_read(spark, path, rows.schema), replaced, replaced.columns)
+    is_rerun = files.exists(spark, path)
+    _replacing_folders(rows).parquet(path)
+    if is_rerun:
+        _empty_folders(without_match(replaced, rows, replaced.columns), path)
+    stored = _read(spark, path, rows.schema)
+    if stored.isEmpty():
+        stored = empty_table(spark, rows.schema)
+        stored.write.mode("overwrite").parquet(files.child(path, f"{_PARTITION}={_COLUMNS_ONLY}"))
+    return with_match(stored, replaced, replaced.columns)
 
 
 class SynthesisArchive:

@@ -9,7 +9,7 @@ import pytest
 
 from shoalmark.cluster import files, scratch
 from shoalmark.operators import scores
-from shoalmark.plans import audits, scoring, syntheses
+from shoalmark.plans import audits, releases, scoring, syntheses
 from shoalmark.sources.archive import SynthesisArchive
 from shoalmark.sources.tables import MissingColumnsError, SurveyFolder, read_table
 from shoalmark.survey import Survey
@@ -148,16 +148,47 @@ def test_a_new_download_replaces_its_own_synthesis_entirely(spark, tmp_path, one
     assert urls(archive.load("never stored")) == [[], [], []]
 
 
-def test_any_number_of_syntheses_is_emptied_by_one_write_per_table(spark, tmp_path):
-    metadata = frame(spark, "metadata", [sample("u", synthesis_id=str(at)) for at in range(20)])
-    counts = frame(spark, "counts", [count("u", "a", 1, synthesis_id=str(at)) for at in range(20)])
-    archive, no_lengths = SynthesisArchive(spark, str(tmp_path)), frame(spark, "lengths", [])
-    archive.store(Survey(metadata, counts.union(counts).repartition(4), no_lengths))
-    assert len(archive.load().counts.inputFiles()) == 20
-    with executed_plans() as plans:
-        archive.store(Survey(metadata, counts.limit(0), no_lengths))
-    assert len(plans) == 3
-    assert [table.count() for table in archive.load()] == [20, 0, 0]
+def test_emptying_many_syntheses_takes_no_more_jobs_than_emptying_one(spark, tmp_path):
+    jobs = []
+    for number in (1, 20):
+        ids = list(map(str, range(number)))
+        metadata = frame(spark, "metadata", [sample("u", synthesis_id=at) for at in ids])
+        counts = frame(spark, "counts", [count("u", "a", 1, synthesis_id=at) for at in ids])
+        archive = SynthesisArchive(spark, str(tmp_path / str(number)))
+        no_lengths = frame(spark, "lengths", [])
+        archive.store(Survey(metadata, counts.union(counts).repartition(4), no_lengths))
+        assert len(archive.load().counts.inputFiles()) == number
+        with executed_plans() as plans:
+            archive.store(Survey(metadata, counts.limit(0), no_lengths))
+        jobs.append(len(plans))
+        for survey in (archive.load(), SurveyFolder(spark, archive.root).survey):
+            assert [table.count() for table in survey] == [number, 0, 0]
+    assert jobs[0] == jobs[1] <= 12
+
+
+def test_an_emptied_synthesis_leaves_no_row_for_any_reader(spark, tmp_path):
+    ids, archive_dir = ["21", "021", "Other / one", ""], str(tmp_path / "archive")
+    metadata = [sample(f"u{at}", synthesis_id=at) for at in ids]
+    counts = [count(f"u{at}", "a", 1, synthesis_id=at) for at in ids]
+    for run, kept in enumerate([counts, counts[:1], [], counts[1:]]):
+        data_dir = write_folder(tmp_path / f"in{run}", metadata=metadata, counts=kept)
+        assert_matches_sql(spark, "synthesis_archive_write", data_dir, output_dir=archive_dir)
+        expected = arrow_table("counts", kept)
+        assert_same_rows(SurveyFolder(spark, archive_dir).counts.drop("synthesis"), expected)
+        plainly_read = pq.read_table(f"{archive_dir}/survey_counts.parquet", partitioning=None)
+        assert_same_rows(plainly_read, expected)
+
+
+def test_a_store_that_stopped_before_emptying_is_completed(spark, tmp_path, monkeypatch):
+    archive = SynthesisArchive(spark, str(tmp_path))
+    archive.store(survey_of(spark, "21", "old"))
+    download = survey_of(spark, "21", "new", with_lengths=False)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop = Mock(side_effect=InterruptedError)
+        patch.setattr("shoalmark.sources.archive._empty_folders", stop)
+        archive.store(download)
+    archive.store(download)
+    assert urls(SurveyFolder(spark, str(tmp_path)).survey) == [["new"], ["new"], []]
 
 
 def test_only_the_delivered_syntheses_are_scored(spark, tmp_path):
@@ -207,3 +238,11 @@ def test_orphans_are_set_aside_unchanged(spark, tmp_path):
     data_dir = write_folder(tmp_path / "in", metadata=[sample("u1")], counts=counts)
     audits.orphan_facts(spark, data_dir, output_dir=str(tmp_path))
     assert_same_rows(pq.read_table(tmp_path / "orphan_counts.parquet"), arrow_table("counts", lost))
+
+
+def test_a_release_refuses_a_table_that_has_its_own_verdicts(spark, tmp_path):
+    data_dir = write_folder(tmp_path)
+    judged = arrow_table("counts", [count("u1", "a", 1)]).append_column("verdict", [["mine"]])
+    pq.write_table(judged, tmp_path / "survey_counts.parquet")
+    with pytest.raises(ValueError, match="column called verdict"):
+        releases.analysis_ready_release(spark, data_dir)
