@@ -1,10 +1,10 @@
-"""Locality-sensitive keys for edit distance, and the exact distance to verify a collision.
+"""Locality-sensitive keys for edit distance.
 
 The CGK embedding (Chakraborty, Goldenberg and Koucky, STOC 2016) walks along a string. At each
 step it writes down the current symbol, and moves on or stays by a coin that depends on the step
 and that symbol. An edit puts two walks out of step, but they drift back together and then stay so.
 Strings with few edits thus get embeddings that differ in few places, and a sample of a few places
-is a key that they often share. Here the symbols are hashed words, and 0 pads a string's end.
+is a key that they often share. Here the symbols are hashed words, and a 0 ends a string.
 """
 
 from __future__ import annotations
@@ -13,87 +13,114 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SAMPLED_PLACES = 4
+# A repetition samples two places, up to so many steps apart: as a rule, two different words.
+_WIDEST_GAP = 5
+_MOST_REPETITIONS = 96
+_REPETITIONS_PER_TRY = 8
 _TRIALS = 2000
-_REPETITIONS_PER_TRY = 64
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """Independent walks: for each step and repetition a coin, and a weight if it is sampled."""
+    """Independent walks, each with a coin for every step and the steps that it ``samples``."""
 
     coins: np.ndarray
-    weights: np.ndarray
+    samples: np.ndarray
 
     @classmethod
-    def draw(cls, width: int, repetitions: int, random: np.random.Generator) -> Embedding:
-        """Walks that cover ``width`` symbols on average, sampled once in each stretch of steps."""
-        shape = (2 * width, repetitions)
-        weights = np.zeros(shape, np.uint64)
-        for stretch in np.array_split(np.arange(2 * width), min(_SAMPLED_PLACES, 2 * width)):
-            sampled = random.choice(stretch, repetitions), np.arange(repetitions)
-            weights[sampled] = random.integers(2**64, size=repetitions, dtype=np.uint64) | 1
-        return cls(random.integers(2**32, size=shape, dtype=np.uint32) | 1, weights)
-
-    def keys(self, strings: np.ndarray) -> np.ndarray:
-        """A key for each repetition (down) and each row of ``strings`` (across)."""
-        count, width = strings.shape
-        symbols = np.pad(strings, [(0, 0), (0, 1)]).ravel()
-        positions = np.tile(np.arange(count) * (width + 1), (self.coins.shape[1], 1))
-        keys = np.zeros(positions.shape, np.uint64)
-        for coins, weights in zip(self.coins, self.weights):
-            current, sampled = symbols.take(positions), np.flatnonzero(weights)
-            keys[sampled] += current[sampled] * weights[sampled, None]
-            positions += current * coins[:, None] >> 31
-        return keys
-
-
-def _edited(strings: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """Each string after so many random deletions, replacements and insertions, at its old width."""
-    count, width = strings.shape
-    places = np.arange(width)
-    for _ in range(edits):
-        at, shift = random.integers(width, size=(count, 1)), random.integers(-1, 2, (count, 1))
-        source = np.where(places < at, places, places - shift)
-        source[(places == at) & (shift >= 0)] = width
-        fresh = random.integers(1, 2**32, (count, 1), np.uint32)
-        strings = np.take_along_axis(np.hstack([strings, fresh]), source, axis=1)
-    return strings
-
-
-def calibrated_embedding(width: int, edits: int, recall: float) -> Embedding:
-    """The fewest repetitions that find the share ``recall`` of copies with ``edits`` random edits.
-
-    The embedding's proven distortion is far too loose to size it by, so its recall is measured.
+    def draw(cls, reach: int, gap: int, repetitions: int, random: np.random.Generator) -> Embedding:
+        """Walks over about ``reach`` symbols, sampled as often in each octave of their steps.
+
+        The first one is sampled at its very start, so that every string longer than ``gap`` has
+        a key.
+        """
+        steps = 2 * reach
+        first = (steps ** random.random(repetitions)).astype(int) - 1
+        first[0] = 0
+        coins = random.integers(2**32, size=(repetitions, steps + gap), dtype=np.uint32) | 1
+        return cls(coins, np.column_stack([first, first + gap]))
+
+    @classmethod
+    def blind(cls) -> Embedding:
+        """One walk that samples nothing, and so gives all strings the same key."""
+        return cls(np.zeros((1, 0), np.uint32), np.zeros((1, 0), int))
+
+    def __len__(self) -> int:
+        return len(self.coins)
+
+    def __getitem__(self, repetitions: slice | np.ndarray) -> Embedding:
+        return Embedding(self.coins[repetitions], self.samples[repetitions])
+
+    def keys(self, symbols: np.ndarray, origins: np.ndarray, backward: bool = False) -> np.ndarray:
+        """A key for each repetition (down) and origin (across); 0 if a sample lies past the end."""
+        # Walks end at their last sample. With the longest first, those still going are a slice.
+        lengths = self.samples.max(axis=1, initial=-1) + 1
+        order = np.argsort(-lengths)
+        walks, move = self[order], np.subtract if backward else np.add
+        positions = np.tile(origins, (len(self), 1))
+        keys = np.repeat(order.astype(np.uint64)[:, None] + 1, len(origins), axis=1)
+        for step in range(lengths.max()):
+            going = positions[: np.count_nonzero(lengths > step)]
+            current = symbols.take(going)
+            for walk in np.flatnonzero((walks.samples == step).any(axis=1)):
+                sampled = keys[walk] * 0x1_0000_01B3 + current[walk]
+                keys[walk] = sampled * (current[walk] > 0)
+            move(going, current * walks.coins[: len(going), step, None] >> 31, out=going)
+        return keys[np.argsort(order)]
+
+
+def _edited_throughout(
+    strings: np.ndarray, spacing: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """The strings with one of every ``spacing`` symbols replaced, deleted, or preceded by another.
+
+    Edits of one kind never make up for each other's shift, as mixed ones do.
     """
-    random = np.random.default_rng([width, edits])
-    originals = random.integers(1, 2**32, (_TRIALS, width), np.uint32)
-    copies = _edited(originals, edits, random)
-    tries, missed = [], []
-    while len(originals) > (1 - recall) * _TRIALS:
-        tries.append(Embedding.draw(width, _REPETITIONS_PER_TRY, random))
-        found = np.logical_or.accumulate(tries[-1].keys(originals) == tries[-1].keys(copies))
-        missed.extend(np.count_nonzero(~found, axis=1))
-        originals, copies = originals[~found[-1]], copies[~found[-1]]
-    needed = 1 + np.count_nonzero(np.array(missed) > (1 - recall) * _TRIALS)
-    coins, weights = np.hstack([t.coins for t in tries]), np.hstack([t.weights for t in tries])
-    return Embedding(coins[:, :needed], weights[:, :needed])
-
-
-def closest_stretches(
-    patterns: np.ndarray, regions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each padded pattern's least edit distance to any stretch of its region, and that stretch.
-
-    A cell of the dynamic program holds its distance times ``unit`` plus where its stretch starts.
+    at = np.arange(0, strings.size, spacing)
+    at += random.integers(spacing, size=len(at))
+    fresh = random.integers(1, 2**32, len(at), np.uint32)
+    replaced = strings.copy()
+    replaced.flat[at] = fresh
+    copies = (replaced, np.delete(strings, at), np.insert(strings, at, fresh))
+    return [edited.reshape(len(strings), -1) for edited in copies]
+
+
+def _repetitions_needed(
+    embedding: Embedding, originals: np.ndarray, copies: np.ndarray, miss_rate: float
+) -> int | None:
+    """After how many repetitions few enough copies still share no key with their original."""
+    strings = [np.pad(rows, [(0, 0), (0, 1)]) for rows in (originals, copies)]
+    missed = np.arange(len(originals))
+    for tried in range(0, len(embedding), _REPETITIONS_PER_TRY):
+        some = embedding[tried : tried + _REPETITIONS_PER_TRY]
+        keys, others = (some.keys(rows.ravel(), missed * rows.shape[1]) for rows in strings)
+        found = np.logical_or.accumulate((keys == others) & (keys > 0))
+        is_enough = np.count_nonzero(~found, axis=1) <= miss_rate * len(originals)
+        if is_enough.any():
+            return tried + 1 + int(is_enough.argmax())
+        missed = missed[~found[-1]]
+    return None
+
+
+def calibrated_embedding(reach: int, length: int, spacing: int, recall: float) -> Embedding:
+    """The fewest walks that find the share ``recall`` of the copies of ``length`` symbols.
+
+    The copies have an edit in every ``spacing`` symbols, and the recall holds for each kind of edit
+    on its own. The embedding's proven distortion is far too loose to size it by, so the recall is
+    measured, with half the allowed misses as a margin. Where no sample would survive often enough,
+    the embedding is blind, and misses nothing.
     """
-    unit = regions.shape[1] + 1
-    insertions = np.arange(unit, dtype=np.int32) * unit
-    cells = np.tile(np.arange(unit, dtype=np.int32), (len(regions), 1))
-    for symbols in patterns.T[:, :, None]:
-        below = cells + unit
-        np.minimum(below[:, 1:], cells[:, :-1] + unit * (regions != symbols), out=below[:, 1:])
-        below = np.minimum.accumulate(below - insertions, axis=1) + insertions
-        cells = np.where(symbols == 0, cells, below)
-    distances, starts = np.divmod(cells.min(axis=1), unit)
-    return distances, starts, cells.argmin(axis=1)
+    if spacing > 1:
+        random = np.random.default_rng([reach, length, spacing])
+        width = spacing * (2 * length // spacing + 1)
+        strings = random.integers(1, 2**32, (_TRIALS, width), np.uint32)
+        edited = _edited_throughout(strings, spacing, random)
+        for gap in range(min(_WIDEST_GAP, length - 1), -1, -1):
+            drawn = Embedding.draw(reach, gap, _MOST_REPETITIONS, random)
+            needed = [
+                _repetitions_needed(drawn, strings[:, :length], copies, (1 - recall) / 2)
+                for copies in edited
+            ]
+            if all(needed):
+                return drawn[: max(needed)]
+    return Embedding.blind()

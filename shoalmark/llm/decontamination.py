@@ -1,149 +1,106 @@
 """Finding benchmark items inside documents, even where some of their words were edited.
 
-Every item-sized window of a document is given CGK keys, which are looked up among those of the
-items, and each collision is verified by exact edit distance. Windows that provably cannot match are
-not embedded. The index travels to the documents in blocks of bounded size, so a corpus is scanned
-once per block, and with one block never shuffled.
+1. The items' windows get CGK keys, which are stored as a table (see ``window_keys``).
+2. One pass over the corpus gives keys to the documents' windows. A Bloom filter of bounded size is
+   all that it knows of the benchmark; it spares the windows and keys that cannot collide.
+3. The keys are joined. A collision names an item, and where in the document it would begin.
+4. Each such place is verified by the exact edit distance to the whole item.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage
-from shoalmark.cluster.tiles import dealt
-from shoalmark.llm.cgk import Embedding, calibrated_embedding, closest_stretches
+from shoalmark.cluster.tiles import task_count
+from shoalmark.llm.bloom import bloom_filter
 from shoalmark.llm.documents import KEY, document_key, from_text, unwrapped, wrapped
-from shoalmark.llm.words import Ragged, fold, hashed_words, portions, ranges
+from shoalmark.llm.edit_distance import closest_stretch
+from shoalmark.llm.window_keys import INDEX, SUSPECTS, WindowKeys, allowed_edits, word_symbols
+from shoalmark.operators.joins import join_on
 
-_MATCH = {"item_id": pa.int64(), "edits": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+_ITEM = "words binary, length int, allowed int"
+_STRETCH = pa.struct(dict.fromkeys(("edits", "start", "end"), pa.int32()))
+_STRETCHES = "array<struct<edits:int,start:int,end:int>>"
 _MATCHES = "array<struct<item_id:long,edits:int,start:int,end:int>>"
-
-# An item is searched for with the widest of these windows that it fills.
-_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 32, 40, 50)
-_LONGEST_PASSAGE = 64
-
-_INDEX_BYTES_PER_ITEM = 256
-_PORTION_BYTES = 4 << 20
-_ROWS_AT_ONCE = 1024
-_COLLISIONS_AT_ONCE = 1 << 20
-
-
-def _symbols(texts: pa.Array) -> Ragged:
-    words = hashed_words(fold(texts))
-    return Ragged(np.maximum(words.values.astype(np.uint32), 1), words.offsets)
-
-
-def _pair_slots(symbols: np.ndarray, slots: int) -> np.ndarray:
-    return (symbols[..., :-1] ^ symbols[..., 1:] >> 3) & slots - 1
-
-
-def _stretches(texts: Ragged, starts: np.ndarray, before: int, after: int) -> np.ndarray:
-    """The symbols around each start, padded where they lie outside its text."""
-    text = np.searchsorted(texts.offsets, starts, "right")[:, None]
-    places = starts[:, None] + np.arange(-before, after)
-    inside = (places >= texts.offsets[text - 1]) & (places < texts.offsets[text])
-    return texts.values.take(places, mode="clip") * inside
-
-
-@dataclass(frozen=True)
-class _SizeClass:
-    """The index of the passages that share a window width."""
-
-    width: int
-    item_ids: list[int | None]
-    passages: np.ndarray
-    allowed_edits: np.ndarray
-    embedding: Embedding
-    keys: np.ndarray
-    passage_of_key: np.ndarray
-    has_pair: np.ndarray
-
-    @classmethod
-    def build(
-        cls, width: int, members: list[tuple[int | None, np.ndarray]], share: float, recall: float
-    ) -> _SizeClass:
-        item_ids, rows = zip(*members)
-        lengths = np.array([len(row) for row in rows])
-        passages = np.zeros((len(rows), lengths.max()), np.uint32)
-        passages[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(rows)
-        allowed = (lengths * share + 1e-9).astype(int)
-        embedding = calibrated_embedding(width, int(allowed.max()), recall)
-        keys = embedding.keys(passages[:, :width]).ravel()
-        order = np.argsort(keys)
-        has_pair = np.zeros(1 << (32 * width * len(rows)).bit_length(), bool)
-        has_pair[_pair_slots(passages[:, :width], len(has_pair))] = True
-        owners = (order % len(rows)).astype(np.int32)
-        return cls(width, item_ids, passages, allowed, embedding, keys[order], owners, has_pair)
-
-    def _plausible_starts(self, texts: Ragged) -> np.ndarray:
-        """The windows with enough of the passages' word pairs; an edit spoils two at the most."""
-        known = self.has_pair.take(_pair_slots(texts.values, len(self.has_pair)))
-        so_far = np.cumsum(np.pad(known, (1, self.width)), dtype=np.int32)
-        within = so_far[self.width - 1 :][: len(texts.values)] - so_far[: len(texts.values)]
-        return np.flatnonzero(within >= self.width - 1 - 2 * self.allowed_edits.max())
-
-    def _collisions(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of window starts, each with a passage that has one of the window's keys."""
-        for starts in _batches(self._plausible_starts(texts)):
-            keys = self.embedding.keys(_stretches(texts, starts, 0, self.width)).T
-            first = np.searchsorted(self.keys, keys)
-            hit = self.keys.take(first, mode="clip") == keys
-            starts, first = starts[np.nonzero(hit)[0]], first[hit]
-            counts = np.searchsorted(self.keys, keys[hit], "right") - first
-            for part in portions(counts, _COLLISIONS_AT_ONCE):
-                pairs = np.repeat(starts[part], counts[part]) * len(self.passages)
-                pairs += self.passage_of_key[ranges(first[part], counts[part])]
-                for some in _batches(np.unique(pairs)):
-                    yield np.divmod(some, len(self.passages))
-
-    def matches(self, texts: Ragged) -> Iterator[tuple[int | None, int, int, int]]:
-        """The item, the edits and the bounds in ``texts.values`` of each verified collision."""
-        slack = 2 * int(self.allowed_edits.max())
-        for starts, passages in self._collisions(texts):
-            regions = _stretches(texts, starts, slack, self.passages.shape[1] + slack)
-            edits, begin, end = closest_stretches(self.passages[passages], regions)
-            text = np.searchsorted(texts.offsets, starts, "right")
-            bounds = (starts - slack + [begin, end]).clip(*texts.offsets[[text - 1, text]])
-            close = np.vstack([passages, edits, bounds]).T[edits <= self.allowed_edits[passages]]
-            for passage, *match in close.tolist():
-                yield self.item_ids[passage], *match
-
-
-def _batches(values: np.ndarray) -> Iterator[np.ndarray]:
-    return (values[start : start + _ROWS_AT_ONCE] for start in range(0, len(values), _ROWS_AT_ONCE))
-
-
-def _index(items: pa.Table, share: float, recall: float) -> list[_SizeClass]:
-    by_width = defaultdict(list)
-    symbols = _symbols(items["text"].combine_chunks())
-    for item_id, words in zip(items["item_id"].to_pylist(), symbols.rows()):
-        if len(words):
-            for passage in np.array_split(words, math.ceil(len(words) / _LONGEST_PASSAGE)):
-                by_width[max(w for w in _WIDTHS if w <= len(passage))].append((item_id, passage))
-    return [_SizeClass.build(*members, share, recall) for members in by_width.items()]
-
-
-def _search(index: list[_SizeClass], texts: pa.Array) -> pa.Array:
-    """For each text the closest occurrence of each item that it holds."""
-    symbols = _symbols(texts)
-    closest = [{} for _ in range(len(texts))]
-    for size_class in index:
-        for item_id, edits, start, end in size_class.matches(symbols):
-            text = np.searchsorted(symbols.offsets, start, "right") - 1
-            match = (edits, start - int(symbols.offsets[text]), end - int(symbols.offsets[text]))
-            closest[text][item_id] = min(match, closest[text].get(item_id, match))
-    rows = [[(item_id, *match) for item_id, match in found.items()] for found in closest]
-    return pa.array(rows, pa.list_(pa.struct(_MATCH)))
+_BYTES_PER_WORD = 4
+_FILTER_BYTES = 32 << 20
+
+
+def _describe_items(share: float, texts: pa.Array) -> pa.Array:
+    words = word_symbols(texts)
+    rows = pa.array([row.tobytes() for row in words.rows()], pa.binary())
+    sizes = (counts.astype(np.int32) for counts in (words.sizes, allowed_edits(words.sizes, share)))
+    return pa.StructArray.from_arrays([rows, *sizes], ["words", "length", "allowed"])
+
+
+def _items(benchmark: DataFrame, share: float) -> DataFrame:
+    """Each different item that has words, with a number ``item`` and the edits ``allowed``."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    items = items.repartition(task_count(items), "item_id", "text").distinct()
+    about = from_text(partial(_describe_items, share), _ITEM).alias("about")
+    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", about)
+    return stage(items.select("item", "item_id", "about.*")).filter(F.col("length") > 0)
+
+
+def _candidates(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` word at which collisions have an item begin, per item length."""
+    keys = suspects.select(*KEY, F.inline(F.arrays_zip("keys", "places")).alias("key", "place"))
+    begin = F.col("place") - F.col("anchor")
+    return (
+        join_on(keys, index.dropna(subset="anchor"), ["key"], "inner")
+        .groupBy(*KEY, "item", F.floor(begin / F.col("length")))
+        .agg(F.min(begin).alias("first"), F.max(begin).alias("last"))
+        .select(*KEY, "item", "first", "last")
+    )
+
+
+def _closest_stretches(items: pa.Array, regions: pa.Array, allowed: pa.Array) -> pa.Array:
+    def symbols(words: pa.Scalar) -> list[int]:
+        return np.frombuffer(words.as_buffer(), np.uint32).tolist()
+
+    found = map(closest_stretch, map(symbols, items), map(symbols, regions), allowed.to_pylist())
+    return pa.array([[stretch] if stretch else [] for stretch in found], pa.list_(_STRETCH))
+
+
+def _verified(candidates: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``matches`` of each document that has any."""
+    texts = suspects.select(*KEY, F.col("words").alias("text")).dropDuplicates(KEY)
+    low = F.greatest(F.col("first") - F.col("allowed"), F.lit(0))
+    size = F.col("last") + F.col("length") + F.col("allowed") - low
+    region = F.substring("text", _BYTES_PER_WORD * low + 1, _BYTES_PER_WORD * size)
+    stretches = F.arrow_udf(_closest_stretches, _STRETCHES)("words", region, "allowed")
+    bounds = ((F.col("low") + F.col(name)).alias(name) for name in ("start", "end"))
+    return (
+        join_on(candidates, items, ["item"], "inner")
+        .join(texts, list(KEY))
+        .select(*KEY, "item_id", low.alias("low"), F.inline(stretches))
+        .groupBy(*KEY, "item_id")
+        .agg(F.min(F.struct("item_id", "edits", *bounds)).alias("closest"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("closest")).alias("matches"))
+    )
+
+
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, share: float, recall: float, filter_bytes: int
+) -> DataFrame:
+    if not (0 <= share < 0.5 and 0 < recall < 1):
+        raise ValueError("The edit share must be below a half, and the recall between 0 and 1.")
+    items = _items(benchmark, share)
+    (lengths,) = items.agg(F.collect_set("length")).first()
+    windows = WindowKeys.for_items(lengths, share, recall)
+    index = stage(items.repartition(task_count(items)).mapInArrow(windows.index, INDEX))
+    cells = bloom_filter(index.select("key"), index.count(), filter_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(cells)
+    entries = from_text(lambda texts: windows.suspects(shared.value, texts), SUSPECTS)
+    suspects = stage(docs.select(*document_key(), F.inline(entries)))
+    return stage(_verified(_candidates(suspects, index), items, suspects))
 
 
 def find_contamination(
@@ -151,45 +108,37 @@ def find_contamination(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    block_bytes: int = 16 << 20,
+    filter_bytes: int = _FILTER_BYTES,
 ) -> DataFrame:
     """Add ``contaminated``, and the ``matches`` with the ``item_id`` and ``text`` of a benchmark.
 
-    Texts are compared as words, without case and punctuation. An item matches a stretch of a
-    document if word insertions, deletions and replacements of at most ``max_edit_share`` of its
-    length turn one into the other. An item of more than 64 words is cut into equal passages, and
-    any of them will do. A match has the ``item_id``, the ``edits``, and the ``start`` and ``end``
-    in words of the item's closest occurrence.
+    Texts are compared as words, without case and punctuation. An item of any length matches a
+    stretch of a document if word insertions, deletions and replacements of at most
+    ``max_edit_share`` of its length turn the whole item into that stretch. A match has the
+    ``item_id``, the ``edits``, and the ``start`` and ``end`` in words of the item's closest
+    occurrence: of equally close ones the first, and then the shortest.
+
+    No match is false, and no exact copy is missed. Copies with all the allowed edits are found at
+    least at the rate ``recall``, whether these are scattered, lie together or cut off an end. The
+    only thing broadcast is a filter of at most ``filter_bytes``, whose size changes no result.
+
+    A null text, or one without words, matches nothing, be it a document or an item, and so does an
+    empty benchmark. An empty table gives no rows. A very long text is searched whole; verifying a
+    very long item takes time in the square of its length. A repeated item counts once, and an item
+    without an id matches with a null id. Repeated rows all get their text's result. Input columns
+    named like the two results are replaced, and all others kept.
+    """
+    found = _matches(docs, benchmark, max_edit_share, recall, filter_bytes)
+    return unwrapped(
+        join_on(wrapped(docs), found, KEY, "left"),
+        contaminated=F.col("matches").isNotNull(),
+        matches=F.coalesce("matches", F.array().cast(_MATCHES)),
+    )
 
-    No match is false, and no exact copy is missed. Copies with all the allowed edits, in random
-    places, are found at the rate ``recall``, and closer ones more surely. The benchmark is taken
-    in blocks of about ``block_bytes``.
 
-    A null text, or one without words, matches nothing, be it a document or an item. A repeated item
-    counts once, and an item without an id matches with a null id. Each document row is judged
-    alone, whatever its other columns hold.
-    """
-    if not (0 <= max_edit_share < 0.5 and 0 < recall < 1):
-        raise ValueError("The edit share must be below a half, and the recall between 0 and 1.")
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    items = items.dropna(subset="text").distinct()
-    (size,) = items.agg(F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)).first()
-    blocks = math.ceil((size or 1) / block_bytes)
-
-    def matches_in(block: int) -> Column:
-        some = items.filter(dealt(blocks, "item_id", "text") == block).toArrow()
-        search = partial(_search, _index(some, max_edit_share, recall))
-        return from_text(search, _MATCHES, portion_bytes=_PORTION_BYTES)
-
-    def results(matches: Column) -> dict[str, Column]:
-        return {"contaminated": F.size(matches) > 0, "matches": F.sort_array(matches)}
-
-    if blocks == 1:
-        return docs.withColumns(results(matches_in(0)))
-    per_block = [
-        stage(docs.select(*document_key(), F.explode(matches_in(block)).alias("match")))
-        for block in range(blocks)
-    ]
-    found = reduce(DataFrame.union, per_block).groupBy(*KEY)
-    rows = wrapped(docs).join(found.agg(F.collect_set("match").alias("found")), list(KEY), "left")
-    return unwrapped(rows, **results(F.coalesce("found", F.array().cast(_MATCHES))))
+def drop_contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with just the columns they had."""
+    found = _matches(docs, benchmark, max_edit_share, recall, _FILTER_BYTES)
+    return unwrapped(join_on(wrapped(docs), found.select(*KEY), KEY, "anti"))

@@ -20,7 +20,7 @@ SYLLABLES = {
 CLASHING = (
     "row id_order text_hash spans lines remaining origin rank digest content lead piece pieces "
     "kept run node label bytes score margin found matches draw number copies order shard ids "
-    "summary"
+    "summary runs start end period low leaf proof first width position change words item key"
 ).split()
 
 
@@ -34,6 +34,55 @@ def prose(count, seed, lang="aa", per_line=12):
     return "\n".join(" ".join(drawn[at : at + per_line]) for at in range(0, count, per_line))
 
 
+def templated(count, fields=16, values=10, seed=0):
+    """Pages of one template, with a field after every 24 words that takes one of a few values."""
+    chance, page = random.Random(seed), words(25 * fields, "template")
+    for _ in range(count):
+        page[12::25] = [f"field{at}value{chance.randrange(values)}" for at in range(fields)]
+        yield " ".join(page)
+
+
+def _scattered(item, edits, chance):
+    item = item.copy()
+    for _ in range(edits):
+        at = chance.randrange(len(item))
+        item[at : at + 1] = chance.choice([[], ["other"], ["extra", item[at]]])
+    return item
+
+
+def _evenly(change):
+    """Edits at equal distances, which leave as few neighbouring words whole as any can."""
+
+    def edit(item, edits, chance):
+        first = chance.randrange(5)
+        places = range(first, first + 5 * edits, 5)
+        parts = (change(word) if at in places else [word] for at, word in enumerate(item))
+        return [word for part in parts for word in part]
+
+    return edit
+
+
+def _together(removed, added):
+    def edit(item, edits, chance):
+        at = (len(item) - edits) // 2
+        return item[:at] + words(edits * added, "added") + item[at + edits * removed :]
+
+    return edit
+
+
+# Ways to make so many edits to a list of words.
+EDIT_SHAPES = {
+    "scattered": _scattered,
+    "evenly replaced": _evenly(lambda word: [f"not{word}"]),
+    "evenly inserted": _evenly(lambda word: ["extra", word]),
+    "evenly deleted": _evenly(lambda word: []),
+    "block replaced": _together(removed=True, added=True),
+    "block inserted": _together(removed=False, added=True),
+    "block deleted": _together(removed=True, added=False),
+    "start cut off": lambda item, edits, chance: item[edits:],
+    "end cut off": lambda item, edits, chance: item[: len(item) - edits],
+}
+
 VERY_LONG = prose(150_000, "very long")
 
 ODD_ROWS = [

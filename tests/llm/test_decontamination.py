@@ -1,15 +1,20 @@
-"""Benchmark decontamination against edit distances worked out in plain Python."""
+"""Benchmark decontamination against edit distances worked out by the plain dynamic program."""
 
 import random
 import re
+from collections import Counter
 
-import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from shoalmark.llm import jobs
-from shoalmark.llm.cgk import calibrated_embedding, closest_stretches
+from shoalmark.llm import decontamination, jobs
+from shoalmark.llm.cgk import calibrated_embedding
 from shoalmark.llm.decontamination import find_contamination
+from shoalmark.llm.edit_distance import closest_stretch
+from tests.llm.brute_force import edit_distance
 from tests.llm.corpus import (
+    EDIT_SHAPES,
     ODD_ROWS,
     VERY_LONG,
     assert_other_columns_survive,
@@ -18,72 +23,123 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import by_key
-
-
-def edit_distance(pattern, text, anywhere=False):
-    row = [0] * (len(text) + 1) if anywhere else list(range(len(text) + 1))
-    for symbol in pattern:
-        above, row = row, [row[0] + 1]
-        for at, other in enumerate(text):
-            row.append(min(above[at] + (symbol != other), above[at + 1] + 1, row[-1] + 1))
-    return min(row) if anywhere else row[-1]
+from tests.support import by_key, executed_plans
 
 
 def benchmark_of(spark, rows):
     return documents(spark, rows).toDF("item_id", "text")
 
 
-def edited(item, edits, chance):
-    item = item.copy()
-    for _ in range(edits):
-        at = chance.randrange(len(item))
-        item[at : at + 1] = chance.choice([[], ["other"], ["extra", item[at]]])
-    return item
+def search(spark, texts, items, **options):
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = find_contamination(docs, benchmark, **options).filter("contaminated")
+    return dict(found.select("doc_id", "matches").collect())
+
+
+@pytest.mark.parametrize("strip", [3, 4096])
+def test_the_closest_stretch_is_exact_and_the_first_and_shortest_of_its_equals(monkeypatch, strip):
+    monkeypatch.setattr("shoalmark.llm.edit_distance._STRIP", strip)
+    symbols = st.integers(1, 3)
 
+    @settings(database=None, deadline=None)
+    @given(st.lists(symbols, min_size=1, max_size=8), st.lists(symbols, max_size=12))
+    def check(pattern, text):
+        bounds = [(start, end) for end in range(len(text) + 1) for start in range(end + 1)]
+        best = min((edit_distance(pattern, text[start:end]), start, end) for start, end in bounds)
+        assert closest_stretch(pattern, text, limit=best[0]) == best
+        assert closest_stretch(pattern, text, limit=best[0] - 1) is None
 
-def test_the_closest_stretch_is_exact():
-    random = np.random.default_rng(0)
-    patterns, regions = random.integers(1, 4, (200, 7)), random.integers(0, 4, (200, 15))
-    patterns[::2, 4:] = 0
-    for pattern, region, *found in zip(patterns, regions, *closest_stretches(patterns, regions)):
-        pattern, (distance, start, end) = pattern[pattern > 0], found
-        assert distance == edit_distance(pattern, region, anywhere=True)
-        assert distance == edit_distance(pattern, region[start:end])
+    check()
 
 
 def test_more_edits_and_more_recall_take_more_repetitions():
-    cases = [(0, 0.99), (2, 0.9), (2, 0.99), (6, 0.99)]
-    repetitions = [calibrated_embedding(32, *case).coins.shape[1] for case in cases]
-    assert repetitions[0] == 1
+    cases = [(20, 0.9), (5, 0.9), (5, 0.99)]
+    repetitions = [len(calibrated_embedding(64, 30, *case)) for case in cases]
     assert repetitions == sorted(set(repetitions))
+    assert len(calibrated_embedding(64, 30, 1, 0.99)) == 1
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 6000])
-def test_edited_items_are_found_at_the_target_recall_and_nothing_else(spark, block_bytes):
+def test_every_shape_of_edit_is_found_at_the_target_recall_for_items_of_any_length(spark):
+    chance = random.Random(2)
+    lengths = [*range(5, 70), *range(10, 70), *range(70, 140), 200, 320, 640, 1000, 1100]
+    items = [words(length, f"item {at}") for at, length in enumerate(lengths)]
+    cases = [(shape, at) for shape in EDIT_SHAPES for at in range(len(items))]
+    texts = []
+    for shape, at in cases:
+        before, after = (words(30 * (side not in shape), (at, side)) for side in ("start", "end"))
+        texts.append(before + EDIT_SHAPES[shape](items[at], lengths[at] // 5, chance) + after)
+
+    found = search(spark, texts, items)
+    caught = Counter(cases[doc_id][0] for doc_id in found)
+    assert all(caught[shape] >= 0.99 * len(items) for shape in EDIT_SHAPES), caught
+    for doc_id, ((item_id, edits, start, end),) in found.items():
+        text, item = texts[doc_id], items[item_id]
+        assert item_id == cases[doc_id][1]
+        assert edits == edit_distance(item, text, anywhere=True)
+        assert edits == edit_distance(item, text[start:end])
+
+
+@pytest.mark.parametrize(
+    ("share", "filter_bytes"), [(0.2, 1 << 20), (0.2, 8), (0, 64), (0.4, 4096)]
+)
+def test_edited_items_are_found_and_nothing_else(spark, share, filter_bytes):
     chance = random.Random(2)
     items = [words(length, f"item{length}") for length in range(8, 65, 2)]
     texts, distances = [], []
     for at in range(900):
         item = items[at % len(items)]
-        edits = chance.choice([0, 1, len(item) // 5, len(item) // 5, len(item) // 3])
+        edits = chance.choice([0, 1, len(item) // 5, len(item) // 5, len(item) // 3, len(item)])
         before, after = (words(chance.choice([0, 30]), (at, side)) for side in "ab")
-        texts.append(before + edited(item, edits, chance) + after)
+        texts.append(before + EDIT_SHAPES["scattered"](item, edits, chance) + after)
         distances.append(edit_distance(item, texts[-1], anywhere=True))
 
-    docs = documents(spark, enumerate(map(" ".join, texts)))
-    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
-    searched = find_contamination(docs, benchmark, block_bytes=block_bytes)
-    found = by_key(searched.filter("contaminated"), "doc_id")
-    close = {at for at in range(900) if distances[at] <= len(items[at % len(items)]) // 5}
+    found = search(spark, texts, items, max_edit_share=share, filter_bytes=filter_bytes)
+    close = {at for at in range(900) if distances[at] <= share * len(items[at % len(items)])}
     assert {at for at in close if distances[at] == 0} <= set(found) <= close
     assert 0.99 * len(close) <= len(found) < 800
-    for at, row in found.items():
-        ((item_id, edits, start, end),) = row.matches
+    for at, ((item_id, edits, start, end),) in found.items():
         assert (item_id, edits) == (at % len(items), distances[at])
         assert edit_distance(items[item_id], texts[at][start:end]) == edits
 
 
+def test_a_part_of_an_item_is_no_match_whatever_its_length(spark):
+    items = [words(length, length) for length in (10, 64, 65, 640)]
+    texts = [item[: len(item) - len(item) // 5 - extra] for item in items for extra in (0, 1)]
+    texts += [item[: len(item) // 2 + 1] for item in items]
+    assert search(spark, texts, items) == {
+        2 * at: [(at, len(item) // 5, 0, len(texts[2 * at]))] for at, item in enumerate(items)
+    }
+
+
+def test_the_closest_occurrence_is_reported_and_of_two_equals_the_first(spark):
+    item, gap = words(20, "item"), words(100, "gap")
+    near = [*item[:9], "other", *item[10:]]
+    texts = [near + gap + item + gap + item, gap + near + gap + near, ["a", "b", "a", "b"]]
+    found = search(spark, texts, [item, ["a", "b"], ["b"]])
+    assert found == {0: [(0, 0, 120, 140)], 1: [(0, 1, 100, 120)], 2: [(1, 0, 0, 2), (2, 0, 1, 2)]}
+
+
+def test_a_large_benchmark_takes_one_pass_and_a_filter_of_bounded_size(spark, monkeypatch):
+    filters, build = [], decontamination.bloom_filter
+
+    def keep_filter(*arguments):
+        filters.append(build(*arguments))
+        return filters[-1]
+
+    monkeypatch.setattr(decontamination, "bloom_filter", keep_filter)
+    items = [words(40, f"item {at}") for at in range(3000)]
+    texts = [words(200, at) + items[at * 13] * (at % 2) for at in range(200)]
+    steps = []
+    for count in (30, 3000):
+        with executed_plans() as plans:
+            found = search(spark, texts, items[:count], filter_bytes=1 << 20)
+        assert found == {at: [(at * 13, 0, 200, 240)] for at in range(1, 200, 2) if at * 13 < count}
+        steps.append(len(plans))
+    assert steps[0] == steps[1]
+    assert filters[0].nbytes < filters[1].nbytes == 1 << 20
+
+
 def test_case_punctuation_and_the_borders_of_documents(spark):
     item = words(20, "item", "bb")
     halves = " ".join(item[:10]), " ".join(item[10:])
@@ -93,13 +149,12 @@ def test_case_punctuation_and_the_borders_of_documents(spark):
     assert found.filter("contaminated").select("doc_id", "matches.item_id").collect() == [(1, [7])]
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 3000])
-def test_odd_rows_items_and_columns(spark, block_bytes):
+def test_odd_rows_items_and_columns(spark):
     ending, twice = " ".join(VERY_LONG.split()[-30:]), dict(ODD_ROWS)[907]
-    long_item = " ".join(words(100, "unseen") + VERY_LONG.split()[500:700])
+    long_item = " ".join(words(100, "unseen") + VERY_LONG.split()[500:10_500])
     items = [(1, None), (2, ""), (3, "?!"), (4, ending), (4, ending), (None, twice), (5, long_item)]
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    found = find_contamination(docs, benchmark_of(spark, items), block_bytes=block_bytes).collect()
+    found = find_contamination(docs, with_clashing_columns(benchmark_of(spark, items))).collect()
     assert len(found) == len(ODD_ROWS)
     hits = [(row.doc_id, [m.item_id for m in row.matches]) for row in found if row.contaminated]
     assert sorted(hits) == [(905, [4, 5]), (907, [None]), (907, [None])]
@@ -121,6 +176,6 @@ def test_the_job_finds_the_verbatim_items_of_a_whole_corpus(spark, medium_dir):
         doc_id: [item_id for item_id, item in items.items() if item in text]
         for doc_id, text in zip(docs.doc_id, map(plain, docs.text))
     }
-    found = jobs.benchmark_contamination(spark, medium_dir).select("doc_id", "matches.item_id")
-    assert dict(found.collect()) == expected
+    found = by_key(jobs.benchmark_contamination(spark, medium_dir), "doc_id")
+    assert {at: [match.item_id for match in row.matches] for at, row in found.items()} == expected
     assert any(expected.values())
