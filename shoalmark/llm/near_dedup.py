@@ -3,154 +3,126 @@
 1. Each document's shingle set gets SetSketch registers, and equal sets collapse into one node.
 2. Bands of registers deal the nodes into buckets. The buckets that have the same least node, their
    pivot, make up one neighbourhood, so that a pair is not examined again for every band.
-3. A neighbourhood is cut into blocks of bounded size. Within a block, nodes that share a band are
-   screened by their likeliest similarity and then verified on their full sets.
-4. Across the blocks of a large neighbourhood, only nodes that are not yet connected meet, and only
-   if enough of their shingles occur outside their own group. A crowd of near copies, or of pages
-   with one template, thus costs work in proportion to its size and not to its pairs.
+3. A node's text visits the few neighbourhoods whose pivots it resembles most, and there one block
+   of bounded size. Within a block, nodes that share a band are screened by their likeliest
+   similarity and then verified on their full sets.
+4. That settles a neighbourhood whose members all met in one block, or ended up in one group. The
+   others run together into crowds, and ``crowds`` finds the links left there exactly.
 
 Only links that join two groups are ever written.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import short_lived_shuffles, stage
+from shoalmark.cluster.scratch import stage, staged
 from shoalmark.cluster.tiles import task_count
+from shoalmark.llm.crowds import links_between_groups
 from shoalmark.llm.documents import KEY, document_key, from_text, keep_documents
-from shoalmark.llm.similarity import HOLDERS, LINKS, SUMMARY, Similarity
+from shoalmark.llm.similarity import LINKS, SUMMARY, Similarity
 from shoalmark.operators.components import connected_components
-from shoalmark.operators.joins import join_on, without_match
-
-# Rounding must never rule out a pair that lies exactly at the threshold.
-_ROUNDING = 1e-9
-
-
-def _blocks_needed(similarity: Similarity) -> Column:
-    by_count = F.count("*") / similarity.block_size
-    return F.ceil(F.greatest(by_count, F.sum("bytes") / similarity.block_bytes))
+from shoalmark.operators.joins import join_on, with_match
 
+_VISITS = 4
 
-def _links_in(tiles: DataFrame, which_tile: list[str], similarity: Similarity) -> DataFrame:
-    # Few bytes may mean much work here, so the number of tasks is not left to their size.
-    tiles = tiles.select(*which_tile, "node", "label", "text")
-    groups = tiles.repartition(task_count(tiles), *which_tile).groupBy(*which_tile)
-    return stage(groups.applyInArrow(lambda tile: similarity.links(tile), LINKS))
 
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "node"), F.col(blocks))
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One ``node`` for each different shingle set, described by its first document."""
+    node = F.col("row").alias("node")
+    first = F.min(F.struct(*KEY, node, "doc_id", "bytes", "n_shingles", "buckets"))
+    nodes = rows.filter(F.col("n_shingles") > 0).groupBy("digest").agg(first.alias("first"))
+    return stage(nodes.select("digest", "first.*"))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, with the ``pivot`` of every bucket that it shares."""
+def _memberships(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``pivot`` of its shared buckets, and which ``choice`` that is."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     pivots = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = pivots.filter(F.col("size") > 1)
-    return join_on(placed, shared, ["bucket"], "inner").select("pivot", "node").distinct()
-
-
-def _candidates(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all neighbourhoods with their ``text``, and how many ``blocks`` each has."""
-    about = ["node", "bytes", "n_shingles"]
-    members = stage(_neighbourhoods(nodes).join(nodes.select(*KEY, *about), "node"))
-    layout = members.groupBy("pivot").agg(_blocks_needed(similarity).alias("blocks"))
-    wanted = (
-        join_on(members, layout, ["pivot"], "inner")
-        .groupBy(*KEY, *about)
-        .agg(F.collect_list(F.struct("pivot", "blocks")).alias("memberships"))
+    by_resemblance = Window.partitionBy("node").orderBy(F.desc("count"), "pivot")
+    return stage(
+        join_on(placed, pivots.filter(F.col("size") > 1), ["bucket"], "inner")
+        .groupBy("pivot", "node")
+        .count()
+        .join(nodes.select("node", *KEY, "bytes", "n_shingles"), "node")
+        .withColumn("choice", F.row_number().over(by_resemblance))
+        .drop("count")
     )
-    texts = docs.select(*document_key(), F.make_valid_utf8("text").alias("text"))
-    fetched = stage(texts.dropDuplicates(KEY).join(wanted, list(KEY)))
-    return fetched.select(*about, "text", F.inline("memberships"))
 
 
-def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = nodes.join(components, "node", "left")
-    return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
+def _neighbourhoods(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``blocks`` of each neighbourhood, and whether all its members meet in one."""
+    visits = F.col("choice") <= _VISITS
+    by_count = F.count_if(visits) / similarity.block_size
+    by_bytes = F.sum(F.when(visits, F.col("bytes"))) / similarity.block_bytes
+    blocks = F.ceil(F.greatest(by_count, by_bytes))
+    all_meet = F.bool_and(visits) & (blocks == 1)
+    return members.groupBy("pivot").agg(blocks.alias("blocks"), all_meet.alias("all_meet"))
 
 
-def _mark_strays(members: DataFrame) -> DataFrame:
-    """Mark the members outside their neighbourhood's largest group, and add its least set size."""
-    neighbourhoods = (
-        members.groupBy("pivot", "label")
-        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"))
-        .groupBy("pivot")
-        .agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.min("least").alias("least"))
+def _visitors(docs: DataFrame, members: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Each member once, with its ``text`` and the neighbourhoods that it ``visits``."""
+    wanted = (
+        join_on(members.filter(F.col("choice") <= _VISITS), neighbourhoods, ["pivot"], "inner")
+        .groupBy(*KEY, "node", "bytes", "n_shingles")
+        .agg(F.collect_list(F.struct("pivot", "blocks", "choice")).alias("visits"))
     )
-    marked = join_on(members, neighbourhoods, ["pivot"], "inner")
-    return stage(marked.withColumn("is_stray", F.col("label") != F.col("main")))
-
+    texts = docs.select(*document_key(), F.make_valid_utf8("text").alias("text"))
+    return stage(texts.dropDuplicates(KEY).join(wanted, list(KEY)).drop(*KEY))
 
-def _without_hopeless_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the strays that provably reach the threshold with no member of another group.
 
-    At best such a partner holds all of a stray's shingles that any other group holds, and has no
-    more shingles than the least set around.
-    """
-    nodes = members.groupBy("node", "label", "bytes").agg(
-        F.bool_or("is_stray").alias("is_stray"), F.any_value("text").alias("text")
+def _links_in_blocks(visitors: DataFrame, similarity: Similarity) -> DataFrame:
+    # A node is dealt twice in its first choice, which ties the blocks of a large group together.
+    deals = F.when(F.col("choice") == 1, 2).otherwise(1)
+    blocks = F.transform(
+        F.sequence(F.lit(1), deals),
+        lambda deal: F.pmod(F.xxhash64("pivot", "node", deal), "blocks"),
+    )
+    # Few bytes may mean much work, so the blocks of a neighbourhood go to tasks in turn.
+    task = F.pmod(F.hash("pivot") + F.col("block"), F.lit(task_count(visitors))).cast("int")
+    return stage(
+        visitors.select("node", "text", F.inline("visits"))
+        .select("node", "text", "pivot", F.explode(F.array_distinct(blocks)).alias("block"))
+        .withColumn("task", task)
+        .repartitionById(task_count(visitors), "task")
+        .groupBy("task", "pivot", "block")
+        .applyInArrow(lambda block: similarity.links(block), LINKS)
     )
-    holders = stage(nodes.mapInArrow(similarity.holders, HOLDERS))
-    is_shared = F.bool_or("is_mixed") | (F.min("label") != F.max("label"))
-    shared = holders.groupBy("shingle").agg(is_shared.alias("is_shared")).filter("is_shared")
-    private = without_match(holders, shared, ["shingle"]).groupBy("node").count()
-    common = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-    at_best = common / (F.col("n_shingles") + F.greatest("least", common) - common)
-    has_hope = ~F.col("is_stray") | (at_best >= similarity.threshold - _ROUNDING)
-    return stage(members.join(private, "node", "left").filter(has_hope).drop("count"))
 
 
-def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of blocks in which every stray meets every other member of its neighbourhood.
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
-    The largest group gets blocks of its own, and these never meet each other.
-    """
-    layout = (
-        members.groupBy("pivot", "is_stray")
-        .agg(_blocks_needed(similarity).alias("needed"))
-        .groupBy("pivot")
-        .agg(
-            F.max(F.when(F.col("is_stray"), F.col("needed"))).alias("stray_blocks"),
-            F.max(F.when(~F.col("is_stray"), F.col("needed"))).alias("main_blocks"),
-        )
-        .dropna()
-    )
-    is_stray, strays = F.col("is_stray"), F.col("stray_blocks")
-    block = F.when(is_stray, _block_among("stray_blocks")).otherwise(
-        strays + _block_among("main_blocks")
-    )
-    partners = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
-    return (
-        join_on(members, layout, ["pivot"], "inner")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .filter(F.col("partner") != block)
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-    )
+
+def _unsettled(members: DataFrame, neighbourhoods: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that have several groups, and pairs that never met."""
+    unmet = with_match(members, neighbourhoods.filter(~F.col("all_meet")), ["pivot"])
+    unmet = _labelled(unmet.select("pivot", "node"), components)
+    labels = unmet.groupBy("pivot").agg((F.min("label") != F.max("label")).alias("differ"))
+    return stage(join_on(unmet, labels.filter("differ"), ["pivot"], "semi"))
 
 
-def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    nothing = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    if members.isEmpty():
-        return nothing
-    for narrow in (_mark_strays, partial(_without_hopeless_strays, similarity=similarity)):
-        members = narrow(members)
-        if members.filter("is_stray").isEmpty():
-            return nothing
-    return _links_in(_open_tiles(members, similarity), ["pivot", "low", "high"], similarity)
+def _crowds(unsettled: DataFrame) -> DataFrame:
+    """Each node once, with a ``crowd`` that holds all of its unsettled neighbourhoods."""
+    ties = unsettled.select(F.col("label").alias("a"), F.col("pivot").alias("b"))
+    crowds = stage(connected_components(ties)).toDF("label", "crowd")
+    return join_on(unsettled.select("node", "label").distinct(), crowds, ["label"], "inner")
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _candidates(docs, nodes, similarity)
-    blocks = members.withColumns({"block": _block_among("blocks"), "label": F.col("node")})
-    links = _links_in(blocks, ["pivot", "block"], similarity)
+    members = _memberships(nodes)
+    neighbourhoods = _neighbourhoods(members, similarity)
+    visitors = _visitors(docs, members, neighbourhoods)
+    links = _links_in_blocks(visitors, similarity)
     components = stage(connected_components(links))
-    crowded = _labelled(members.filter(F.col("blocks") > 1), components)
-    further = _links_across_blocks(crowded, similarity)
+    unsettled = _unsettled(members, neighbourhoods, components)
+    if unsettled.isEmpty():
+        return components
+    crowded = visitors.drop("visits").join(_crowds(unsettled), "node")
+    with staged(crowded.repartition(task_count(docs), "node")) as crowds:
+        further = links_between_groups(crowds, similarity)
     return components if further.isEmpty() else stage(connected_components(links.union(further)))
 
 
@@ -159,13 +131,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     size, row = F.octet_length("text").alias("bytes"), F.monotonically_increasing_id().alias("row")
     rows = docs.select("doc_id", *document_key(), size, summary.alias("summary"))
     rows = stage(rows.select("doc_id", *KEY, "bytes", "summary.*", row))
-    node = F.col("row").alias("node")
-    first = F.min(F.struct(*KEY, node, "doc_id", "bytes", "n_shingles", "buckets"))
-    nodes = rows.filter(F.col("n_shingles") > 0).groupBy("digest").agg(first.alias("first"))
-    nodes = stage(nodes.select("digest", "first.*"))
-
-    with short_lived_shuffles(docs.sparkSession):
-        labelled = _labelled(nodes.drop("buckets"), _components(docs, nodes, similarity))
+    nodes = _nodes(rows)
+    labelled = _labelled(nodes.drop("buckets"), _components(docs, nodes, similarity))
     leaders = labelled.groupBy("label").agg(F.min(F.struct(*KEY, "node", "doc_id")).alias("leader"))
     led = join_on(labelled, leaders, ["label"], "inner").select("digest", "leader")
     return join_on(rows, led, ["digest"], "left").withColumns(
@@ -180,9 +147,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
-    shingle is one shingle. ``component_id`` is the smallest id that a chain of links reaches, and
-    is null only if all those ids are. Of each group exactly one row is kept, even among repeated
-    rows: one with that id. A null text, or one without words, is linked with nothing and kept.
+    shingle is one shingle, and a very long one is compared by all of its shingles. ``component_id``
+    is the smallest id that a chain of links reaches, and is null only if all those ids are. Of each
+    group exactly one row is kept, even among repeated rows: one with that id. A null text, or one
+    without words, is linked with nothing and kept. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     return _groups(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,24 +12,29 @@ import pyarrow.compute as pc
 import xxhash
 
 from shoalmark.llm.setsketch import REGISTERS, band_keys, band_width, likeliest_similarity, sketch
-from shoalmark.llm.words import Ragged, distinct, hashed_ngrams, hashed_words, portions
+from shoalmark.llm.words import Ragged, distinct, hashed_ngrams, hashed_words, ranges
 from shoalmark.models.arrays import from_matrix
 
 SUMMARY = "n_shingles long, digest binary, buckets array<long>"
 LINKS = "a long, b long"
-HOLDERS = "shingle long, node long, label long, is_mixed boolean"
 
 # A pair is verified unless its estimate lies so many standard errors under the threshold.
 _STANDARD_ERRORS = 6
 
 
+def _as_links(nodes: pa.ChunkedArray, pairs: list[tuple[int, int]]) -> pa.Table:
+    ends = nodes.to_numpy()[np.array(pairs, np.intp).reshape(-1, 2)]
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When documents are linked, and how the search for links is laid out.
 
     Shingles are ``width`` words long, and the Jaccard similarity must reach ``threshold``. A pair
     at exactly the threshold shares no band with a chance of at most ``miss_rate``, and closer pairs
-    far more rarely. ``block_size`` and ``block_bytes`` bound a task and do not change the groups.
+    far more rarely. A block holds about ``block_size`` texts of ``block_bytes`` in all, or, in a
+    crowd, ``block_tokens``; these three bound a task and do not change the groups.
     """
 
     threshold: float = 0.8
@@ -38,11 +42,17 @@ class Similarity:
     miss_rate: float = 1e-5
     block_size: int = 256
     block_bytes: int = 4 << 20
+    block_tokens: int = 1 << 16
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.width >= 1):
             raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word.")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that rounding never decides a link."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def _sets(self, texts: pa.Array) -> Ragged:
         words = hashed_words(pc.ascii_lower(texts))
         return distinct(hashed_ngrams(words, self.width, keep_short=True))
@@ -50,6 +60,11 @@ class Similarity:
     def _bands(self, registers: np.ndarray) -> np.ndarray:
         return band_keys(registers, band_width(self.threshold, self.miss_rate))
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's different shingles."""
+        sets = self._sets(texts)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()
+
     def summaries(self, texts: pa.Array) -> pa.Array:
         """The size of each text's shingle set, a digest of the set, and a bucket per band."""
         sets = self._sets(texts)
@@ -57,21 +72,19 @@ class Similarity:
         columns = [sets.sizes, digests, from_matrix(self._bands(sketch(sets)))]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "buckets"])
 
-    def links(self, tile: pa.Table) -> pa.Table:
-        """Enough verified links to connect all similar nodes whose ``label`` still differs."""
-        tile = tile.sort_by("node")
-        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-        sets = self._sets(tile["text"].combine_chunks())
+    def links(self, block: pa.Table) -> pa.Table:
+        """Enough verified links to connect all the similar texts of a block that share a band."""
+        block = block.sort_by("node")
+        sets = self._sets(block["text"].combine_chunks())
         shingles, sizes, registers = sets.rows(), sets.sizes, sketch(sets)
-        bands = self._bands(registers)
-        needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
+        bands, labels = self._bands(registers), np.arange(len(block))
+        needed, out_of = self.ratio
         error = math.sqrt(self.threshold * (1 - self.threshold) / REGISTERS)
         least_estimate = self.threshold - _STANDARD_ERRORS * max(error, 0.01)
 
         links = []
         for new, own in enumerate(shingles):
-            earlier = np.flatnonzero(labels[:new] != labels[new])
-            earlier = earlier[(bands[earlier] == bands[new]).any(axis=1)]
+            earlier = np.flatnonzero((bands[:new] == bands[new]).any(axis=1))
             if not len(earlier):
                 continue
             estimates = likeliest_similarity(
@@ -85,23 +98,34 @@ class Similarity:
                 if out_of * shared >= needed * (len(own) + len(other) - shared):
                     links.append((old, new))
                     labels[labels == labels[new]] = labels[old]
-        ends = nodes[np.array(links, np.intp).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        return _as_links(block["node"], links)
 
-    def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Who holds each shingle, as far as that tells which belong to one stray group alone.
+    def links_by_tokens(self, tile: pa.Table) -> pa.Table:
+        """Enough links to connect all the similar nodes of a tile whose ``label`` still differs.
 
-        A portion of nodes gives one row for each of its shingles, which ``is_mixed`` if several
-        labels hold it. Only a shingle that is not has further rows, for its stray holders.
+        Two such nodes share exactly the summed weight of their common ``tokens``. Each node adds
+        that up over the earlier holders of its tokens. The largest group comes first, so its nodes
+        have no need to.
         """
-        for batch in batches:
-            for part in portions(batch["bytes"].to_numpy(), self.block_bytes):
-                sets = self._sets(batch["text"][part])
-                held = batch[part].select(["node", "label", "is_stray"]).take(sets.owners)
-                nodes, labels, is_stray = map(np.asarray, held.columns)
-                _, first, which = np.unique(sets.values, return_index=True, return_inverse=True)
-                is_mixed = np.bincount(which, labels != labels[first][which])[which] > 0
-                wanted = is_stray & ~is_mixed
-                wanted[first] = True
-                rows = [sets.values.view(np.int64), nodes, labels, is_mixed]
-                yield pa.record_batch(rows, ["shingle", "node", "label", "is_mixed"]).filter(wanted)
+        _, labels, members = np.unique(tile["label"], return_inverse=True, return_counts=True)
+        order = np.lexsort([tile["node"], labels, -members[labels]])
+        tile, labels = tile.take(order), labels[order]
+        tokens, bounds = Ragged.from_arrow(tile["tokens"]), Ragged.from_arrow(tile["bounds"])
+        weights = np.delete(np.diff(bounds.values), bounds.offsets[1:-1] - 1)
+        by_token = np.argsort(tokens.values, kind="stable")
+        holders = tokens.owners[by_token]
+        firsts = tokens.values[by_token].searchsorted(tokens.values)
+        earlier, sizes = np.argsort(by_token) - firsts, tile["n_shingles"].to_numpy()
+        needed, out_of = self.ratio
+
+        links = []
+        for new in range(members.max(), len(tile)):
+            own = slice(*tokens.offsets[new : new + 2])
+            met = holders[ranges(firsts[own], earlier[own])]
+            shared = np.bincount(met, np.repeat(weights[own], earlier[own]), new)
+            union = sizes[:new] + sizes[new] - shared
+            similar = np.flatnonzero(out_of * shared >= needed * union)
+            while len(similar := similar[labels[similar] != labels[new]]):
+                links.append((similar[0], new))
+                labels[labels == labels[new]] = labels[similar[0]]
+        return _as_links(tile["node"], links)

@@ -1,20 +1,25 @@
 """Near deduplication against comparing all pairs, and the properties of its sketch."""
 
 import random
-from itertools import combinations
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shoalmark.llm import jobs, jobs_sql, near_dedup, setsketch
+from shoalmark.llm import crowds, jobs, jobs_sql, near_dedup, setsketch
 from shoalmark.llm.near_dedup import drop_near_duplicates, near_duplicates
 from shoalmark.llm.similarity import Similarity
 from shoalmark.llm.words import Ragged, mix
+from shoalmark.operators.components import connected_components
+from tests.llm.brute_force import compare_all_pairs
 from tests.llm.corpus import (
     ODD_ROWS,
     VERY_LONG,
     assert_other_columns_survive,
     documents,
+    templated,
     with_clashing_columns,
     words,
 )
@@ -48,20 +53,6 @@ def test_the_likeliest_similarity_is_unbiased_and_as_good_as_counting(size, shif
     assert np.std(likeliest) < 1.05 * np.std(counted)
 
 
-def compare_all_pairs(rows, percent):
-    split = {doc_id: text.encode().lower().split() for doc_id, text in rows}
-    sets = {
-        doc_id: {tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, bool(parts)))}
-        for doc_id, parts in split.items()
-    }
-    least = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted([least[a], least[b]])
-            least = {doc_id: low if label == high else label for doc_id, label in least.items()}
-    return {at: (at, len(sets[at]), least[at], least[at] == at) for at in sets}
-
-
 def variants(count, seed, most_edits):
     chance, original = random.Random(seed), words(150, seed)
     for number in range(count):
@@ -78,7 +69,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, percent, block_size):
     texts += [" ".join(drifting[at : at + 100]) for at in range(0, 300, 7)]
     texts += ["a b", "A\tB", "a b c", "É", "é", "a a a a a", "a a a a a a a", "a a a a", "", " "]
     rows = list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
-    similarity = Similarity(percent / 100, block_size=block_size)
+    similarity = Similarity(percent / 100, block_size=block_size, block_tokens=64 * block_size)
     found = by_key(near_duplicates(documents(spark, rows), similarity), "doc_id")
     assert found == compare_all_pairs(rows, percent)
 
@@ -94,30 +85,72 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_under_it_are_not(spark
 
 def test_the_members_of_a_crowd_do_not_meet_each_other_again(spark):
     members = spark.range(1000).selectExpr(
-        "0 AS pivot", "id AS node", "if(id < 3, id, 3) AS label", "10 AS bytes", "5 AS n_shingles"
+        *("0 AS parent", "0 AS cell", "id AS node", "if(id < 3, id, 3) AS label"),
+        *("5 AS n_shingles", "array(7L) AS tokens", "array(0, 5) AS bounds"),
     )
-    tiles = near_dedup._open_tiles(near_dedup._mark_strays(members), Similarity(block_size=10))
+    tiles = crowds._tiles(members, crowds._layout(members, Similarity(block_tokens=20)))
     assert tiles.filter("label = 3").count() == 997
     assert tiles.groupBy("low", "high").count().filter("count > 30").isEmpty()
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """Counts the ``visits`` of texts to neighbourhoods, and the nodes dealt to ``tiles``."""
+    counts, in_blocks, in_tiles = Counter(), near_dedup._links_in_blocks, crowds._links_in
+
+    def counting_visits(visitors, similarity):
+        counts["visits"] += visitors.select(F.explode("visits")).count()
+        return in_blocks(visitors, similarity)
+
+    def counting_tiles(tiles, similarity):
+        counts["tiles"] += tiles.count()
+        return in_tiles(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_links_in_blocks", counting_visits)
+    monkeypatch.setattr(crowds, "_links_in", counting_tiles)
+    return counts
+
+
 @pytest.mark.parametrize("crowd", ["near copies", "one template"])
-def test_a_crowd_costs_work_in_proportion_to_its_size(spark, monkeypatch, crowd):
+def test_a_crowd_costs_work_in_proportion_to_its_size(spark, work, crowd):
     texts = list(variants(600, 4, 4))
     if crowd == "one template":
         template = words(120, "template")
         texts = [" ".join(template + words(40 + at % 2, at // 2)) for at in range(600)]
-    dealt, links_in = [], near_dedup._links_in
-
-    def counting(tiles, *arguments):
-        dealt.append(tiles.count())
-        return links_in(tiles, *arguments)
-
-    monkeypatch.setattr(near_dedup, "_links_in", counting)
     found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_size=32))
     assert by_key(found, "doc_id") == compare_all_pairs(list(enumerate(texts)), 85)
-    within_blocks, *across_blocks = dealt
-    assert sum(across_blocks) <= within_blocks / 10
+    assert work["tiles"] <= work["visits"] / 10
+
+
+def test_pages_that_differ_only_in_common_values_are_not_all_paired(spark, work):
+    dealt = []
+    for count in (750, 3000):
+        pages = list(templated(count))
+        pages += [re.sub(r"value\d", "value0", page, count=6) for page in pages[:30]]
+        rows = list(enumerate(pages))
+        similarity = Similarity(0.85, block_size=32, block_tokens=17 * 48)
+        found = by_key(near_duplicates(documents(spark, rows), similarity), "doc_id")
+        assert found == compare_all_pairs(rows, 85)
+        assert work["visits"] <= 4 * count
+        dealt.append(work.pop("tiles"))
+        work.clear()
+    assert sum(not row.kept for row in found.values()) >= 30
+    assert dealt[1] < 3**2 * dealt[0]
+
+
+@pytest.mark.parametrize(("percent", "block_tokens"), [(60, 40), (85, 100), (80, 1 << 16)])
+def test_the_search_of_a_crowd_alone_loses_no_link(spark, percent, block_tokens):
+    texts = [*templated(250, fields=6, values=9), *variants(40, 5, 9), "a b", "a b c"]
+    texts += [" ".join(words(60, "nested")[:size]) for size in (5, 6, 20, 23, 40, 60)]
+    texts = [" ".join(word for at, word in enumerate(t.split()) if at % 25 < 16) for t in texts]
+    expected = compare_all_pairs(list(enumerate(texts)), percent)
+    rows = [(0, at, at, expected[at][1], text) for at, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, ["crowd", "node", "label", "n_shingles", "text"])
+    similarity = Similarity(percent / 100, block_tokens=block_tokens)
+    links = crowds.links_between_groups(members, similarity)
+    groups = connected_components(links).groupBy("component").agg(F.collect_list("node")).collect()
+    found = {node: min(nodes) for _, nodes in groups for node in nodes if node != min(nodes)}
+    assert found == {at: least for at, _, least, is_kept in expected.values() if not is_kept}
 
 
 def test_odd_rows_and_columns(spark):
