@@ -14,7 +14,6 @@ from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -48,9 +47,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _write(frame: DataFrame, spark: SparkSession) -> str:
+def _write(frame: DataFrame, spark: SparkSession, partition_by: str | None = None) -> str:
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     files.remove_at_exit(spark, path)
     return path
 
@@ -67,10 +66,15 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """``stage`` for one pass or batch: the table is removed when the block ends."""
+def staged(
+    frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> Iterator[DataFrame]:
+    """``stage`` for one pass or batch: the table is removed when the block ends.
+
+    The rows of each value of the column ``partition_by`` can be read without the others.
+    """
     spark = spark or frame.sparkSession
-    path = _write(frame, spark)
+    path = _write(frame, spark, partition_by)
     try:
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
@@ -80,18 +84,3 @@ def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """``stage`` several independent frames at once."""
     return concurrently(frames[0].sparkSession, [partial(stage, frame) for frame in frames])
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as soon as it ends, for steps that are all staged.
-
-    They would otherwise stay until the JVM happens to collect its garbage, and a job of many steps
-    would need disk space for all of them at once.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

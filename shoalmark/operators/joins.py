@@ -34,6 +34,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: Column
+) -> DataFrame:
+    """``join_on`` for keys that are known to be hot; ``how`` is 'inner' or 'left'.
+
+    A key's rows are spread by their ``salt``, and a row of ``lookup`` is copied only to the salts
+    that ask for it. The rows are read twice, so they should be stored.
+    """
+    rows = rows.withColumn("_salt", salt)
+    copies = join_on(rows.select(*keys, "_salt").distinct(), lookup, keys, "inner")
+    return join_on(rows, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def natural_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """``join_on`` all the columns that both tables have."""
     return join_on(left, right, [name for name in left.columns if name in right.columns], how)

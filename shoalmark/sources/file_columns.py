@@ -4,11 +4,15 @@ Spark takes a table's schema from one file, and fills a column that another file
 column's default. So a file lacks a column exactly if its first row changes with the default. The
 defaults tried here lie outside all usual values, so a complete file is ruled out by the statistics
 in its footer. That happens on the executors, and on any file system that Spark can read.
+
+A footer gives no bounds for long texts, but it does count their nulls. Such a column is tried with
+defaults only in the files where it starts with a null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +26,31 @@ _UNUSUAL = {
 }
 
 
+def _first_rows(rows: DataFrame, tests: Mapping[str, str], only: list[str] | None) -> DataFrame:
+    """Each ``file`` and ``column`` whose first value passes that column's test."""
+    names = F.array(*(F.when(F.expr(test), name) for name, test in tests.items()))
+    if only is not None:
+        rows = rows.filter(F.col("_metadata.file_path").isin(only))
+    return (
+        rows.filter(" OR ".join(tests.values()))
+        .filter(F.col("_metadata.row_index") == 0)
+        .select("_metadata.file_path", F.explode(F.array_compact(names)))
+        .toDF("file", "column")
+    )
+
+
+def _starting_with_null(spark: SparkSession, path: str, fields: Sequence[StructField]) -> DataFrame:
+    """Each ``file`` and ``column`` whose first value is null, as that of a missing column is."""
+    is_null = {field.name: f"`{field.name}` IS NULL" for field in fields}
+    return _first_rows(spark.read.schema(StructType(fields)).parquet(path), is_null, None)
+
+
 def _starting_with_default(
-    spark: SparkSession, path: str, fields: Sequence[StructField], which: int
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[StructField],
+    which: int = 0,
+    only: list[str] | None = None,
 ) -> DataFrame:
     """Each ``file`` and ``column`` whose first value is the default that it was read with."""
     defaulted, is_default = [], {}
@@ -33,25 +60,24 @@ def _starting_with_default(
         metadata = {"EXISTS_DEFAULT": default, "CURRENT_DEFAULT": default}
         defaulted.append(StructField(field.name, field.dataType, metadata=metadata))
         is_default[field.name] = f"`{field.name}` = {default}"
-    names = F.array(*(F.when(F.expr(test), name) for name, test in is_default.items()))
-    return (
-        spark.read.schema(StructType(defaulted))
-        .parquet(path)
-        .filter(" OR ".join(is_default.values()))
-        .filter(F.col("_metadata.row_index") == 0)
-        .select("_metadata.file_path", F.explode(F.array_compact(names)))
-        .toDF("file", "column")
-    )
+    return _first_rows(spark.read.schema(StructType(defaulted)).parquet(path), is_default, only)
 
 
 def incomplete_file(
-    spark: SparkSession, path: str, fields: Sequence[StructField]
+    spark: SparkSession, path: str, fields: Sequence[StructField], long_texts: Sequence[str] = ()
 ) -> tuple[str, set[str]] | None:
     """A file at ``path`` that has rows but not all the fields, and the names that it lacks."""
     fields = [field for field in fields if isinstance(field.dataType, AtomicType)]
-    suspects = _starting_with_default(spark, path, fields, 0)
-    if suspects.count() == 0:
+    probes = {
+        _starting_with_default: [field for field in fields if field.name not in long_texts],
+        _starting_with_null: [field for field in fields if field.name in long_texts],
+    }
+    probed = (probe(spark, path, some) for probe, some in probes.items() if some)
+    # There are no more of these than files, which Spark lists on the driver in any case.
+    suspects = sorted({row.file for row in reduce(DataFrame.union, probed).collect()})
+    if not suspects:
         return None
-    lacking = suspects.intersect(_starting_with_default(spark, path, fields, 1))
-    found = lacking.groupBy("file").agg(F.collect_set("column")).orderBy("file").first()
+    first, second = (_starting_with_default(spark, path, fields, at, suspects) for at in (0, 1))
+    lacking = first.intersect(second).groupBy("file").agg(F.collect_set("column"))
+    found = lacking.orderBy("file").first()
     return found and (found[0], set(found[1]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,19 +35,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def stored_schema(
-    spark: SparkSession, path: str, table: Table, every_file: bool = True
+    spark: SparkSession, path: str, table: Table, long_texts: Sequence[str] = ()
 ) -> StructType:
     """The schema of the files at ``path``, each of which must have all of the table's columns.
 
-    Spark would fill a missing column with nulls, and every score would quietly change. Without
-    ``every_file``, one file is taken to speak for all.
+    Spark would fill a missing column with nulls, and every score would quietly change. Naming the
+    columns that hold ``long_texts`` spares the check a scan of them.
     """
     rows = spark.read.parquet(path)
     stored, names = rows.schema, table.schema.names
     where, missing = path, set(names) - set(stored.names)
-    if every_file and len(rows.inputFiles()) > 1:
+    if len(rows.inputFiles()) > 1:
         fields = [stored[name] if name in stored.names else table.schema[name] for name in names]
-        where, missing = incomplete_file(spark, path, fields) or (where, missing)
+        where, missing = incomplete_file(spark, path, fields, long_texts) or (where, missing)
     if missing:
         listed = ", ".join(name for name in names if name in missing)
         raise MissingColumnsError(f"{table.name} at {where} lacks columns: {listed}")
@@ -60,13 +60,15 @@ def _convert(stored: StructField, declared: StructField) -> Column:
     return F.upper(converted) if is_flag else converted
 
 
-def read_table(spark: SparkSession, path: str, table: Table, every_file: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: Table, long_texts: Sequence[str] = ()
+) -> DataFrame:
     """Read a table with its declared columns first and any further columns after them.
 
     A column stored under another type is converted: boolean success flags become 'TRUE' and
     'FALSE', and a value that the declared type cannot hold becomes null.
     """
-    stored = stored_schema(spark, path, table, every_file)
+    stored = stored_schema(spark, path, table, long_texts)
     conversions = {
         field.name: _convert(stored[field.name], field)
         for field in table.schema

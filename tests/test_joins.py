@@ -107,3 +107,11 @@ def test_spark_can_split_a_hot_sample_and_taxon(spark, operator, hot_joins, forc
         result = operator(metadata, facts, lengths)
         assert result.toArrow().num_rows >= 5000
         assert plan_of(result).count("skew=true") >= hot_joins
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, NULL, id % 7) AS k")
+    lookup = spark.range(5).selectExpr("nullif(id, 0) AS k", "id AS v")
+    salted = joins.salted_join(rows, lookup, ["k"], how, rows.id % 8)
+    assert sorted(salted.collect()) == sorted(joins.join_on(rows, lookup, ["k"], how).collect())
