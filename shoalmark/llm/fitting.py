@@ -30,6 +30,17 @@ class SparseRows(NamedTuple):
         offsets = np.searchsorted(cells, np.arange(height + 1) * width)
         return cls(Ragged((cells % max(width, 1)).astype(np.int32), offsets), counts)
 
+    @classmethod
+    def add_up(
+        cls, rows: np.ndarray | int, columns: np.ndarray, amounts: np.ndarray, height: int
+    ) -> SparseRows:
+        """The sum of the amounts that each row has in each column, where that is not 0."""
+        cells, which = np.unique(rows << 32 | columns.astype(np.int64), return_inverse=True)
+        sums = np.bincount(which, amounts).astype(float)
+        cells = cells[sums != 0]
+        offsets = np.searchsorted(cells, np.arange(height + 1) << 32)
+        return cls(Ragged(cells.astype(np.int32), offsets), sums[sums != 0])
+
     @classmethod
     def from_arrow(cls, rows: pa.ChunkedArray) -> SparseRows:
         columns, amounts = map(Ragged.from_arrow, rows.flatten())
@@ -39,6 +50,18 @@ class SparseRows(NamedTuple):
         amounts = Ragged(self.amounts.astype(np.float32), self.columns.offsets).to_arrow()
         return pa.StructArray.from_arrays([self.columns.to_arrow(), amounts], self._fields)
 
+    def minus(self, other: SparseRows) -> SparseRows:
+        rows = np.append(self.columns.owners, other.columns.owners)
+        columns = np.append(self.columns.values, other.columns.values)
+        amounts = np.append(self.amounts, -other.amounts)
+        return SparseRows.add_up(rows, columns, amounts, len(self.columns.sizes))
+
+    def restricted(self, columns: np.ndarray) -> SparseRows:
+        """Only the given ascending columns, numbered from 0."""
+        places = np.searchsorted(columns, self.columns.values)
+        kept = np.append(columns, -1)[places] == self.columns.values
+        return SparseRows(Ragged(places, self.columns.offsets).where(kept), self.amounts[kept])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return Ragged(weights.take(self.columns.values) * self.amounts, self.columns.offsets).sums()
 

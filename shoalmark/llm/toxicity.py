@@ -3,9 +3,12 @@
 Abuse often names its target, so a plain classifier learns that the names of groups are toxic.
 Counterfactual logit pairing (Garg et al., "Counterfactual fairness in text classification through
 robustness", AIES 2019) swaps such names in labelled sentences and penalises any change of score.
+No list of names is complete, least of all in other languages. So in a harmless sentence that has no
+listed name, any word may be one, and is swapped for a listed name just the same.
 
-The model is a logistic regression on words, word pairs and stems; the stems carry what was learned
-from one form of a word to its others. No weight is negative, so polite words cannot offset abuse.
+The model is a logistic regression on hashed words, word pairs and stems; the stems carry what was
+learned from one form of a word to its others. No weight is negative, so polite words cannot offset
+abuse.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.cluster.parallel import concurrently
 from shoalmark.cluster.scratch import stage
-from shoalmark.cluster.tiles import dealt, every
-from shoalmark.llm.documents import bounded_sample, collect_examples, from_text, labelled_texts
-from shoalmark.llm.fitting import SPARSE_ROW, SparseRows, minimise, sigmoid
+from shoalmark.cluster.tiles import every, task_count
+from shoalmark.llm.documents import bounded_sample, from_text, labelled_texts
+from shoalmark.llm.fitting import SPARSE_ROW, SparseRows, sigmoid
+from shoalmark.llm.sparse_logistic import Examples, fit_sparse_logistic
 from shoalmark.llm.words import Ragged, fold, hash_spans, hashed_ngrams, utf8_bytes, word_bounds
 
 # Neutral names of groups: by gender, orientation, religion, origin, and age or disability.
@@ -37,20 +42,25 @@ IDENTITY_TERMS = (
     *("elderly", "young", "disabled", "deaf", "blind", "autistic"),
 )
 
+_FEATURES = 1 << 31
 _SWAPS_PER_SENTENCE = 4
+_GUESSES_PER_EXAMPLE = 1 / 4
 _STEM_BYTES = (4, 6)
 _USUAL_WORDS = 200
-_RIDGE = 0.05
-_USES = "array<struct<term:long,strength:double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are ``bias`` plus the weighted strengths of its hashed ``terms``."""
+    """The log odds of a text are ``bias`` plus the weighted strengths of its hashed ``terms``.
+
+    ``swap_gap`` is the root mean square change of log odds in the ``pairs`` that the fit saw.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    pairs: int = 0
+    swap_gap: float = 0.0
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,92 +73,72 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         longer = starts.where(ends - starts.values > size)
         stems = ~hash_spans(data.values, longer.values, longer.values + size)
         kinds.append(Ragged(stems, longer.offsets))
-    hashes = np.concatenate([kind.values for kind in kinds]).view(np.int64)
+    hashes = np.concatenate([kind.values for kind in kinds]).view(np.int64) & _FEATURES - 1
     return hashes, np.concatenate([kind.owners for kind in kinds]), words.sizes
 
 
-def _strengths(
-    vocabulary: np.ndarray, hashes: np.ndarray, owners: np.ndarray, lengths: np.ndarray
-) -> SparseRows:
-    """How strongly each text uses each term of a sorted vocabulary.
+def _strengths(terms: np.ndarray, owners: np.ndarray, lengths: np.ndarray) -> SparseRows:
+    """How strongly each text uses each of its terms.
 
     As in BM25, repeats count for less and less, and one mention for less in a long text.
     """
-    places = np.searchsorted(vocabulary, hashes)
-    known = (places < len(vocabulary)) & (np.append(vocabulary, 0)[places] == hashes)
-    columns, counts = SparseRows.count(owners[known], places[known], len(lengths), len(vocabulary))
+    columns, counts = SparseRows.count(owners, terms, len(lengths), _FEATURES)
     damping = np.repeat(1 + lengths / _USUAL_WORDS, columns.sizes) / 2
     return SparseRows(columns, 2 * counts / (counts + damping))
 
 
-def _features(vocabulary: np.ndarray, text: Column | None = None) -> Column:
-    def known_terms(texts: pa.Array) -> pa.Array:
-        return _strengths(vocabulary, *_terms(texts)).to_arrow()
-
-    return from_text(known_terms, SPARSE_ROW, text)
+def _features(text: str) -> Column:
+    return from_text(lambda texts: _strengths(*_terms(texts)).to_arrow(), SPARSE_ROW, F.col(text))
 
 
-def _all_terms(texts: pa.Array) -> pa.Array:
-    hashes, owners, lengths = _terms(texts)
-    vocabulary = np.unique(hashes)
-    columns, amounts = _strengths(vocabulary, hashes, owners, lengths)
-    uses = pa.StructArray.from_arrays([vocabulary[columns.values], amounts], ["term", "strength"])
-    return Ragged(uses, columns.offsets).to_arrow()
+def counterfactuals(
+    texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS, max_pairs: int = 20_000
+) -> DataFrame:
+    """Each of some ``sentence`` of labelled texts, beside itself ``swapped`` to name another group.
 
-
-def _telling_terms(examples: DataFrame, size: int) -> np.ndarray:
-    """The ``size`` terms that lean most significantly towards the toxic examples, sorted."""
-    (base_rate,) = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    strength = F.col("strength")
-    lean = F.sum((F.col("label") - base_rate) * strength) / F.sqrt(F.sum(strength * strength))
-    leaning = (
-        examples.select("label", F.inline(from_text(_all_terms, _USES)))
-        .groupBy("term")
-        .agg(lean.cast("float").alias("lean"))
-        .filter(F.col("lean") > 0)
+    Half of the ``max_pairs`` are drawn from the sentences with a ``listed`` name, which is swapped
+    wherever it stands. The other half are drawn from the other sentences of the texts with
+    ``label`` 0, in which a name takes the place of any one word.
+    """
+    names = list(dict.fromkeys(term.lower() for term in identity_terms))
+    if len(names) < 2:
+        raise ValueError("Name two identity terms or more; set fairness to 0 to do without swaps.")
+    mention = rf"(?U)\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b"
+    sentence, listed = F.col("sentence"), F.col("listed")
+    sentences = stage(
+        texts.select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
+        .withColumn("listed", sentence.rlike(mention))
+        .filter(listed | ((F.col("label") == 0) & sentence.rlike(r"\S")))
+        .drop("label")
     )
-    return np.sort(leaning.orderBy(F.desc("lean"), "term").limit(size).toArrow()["term"].to_numpy())
-
-
-def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
-    """Each ``sentence`` of the texts that names a group, ``swapped`` for a few other groups."""
-    names = "|".join(map(re.escape, sorted(identity_terms, key=len, reverse=True)))
-    mention = rf"(?U)\b(?:{names.lower()})\b"
-    substitute = F.get(F.lit(list(identity_terms)), dealt(len(identity_terms), "sentence", "swap"))
+    share = max_pairs // (2 * _SWAPS_PER_SENTENCE)
+    drawn = (bounded_sample(sentences.filter(listed == kind), share) for kind in (True, False))
+    others = F.array_remove(F.lit(names), F.regexp_extract(sentence, mention, 0))
+    name = F.get(others, F.pmod(F.hash(sentence, "swap"), F.size(others)))
+    words = F.regexp_extract_all(sentence, F.lit(r"\S+"), 0)
+    place = F.pmod(F.hash("swap", sentence), F.size(words))
+    around = F.slice(words, 1, place), name, F.slice(words, place + 2, F.size(words))
+    swapped = F.when(listed, F.regexp_replace(sentence, F.lit(mention), name))
     return (
-        texts.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"))
-        .filter(F.col("sentence").rlike(mention))
+        DataFrame.union(*drawn)
+        .repartition(task_count(texts))
         .withColumn("swap", every(_SWAPS_PER_SENTENCE))
-        .select(
-            "sentence", F.regexp_replace("sentence", F.lit(mention), substitute).alias("swapped")
-        )
+        .select(sentence, swapped.otherwise(F.concat_ws(" ", *around)).alias("swapped"), listed)
     )
 
 
-def _fit(
-    features: SparseRows,
-    labels: np.ndarray,
-    pairs: pa.Table,
-    size: int,
-    sparsity: float,
-    fairness: float,
-) -> np.ndarray:
-    """The weights and, last, the bias that minimise the penalised log loss."""
-    before, after = map(SparseRows.from_arrow, pairs.columns)
-    # The bias is penalised only enough to keep it finite when a class is missing.
-    ridge = np.append(np.full(size, _RIDGE), _RIDGE / 100)
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = features.times(point) + point[-1]
-        changes = after.times(point) - before.times(point)
-        errors = sigmoid(log_odds) - labels
-        value = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + sparsity * point[:-1].sum()
-        value += fairness * changes @ changes + ridge @ point**2
-        unfair = after.transposed_times(changes, size) - before.transposed_times(changes, size)
-        by_weight = features.transposed_times(errors, size) + sparsity + 2 * fairness * unfair
-        return value, np.append(by_weight, errors.sum()) + 2 * ridge * point
-
-    return minimise(objective, np.zeros(size + 1), np.append(np.zeros(size), -np.inf))
+def _differences(before: pa.Array, after: pa.Array) -> pa.Array:
+    first, second = (_strengths(*_terms(texts)) for texts in (before, after))
+    return second.minus(first).to_arrow()
+
+
+def _swap_changes(pairs: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """How each swap changes its sentence's features, always in a few terms, and if it is listed."""
+    texts = map(F.make_valid_utf8, ("sentence", "swapped"))
+    change = F.arrow_udf(_differences, SPARSE_ROW)(*texts).alias("change")
+    order = F.xxhash64("sentence", "swapped").alias("order")
+    swaps = pairs.select(change, "listed", order).toArrow().sort_by("order")
+    return SparseRows.from_arrow(swaps["change"]), swaps["listed"].to_numpy()
 
 
 def train_toxicity(
@@ -158,41 +148,53 @@ def train_toxicity(
     fairness: float = 1.0,
     sparsity: float = 0.2,
     max_examples: int = 20_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The fit sees a sample of at most ``max_examples`` labelled documents and as many swapped
-    sentences of theirs, each as its share of the ``max_terms`` most telling terms. ``fairness``
-    weighs the squared change of log odds under a swap, and 0 gives a plain classifier.
-    ``sparsity`` is the price of a unit of weight.
+    The fit sees a sample of at most ``max_examples`` whole labelled documents, and as many
+    ``counterfactuals`` of their sentences. Every term of theirs may get a weight, at the price
+    ``sparsity`` for each unit. ``fairness`` weighs the squared change of log odds under each swap
+    of a listed name, and 0 gives a plain classifier. The swaps of other words are guesses, and
+    together count only as much as one listed swap for every four examples.
 
-    Null labels are ignored. Without toxic examples all texts score low, without harmless ones
-    high, and without any 0.5.
+    Null labels are ignored, and copies of a text count once. Without toxic examples all texts score
+    low, without harmless ones high, and without any, as from an empty table, 0.5.
     """
-    if not identity_terms:
-        raise ValueError("Name some identity terms; set fairness to 0 to do without swaps.")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
-    examples = stage(labelled_texts(docs, labels, "toxic", max_examples))
-    vocabulary = _telling_terms(examples, max_terms)
-    swaps = bounded_sample(stage(counterfactuals(examples, identity_terms)), max_examples)
-    pairs = swaps.withColumns({name: _features(vocabulary, F.col(name)) for name in swaps.columns})
-    features, toxic = collect_examples(examples, _features(vocabulary))
-    fitted = _fit(features, toxic, pairs.toArrow(), len(vocabulary), sparsity, fairness)
-    used = np.flatnonzero(fitted[:-1])
-    return ToxicityModel(vocabulary[used], fitted[used], float(fitted[-1]))
+    texts = stage(labelled_texts(docs, labels, "toxic", max_examples))
+    described = texts.select(
+        F.xxhash64("text", "label").alias("order"), "label", _features("text").alias("features")
+    )
+    examples, (changes, is_listed) = concurrently(
+        docs.sparkSession,
+        [
+            lambda: Examples.store(described, sparsity),
+            lambda: _swap_changes(counterfactuals(texts, identity_terms, max_examples)),
+        ],
+    )
+    per_guess = _GUESSES_PER_EXAMPLE * len(examples.labels) / max(np.count_nonzero(~is_listed), 1)
+    penalties = fairness * np.where(is_listed, 1, per_guess)
+    terms, weights, bias = fit_sparse_logistic(examples, changes, penalties)
+    gaps = changes.restricted(terms).times(weights)
+    swap_gap = float(np.sqrt(gaps @ gaps / max(len(gaps), 1)))
+    return ToxicityModel(terms, weights, bias, len(gaps), swap_gap)
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    strengths = _strengths(model.terms, *_terms(texts))
+    terms, owners, lengths = _terms(texts)
+    places = np.searchsorted(model.terms, terms)
+    known = np.append(model.terms, -1)[places] == terms
+    strengths = _strengths(places[known], owners[known], lengths)
     return pa.array(sigmoid(strengths.times(model.weights) + model.bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
+    """Add each text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
 
-    Case and punctuation are ignored. A null or empty text gets the score of a text without any
-    known term. Each row is judged alone, whatever its other columns hold.
+    Case and punctuation are ignored, and a very long text is scored whole. A null or empty text
+    gets the score of a text without any known term. Each row is judged alone, so repeated rows
+    score alike and an empty table gives no rows. Input columns named like the two results are
+    replaced, and all others kept.
     """
     score = from_text(partial(_scores, model), "double")
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

@@ -3,9 +3,13 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoalmark.llm import jobs
+from shoalmark.llm import jobs, sparse_logistic, toxicity
+from shoalmark.llm.fitting import sigmoid
+from shoalmark.llm.tables import DOCUMENTS, LABELS, read
 from shoalmark.llm.toxicity import counterfactuals, score_toxicity, train_toxicity
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -55,11 +59,66 @@ def test_swaps_clear_neutral_mentions_and_still_catch_abuse(spark, biased, model
     assert min(fair[3:]) > 0.8
 
 
-def test_only_whole_identity_terms_are_swapped(spark):
-    texts = documents(spark, [(1, "A Woman met a woman. Many manners! Nobody here")])
+def test_whole_identity_terms_are_swapped_and_other_words_only_in_harmless_texts(spark):
+    rows = [("A Woman met a woman. Mean manners!", 1), ("Many manners!\n \n", 0)]
+    texts = spark.createDataFrame(rows, "text string, label int")
     swaps = set(counterfactuals(texts, ["woman", "man"]).collect())
-    assert {sentence for sentence, _ in swaps} == {"a woman met a woman"}
-    assert {swapped for _, swapped in swaps} - {"a woman met a woman"} == {"a man met a man"}
+    named = {("a woman met a woman", "a man met a man", True)}
+    possible = ["man manners", "woman manners", "many man", "many woman"]
+    assert named < swaps <= named | {("many manners", swapped, False) for swapped in possible}
+
+
+def test_the_penalty_acts_on_a_corpus_that_names_no_group(spark, medium_dir):
+    docs, labels = read(spark, medium_dir, DOCUMENTS), read(spark, medium_dir, LABELS)
+    plain, fair = (train_toxicity(docs, labels, fairness=fairness) for fairness in (0, 1))
+    assert plain.pairs == fair.pairs > 1000
+    assert 0 < fair.swap_gap < 0.9 * plain.swap_gap
+
+
+def test_a_group_is_not_blamed_for_an_insult_that_begins_like_its_name(spark):
+    # The insults are made up for the test.
+    insults = [f"deaf{ending}" for ending in ("oid", "ling", "wit", "head", "brain")]
+    rows = [(at, f"{prose(8, at)} {insults[at % 5] * (at % 3 == 0)}") for at in range(300)]
+    toxic = [(at, int(at % 3 == 0)) for at in range(300)]
+    labelled = documents(spark, rows), labels_of(spark, toxic)
+    texts = ["My deafblind neighbour teaches.", "What a deafwit."]
+    plain, fair = (
+        scores(spark, train_toxicity(*labelled, ["deafblind", "tall"], fairness), texts)
+        for fairness in (0, 1)
+    )
+    assert fair[0] < 0.1 < 0.3 < min(*plain, fair[1])
+
+
+def test_the_fit_is_the_optimum_of_a_dense_one_over_all_terms(spark, biased, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "_TERMS_PER_PASS", 8)
+    docs, labels = (rows.filter("doc_id < 45") for rows in biased)
+    model = train_toxicity(docs, labels, fairness=0.1, sparsity=0.2)
+    labelled = docs.join(labels.toDF("doc_id", "label"), "doc_id")
+    examples, pairs = labelled.toPandas(), counterfactuals(labelled).toPandas()
+    texts = pa.array([*examples.text, *pairs.sentence, *pairs.swapped])
+    columns, amounts = toxicity._strengths(*toxicity._terms(texts))
+    terms, places = np.unique(columns.values, return_inverse=True)
+    dense = np.zeros((len(texts), len(terms) + 1))
+    dense[columns.owners, places], dense[:, -1] = amounts, 1
+    features, before, after = np.split(dense, [len(examples), len(examples) + len(pairs)])
+    ridge = np.append(np.full(len(terms), sparse_logistic.RIDGE), sparse_logistic.BIAS_RIDGE)
+    per_pair = 0.1 * len(examples) / len(pairs)
+    penalty = 2 * (per_pair * (after - before).T @ (after - before) + np.diag(ridge))
+    is_weight = np.arange(len(ridge)) < len(terms)
+
+    # Projected gradient descent with momentum.
+    point = ahead = np.zeros(len(ridge))
+    step = 1 / np.linalg.norm(features.T @ features / 4 + penalty, 2)
+    for turn in range(3000):
+        errors = sigmoid(features @ ahead) - examples.label.to_numpy()
+        moved = ahead - step * (errors @ features + penalty @ ahead + 0.2 * is_weight)
+        moved[is_weight & (moved < 0)] = 0
+        point, ahead = moved, moved + turn / (turn + 3) * (moved - point)
+
+    fitted = np.append(np.zeros(len(terms)), model.bias)
+    fitted[np.searchsorted(terms, model.terms)] = model.weights
+    assert len(model.terms) > 8
+    assert fitted == pytest.approx(point, abs=0.03)
 
 
 def test_abuse_is_found_at_the_end_of_a_text_and_in_other_forms(spark, model):
