@@ -120,8 +120,9 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Where none fits,
     ``rule`` is null and the page is blocked if its probability exceeds ``threshold``. A null or
-    malformed address has no n-grams, so the model's bias decides. Each row is judged alone,
-    whatever its other columns hold.
+    malformed address has no n-grams, so the model's bias decides, and a very long one is judged by
+    all of them. Each row is judged alone, so repeated rows get the same result and an empty table
+    gives no rows. Input columns named like the five results are replaced, and all others kept.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is '{ALLOW}' or '{BLOCK}', not {sorted(unknown)}.")

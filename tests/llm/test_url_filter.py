@@ -1,12 +1,23 @@
 """URL rules worked by hand, and the learned model on held-out addresses, all of them made up."""
 
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.llm import jobs
-from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls, train_url_model
+from shoalmark.llm.url_examples import starter_labels
+from shoalmark.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    UrlModel,
+    judge_urls,
+    split_urls,
+    train_url_model,
+)
 from shoalmark.sources.tables import MissingColumnsError
 from tests.llm.corpus import (
     assert_other_columns_survive,
@@ -62,6 +73,61 @@ def test_held_out_accuracy(spark):
     assert ((judged.verdict == BLOCK) == judged.blocked).mean() > 0.98
 
 
+def test_the_starter_labels_carry_over_to_held_out_hosts_better_than_a_word_list(spark):
+    urls, fold = split_urls(starter_labels(spark)), F.crc32("host") % 4
+    assert urls.select("host").distinct().count() == urls.count()
+    judged = [
+        row
+        for at in range(4)
+        for row in judge_urls(urls.filter(fold == at), train_url_model(urls.filter(fold != at)))
+        .collect()
+    ]
+    listed = set("casino poker bet bets betting slots lottery pills viagra cialis".split())
+    listed |= set("adult porn xxx escort ads adserver tracker spam".split())
+    by_list = sum(bool(listed & set(re.split("[^a-z]+", row.url))) == row.blocked for row in judged)
+    by_model = sum((row.verdict == BLOCK) == row.blocked for row in judged)
+    print(by_list, by_model, len(judged))
+    assert by_model > max(by_list, 0.8 * len(judged))
+
+
+def test_the_job_blocks_unseen_hosts_and_paths_by_default(spark, tmp_path):
+    verdicts = {
+        "http://kalocasinos.example.org/": BLOCK,
+        "http://mira.example.org/cheapviagra": BLOCK,
+        "http://soba.example.org/warez/keygens": BLOCK,
+        "http://kalomira.example.org/": ALLOW,
+        "http://mira.example.org/recipes/soup": ALLOW,
+    }
+    found = jobs.url_verdicts(spark, write_corpus(tmp_path, pages=enumerate(verdicts)))
+    assert [row.verdict for row in found.orderBy("page_id").collect()] == list(verdicts.values())
+
+
+def test_the_job_blocks_few_of_the_pages_that_no_rule_fits(spark, medium_dir):
+    found = jobs.url_verdicts(spark, medium_dir).filter("rule IS NULL").toPandas()
+    assert 0 < (found.verdict == BLOCK).mean() < 0.2
+
+
+def test_probabilities_are_those_of_plain_ngram_scoring(spark):
+    chance = random.Random(1)
+    model = UrlModel(tuple(chance.gauss(0, 0.2) for _ in range(64)), -0.5)
+    pages = spark.createDataFrame(zip(CASES), "url string")
+    judged = judge_urls(pages, model).collect()
+    ngrams = [
+        {
+            (part, text[at : at + width])
+            for part, text in (("host", f"^{row.host.lower()}$"), ("path", f"^{row.path.lower()}$"))
+            for width in (3, 4, 5)
+            for at in range(len(text) - width + 1)
+        }
+        for row in judged
+    ]
+    hashed = spark.createDataFrame(list(set().union(*ngrams)), "part string, ngram string")
+    place_of = dict(hashed.selectExpr("struct(*)", "pmod(hash(xxhash64(*)), 64)").collect())
+    for row, own in zip(judged, ngrams):
+        log_odds = model.bias + sum(model.weights[place] for place in set(map(place_of.get, own)))
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_a_labelled_table_decides_where_no_rule_does(spark, tmp_path):
     path = str(tmp_path / "labelled")
     labelled_urls(spark, 300).write.parquet(path)
