@@ -41,7 +41,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0, hold at most ``capacity`` tokens, and are filled without gaps.
     Every row is placed once, so a repeated row gets two places. Pieces of equal length take their
     places in the order of a hash of their rows. A length that is null, below 1 or above the
-    capacity is an error; nulls elsewhere stay as they are.
+    capacity is an error; nulls elsewhere stay as they are. An empty table gives no rows. Input
+    columns named like the two results are replaced, and all others kept.
     """
     rows = stage(
         pieces.select(

@@ -1,30 +1,45 @@
 """Writing a corpus as matrices of token ids, packed by best fit decreasing.
 
-The pieces are dealt at random into shards of bounded size. In each, the longest piece left goes to
-the sequence with the least room that suffices (Ding et al., "Fewer truncations improve language
-modeling", ICML 2024). A shard is stored as Parquet rows, one per row of its matrices, so Spark
-commits it safely on any file system.
+The pieces are dealt by a hash of their content into shards of bounded size. In each, the longest
+piece left goes to the sequence with the least room that suffices (Ding et al., "Fewer truncations
+improve language modeling", ICML 2024). A shard is stored as Parquet rows, one per row of its
+matrices, and a task packs many shards into one file. A large corpus is written in waves, each with
+a shuffle and a commit of its own, so a stop costs one wave at the most.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from collections import defaultdict
+from contextlib import nullcontext
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.tiles import dealt
+from shoalmark.cluster import files
+from shoalmark.cluster.scratch import stage, staged
+from shoalmark.cluster.tiles import dealt, task_count
+from shoalmark.llm.documents import KEY, document_key, text_or_empty
 from shoalmark.llm.tokens import Vocabulary, token_pieces
 from shoalmark.llm.words import Ragged, ranges
+from shoalmark.operators.joins import join_on
 
 SEQUENCES = (
     "shard int, row int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
     "doc_ids array<long>, pieces array<int>"
 )
 
+# A row weighs as much as this many bytes of text even if its text is empty.
+_ROW_BYTES = 64
+
+# The copies of a row stay together unless they would fill more of a shard than this.
+_CROWDING_SHARE = 1 / 8
+
 
 class RoomTree:
     """A segment tree over amounts of room, which finds the tightest fit in logarithmic time.
@@ -117,6 +132,60 @@ def _pack_shard(pieces: pa.Table, capacity: int, id_type: str, pad_id: int) -> p
     )
 
 
+class _Corpus(NamedTuple):
+    """Rows of a ``doc_id``, ``text`` and ``copy``, their weight in bytes, and a digest of them."""
+
+    rows: DataFrame
+    size: int
+    digest: str
+
+
+def _numbered_copies(rows: DataFrame, crowding: DataFrame, shard_text_bytes: int) -> DataFrame:
+    """The ``copies`` of the crowding rows, made anew from one of each so as to number them."""
+    per_lot = F.ceil(shard_text_bytes / F.col("bytes"))
+    last = F.least(F.col("first") + per_lot, "copies") - 1
+    return (
+        join_on(rows, crowding, KEY, "inner")
+        .dropDuplicates(KEY)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, per_lot)))
+        .repartition(task_count(rows), *KEY, "first")
+        .select("doc_id", "text", F.explode(F.sequence("first", last)).alias("copy"))
+    )
+
+
+def _weighed(docs: DataFrame, shard_text_bytes: int) -> _Corpus:
+    """Weigh the documents, and tell apart the copies of any row that would crowd a shard."""
+    rows = docs.select(*document_key(), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    size = (F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    weight = F.col("copies") * F.col("bytes")
+    is_crowding = (F.col("copies") > 1) & (weight > _CROWDING_SHARE * shard_text_bytes)
+    with staged(rows.groupBy(*KEY, size).agg(F.count("*").alias("copies"))) as counted:
+        digest = F.bit_xor(F.xxhash64(*counted.columns))
+        total, digest, crowds = counted.agg(F.sum(weight), digest, F.bool_or(is_crowding)).first()
+        crowding = stage(counted.filter(is_crowding)) if crowds else None
+    single = ("doc_id", "text", F.lit(0).cast("long").alias("copy"))
+    if crowding is None:
+        rows = rows.select(*single)
+    else:
+        numbered = _numbered_copies(rows, crowding, shard_text_bytes)
+        rows = join_on(rows, crowding, KEY, "anti").select(*single).union(numbered)
+    return _Corpus(rows, total or 1, str(digest))
+
+
+def _packed(rows: DataFrame, vocabulary: Vocabulary, capacity: int, shards: range) -> DataFrame:
+    tasks = min(len(shards), task_count(rows))
+    id_type, pad_id = vocabulary.id_type, vocabulary.end_id
+    origins = rows.select(F.struct("doc_id", "copy").alias("doc_id"), "text")
+    return (
+        token_pieces(origins, vocabulary, capacity)
+        .withColumn("shard", shards.start + dealt(len(shards), "doc_id", "piece", "ids"))
+        .withColumn("doc_id", F.col("doc_id.doc_id"))
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda pieces: _pack_shard(pieces, capacity, id_type, pad_id), SEQUENCES)
+    )
+
+
 def packed_sequences(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int, shard_text_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -125,30 +194,69 @@ def packed_sequences(
     ``input_ids`` is binary in the vocabulary's type, and padded with the end id. ``position_ids``
     restarts from 0 in each segment, and is 0 in the padding. ``cu_seqlens`` runs from 0 through
     the end of each segment, and ``doc_ids`` and ``pieces`` name the segments, so every document
-    can be put together again. A shard holds about ``shard_text_bytes`` of text.
+    can be put together again. A shard holds about ``shard_text_bytes`` of text. The same rows give
+    the same sequences, however they are ordered and partitioned.
 
-    Only documents longer than a sequence are split. A null or empty text is the end id alone, a
-    repeated row is packed again, and a null id stays null. Other columns are ignored.
+    Only documents longer than a sequence are split, and nothing of them is lost. A null or empty
+    text is the end id alone, a repeated row is packed again, and a null id stays null. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    # A row weighs something even if its text is empty.
-    (size,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
-    shards = math.ceil((size or 1) / shard_text_bytes)
-    id_type, pad_id = vocabulary.id_type, vocabulary.end_id
-    # The origin spreads even the copies of a much repeated row.
-    return (
-        token_pieces(docs, vocabulary, capacity)
-        .withColumn("origin", F.spark_partition_id())
-        .withColumn("shard", dealt(shards, "doc_id", "piece", "ids", "origin"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda pieces: _pack_shard(pieces, capacity, id_type, pad_id), SEQUENCES)
-    )
+    corpus = _weighed(docs, shard_text_bytes)
+    shards = range(math.ceil(corpus.size / shard_text_bytes))
+    return _packed(corpus.rows, vocabulary, capacity, shards)
 
 
-def write_token_shards(sequences: DataFrame, path: str) -> DataFrame:
-    """Write ``packed_sequences`` to a path that must not exist yet, and read them back."""
-    # No two rows of a matrix are alike, so a dictionary would only cost time.
-    writer = sequences.write.option("parquet.enable.dictionary", "false")
-    writer.parquet(path, compression="zstd")
-    return sequences.sparkSession.read.schema(SEQUENCES).parquet(path)
+def _claim(spark: SparkSession, path: str, plan: dict[str, object]) -> None:
+    """Note the plan at a new path. An existing one must have been begun under the same plan."""
+    note, wanted = files.child(path, "_plan.json"), json.dumps(plan)
+    noted = files.read_note(spark, note)
+    # An empty note is what a stop leaves while the note is being written.
+    if noted == "" or not files.exists(spark, path):
+        files.write_note(spark, note, wanted)
+    elif noted != wanted:
+        raise FileExistsError(f"{path} already exists, and is not of these documents and settings.")
+
+
+def write_token_shards(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int,
+    path: str,
+    shard_text_bytes: int = 8 << 20,
+    wave_text_bytes: int = 1 << 40,
+) -> DataFrame:
+    """Write sequences like those of ``packed_sequences`` to ``path``, and read them back.
+
+    Each wave has about ``wave_text_bytes`` of text and a folder of its own. Calling again after a
+    stop writes only the waves that were not completed, and gives what one whole run would have. A
+    path that holds anything else, such as the shards of other documents, is refused.
+    """
+    spark, corpus = docs.sparkSession, _weighed(docs, shard_text_bytes)
+    waves = math.ceil(corpus.size / wave_text_bytes)
+    per_wave = math.ceil(corpus.size / waves / shard_text_bytes)
+    plan = {
+        "documents": corpus.digest,
+        "vocabulary": hashlib.sha256(repr(vocabulary).encode()).hexdigest(),
+        "capacity": capacity,
+        "shard_text_bytes": shard_text_bytes,
+        "waves": waves,
+    }
+    _claim(spark, path, plan)
+    completed = set(files.completed_tables(spark, path))
+    pending = [wave for wave in range(waves) if f"wave={wave}" not in completed]
+    rows = corpus.rows.withColumn("wave", dealt(waves, *corpus.rows.columns))
+    rows = rows.filter(F.col("wave").isin(pending))
+
+    # Several waves are first sorted into folders, so that none has to scan the whole corpus.
+    with staged(rows, partition_by="wave") if len(pending) > 1 else nullcontext(rows) as waiting:
+        for wave in pending:
+            shards = range(wave * per_wave, (wave + 1) * per_wave)
+            (
+                _packed(waiting.filter(F.col("wave") == wave), vocabulary, capacity, shards)
+                .write.mode("overwrite")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                # No two rows of a matrix are alike, so a dictionary would only cost time.
+                .option("parquet.enable.dictionary", "false")
+                .parquet(files.child(path, f"wave={wave}"), compression="zstd")
+            )
+    return spark.read.schema(SEQUENCES).parquet(path).drop("wave")

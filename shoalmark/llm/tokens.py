@@ -29,7 +29,7 @@ _IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # How the usual byte-level vocabularies split a text before they merge its bytes.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A tokenizer is trusted to treat words separately if it does so in this text.
 _PROBE = "It's the U.S., of course.\n\n  Él  a\tété là ; e.g., 3.14,  so... 世界 . ,x the end. "
@@ -70,7 +70,7 @@ class _RankedBytes:
         ids = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
         self.sizes = np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
         self.encoding = tiktoken.Encoding(
-            "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ids, special_tokens={}
+            "ranked", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ids, special_tokens={}
         )
 
     def encode(self, runs: list[str], byte_offsets: np.ndarray) -> Ragged:
@@ -213,7 +213,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     A piece has ``doc_id``, its number ``piece`` from 0, the ``start`` of it in the document, its
     ``length``, and binary ``ids`` of the vocabulary's type. Only a document's last piece may be
     short, and no id is lost. A null or empty text is the end id alone. Each row is encoded alone,
-    so a repeated row gives its pieces again, and a null id stays null.
+    so a repeated row gives its pieces again, a null id stays null, and an empty table gives no
+    rows. Other columns are ignored, whatever their names.
     """
     id_type = np.dtype(vocabulary.id_type)
     if capacity < 1:

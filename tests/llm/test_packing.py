@@ -5,6 +5,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
@@ -13,10 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
-from shoalmark.llm import jobs, recipe, tokens
+from shoalmark.llm import jobs, recipe, token_shards, tokens
 from shoalmark.llm.configurations import (
     dearest_configuration,
     fractional_cover,
@@ -24,16 +24,23 @@ from shoalmark.llm.configurations import (
     plan_sequences,
 )
 from shoalmark.llm.packing import pack_pieces
-from shoalmark.llm.token_shards import as_matrix, best_fit_decreasing, packed_sequences
+from shoalmark.llm.token_shards import (
+    as_matrix,
+    best_fit_decreasing,
+    packed_sequences,
+    write_token_shards,
+)
 from shoalmark.llm.tokens import token_pieces
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_other_columns_survive,
     documents,
+    prose,
     stored,
     with_clashing_columns,
     write_corpus,
 )
+from tests.support import assert_same_rows
 
 FRAGMENTS = [*"aZ1.,'! \n\téΣ世́  　\x85\x1c\x00", " ", "'s", "<|endoftext|>"]
 
@@ -137,6 +144,32 @@ def test_a_plan_uses_up_the_histogram_exactly(counts):
     assert planned == Counter(counts)
 
 
+@cache
+def fewest_sequences(lengths, room, capacity):
+    """The exact optimum, by trying every order of the pieces."""
+    if not lengths:
+        return 0
+    return min(
+        (length > room)
+        + fewest_sequences(
+            lengths[:at] + lengths[at + 1 :],
+            (capacity if length > room else room) - length,
+            capacity,
+        )
+        for at, length in enumerate(lengths)
+    )
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_more_than_one_off():
+    random, excess = np.random.default_rng(3), Counter()
+    for _ in range(60):
+        lengths = np.sort(random.integers(5, 36, 10))
+        planned = plan_sequences(np.bincount(lengths, minlength=51)).total()
+        excess[planned - fewest_sequences(tuple(lengths.tolist()), 0, 50)] += 1
+    assert set(excess) <= {0, 1}
+    assert excess[0] >= 54
+
+
 def assert_gapless(placed, capacity):
     placed = placed.sort_values(["sequence_id", "offset"])
     ends = placed.groupby("sequence_id").length.cumsum()
@@ -195,7 +228,7 @@ def unpacked(sequences, capacity):
     return pieces
 
 
-def test_written_shards_give_back_every_text(spark, medium_dir, tmp_path):
+def test_written_shards_give_back_every_text(spark, small_dir, medium_dir, tmp_path):
     listed = jobs.token_shards(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     sequences = pq.read_table(tmp_path / "token_shards.parquet")
     restored, tokenizer = defaultdict(list), recipe.byte_vocabulary().load()
@@ -208,8 +241,59 @@ def test_written_shards_give_back_every_text(spark, medium_dir, tmp_path):
     assert texts == dict(zip(docs.doc_id, docs.text))
     assert sorted(listed.ids_crc32) == sorted(map(zlib.crc32, sequences["input_ids"].to_pylist()))
     assert listed.n_tokens.mean() > 0.99 * 4096
-    with pytest.raises(AnalysisException, match="already exists"):
-        jobs.token_shards(spark, medium_dir, output_dir=str(tmp_path))
+    with pytest.raises(FileExistsError, match="already exists"):
+        jobs.token_shards(spark, small_dir, output_dir=str(tmp_path))
+
+
+CROWDED_ROWS = [(at, prose(20 + at % 150, at)) for at in range(300)]
+CROWDED_ROWS += [(7, prose(90, "copy"))] * 200
+
+
+def write_in_waves(docs, path):
+    return write_token_shards(docs, recipe.byte_vocabulary(), 256, str(path), 8000, 120_000)
+
+
+def file_contents(path):
+    return [pq.read_table(file).to_pylist() for file in sorted(path.glob("*/*.parquet"))]
+
+
+def test_shards_have_the_same_bytes_under_any_partitioning_and_spread_copies(spark, tmp_path):
+    first = write_in_waves(documents(spark, CROWDED_ROWS, 2), tmp_path / "first").toArrow()
+    write_in_waves(documents(spark, CROWDED_ROWS[::-1], 5), tmp_path / "second")
+    assert file_contents(tmp_path / "first") == file_contents(tmp_path / "second")
+    rows_per_shard = Counter(first["shard"].to_pylist())
+    assert len(file_contents(tmp_path / "first")) <= len(rows_per_shard) / 3
+    assert max(rows_per_shard.values()) < 3 * len(first) / len(rows_per_shard)
+    pieces = unpacked(first, 256)
+    openings = {doc_id: len(found) for (doc_id, piece), found in pieces.items() if piece == 0}
+    assert openings == Counter(doc_id for doc_id, _ in CROWDED_ROWS)
+
+
+def test_a_stopped_run_goes_on_with_the_waves_that_it_lacks(spark, tmp_path, monkeypatch):
+    docs, path, begun = documents(spark, CROWDED_ROWS), tmp_path / "stopped", []
+    expected, pack = write_in_waves(docs, tmp_path / "whole"), token_shards._packed
+
+    def stop_in_the_second_wave(*arguments):
+        begun.append(arguments[-1].start // len(arguments[-1]))
+        if len(begun) == 2:
+            (path / "wave=1").mkdir()
+            (path / "wave=1" / "part-half-written.parquet").write_text("PAR1")
+            raise InterruptedError
+        return pack(*arguments)
+
+    monkeypatch.setattr(token_shards, "_packed", stop_in_the_second_wave)
+    with pytest.raises(InterruptedError):
+        write_in_waves(docs, path)
+    for _ in range(2):
+        assert_same_rows(write_in_waves(docs, path), expected)
+    assert begun == [0, 1, 1, 2]
+
+
+def test_a_folder_with_other_files_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_in_waves(documents(spark, []), tmp_path)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_shards_of_odd_rows(spark):
