@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ KEY = ("id_order", "text_hash")
 
 _AFTER_EVERY_ID = 2**63 - 1
 _SPARE_DRAWS = 100
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Even an empty text takes some working memory, as much as a text of this many bytes.
 _OVERHEAD_PER_TEXT = 1024
@@ -56,14 +56,7 @@ def from_text(
     text: Column | None = None,
     portion_bytes: int = 1 << 20,
 ) -> Column:
-    """A column that ``compute`` derives from whole texts, which it gets in bounded portions.
-
-    A batch of texts is held several times outside the JVM's heap, so a session that has not chosen
-    the size of Arrow batches is given a small one.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "8m")
+    """A column that ``compute`` derives from whole texts, which it gets in bounded portions."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -76,6 +69,18 @@ def from_text(
     return F.arrow_udf(in_portions, result_type)(F.make_valid_utf8(text))
 
 
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: object) -> Callable[[], T]:
+    """A getter of ``build(*data)``, which a Python worker builds once and keeps between tasks."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different rows: those of least hash, so the same ones on every run.
 
