@@ -95,7 +95,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal if they are identical once each run of ASCII white space is one space, and
     ``text_sha256`` digests them in that form. Null and empty texts are equal. Of each group exactly
     one row is kept, even among repeated rows: one with the smallest id, which is the group's
-    ``keep_id``. That is null only if all the group's ids are.
+    ``keep_id``. That is null only if all the group's ids are. Very long texts are compared to their
+    last byte. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return _groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

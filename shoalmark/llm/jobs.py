@@ -7,37 +7,42 @@ from pyspark.sql import functions as F
 
 from shoalmark.cluster import scratch
 from shoalmark.llm import recipe
+from shoalmark.llm.byte_pairs import encode_texts
 from shoalmark.llm.decontamination import find_contamination
 from shoalmark.llm.exact_dedup import exact_duplicates
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
 from shoalmark.llm.line_dedup import remove_repeated_lines
+from shoalmark.llm.manifest import build_manifest, verify_documents
 from shoalmark.llm.near_dedup import near_duplicates
 from shoalmark.llm.packing import pack_pieces
+from shoalmark.llm.periodic_runs import collapse_runs
 from shoalmark.llm.quality import grade_quality, train_quality
+from shoalmark.llm.run_tiles import Tiling
 from shoalmark.llm.similarity import Similarity
-from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, URL_LABELS, read
-from shoalmark.llm.token_shards import packed_sequences, write_token_shards
+from shoalmark.llm.tables import BENCHMARK, LABELS, PAGES, URL_LABELS, read
+from shoalmark.llm.token_shards import write_token_shards
 from shoalmark.llm.tokens import token_pieces, with_checksums
 from shoalmark.llm.toxicity import score_toxicity, train_toxicity
+from shoalmark.llm.url_examples import starter_labels
 from shoalmark.sources.tables import read_table, table_path
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, width: int = 3) -> DataFrame:
     """Every document without the runs of lines that occurred earlier in the corpus."""
-    cleaned = remove_repeated_lines(read(spark, data_dir, DOCUMENTS), width)
+    cleaned = remove_repeated_lines(recipe.documents(spark, data_dir), width)
     return cleaned.select("doc_id", "text", "removed_lines", "removed_spans")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
-    docs = read(spark, data_dir, DOCUMENTS).withColumn("held_out", recipe.language_hold_out())
+    docs = recipe.documents(spark, data_dir).withColumn("held_out", recipe.language_hold_out())
     judged = identify_language(docs, learn_dictionaries(docs.filter(~F.col("held_out"))))
     return judged.select("doc_id", "held_out", "lang_pred", "score", "margin", "rejected")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labels."""
-    docs, held_out = read(spark, data_dir, DOCUMENTS), recipe.toxicity_hold_out()
+    docs, held_out = recipe.documents(spark, data_dir), recipe.toxicity_hold_out()
     model = train_toxicity(docs, read(spark, data_dir, LABELS).filter(~held_out))
     scored = score_toxicity(docs, model, threshold)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -48,7 +53,7 @@ def quality_grades(spark: SparkSession, data_dir: str, *, min_grade: int = 1) ->
 
     The grades are 0 for junk, 1 for sound but abusive text, and 2 for sound and civil text.
     """
-    docs = read(spark, data_dir, DOCUMENTS)
+    docs = recipe.documents(spark, data_dir)
     model = train_quality(docs, recipe.graded_ratings(read(spark, data_dir, LABELS)))
     graded = grade_quality(docs, model, min_grade)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
@@ -58,21 +63,21 @@ def benchmark_contamination(
     spark: SparkSession, data_dir: str, *, max_edit_share: float = 0.2, recall: float = 0.99
 ) -> DataFrame:
     """For every document, the benchmark items that it holds, verbatim or lightly edited."""
-    docs, benchmark = read(spark, data_dir, DOCUMENTS), read(spark, data_dir, BENCHMARK)
+    docs, benchmark = recipe.documents(spark, data_dir), read(spark, data_dir, BENCHMARK)
     searched = find_contamination(docs, benchmark, max_edit_share, recall)
     return searched.select("doc_id", "contaminated", "matches")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text but for white space."""
-    return exact_duplicates(read(spark, data_dir, DOCUMENTS))
+    return exact_duplicates(recipe.documents(spark, data_dir))
 
 
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.85
 ) -> DataFrame:
     """For every document, the smallest id that it reaches through a chain of near copies."""
-    groups = near_duplicates(read(spark, data_dir, DOCUMENTS), Similarity(threshold))
+    groups = near_duplicates(recipe.documents(spark, data_dir), Similarity(threshold))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -84,10 +89,13 @@ def token_shards(
     tokenizer_dir: str | None = None,
     capacity: int = recipe.SEQUENCE_TOKENS,
 ) -> DataFrame:
-    """Write the documents as packed matrices of token ids, and list what each sequence holds."""
-    docs, vocabulary = read(spark, data_dir, DOCUMENTS), recipe.byte_vocabulary(tokenizer_dir)
+    """Write the documents as packed matrices of token ids, and list what each sequence holds.
+
+    After a stop, the same command goes on with the waves that were not completed.
+    """
+    docs, vocabulary = recipe.documents(spark, data_dir), recipe.byte_vocabulary(tokenizer_dir)
     path = table_path(output_dir or scratch.new_folder(spark, "output"), "token_shards")
-    return write_token_shards(packed_sequences(docs, vocabulary, capacity), path).select(
+    return write_token_shards(docs, vocabulary, capacity, path).select(
         "shard",
         "row",
         "doc_ids",
@@ -107,7 +115,7 @@ def sequence_packing(
     capacity: int = recipe.SEQUENCE_TOKENS,
 ) -> DataFrame:
     """The place of every piece of every document in as few training sequences as possible."""
-    docs, vocabulary = read(spark, data_dir, DOCUMENTS), recipe.word_vocabulary(tokenizer_dir)
+    docs, vocabulary = recipe.documents(spark, data_dir), recipe.word_vocabulary(tokenizer_dir)
     return pack_pieces(with_checksums(token_pieces(docs, vocabulary, capacity)), capacity)
 
 
@@ -116,8 +124,44 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block every page by its address: by the site rules, and else by a learned model.
 
-    The model learns from a table of ``url`` and ``blocked``: the folder's ``url_labels``, unless
-    ``labelled_urls`` is the path of another.
+    The model learns from the library's own small table of labelled addresses, unless
+    ``labelled_urls`` is the path of another table of ``url`` and ``blocked``.
+    """
+    if labelled_urls is None:
+        labelled = starter_labels(spark)
+    else:
+        labelled = read_table(spark, labelled_urls, URL_LABELS)
+    return recipe.page_verdicts(read(spark, data_dir, PAGES), labelled)
+
+
+def collapsed_loops(spark: SparkSession, data_dir: str, *, min_length: int = 12) -> DataFrame:
+    """Every document's runs of one repeated phrase, and its text with each phrase said once."""
+    collapsed = collapse_runs(recipe.documents(spark, data_dir), Tiling(min_length))
+    return collapsed.select("doc_id", "runs", "collapsed_text")
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again, and give its token count and digests of both."""
+    docs, vocabulary = recipe.documents(spark, data_dir), recipe.byte_pair_vocabulary(tokenizer_dir)
+    return encode_texts(docs, vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, *, verify_against: str | None = None
+) -> DataFrame:
+    """A Merkle manifest of the documents: the root of all, and each one's leaf and proof.
+
+    If ``verify_against`` is the path of a saved manifest, the documents are held to that instead,
+    and each of its entries says whether it is still verified.
     """
-    path = labelled_urls or table_path(data_dir, URL_LABELS.name)
-    return recipe.page_verdicts(read(spark, data_dir, PAGES), read_table(spark, path, URL_LABELS))
+    docs = recipe.documents(spark, data_dir)
+    if verify_against is None:
+        return build_manifest(docs)
+    return verify_documents(spark.read.parquet(verify_against), docs)

@@ -128,7 +128,9 @@ def identify_language(
     tie goes to the first of the languages.
 
     A null text, one without a letter, and any text if there are no dictionaries, is 'und' with
-    score 0, and rejected. Each row is judged alone, whatever its other columns hold.
+    score 0, and rejected. A very long text is compressed whole, block by block. Each row is judged
+    alone, so repeated rows get the same result and an empty table gives no rows. Input columns
+    named like the four results are replaced, and all others kept.
     """
     contest = from_text(_Contest(dictionaries, level), _OUTCOME)
     return docs.withColumns(

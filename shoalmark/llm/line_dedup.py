@@ -88,7 +88,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     Every row is returned. A null or empty text, or one with fewer lines than a window, is
     unchanged, and a text that loses all its lines becomes empty. Documents that share an id are
     ordered by a hash of their texts. Rows that repeat both id and text are one document, and all
-    get its result.
+    get its result. A very long text is cut like any other, by all of its windows, and an empty
+    table gives no rows. Input columns named like the two results are replaced, and all others kept.
     """
     if width < 1:
         raise ValueError("A window needs at least one line.")

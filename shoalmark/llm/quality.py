@@ -139,7 +139,9 @@ def grade_quality(
     The tail probability is that of ``min_grade`` or better, and a text is kept if it reaches
     ``min_probability``. A null text, or one without words, has the lowest grade for certain. A
     model that saw one grade gives it to every text; one that saw none gives nulls and keeps every
-    text. Each row is judged alone, whatever its other columns hold.
+    text. A very long text is judged by all its words. Each row is judged alone, so repeated rows
+    get the same result and an empty table gives no rows. Input columns named like the three results
+    are replaced, and all others kept.
     """
     expected = tail = F.lit(None).cast("double")
     if model.grades:

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoalmark.llm.byte_pairs import BytePairVocabulary
+from shoalmark.llm.tables import DOCUMENTS, read
 from shoalmark.llm.tokens import Vocabulary, read_definition
 from shoalmark.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
 
+SESSION_SETTINGS = {
+    # A batch of texts is held several times outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Shuffle files would stay until the JVM collects its garbage, those of many steps at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SEQUENCE_TOKENS = 4096
 
 SITE_RULES = (
@@ -19,6 +28,22 @@ SITE_RULES = (
 )
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session those ``SESSION_SETTINGS`` that it has not chosen itself.
+
+    A job does this as it starts. The operators never touch a setting.
+    """
+    for name, value in SESSION_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start of a job: ``prepare`` the session, and open the folder's documents."""
+    prepare(spark)
+    return read(spark, data_dir, DOCUMENTS)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of so many stable folds; one without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -59,3 +84,8 @@ def byte_vocabulary(folder: str | None = None) -> Vocabulary:
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """A lower-case vocabulary that drops white space, with 32-bit ids."""
     return Vocabulary(read_definition("word_bpe_49k.json", folder), end_id=1)
+
+
+def byte_pair_vocabulary(folder: str | None = None) -> BytePairVocabulary:
+    """The ranks of the byte-level vocabulary, for this library's own encoder."""
+    return BytePairVocabulary(read_definition("byte_bpe_50k.tiktoken", folder))

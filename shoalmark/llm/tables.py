@@ -19,5 +19,4 @@ URL_LABELS = declare("url_labels", url=_TEXT, blocked=BooleanType())
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One of these tables, from the folder that holds them."""
-    # Footers keep no statistics of long texts, so checking every file would read the corpus.
-    return read_table(spark, table_path(data_dir, table.name), table, every_file=False)
+    return read_table(spark, table_path(data_dir, table.name), table, long_texts=["text"])

@@ -1,10 +1,20 @@
 """Exact deduplication against its SQL, and its treatment of crowds of copies."""
 
+import random
+import re
+from collections import defaultdict
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoalmark.llm import exact_dedup, jobs, jobs_sql
 from shoalmark.llm.exact_dedup import drop_exact_duplicates
+from shoalmark.llm.tables import DOCUMENTS
+from shoalmark.sources.tables import MissingColumnsError
+from tests.llm.brute_force import sha256
 from tests.llm.corpus import (
     ODD_ROWS,
     VERY_LONG,
@@ -34,6 +44,32 @@ def test_odd_rows_beside_a_crowd(spark, tmp_path, crowd):
     assert_matches_sql(spark, write_corpus(tmp_path, documents=rows))
 
 
+def test_groups_are_those_of_a_dictionary(spark):
+    chance, groups = random.Random(0), defaultdict(list)
+    texts = ("".join(chance.choices("aé \t\n\xa0", k=chance.randrange(6))) for _ in range(900))
+    rows = list(enumerate(texts))
+    for doc_id, text in rows:
+        groups[re.sub(r"[ \t-\r]+", " ", text)].append(doc_id)
+    assert by_key(exact_dedup.exact_duplicates(documents(spark, rows)), "doc_id") == {
+        doc_id: (doc_id, ids[0], len(ids), doc_id == ids[0], sha256(text))
+        for text, ids in groups.items()
+        for doc_id in ids
+    }
+
+
+def test_a_file_without_texts_is_refused_but_one_of_null_texts_is_not(spark, tmp_path):
+    folder = tmp_path / "documents.parquet"
+    folder.mkdir()
+    for name, text in (("whole", "some text"), ("nulls", None)):
+        rows = [{"doc_id": at, "text": text} for at in range(100)]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(DOCUMENTS.schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    assert jobs.exact_duplicate_groups(spark, str(tmp_path)).filter("kept").count() == 2
+    pq.write_table(table.drop_columns("text"), folder / "without text.parquet")
+    with pytest.raises(MissingColumnsError, match="without.*text.parquet lacks columns: text$"):
+        jobs.exact_duplicate_groups(spark, str(tmp_path))
+
+
 def test_a_crowd_is_sorted_in_several_pieces_and_united(spark):
     groups = exact_dedup._groups(documents(spark, CROWD + SPACED)).filter("doc_id >= 1000")
     assert groups.select("piece").distinct().count() >= 4

@@ -1,8 +1,10 @@
 """Language identification on held-out documents, and where it should not commit itself."""
 
 import zlib
+from itertools import permutations
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shoalmark.llm import jobs
@@ -68,6 +70,27 @@ def test_the_whole_text_decides_and_a_narrow_margin_rejects(spark, dictionaries)
     assert (found[2].lang_pred, found[2].score) == ("aa", 0)
 
 
+def test_winners_and_margins_are_those_of_direct_compression(spark, dictionaries):
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            5, source_size=max(map(len, dictionaries.values())), min_match=4
+        )
+        dictionary.precompute_compress(compression_params=settings)
+        padded = f" {text} ".encode() + bytes(64)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary).compress(padded))
+
+    texts = [
+        f"{prose(share, 'one', first, 99)} {prose(30 - share, 'other', second, 99)}"
+        for first, second in permutations(SYLLABLES, 2)
+        for share in (2, 12, 15)
+    ]
+    for row in identify_language(documents(spark, enumerate(texts)), dictionaries).collect():
+        ranked = sorted((size(row.text, content), lang) for lang, content in dictionaries.items())
+        (best, winner), (runner_up, _) = ranked[:2]
+        assert (row.lang_pred, row.margin) == (winner, pytest.approx(1 - best / runner_up))
+
+
 def test_odd_rows_and_columns(spark, dictionaries):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = identify_language(docs, dictionaries).collect()

@@ -1,17 +1,25 @@
 """The corpus pipeline stage by stage, and what holds for all corpus jobs."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from shoalmark import cli, llm
 from shoalmark.cluster.scratch import stage
-from shoalmark.llm import jobs
-from shoalmark.llm.tables import DOCUMENTS, PAGES, read
+from shoalmark.llm import jobs, recipe
+from shoalmark.llm.near_dedup import near_duplicates
+from shoalmark.llm.tables import DOCUMENTS, read
+from tests.llm.brute_force import compare_all_pairs
 from tests.llm.corpus import (
+    EDIT_SHAPES,
     ODD_ROWS,
     assert_other_columns_survive,
+    documents,
     prose,
+    templated,
     with_clashing_columns,
+    words,
     write_corpus,
 )
 from tests.support import by_key, executed_plans
@@ -59,6 +67,39 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert by_key(corpus_pipeline.run(spark, data_dir), "doc_id").keys() == kept.keys()
 
 
+def test_templated_pages_and_edited_items_through_the_whole_pipeline(spark, tmp_path):
+    chance, pages = random.Random(0), list(enumerate(templated(400)))
+    items = [words(length, f"item {at}") for at, length in enumerate([15, 64, 65, 300] * 9)]
+    shapes = [edit for edit in EDIT_SHAPES.values() for _ in range(4)]
+    leaks = [edit(item, len(item) // 5, chance) for edit, item in zip(shapes, items)]
+    leaks = [" ".join(leak + words(300, at)) for at, leak in enumerate(leaks)]
+    halves = [item[: len(item) // 2] + words(300, -1 - at) for at, item in enumerate(items)]
+    halves = list(map(" ".join, halves))
+    rows = [document(*row) for row in (*pages, *enumerate(leaks, 1000), *enumerate(halves, 2000))]
+    benchmark = enumerate(map(" ".join, items))
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=benchmark))
+    distinct = {at for at, _, _, is_kept in compare_all_pairs(pages, 80).values() if is_kept}
+    assert len(distinct) < len(pages)
+    assert by_key(packed, "doc_id").keys() == distinct | set(range(2000, 2000 + len(halves)))
+
+
+def test_a_corpus_without_any_language_is_an_error(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[document(1, prose(50, 1), lang=None)])
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.run(spark, data_dir)
+
+
+def test_operators_change_no_setting_and_jobs_only_those_not_chosen(spark):
+    session = spark.newSession()
+    chosen, unchosen = recipe.SESSION_SETTINGS
+    session.conf.set(chosen, "1m")
+    before = session.conf.getAll
+    near_duplicates(documents(session, [(1, "a"), (2, "a")])).collect()
+    assert session.conf.getAll == before
+    recipe.prepare(session)
+    assert session.conf.getAll == before | {unchosen: recipe.SESSION_SETTINGS[unchosen]}
+
+
 @pytest.mark.parametrize(
     ("name", "surviving_rows"),
     [("language_id", 7), ("line_dedup", 14), ("near_dedup", 13), ("decontamination", 14)],
@@ -87,15 +128,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("name", ["deduplicated_lines", "exact_duplicate_groups", "url_verdicts"])
-def test_some_jobs_never_leave_the_jvm(spark, small_dir, tmp_path, name):
-    options = {}
-    if name == "url_verdicts":
-        options["labelled_urls"] = str(tmp_path / "labelled")
-        # These labels are made up for the test.
-        labelled = read(spark, small_dir, PAGES).selectExpr("url", "page_id % 2 = 0 AS blocked")
-        labelled.write.parquet(options["labelled_urls"])
+def test_some_jobs_never_leave_the_jvm(spark, small_dir, name):
     with executed_plans() as plans:
-        JOBS[name](spark, small_dir, **options).collect()
+        JOBS[name](spark, small_dir).collect()
     assert plans
     assert not any(step in plan for plan in plans for step in ("Python", "Arrow", "Pandas"))
 

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoalmark.llm import jobs, recipe
+from shoalmark.llm import jobs, quality, recipe
 from shoalmark.llm.documents import bounded_sample, labelled_texts
 from shoalmark.llm.quality import grade_quality, train_quality
 from shoalmark.llm.tables import DOCUMENTS, LABELS, read
@@ -56,6 +57,35 @@ def test_texts_that_tell_nothing_get_the_shares_of_the_grades(spark):
     assert tails == pytest.approx([0.8, 0.5], abs=0.01)
 
 
+def test_the_fit_is_that_of_a_dense_likelihood(spark):
+    grades = np.arange(60) % 3
+    chance, vocabulary = random.Random(0), ["good", "Fine.", "so", "###", "9x"]
+    texts = [" ".join(chance.choices(vocabulary, [1 + g, 1, 1, 3 - g, 1], k=12)) for g in grades]
+    docs = documents(spark, enumerate(texts))
+    model = train_quality(docs, ratings_of(spark, enumerate(grades)), ridge=0.05)
+    columns, amounts = quality._features(pa.array(texts))
+    used, places = np.unique(columns.values, return_inverse=True)
+    dense = np.zeros((len(texts), len(used)))
+    dense[columns.owners, places] = amounts
+
+    def tails(point):
+        return 1 / (1 + np.exp(point[-2:] - (dense @ point[:-2])[:, None]))
+
+    def loss(point):
+        chances = -np.diff(tails(point), prepend=1, append=0)
+        return 0.05 * point[:-2] @ point[:-2] - np.log(chances[np.arange(60), grades]).sum()
+
+    def slope(function, point):
+        nudges = 1e-4 * np.eye(len(point))
+        return np.array([function(point + by) - function(point - by) for by in nudges]) / 2e-4
+
+    point = np.append(np.zeros(len(used)), [-1, 1])
+    for _ in range(10):
+        point -= np.linalg.solve(slope(lambda at: slope(loss, at), point), slope(loss, point))
+    graded = grade_quality(docs, model, 1).orderBy("doc_id").toPandas()
+    assert graded.expected_grade.to_numpy() == pytest.approx(tails(point).sum(axis=1), abs=0.02)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     docs, labels = read(spark, medium_dir, DOCUMENTS), read(spark, medium_dir, LABELS)
     is_tested = F.col("doc_id") % 3 == 0
