@@ -1,25 +1,28 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they
-were given, with ``n_chars`` kept true. Nulls, empty texts and repeated rows have the results that
-the stage's operator defines, and an empty table stays empty.
+were given, whatever their names, with ``n_chars`` kept true. Every stage takes texts whole, however
+long. Nulls, empty texts and repeated rows have the results that the stage's operator defines, and
+an empty table stays empty. A stage may be run as a job of its own, so each prepares the session.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.scratch import stage, staged
 from shoalmark.llm import recipe
-from shoalmark.llm.decontamination import find_contamination
+from shoalmark.llm.decontamination import drop_contaminated_documents
 from shoalmark.llm.documents import unwrapped
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
 from shoalmark.llm.line_dedup import remove_repeated_lines
 from shoalmark.llm.near_dedup import drop_near_duplicates
 from shoalmark.llm.packing import pack_pieces
 from shoalmark.llm.similarity import Similarity
-from shoalmark.llm.tables import BENCHMARK, DOCUMENTS, read
+from shoalmark.llm.tables import BENCHMARK, read
 from shoalmark.llm.tokens import token_pieces, with_checksums
 
 
@@ -31,14 +34,23 @@ def _shielded(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and those without a letter or a text.
 
-    The languages are learned from these documents' own ``lang``. If none has one, all are dropped.
+    A very long text is judged by all of it. The languages are learned from these documents' own
+    ``lang``, so it is an error if there are texts with letters but none of them has one.
     """
-    dictionaries = learn_dictionaries(docs.filter(~recipe.language_hold_out()))
+    recipe.prepare(spark)
+    training = docs.filter(~recipe.language_hold_out())
+    dictionaries = learn_dictionaries(training) or learn_dictionaries(docs)
+    if not dictionaries and not docs.filter(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No document with a letter has a lang, so no language can be learned.")
     return unwrapped(identify_language(_shielded(docs), dictionaries).filter(~F.col("rejected")))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every three lines that occurred earlier, and drop a document if that leaves it blank."""
+    """Cut every three lines that occurred earlier, and drop a document if that leaves it blank.
+
+    All the lines of a very long text are compared.
+    """
+    recipe.prepare(spark)
     # The rows are about to be shuffled, and their texts need not travel twice.
     lean = _shielded(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_repeated_lines(lean)
@@ -49,18 +61,29 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row with the smallest id. Wordless texts all stay."""
+    """Of each group of near copies, keep one row with the smallest id.
+
+    Wordless texts all stay, and very long ones are compared by all their shingles.
+    """
+    recipe.prepare(spark)
     return drop_near_duplicates(docs, Similarity(threshold=0.8, width=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Wordless texts stay."""
-    searched = find_contamination(_shielded(docs), read(spark, sf_dir, BENCHMARK))
-    return unwrapped(searched.filter(~F.col("contaminated")))
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Wordless texts stay, and a very long one goes whole for an item anywhere in it.
+    """
+    recipe.prepare(spark)
+    return drop_contaminated_documents(docs, read(spark, sf_dir, BENCHMARK))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. An empty text is one end token."""
+    """Give every piece of every row its place in a sequence.
+
+    An empty text is one end token, and a very long one is cut into as many pieces as it needs.
+    """
+    recipe.prepare(spark)
     pieces = token_pieces(docs, recipe.word_vocabulary(), recipe.SEQUENCE_TOKENS)
     return pack_pieces(with_checksums(pieces), recipe.SEQUENCE_TOKENS)
 
@@ -75,8 +98,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written to the shared folder as Parquet."""
-    docs = read(spark, sf_dir, DOCUMENTS)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, and released once the next is written.
+    """
+    docs = recipe.documents(spark, sf_dir)
+    *filters, (_, pack) = STAGES
+    with ExitStack() as stored:
+        for _, apply in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(apply(spark, docs, sf_dir)))
+        return stage(pack(spark, docs, sf_dir))
