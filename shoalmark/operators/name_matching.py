@@ -8,6 +8,8 @@ partition-based method for similarity joins" (VLDB 2012).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def _piece_text(name: str, pieces: int, shift: Column | int = 0) -> Column:
 
 def _pieces_held(known: DataFrame, max_distance: int) -> DataFrame:
     return known.select(
-        "known_name", F.length("known_name").alias("cut_length"), _each("piece", 0, max_distance)
+        "*", F.length("known_name").alias("cut_length"), _each("piece", 0, max_distance)
     ).withColumn("text", _piece_text("known_name", max_distance + 1))
 
 
@@ -39,7 +41,7 @@ def _pieces_sought(names: DataFrame, max_distance: int) -> DataFrame:
     # Some whole piece has at most as many edits on each side of it as there are pieces there.
     piece, shift, growth = F.col("piece"), F.col("shift"), F.col("growth")
     return (
-        names.select("name", _each("growth", -max_distance, max_distance))
+        names.select("*", _each("growth", -max_distance, max_distance))
         .select("*", _each("piece", 0, max_distance))
         .select("*", _each("shift", -piece, piece))
         .filter(F.abs(growth - shift) <= max_distance - piece)
@@ -48,14 +50,29 @@ def _pieces_sought(names: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def close_names(
+    names: DataFrame, known: DataFrame, max_distance: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of rows whose ``name`` and ``known_name`` are at most ``max_distance`` edits apart.
+
+    They also agree in the columns ``within``. A pair has its ``distance``, and may come repeatedly.
+    """
+    if max_distance < 0:
+        raise ValueError("max_distance must not be negative.")
+    sought, held = _pieces_sought(names, max_distance), _pieces_held(known, max_distance)
+    return (
+        join_on(sought, held, [*within, *_PIECE], "inner")
+        .withColumn("distance", F.levenshtein("name", "known_name", max_distance))
+        .filter(F.col("distance") >= 0)
+    )
+
+
 def suggest_names(counts: DataFrame, catalogue: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each fully named taxon that the catalogue lacks, the nearest one within ``max_distance``.
 
     Distance is the number of single-letter edits between the scientific names, so it is 0 if
     only the family differs. Ties go to the least genus, species and family.
     """
-    if max_distance < 0:
-        raise ValueError("max_distance must not be negative.")
     fully_named = F.col("genus").isNotNull() & F.col("species").isNotNull()
     seen = counts.filter(fully_named).groupBy(*TAXON).agg(F.count("*").alias("count_rows"))
     unknown = without_match(seen, catalogue, TAXON).withColumn("name", scientific_name())
@@ -66,10 +83,7 @@ def suggest_names(counts: DataFrame, catalogue: DataFrame, max_distance: int = 2
         .agg(F.min(precedence).alias("taxon"))
     )
     nearest = (
-        _pieces_sought(unknown, max_distance)
-        .join(_pieces_held(known, max_distance), _PIECE)
-        .withColumn("distance", F.levenshtein("name", "known_name", max_distance))
-        .filter(F.col("distance") >= 0)
+        close_names(unknown.select("name"), known.select("known_name"), max_distance)
         .join(known, "known_name")
         .groupBy("name")
         .agg(F.min(F.struct("distance", "taxon")).alias("best"))

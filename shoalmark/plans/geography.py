@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalmark.operators import places
+from shoalmark.operators import misplacement, places
 from shoalmark.sources.tables import SurveyFolder
 
 
@@ -16,3 +16,11 @@ def nearest_fished_sample(spark: SparkSession, data_dir: str, *, within_m: int =
 def site_clusters(spark: SparkSession, data_dir: str, *, link_m: float = 250.0) -> DataFrame:
     """Group samples into physical sites by chains of nearby deployments, whatever their names."""
     return places.site_clusters(SurveyFolder(spark, data_dir).metadata, link_m)
+
+
+def misplaced_samples(
+    spark: SparkSession, data_dir: str, *, within_m: float = 50_000.0, min_peers: int = 5
+) -> DataFrame:
+    """Find samples far from most others of their location, and propose repaired coordinates."""
+    metadata = SurveyFolder(spark, data_dir).metadata
+    return misplacement.misplaced_samples(metadata, within_m, min_peers)

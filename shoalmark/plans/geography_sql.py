@@ -31,3 +31,25 @@ SITE_CLUSTERS = f"""
         SELECT sample_url, there FROM reached JOIN links ON other = here)
     SELECT sample_url, min(other) AS site_url, count(*) AS site_samples
     FROM reached GROUP BY sample_url"""
+
+MISPLACED_SAMPLES = f"""
+    WITH readable AS (
+        SELECT sample_url, campaignid, location, {LATITUDE} AS lat, {LONGITUDE} AS lon
+        FROM {SAMPLES} WHERE isfinite(lat) AND isfinite(lon)),
+    trials AS (
+        SELECT sample_url, location, 0 AS turn, NULL AS repair, lat, lon FROM readable
+        UNION ALL SELECT sample_url, location, 1, 'swap', lon, lat FROM readable
+        UNION ALL SELECT sample_url, location, 2, 'negate_latitude', -lat, lon FROM readable
+        UNION ALL SELECT sample_url, location, 3, 'negate_longitude', lat, -lon FROM readable),
+    judged AS (
+        SELECT a.*, 2 * count(*) FILTER ({_METRES} <= 50000) >= count(*) AS is_near
+        FROM trials a JOIN readable b ON a.location = b.location AND a.sample_url <> b.sample_url
+        WHERE abs(b.lat) <= 90 AND abs(b.lon) <= 180
+        GROUP BY ALL HAVING count(*) >= 5),
+    fitting AS (
+        FROM judged WHERE is_near AND abs(lat) <= 90 AND abs(lon) <= 180
+        QUALIFY turn = min(turn) OVER (PARTITION BY sample_url))
+    SELECT sample_url, campaignid, s.location, s.lat AS latitude_dd, s.lon AS longitude_dd,
+           repair, f.lat AS repaired_latitude_dd, f.lon AS repaired_longitude_dd
+    FROM readable s SEMI JOIN judged USING (sample_url) LEFT JOIN fitting f USING (sample_url)
+    WHERE f.turn IS DISTINCT FROM 0"""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.operators import catalogue, integrity
+from shoalmark.operators.harmonisation import harmonise, repair_summary, taxon_repairs
+from shoalmark.operators.joins import stack_labelled
 from shoalmark.operators.name_matching import suggest_names
 from shoalmark.operators.samples import attach_sample_keys
-from shoalmark.sources.tables import SurveyFolder
+from shoalmark.sources.schemas import COUNTS, LENGTHS
+from shoalmark.sources.tables import SurveyFolder, save_tables
 from shoalmark.standard import STANDARD, Standard
 from shoalmark.survey import SIGHTING
 
@@ -38,6 +41,32 @@ def taxon_name_suggestions(
     return suggest_names(folder.counts, folder.catalogue, max_distance)
 
 
+def taxon_harmonisation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    catalogue_path: str | None = None,
+    max_distance: int = 2,
+) -> DataFrame:
+    """Repair the taxon names of all counts and lengths, save them, and account for every row.
+
+    The corrected tables have the names of the input tables. Each row keeps its original taxon and
+    says by which ``rule`` it was matched to the catalogue; unresolved rows are saved as they are.
+    """
+    folder = SurveyFolder(spark, data_dir, catalogue_path)
+    output_dir = folder.output_folder(output_dir)
+    facts = {COUNTS.name: folder.counts, LENGTHS.name: folder.lengths}
+    repairs = taxon_repairs(list(facts.values()), folder.catalogue, max_distance)
+    corrected = {name: harmonise(rows, repairs) for name, rows in facts.items()}
+    counts, lengths = save_tables(corrected, output_dir)
+    summaries = {
+        "count": repair_summary(counts, "count"),
+        "length": repair_summary(lengths, "number"),
+    }
+    return stack_labelled("source", summaries)
+
+
 def taxon_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find length rows with a wrong catalogue code, which hides them from the size check."""
     folder = SurveyFolder(spark, data_dir)

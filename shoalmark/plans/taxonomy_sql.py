@@ -1,5 +1,7 @@
 """The results of the catalogue jobs, in plain SQL."""
 
+import string
+
 from shoalmark.plans.common_sql import (
     CARNIVORES,
     SAMPLES,
@@ -49,3 +51,51 @@ OVERSIZE_BY_TAXON = f"""
     LEFT JOIN {SAMPLES} USING (sample_url)
     WHERE isfinite(length_mm) AND number > 0
     GROUP BY 1, 2, 3, 4 HAVING max(length_mm) > limit_mm"""
+
+
+def _plain(name: str) -> str:
+    capitals, letters = string.ascii_uppercase, string.ascii_lowercase
+    return f"translate({name}, '{capitals} ' || chr(160), '{letters}')"
+
+
+# DuckDB counts edits in bytes, so the letters of two names are first numbered to take a byte each.
+_EDITS = """levenshtein(
+    array_to_string([chr(list_position(letters, c)) FOR c IN split(name, '')], ''),
+    array_to_string([chr(list_position(letters, c)) FOR c IN split(known_name, '')], ''))"""
+
+TAXON_HARMONISATION = f"""
+    WITH facts AS (
+        SELECT 'count' AS source, {TAXON}, caab_code, count AS fish FROM survey_counts
+        UNION ALL SELECT 'length', {TAXON}, caab_code, number FROM survey_lengths),
+    seen AS (SELECT DISTINCT {TAXON}, caab_code, genus || ' ' || species AS name FROM facts),
+    known AS (
+        SELECT *, [{TAXON}] AS taxon, genus || ' ' || species AS known_name FROM {SIZE_LIMITS}),
+    relatives AS (
+        SELECT s.*, taxon, known_name, list_distinct(split(name || known_name, '')) AS letters
+        FROM seen s JOIN known k ON {same("s", "k", "family")}
+        WHERE abs(length(name) - length(known_name)) <= 2
+          AND NOT EXISTS (FROM known e WHERE {same("s", "e", TAXON)})),
+    found AS (
+        SELECT s.*, 1 AS turn, taxon FROM seen s JOIN known k ON {same("s", "k", TAXON)}
+        UNION SELECT s.*, 2, taxon FROM seen s JOIN known k
+            ON {_plain("s.genus")} = {_plain("k.genus")}
+            AND {_plain("s.species")} = {_plain("k.species")}
+        UNION SELECT s.*, 3, taxon FROM seen s JOIN known k ON s.caab_code = k.caab_code
+        UNION (
+            SELECT {TAXON}, caab_code, name, 4, taxon
+            FROM (SELECT *, {_EDITS} AS edits FROM relatives)
+            QUALIFY edits <= least(2, min(edits) OVER (PARTITION BY {TAXON})))),
+    sole AS (
+        SELECT {TAXON}, caab_code, turn, any_value(taxon) AS taxon
+        FROM found GROUP BY ALL HAVING count(*) = 1),
+    repairs AS (
+        SELECT {TAXON}, caab_code, min(turn) AS turn, arg_min(taxon, turn) AS taxon
+        FROM sole GROUP BY ALL),
+    repaired AS (
+        SELECT f.*, coalesce(['exact', 'name', 'code', 'spelling'][turn], 'unresolved') AS rule,
+               coalesce(taxon, [f.family, f.genus, f.species]) AS taxon
+        FROM facts f LEFT JOIN repairs r ON {same("f", "r", f"{TAXON}, caab_code")})
+    SELECT source, {TAXON}, rule,
+           taxon[1] AS new_family, taxon[2] AS new_genus, taxon[3] AS new_species,
+           count(*) AS n_rows, {total("fish")} AS individuals
+    FROM repaired GROUP BY ALL"""

@@ -5,8 +5,8 @@ import pytest
 
 from shoalmark.operators.components import connected_components
 from shoalmark.operators.places import nearest_fished_sample, site_clusters
-from tests.builders import frame, sample
-from tests.support import by_key, settings
+from tests.builders import frame, sample, write_folder
+from tests.support import JOBS, assert_matches_sql, by_key, settings
 
 METRES_PER_DEGREE = 111_195
 
@@ -121,3 +121,31 @@ def test_components_of_a_star_a_ring_and_a_loop_scattered_over_tasks(spark, monk
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=min) == [set(range(200)), set(range(1000, 1500)), {5000}]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_misplaced_samples_and_their_repairs(spark, tmp_path):
+    positions = {f"fine{at}": ("-17.0", ("179.9", "-179.95")[at % 2]) for at in range(7)}
+    positions |= {"swapped": ("179.9", "-17"), "north": ("17", "179.9"), "lost": ("0", "0")}
+    positions |= {"unreadable": ("17S", "179.9"), "infinite": ("1e999", "0")}
+    rows = [sample(url, latitude_dd=a, longitude_dd=b) for url, (a, b) in positions.items()]
+    rows += [sample(f"few{at}", location="Few", latitude_dd=str(at)) for at in range(5)]
+    found = JOBS["misplaced_samples"](spark, write_folder(tmp_path, metadata=rows * 2))
+    assert {url: row[5:] for url, row in by_key(found, "sample_url").items()} == {
+        "swapped": ("swap", -17, 179.9),
+        "north": ("negate_latitude", -17, 179.9),
+        "lost": (None, None, None),
+    }
+
+
+def test_misplacement_is_exact_where_about_half_of_the_peers_are_within_reach(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    spreads = {
+        "wide": lambda: (chance.uniform(-0.55, 0.55), chance.uniform(-0.55, 0.55)),
+        "pole": lambda: (chance.choice([90, chance.uniform(89.2, 90)]), chance.uniform(-180, 180)),
+    }
+    rows = [
+        sample(f"{name}{at}", location=name, latitude_dd=str(a), longitude_dd=str(b))
+        for name, draw in spreads.items()
+        for at, (a, b) in enumerate(draw() for _ in range(400))
+    ]
+    assert_matches_sql(spark, "misplaced_samples", write_folder(tmp_path, metadata=rows))

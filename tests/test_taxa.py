@@ -12,8 +12,8 @@ from shoalmark.operators.zero_fill import zero_fill
 from shoalmark.plans import ecology, ecology_sql, taxonomy
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.survey import TAXON
-from tests.builders import catalogued, count, frame, sample
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.builders import catalogued, count, frame, sample, write_folder
+from tests.support import JOBS, assert_matches_sql, assert_same_rows, by_key, run_sql
 
 
 def edit_distance(a, b):
@@ -121,3 +121,28 @@ def test_zero_fill_for_given_taxa_includes_one_never_seen(spark):
         ("u2", "never", 0),
         ("u2", "seen", 0),
     ]
+
+
+def test_each_rule_of_harmonisation_and_that_a_second_repair_changes_nothing(spark, tmp_path):
+    catalogue = [catalogued("alba", "1"), catalogued("alta", "2"), catalogued("rubra", "3")]
+    catalogue += [catalogued("rubra", " 3.0"), catalogued("nigra", "2"), catalogued(None, None)]
+    cases = {
+        (("F", "G", "alba"), 3): ("exact", "alba"),
+        (("F", "G", None), None): ("exact", None),
+        (("Other", " g", "AL\xa0BA"), 3): ("name", "alba"),
+        (("F", "G", "alxa"), 3): ("code", "rubra"),
+        (("F", "G", "rübrá"), 2): ("spelling", "rubra"),
+        (("F", "G", "alxa"), 2): ("unresolved", "alxa"),
+        (("Other", "G", "rubro"), None): ("unresolved", "rubro"),
+    }
+    counts = [count(f"u{at}", name, 1, code) for at, (name, code) in enumerate(cases)] * 2
+    data_dir = write_folder(tmp_path / "in", counts=counts, catalogue=catalogue)
+    assert_matches_sql(spark, "taxon_harmonisation", data_dir, output_dir=str(tmp_path / "once"))
+    saved = SurveyFolder(spark, str(tmp_path / "once")).counts
+    found = saved.distinct().orderBy("sample_url").select("original_species", "rule", "species")
+    assert found.collect() == [(name[2], *outcome) for (name, _), outcome in cases.items()]
+    again = JOBS["taxon_harmonisation"](
+        spark, str(tmp_path / "once"), catalogue_path=f"{data_dir}/life_history.parquet"
+    ).collect()
+    assert sum(row.n_rows for row in again) == len(counts)
+    assert all(row[1:4] == row[5:8] for row in again)
