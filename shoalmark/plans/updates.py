@@ -16,8 +16,9 @@ from shoalmark.cluster.parallel import concurrently
 from shoalmark.cluster.scratch import stage
 from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
+from shoalmark.operators.change_log import upload_changes
 from shoalmark.operators.joins import stack, stack_labelled
-from shoalmark.operators.refresh import catalogue_edition, part_of_survey, touched_campaigns
+from shoalmark.operators.refresh import catalogue_edition, touched_campaigns
 from shoalmark.operators.revisions import merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
@@ -62,15 +63,30 @@ def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return stack_labelled("source", summaries)
 
 
+def upload_change_log(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Save an audit trail of what each upload changed in a sample's counts and lengths.
+
+    A late upload also alters the entries of the one after it, so the table ``upload_change_log`` is
+    made from all the uploads in ``data_dir``, and replaces any earlier one.
+    """
+    folder = SurveyFolder(spark, data_dir)
+    output_dir = folder.output_folder(output_dir)
+    log = upload_changes(folder.counts, folder.lengths, folder.count_uploads, folder.length_uploads)
+    return save_table(log, output_dir, "upload_change_log")
+
+
 def scorecard_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the saved scorecard up to date with all revisions and uploads so far.
 
     The merged tables are kept beside the scorecard, and so is its evidence, per campaign. Only the
-    evidence of campaigns that have changed since it was stored is gathered again. All scores are
-    then derived anew from the evidence, which is small, because one campaign's length totals bear
-    on every campaign's ``count_vs_length``. A changed species catalogue touches every campaign.
+    campaigns that have changed since then have their facts read and their evidence gathered again.
+    All scores are then derived anew from the evidence, which is small, because one campaign's
+    length totals bear on every campaign's ``count_vs_length``. A changed species catalogue touches
+    every campaign.
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
@@ -89,14 +105,14 @@ def scorecard_refresh(
     def fresh_evidence() -> tuple[DataFrame, int]:
         changes = Survey(folder.revisions, folder.count_uploads, folder.length_uploads)
         version = inputs.update(survey, changes)
-        current, earlier = inputs.survey(), inputs.metadata.rows(as_of=reflected)
+        current, earlier = inputs.metadata.rows(), inputs.metadata.rows(as_of=reflected)
         changed = inputs.changed_samples(after=reflected)
-        touched = touched_campaigns(changed, earlier, current.metadata)
+        touched = touched_campaigns(changed, earlier, current)
         if not is_first_run:
             outdated = stored.read().filter(F.col("edition") != edition)
             touched = touched.union(outdated.select("campaignid")).distinct()
         campaigns = stage(touched)
-        gathered = evidence.of_survey(*part_of_survey(current, campaigns), catalogue)
+        gathered = evidence.of_survey(*inputs.part(campaigns), catalogue)
         # The bare campaign rows supersede the old evidence of a campaign that has nothing left.
         return stack(gathered, campaigns).withColumn("edition", edition), version
 

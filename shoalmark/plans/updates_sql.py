@@ -1,6 +1,6 @@
 """The results of the update jobs, in plain SQL."""
 
-from shoalmark.plans.common_sql import TAXON, keyed, no_nan, total
+from shoalmark.plans.common_sql import TAXON, keyed, no_nan, same, total
 from shoalmark.plans.scoring_sql import latest_upload, scorecard_of
 
 REVISED_METADATA = """(
@@ -36,3 +36,39 @@ UPLOAD_MERGE = f"""
 SCORECARD_REFRESH = scorecard_of(
     REVISED_METADATA, keyed(_COUNTS, "metadata"), keyed(_LENGTHS, "metadata")
 )
+
+
+def _change_log(source: str, facts: str, uploads: str, fish: str, measurements: str) -> str:
+    return f"""(
+        WITH versions AS (
+            SELECT *, row_number() OVER ordered AS version,
+                   lag(upload_id) OVER ordered AS previous_upload_id
+            FROM (SELECT DISTINCT sample_url, uploaded_at, upload_id FROM {uploads})
+            WINDOW ordered AS (PARTITION BY sample_url ORDER BY uploaded_at, upload_id)),
+        contents AS (
+            SELECT sample_url, version, {TAXON}, {fish} AS fish, {measurements} AS measurements
+            FROM (SELECT *, 0 AS version FROM {facts} UNION ALL BY NAME
+                  FROM {uploads} JOIN versions USING (sample_url, uploaded_at, upload_id))
+            GROUP BY ALL),
+        compared AS (
+            SELECT DISTINCT v.*, {TAXON} FROM versions v JOIN contents c USING (sample_url)
+            WHERE c.version IN (v.version, v.version - 1))
+        SELECT '{source}' AS source, c.sample_url, uploaded_at, upload_id,
+               c.family, c.genus, c.species, previous_upload_id,
+               CASE WHEN o.fish IS NULL THEN 'added' WHEN n.fish IS NULL THEN 'removed'
+                    WHEN o.fish <> n.fish THEN 'recounted'
+                    WHEN o.measurements IS DISTINCT FROM n.measurements THEN 'remeasured'
+               END AS change, o.fish AS old_fish, n.fish AS new_fish
+        FROM compared c
+        LEFT JOIN contents o ON o.version = c.version - 1 AND {same("c", "o", _RECORD)}
+        LEFT JOIN contents n ON n.version = c.version AND {same("c", "n", _RECORD)}
+        WHERE change IS NOT NULL)"""
+
+
+_RECORD = f"sample_url, {TAXON}"
+_MEASUREMENTS = f"list_sort(list([{no_nan('length_mm')}, number]))"
+
+UPLOAD_CHANGE_LOG = f"""
+    {_change_log("count", "survey_counts", "count_uploads", "max(coalesce(count, 0))", "NULL")}
+    UNION ALL
+    {_change_log("length", "survey_lengths", "length_uploads", total("number"), _MEASUREMENTS)}"""

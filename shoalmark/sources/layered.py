@@ -19,6 +19,7 @@ from shoalmark.sources.tables import empty_table
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|full)")
 _BUCKET = "key_bucket"
 _MOST_BUCKETS = 4096
+_ROWS_PER_CLUSTERED_PAGE = 1024
 
 
 class _Layer(NamedTuple):
@@ -40,6 +41,9 @@ class LayeredTable:
     With ``bucket_by``, some of the keys, each folder is partitioned by their hash, so that looking
     up a few keys reads a few partitions. As with the state of a stream, there are as many buckets
     as the session had shuffle partitions when the table was started.
+
+    With ``cluster_by`` instead, the rows of each value of that column lie together in few files and
+    pages. A filter on it then skips all others by their statistics.
     """
 
     def __init__(
@@ -50,6 +54,7 @@ class LayeredTable:
         schema: StructType | None = None,
         max_layers: int = 32,
         bucket_by: Sequence[str] = (),
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -57,6 +62,7 @@ class LayeredTable:
         self._schema = schema
         self.max_layers = max_layers
         self.bucket_by = list(bucket_by)
+        self.cluster_by = cluster_by
 
     @property
     def schema(self) -> StructType:
@@ -103,6 +109,9 @@ class LayeredTable:
             # Adaptive execution gives a crowded bucket several tasks.
             spread = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
             writer = spread.write.partitionBy(_BUCKET)
+        elif self.cluster_by:
+            together = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+            writer = together.write.option("parquet.page.row.count.limit", _ROWS_PER_CLUSTERED_PAGE)
         (
             writer.mode("overwrite")
             .option("partitionOverwriteMode", "static")
@@ -150,16 +159,20 @@ class LayeredTable:
         later = (layer for layer in self._layers() if layer.version > version)
         return self._read_layers([layer for layer in later if not layer.is_full])
 
-    def read(self, only: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, as_of: int | None = None, where: str = "true"
+    ) -> DataFrame:
         """The current rows, or those of version ``as_of``.
 
         ``only`` holds the wanted values of some or all key columns. If these include ``bucket_by``,
-        the partitions of other buckets are not read.
+        the partitions of other buckets are not read. ``where`` filters every layer as it is read,
+        so it must be true either for all rows that a key ever had or for none.
         """
         buckets = None
         if only is not None and self.bucket_by and set(self.bucket_by) <= set(only.columns):
             (buckets,) = only.agg(F.collect_set(self._bucket)).first()
-        layers = [self._read_layer(layer, buckets) for layer in self._live_layers(as_of)]
+        live = self._live_layers(as_of)
+        layers = [self._read_layer(layer, buckets).filter(where) for layer in live]
         if not layers:
             return empty_table(self.spark, self.schema)
         base, *updates = layers
@@ -177,3 +190,20 @@ class LayeredTable:
             newest = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_layer"))
             changed = with_match(changed, newest, newest.columns)
         return unchanged.unionByName(changed.drop("_layer"))
+
+
+class Ledger(LayeredTable):
+    """A layered table whose layers are differences: a key's figures are their sums over all layers.
+
+    So an update reads nothing, except for the one in ``max_layers`` that adds the layers up.
+    """
+
+    def read(
+        self, only: DataFrame | None = None, as_of: int | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The current totals, or those of version ``as_of``."""
+        entries = self._read_layers(self._live_layers(as_of)).filter(where)
+        if only is not None:
+            entries = with_match(entries, only, only.columns)
+        figures = (name for name in self.schema.names if name not in self.keys)
+        return entries.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in figures))

@@ -10,11 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.operators.joins import join_on, stack
+from shoalmark.cluster.scratch import stage_all
+from shoalmark.cluster.tiles import dealt
+from shoalmark.operators.joins import join_on, stack, with_match, without_match
 from shoalmark.operators.revisions import (
     REVISION,
     UPLOAD,
@@ -22,12 +24,26 @@ from shoalmark.operators.revisions import (
     latest_uploads,
     newer_than_stored,
 )
+from shoalmark.operators.samples import distinct_samples
 from shoalmark.sources import schemas
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import empty_table
 from shoalmark.survey import Survey
 
+_HOMES = 1 << 16
+
+# A filter on more homes than this would skip too little to be worth listing them.
+_MOST_HOMES_LISTED = 4096
+
+
+def _in_homes_of(samples: DataFrame) -> str:
+    """A filter that Parquet can apply, and that all the stored facts of the samples pass."""
+    (homes,) = samples.agg(F.collect_set("home")).first()
+    if len(homes) > _MOST_HOMES_LISTED:
+        return "true"
+    return f"home IN ({', '.join(map(str, homes))})" if homes else "false"
+
 
 def _start(table: LayeredTable, rows: DataFrame) -> None:
     if not table.exists():
@@ -56,57 +72,93 @@ class MetadataStore:
 
 
 class FactStore:
-    """Count or length rows, where a sample's latest upload replaces all its earlier rows."""
-
-    def __init__(self, spark: SparkSession, path: str, table: Table, omit: tuple[str, ...] = ()):
-        kept = [field for field in table.schema if field.name not in omit]
-        version = [schemas.COUNT_UPLOADS.schema[name] for name in UPLOAD]
-        self.table = LayeredTable(spark, path, ["sample_url"], StructType([*kept, *version]))
+    """Count or length rows, where a sample's latest upload replaces all its earlier rows.
+
+    A ``clustered`` store takes rows with a ``home``, the same for all rows of a sample.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table,
+        omit: tuple[str, ...] = (),
+        clustered: bool = False,
+    ):
+        fields = [field for field in table.schema if field.name not in omit]
+        fields += [schemas.COUNT_UPLOADS.schema[name] for name in UPLOAD]
+        fields += [StructField("home", IntegerType())] if clustered else []
+        schema, cluster_by = StructType(fields), "home" if clustered else None
+        self.table = LayeredTable(spark, path, ["sample_url"], schema, cluster_by=cluster_by)
 
     def start_from(self, facts: DataFrame) -> None:
         """Write the archived rows, unless the store has been started before."""
         _start(self.table, facts)
 
-    def merge(self, uploads: DataFrame, version: int | None = None) -> None:
-        """Take in whole uploads.
+    def merge(self, uploads: DataFrame, version: int | None = None, where: str = "true") -> None:
+        """Take in whole uploads, whose samples have no stored rows but those ``where`` selects.
 
         They name no synthesis, so they take the least ``synthesis_id`` of the rows that they
         replace, and null if there are none.
         """
-        stored = self.table.history()
+        stored = self.table.history().filter(where)
         newer = newer_than_stored(latest_uploads(uploads), stored, UPLOAD)
         if "synthesis_id" in stored.columns:
             homes = stored.groupBy("sample_url").agg(F.min("synthesis_id").alias("synthesis_id"))
             newer = join_on(newer.drop("synthesis_id"), homes, ["sample_url"], "left")
         self.table.put(newer, version)
 
-    def rows(self) -> DataFrame:
+    def rows(self, where: str = "true") -> DataFrame:
         """The current rows, with ``uploaded_at`` and ``upload_id`` for those that were uploaded."""
-        return self.table.read()
+        return self.table.read(where=where)
 
 
 class SurveyStore:
-    """The columns of a survey that its scores depend on, in three stores with common versions."""
+    """The columns of a survey that its scores depend on, in three stores with common versions.
+
+    A sample's facts lie with those of the campaign that it had when they first came, its ``home``.
+    So a few campaigns can be read without the others, and a revision never has to move any facts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        unscored = ("synthesis_id", "scientific_name")
+        unscored, at = ("synthesis_id", "scientific_name"), partial(files.child, path)
         self.spark = spark
-        self.metadata = MetadataStore(spark, files.child(path, "metadata"))
-        self._stores = (
-            self.metadata,
-            FactStore(spark, files.child(path, "counts"), schemas.COUNTS, (*unscored, "caab_code")),
-            FactStore(spark, files.child(path, "lengths"), schemas.LENGTHS, unscored),
+        self.metadata = MetadataStore(spark, at("metadata"))
+        clustered = partial(FactStore, spark, clustered=True)
+        self._facts = (
+            clustered(at("counts"), schemas.COUNTS, omit=(*unscored, "caab_code")),
+            clustered(at("lengths"), schemas.LENGTHS, omit=unscored),
         )
+        self._stores = (self.metadata, *self._facts)
+        homes = StructType([self._facts[0].table.schema[name] for name in ("sample_url", "home")])
+        self._homes = LayeredTable(spark, at("homes"), ["sample_url"], homes)
+
+    def _with_campaigns(self, samples: DataFrame) -> DataFrame:
+        campaigns = distinct_samples(self.metadata.rows(), "campaignid")
+        return samples.join(campaigns, "sample_url", "left")
+
+    def _house(self, facts: list[DataFrame]) -> DataFrame:
+        """Give a home to each sample of the facts that has none yet, and list the homes of all."""
+        samples = stack(*(rows.select("sample_url") for rows in facts)).distinct()
+        new = self._with_campaigns(without_match(samples, self._homes.history(), ["sample_url"]))
+        self._homes.put(new.withColumn("home", dealt(_HOMES, "campaignid")))
+        return self._homes.history()
 
     def update(self, start: Survey, changes: Survey) -> int:
         """Merge revisions and uploads, into ``start`` on first use, and give the new version."""
         version = max(0, *(store.table.version() for store in self._stores)) + 1
-
-        def update_one(store: MetadataStore | FactStore, rows: DataFrame, news: DataFrame) -> None:
-            store.start_from(rows)
-            store.merge(news, version)
-
-        parts = zip(self._stores, start, changes)
+        self.metadata.start_from(start.metadata)
+        self.metadata.merge(changes.metadata, version)
+        is_started = all(store.table.exists() for store in self._facts)
+        homes = self._house([*changes[1:], *([] if is_started else start[1:])])
+
+        def update_one(store: FactStore, rows: DataFrame, uploads: DataFrame) -> None:
+            housed = partial(join_on, right=homes, keys=["sample_url"], how="inner")
+            store.start_from(housed(rows.drop("home")))
+            nearby = _in_homes_of(with_match(homes, uploads, ["sample_url"]))
+            store.merge(housed(uploads.drop("home")), version, nearby)
+
+        parts = zip(self._facts, start[1:], changes[1:])
         concurrently(self.spark, [partial(update_one, *part) for part in parts])
         return version
 
@@ -115,6 +167,11 @@ class SurveyStore:
         changes = (store.table.changes_after(after).select("sample_url") for store in self._stores)
         return stack(*changes).distinct()
 
-    def survey(self) -> Survey:
-        """The three tables as they are now."""
-        return Survey(*(store.rows() for store in self._stores))
+    def part(self, campaigns: DataFrame) -> Survey:
+        """The campaigns' current metadata and facts, stored. The null campaign has the orphans."""
+        samples = self._with_campaigns(self._homes.history())
+        wanted = partial(with_match, lookup=campaigns, keys=["campaignid"])
+        metadata, listed = stage_all(wanted(self.metadata.rows()), wanted(samples))
+        nearby = _in_homes_of(listed)
+        facts = (with_match(store.rows(nearby), listed, ["sample_url"]) for store in self._facts)
+        return Survey(metadata, *stage_all(*facts))

@@ -95,6 +95,13 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """How many rows a filtered table has to take from its files."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def watching_plans(examine):
     """Hand over the plan of every frame that is staged, saved, checkpointed or collected."""

@@ -1,7 +1,9 @@
 """Stored tables end up the same however revisions and uploads are batched, ordered or repeated."""
 
 import random
+import re
 import shutil
+from math import nan
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +23,16 @@ from tests.builders import (
     uploaded,
     write_folder,
 )
-from tests.support import JOBS, assert_matches_sql, assert_same_rows, run_sql, settings, sql_of
+from tests.support import (
+    JOBS,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    rows_scanned,
+    run_sql,
+    settings,
+    sql_of,
+)
 
 
 @pytest.fixture
@@ -186,3 +197,43 @@ def test_a_refresh_gathers_only_touched_campaigns_yet_rescores_all(spark, tmp_pa
     assert card["untouched"]["count_vs_length"] == 100
     gathered = pq.read_table(tmp_path / "scorecard_evidence" / "00000001-changes")
     assert "untouched" not in gathered["campaignid"].to_pylist()
+
+
+def test_a_refresh_of_one_sample_reads_a_small_share_of_the_stored_facts(spark, tmp_path):
+    urls = [f"u{at}" for at in range(500)]
+    survey = {
+        "metadata": [sample(url, campaignid=f"c{at % 100}") for at, url in enumerate(urls)],
+        "lengths": [length(url, "a", 100.0 + at) for at in range(100) for url in urls],
+    }
+    options = {"output_dir": str(tmp_path / "out")}
+    updates.scorecard_refresh(spark, write_folder(tmp_path / "first", **survey), **options)
+    uploads = [uploaded(length("u7", "a", 90.0), 1, 1)]
+    data_dir, store_scans = write_folder(tmp_path / "later", **survey, length_uploads=uploads), []
+    with executed_plans() as plans, settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert_matches_sql(spark, "scorecard_refresh", data_dir, **options)
+    for plan in plans:
+        store_scans += re.findall(r"scorecard_inputs/lengths/0{8}-.*PushedFilters: (.*)", plan)
+    assert store_scans and all("EqualTo(home," in filters for filters in store_scans)
+
+    home = re.search(r"EqualTo\(home,(\d+)", store_scans[0])[1]
+    stored = spark.read.parquet(str(tmp_path / "out/scorecard_inputs/lengths/00000000-changes"))
+    assert 500 <= rows_scanned(stored.filter(f"home = {home}")) < len(survey["lengths"]) / 20
+
+
+def test_the_change_log_follows_the_order_of_versions_and_may_be_rerun(spark, tmp_path):
+    versions = {
+        (9, 1): [("kept", nan, 1), ("kept", 5.0, 1), ("resized", 2.0, 2), ("new", 1.0, None)],
+        (3, 2): [("kept", 5.0, 1), ("kept", None, 1), ("resized", 2.0, 2), ("resized", 2.0, 2)],
+    }
+    archived = [("kept", None, 1), ("kept", 5.0, 1), ("resized", 2.0, 1), ("resized", 2.0, 1)]
+    uploads = [uploaded(length("u", *row), *at) for at, rows in versions.items() for row in rows]
+    lengths = [length("u", *row) for row in archived]
+    data_dir = write_folder(tmp_path / "in", lengths=lengths, length_uploads=uploads[::-1])
+    for _ in range(2):
+        log = updates.upload_change_log(spark, data_dir, output_dir=str(tmp_path))
+    assert sorted((row.upload_id, *row[6:]) for row in log.collect()) == [
+        (3, "new", 9, "removed", 0, None),
+        (3, "resized", 9, "recounted", 2, 4),
+        (9, "new", None, "added", None, 0),
+        (9, "resized", None, "remeasured", 2, 2),
+    ]
