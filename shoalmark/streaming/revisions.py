@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.cluster import files
-from shoalmark.cluster.scratch import staged
 from shoalmark.functions.numbers import percentage
 from shoalmark.operators.joins import stack
-from shoalmark.operators.revisions import REVISION, latest_revisions
 from shoalmark.operators.validation import meets_standard
-from shoalmark.sources.layered import LayeredTable
-from shoalmark.sources.schemas import REVISIONS
+from shoalmark.sources.schemas import METADATA, REVISIONS
 from shoalmark.sources.tables import SurveyFolder, save_table
-from shoalmark.streaming.runner import catch_up, read_stream
+from shoalmark.streaming.runner import keep_totals, read_stream
+from shoalmark.streaming.transitions import transitions
 
 _NAME = "metadata_format"
+_VERDICT = "version string, campaignid string, withdrawn boolean, passes boolean"
 
 
-def _verdicts(records: DataFrame, *extra: str) -> DataFrame:
-    passes = meets_standard().alias("passes")
-    return records.select("sample_url", "campaignid", "withdrawn", passes, *extra)
+def _verdict() -> Column:
+    """A record's verdict as JSON that sorts by version, with an unrevised record first."""
+    numbers = (F.unix_micros("revised_at"), F.col("revision_id"))
+    digits = (F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0") for number in numbers)
+    version = F.concat_ws("", *digits).alias("version")
+    return F.to_json(F.struct(version, "campaignid", "withdrawn", meets_standard().alias("passes")))
 
 
-def _tally(verdicts: DataFrame, sign: int = 1) -> DataFrame:
+def _tally_changes(moves: DataFrame) -> DataFrame:
+    passing = F.col("sign") * F.col("passes").cast("int")
     return (
-        verdicts.filter(~F.col("withdrawn"))
+        moves.select("sign", F.from_json("verdict", _VERDICT).alias("verdict"))
+        .select("sign", "verdict.*")
+        .filter(~F.col("withdrawn"))
         .groupBy("campaignid")
-        .agg((sign * F.count("*")).alias("samples"), (sign * F.count_if("passes")).alias("passing"))
+        .agg(F.sum("sign").alias("samples"), F.sum(passing).alias("passing"))
     )
 
 
-def _scores(tallies: DataFrame) -> DataFrame:
-    score = percentage("passing", "samples").alias("metadata_format")
-    return tallies.filter(F.col("samples") > 0).select("campaignid", "samples", score)
-
-
 def stream_metadata_format(
     spark: SparkSession,
     data_dir: str,
@@ -46,33 +45,20 @@ def stream_metadata_format(
 ) -> DataFrame:
     """Keep each campaign's metadata score current as revisions arrive, in whatever order.
 
-    The stream's state holds the latest revision of each revised sample. When that changes, the
-    sample's old verdict is taken off its old campaign's tally and the new one added to the new
-    campaign's. Once the stream has caught up, the table ``metadata_format`` is written anew from
+    The stream's state holds each sample's latest verdict, starting with that of its unrevised
+    record. When it changes, the old verdict is taken off its campaign's tally and the new one added
+    to its own. Once the stream has caught up, the table ``metadata_format`` is written anew from
     the tallies, with the campaigns that still have samples.
     """
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
-    unrevised = _verdicts(folder.metadata.withColumn("withdrawn", F.lit(False))).distinct()
-
-    def table(name: str, key: str, like: DataFrame) -> LayeredTable:
-        path = files.child(output_dir, name)
-        return LayeredTable(spark, path, [key], like.schema, bucket_by=[key])
-
-    verdicts = table("sample_verdicts", "sample_url", unrevised)
-    tallies = table("campaign_tallies", "campaignid", _tally(unrevised))
-    if not tallies.exists():
-        tallies.put(_tally(verdicts.put(unrevised, version=0)), version=0)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, spark) as changed:
-            new = verdicts.put(changed, batch_id + 1)
-        old = verdicts.read(only=new.select("sample_url"), as_of=batch_id)
-        sums = [F.sum(name).alias(name) for name in ("samples", "passing")]
-        with staged(stack(_tally(new), _tally(old, sign=-1))) as moves:
-            before = tallies.read(only=moves.select("campaignid"), as_of=batch_id)
-            tallies.put(stack(before, moves).groupBy("campaignid").agg(*sums), batch_id + 1)
-
-    latest = latest_revisions(_verdicts(read_stream(folder, REVISIONS, files_per_batch), *REVISION))
-    catch_up(latest.writeStream.outputMode("update").foreachBatch(update), output_dir, _NAME)
-    return save_table(_scores(tallies.read()), output_dir, _NAME)
+    records = stack(
+        read_stream(folder, METADATA, files_per_batch).withColumn("withdrawn", F.lit(False)),
+        read_stream(folder, REVISIONS, files_per_batch),
+    )
+    verdicts = records.withColumn("verdict", _verdict())
+    moves = transitions(verdicts, ["sample_url"], {"verdict": "max"})
+    tallies = keep_totals(moves, _tally_changes, ["campaignid"], output_dir, "campaign_tallies")
+    score = percentage("passing", "samples").alias(_NAME)
+    scores = tallies.filter(F.col("samples") > 0).select("campaignid", "samples", score)
+    return save_table(scores, output_dir, _NAME)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoalmark.cluster import files
 from shoalmark.cluster.scratch import staged
-from shoalmark.sources.layered import LayeredTable
+from shoalmark.sources.layered import LayeredTable, Ledger
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SurveyFolder, stored_schema, table_path
 
@@ -43,6 +43,27 @@ def catch_up(writer: DataStreamWriter, output_dir: str, name: str) -> None:
         query.stop()
 
 
+def keep_totals(
+    moves: DataFrame,
+    differences: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output_dir: str,
+    name: str,
+) -> DataFrame:
+    """Maintain a table of totals by the ``differences`` that a stream of transitions makes to them.
+
+    The table is versioned by batch number, which makes a replayed batch harmless.
+    """
+    path = files.child(output_dir, name)
+    totals = Ledger(moves.sparkSession, path, keys, differences(moves).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        totals.put(differences(batch), batch_id)
+
+    catch_up(moves.writeStream.outputMode("update").foreachBatch(update), output_dir, name)
+    return totals.read()
+
+
 def keep_summary(
     details: DataFrame,
     detail_keys: Sequence[str],

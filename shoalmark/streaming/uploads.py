@@ -16,13 +16,14 @@ from shoalmark.functions.dates import utc_date
 from shoalmark.functions.missing import is_present, sum_or_zero
 from shoalmark.operators.catalogue import oversize_lengths
 from shoalmark.operators.joins import mark_match, stack, without_match
-from shoalmark.operators.reconcile import side_by_side
 from shoalmark.sources.schemas import COUNT_UPLOADS, LENGTH_UPLOADS
 from shoalmark.sources.tables import SurveyFolder, read_saved, table_path
-from shoalmark.streaming.runner import catch_up, keep_summary, read_stream
+from shoalmark.streaming.runner import catch_up, keep_summary, keep_totals, read_stream
+from shoalmark.streaming.transitions import transitions
 from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 _ACCEPTED = "accepted"
+_BELOW_ANY_COUNT = -(2**63)
 
 
 def _batch_number(rows: pa.Array) -> pa.Array:
@@ -190,14 +191,17 @@ def stream_unknown_taxa(
     return keep_summary(per_campaign, keys, _register_taxa, TAXON, output_dir, name, unknown)
 
 
-def _agreement_per_upload(records: DataFrame) -> DataFrame:
+def _agreement_changes(moves: DataFrame) -> DataFrame:
     counted, measured = F.col("count_rows") > 0, F.col("length_rows") > 0
     agrees = F.col("maxn") == F.col("total_number")
-    return records.groupBy("upload_id").agg(
-        F.count_if(counted & measured & agrees).alias("agreeing"),
-        F.count_if(counted & measured & ~agrees).alias("differing"),
-        F.count_if(~measured).alias("count_only"),
-        F.count_if(~counted).alias("length_only"),
+    kinds = {
+        "agreeing": counted & measured & agrees,
+        "differing": counted & measured & ~agrees,
+        "count_only": ~measured,
+        "length_only": ~counted,
+    }
+    return moves.groupBy("upload_id").agg(
+        *(sum_or_zero(F.when(test, F.col("sign"))).alias(kind) for kind, test in kinds.items())
     )
 
 
@@ -211,14 +215,20 @@ def stream_upload_reconciliation(
     """Keep, per upload, how many of its sightings agree between counts and lengths.
 
     The two streams are aggregated together rather than joined, so either may come first and no
-    raw row has to wait for its partner.
+    raw row has to wait for its partner. When a sighting changes, it is taken off its upload's old
+    figure and added to the new one, so a batch costs as much as its own rows.
     """
     folder = SurveyFolder(spark, data_dir)
-    keys = ["upload_id", "sample_url", *TAXON]
-    records = side_by_side(
-        read_stream(folder, COUNT_UPLOADS, files_per_batch),
-        read_stream(folder, LENGTH_UPLOADS, files_per_batch),
-        keys,
+    keys = ["upload_id", "sample_url"]
+    aggregates = {"count_rows": "sum", "maxn": "max", "length_rows": "sum", "total_number": "sum"}
+    counts, lengths = (
+        read_stream(folder, table, files_per_batch).selectExpr(*keys, *TAXON, *values)
+        for table, values in (
+            (COUNT_UPLOADS, ("1L", "coalesce(count, 0)", "0L", "0L")),
+            (LENGTH_UPLOADS, ("0L", f"{_BELOW_ANY_COUNT}L", "1L", "coalesce(number, 0)")),
+        )
     )
+    arrivals = counts.union(lengths).toDF(*keys, *TAXON, *aggregates)
+    moves = transitions(arrivals, keys, aggregates, items=TAXON)
     output_dir, name = folder.output_folder(output_dir), "upload_reconciliation"
-    return keep_summary(records, keys, _agreement_per_upload, ["upload_id"], output_dir, name)
+    return keep_totals(moves, _agreement_changes, ["upload_id"], output_dir, name)

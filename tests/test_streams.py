@@ -8,8 +8,26 @@ import pytest
 from shoalmark.cluster import files
 from shoalmark.cluster.scratch import application_folder
 from shoalmark.sources.tables import MissingColumnsError
-from tests.builders import TABLES, count, deliver, frame, messy_survey, revision, sample, uploaded
-from tests.support import JOBS, assert_matches_sql, executed_plans, settings
+from tests.builders import (
+    TABLES,
+    count,
+    deliver,
+    frame,
+    length,
+    messy_survey,
+    revision,
+    sample,
+    uploaded,
+)
+from tests.support import (
+    JOBS,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    run_sql,
+    settings,
+    sql_of,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED = ("count_uploads", "length_uploads", "revisions")
@@ -83,21 +101,39 @@ def test_a_half_written_table_of_scores_is_not_trusted(spark, tmp_path):
 
 
 def test_a_batch_of_one_key_reads_only_that_keys_partition(spark, tmp_path):
-    data_dir, name = start_folder(tmp_path / "in", [], []), "stream_upload_reconciliation"
-    deliver(data_dir, "count_uploads", [uploaded(count("u1", "a", 1), at, 1) for at in range(40)])
-    deliver(data_dir, "length_uploads", [])
+    data_dir, name = start_folder(tmp_path / "in", [], []), "stream_unknown_taxa"
+    first = [uploaded(count("u1", str(at), 1), 1, 1) for at in range(40)]
+    deliver(data_dir, "count_uploads", first)
     JOBS[name](spark, data_dir, output_dir=str(tmp_path / "out"))
 
     # The files of all other partitions are deliberately corrupted, so reading one would fail.
-    stored = list(tmp_path.glob("out/upload_reconciliation_details/*/*/*.parquet"))
-    others = [path for path in stored if 7 not in pq.read_table(path)["upload_id"].to_pylist()]
+    stored = list(tmp_path.glob("out/unknown_taxa_details/*/*/*.parquet"))
+    others = [path for path in stored if "7" not in pq.read_table(path)["species"].to_pylist()]
     assert len(others) == len(stored) - 1 > 1
     for path in others:
         path.write_text("not a table")
-    deliver(data_dir, "count_uploads", [uploaded(count("u2", "a", 1), 7, -90)])
+    deliver(data_dir, "count_uploads", [uploaded(count("u2", "7", 1), 7, -90)])
     assert_matches_sql(spark, name, data_dir, output_dir=str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("name", ["stream_upload_reconciliation", "stream_metadata_format"])
+def test_a_late_batch_of_a_thousand_keys_reads_no_stored_table(spark, tmp_path, name):
+    urls, options = [f"u{at}" for at in range(1500)], {"output_dir": str(tmp_path / "stored")}
+    data_dir = start_folder(tmp_path / "in", map(sample, urls), [])
+    deliver(data_dir, "count_uploads", [uploaded(count("u", "a", 2), at, 9) for at in range(1500)])
+    JOBS[name](spark, data_dir, **options)
+
+    late = [uploaded(length("u", "a", 1.0, at % 3), at, -90) for at in range(1000)]
+    deliver(data_dir, "length_uploads", late)
+    failing = [revision(urls[at], -at, -90, status=None) for at in range(1000)]
+    deliver(data_dir, "revisions", failing)
+    with executed_plans() as plans, settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        result = JOBS[name](spark, data_dir, **options)
+    batch_plans = plans[:-1] if name == "stream_metadata_format" else plans
+    assert batch_plans and not any(options["output_dir"] in plan for plan in batch_plans)
+    assert_same_rows(result, run_sql(sql_of(JOBS[name]), data_dir))
+
+
 def test_ingest_reads_the_metadata_once_per_batch_and_leaves_no_scratch(spark, tmp_path):
     data_dir = start_folder(tmp_path / "in", [sample("u1")], [])
     deliver(data_dir, "count_uploads", [uploaded(count("u1", "a", 1), 1, 1)])
