@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoalmark.cluster.scratch import stage
 from shoalmark.cluster.tiles import task_count
@@ -21,7 +22,10 @@ from shoalmark.operators.samples import counted_samples
 from shoalmark.standard import FISHED, NO_TAKE
 
 _TILE = ("location", "low", "high")
-_SPREADS = "location string, permutation long, total double, observed double, permuted double"
+_SPREADS = pa.schema(
+    {"location": pa.string(), "permutation": pa.int64()}
+    | dict.fromkeys(("total", "observed", "permuted"), pa.float64())
+)
 
 # Spreads that differ by less than this share of the total are equal but for rounding.
 _ROUNDING = 1e-10
@@ -48,8 +52,13 @@ def _dissimilarities(samples: np.ndarray, taxa: np.ndarray, values: np.ndarray)
     return 1 - 2 * shared / np.add.outer(totals, totals)
 
 
-def _tile_spreads(tile: pa.Table, permutations: int) -> pa.Table:
-    """What the pairs of one tile add to the total spread and to each within-status spread."""
+def _tile_spreads(tile: pa.Table, about: pa.Table, permutations: int) -> pa.Table:
+    """What the pairs of one tile add to the total spread and to each within-status spread.
+
+    ``about`` is the one row with its location's layout, or none if one of its blocks is empty.
+    """
+    if not len(about):
+        return _SPREADS.empty_table()
     tile = tile.sort_by([(name, "ascending") for name in ("block", "draw", "row", "column")])
     starts = np.append(True, np.diff(tile["row"].to_numpy()) != 0)
     entries = (np.cumsum(starts) - 1, tile["column"].to_numpy(), tile["value"].to_numpy())
@@ -58,7 +67,7 @@ def _tile_spreads(tile: pa.Table, permutations: int) -> pa.Table:
     belongs = np.not_equal.outer(blocks, blocks) | (blocks[0] == blocks[-1])
     squares = np.triu(_dissimilarities(*entries) ** 2 * belongs, 1)
 
-    layout, seed = tile["layout"].drop_null()[0].as_py(), tile["seed"][0].as_py() % 2**64
+    layout, seed = about["layout"][0].as_py(), about["seed"][0].as_py() % 2**64
     permuted = [_permuted_statuses(layout, int(b), seed, permutations) for b in np.unique(blocks)]
     statuses = np.column_stack([samples["is_protected"].to_numpy(), np.vstack(permuted)])
     protected, everyone = (sum(part[name] for part in layout) for name in ("protected", "samples"))
@@ -78,26 +87,34 @@ def _tile_spreads(tile: pa.Table, permutations: int) -> pa.Table:
 
 
 def _in_blocks(samples: DataFrame, block_size: int) -> DataFrame:
-    """The samples of the testable locations, each with its ``block`` and the location's layout."""
+    """The samples of the testable locations, each with its ``block`` of so many ``blocks``."""
     tested = (
         samples.groupBy("location")
         .agg(F.count_if("is_protected").alias("protected"), F.count("*").alias("samples"))
         .filter(F.col("protected").between(2, F.col("samples") - 2))
         .select("location", F.ceil(F.col("samples") / block_size).alias("blocks"))
     )
-    dealt = (
+    return (
         join_on(samples, tested, ["location"], "inner")
         .withColumn("draw", F.xxhash64("sample_url"))
         .withColumn("block", F.pmod("draw", "blocks"))
+        .drop("sample_url")
     )
+
+
+def _tile_layouts(samples: DataFrame, seed: int) -> DataFrame:
+    """For each tile, once, the ``layout`` of its location's blocks and that location's ``seed``."""
     layout = F.sort_array(F.collect_list(F.struct("block", "samples", "protected")))
-    layouts = (
-        dealt.groupBy("location", "block")
+    return (
+        samples.groupBy("location", "block")
         .agg(F.count("*").alias("samples"), F.count_if("is_protected").alias("protected"))
         .groupBy("location")
-        .agg(layout.alias("layout"))
+        .agg(layout.alias("layout"), F.xxhash64("location", F.lit(seed)).alias("seed"))
+        .withColumn("low", F.explode("layout.block"))
+        .repartition(task_count(samples), "location", "low")
+        .withColumn("high", F.explode("layout.block"))
+        .filter(F.col("low") <= F.col("high"))
     )
-    return join_on(dealt, layouts, ["location"], "inner").drop("sample_url", "blocks")
 
 
 def protection_permanova(
@@ -121,26 +138,24 @@ def protection_permanova(
     matrix = maxn_matrix(counted_samples(with_fish, "location", "is_protected"), counts)
     samples = stage(_in_blocks(matrix.samples, block_size))
 
-    # The layout grows with the location, so only one entry of each sample carries it.
-    entries = stage(matrix.entries.withColumn("value", F.pow("maxn", 0.25)).drop("maxn"))
-    firsts = entries.groupBy("row").agg(F.min("column").alias("first"))
+    entries = matrix.entries.withColumn("value", F.pow("maxn", 0.25)).drop("maxn")
     tiles = (
-        join_on(entries, samples.join(firsts, "row"), ["row"], "inner")
-        .withColumn("partner", F.explode("layout.block"))
-        .withColumns(
-            {
-                "low": F.least("block", "partner"),
-                "high": F.greatest("block", "partner"),
-                "layout": F.when(F.col("column") == F.col("first"), F.col("layout")),
-                "seed": F.xxhash64("location", F.lit(seed)),
-            }
-        )
+        join_on(entries, samples, ["row"], "inner")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("blocks", "partner")
+    )
+    tiles, layouts = (
+        rows.repartition(task_count(counts), *_TILE).groupBy(*_TILE)
+        for rows in (tiles, stage(_tile_layouts(samples, seed)))
     )
     as_tight = F.col("permuted") <= F.col("observed") + _ROUNDING * F.col("total")
     tests = (
-        tiles.repartition(task_count(counts), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _tile_spreads(tile, permutations), _SPREADS)
+        tiles.cogroup(layouts)
+        .applyInArrow(
+            lambda tile, about: _tile_spreads(tile, about, permutations),
+            from_arrow_schema(_SPREADS),
+        )
         .groupBy("location", "permutation")
         .agg(*(F.sum(name).alias(name) for name in ("total", "observed", "permuted")))
         .groupBy("location")

@@ -10,7 +10,7 @@ import pytest
 
 from shoalmark.models.abundance_response import abundance_responses
 from shoalmark.models.distribution_surface import cell_of
-from shoalmark.models.permanova import protection_permanova
+from shoalmark.models.permanova import _tile_layouts, protection_permanova
 from shoalmark.plans import modelling
 from shoalmark.sources.tables import SurveyFolder
 from shoalmark.survey import TAXON
@@ -322,6 +322,12 @@ def test_permanova_matches_the_dense_test_in_blocks_of_any_size(spark, data_dir,
     assert_same_rows(result, protection_permanova(*doubled, block_size=block_size))
 
 
+def test_the_layout_of_a_large_location_is_sent_once_to_each_tile(spark):
+    samples = spark.range(20_000).selectExpr("'Bay' location", "id % 40 block", "true is_protected")
+    layouts = _tile_layouts(samples, seed=0).selectExpr("low", "high", "size(layout)").collect()
+    assert sorted(layouts) == [(low, high, 40) for low in range(40) for high in range(low, 40)]
+
+
 def test_permanova_counts_tied_arrangements(spark, tmp_path):
     faunas = {"apart": "aabb", "mixed": "abab", "alike": "aaaa", "too few": "aab"}
     members = [
