@@ -1,7 +1,7 @@
 """Connected components of a graph that is held as a table of edges.
 
 Every node joins the node with the least hash that it is known to be connected to, and the graph
-of these groups is contracted again under a new hash until no edge is left. Even if only direct
+of these groups is contracted again under a new hash until few edges are left. Even if only direct
 neighbours were known, each pass would shrink the graph by a constant factor on average (Boegeholz,
 Brand and Todor, "In-database connected component analysis", ICDE 2020). Here each bounded chunk
 of edges is first solved where it lies, so edges that are stored near each other take one pass.
@@ -10,8 +10,7 @@ of edges is first solved where it lies, so edges that are stored near each other
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable
 from itertools import batched
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import checkpoint
+from shoalmark.cluster.scratch import checkpoint, stage
 from shoalmark.operators.joins import join_on
 
 # Half a million edges, at Arrow's default batch size.
@@ -37,27 +36,30 @@ def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return least
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of each chunk of edges, the node of least hash in its part of the chunk."""
-    for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
-        ends = np.concatenate([chunk["a"], chunk["b"]])
-        hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
-        nodes, first, position = np.unique(ends, return_index=True, return_inverse=True)
-        by_hash = np.argsort(hashes[first])
-        least = _least_connected(*np.argsort(by_hash)[position].reshape(2, -1), len(nodes))
-        yield pa.record_batch({"node": nodes[by_hash], "candidate": nodes[by_hash][least]})
+def _local_leaders(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """For each node of a chunk of edges, the node of least hash in its part of the chunk."""
+    chunk = pa.Table.from_batches(batches)
+    ends = np.concatenate([chunk["a"], chunk["b"]])
+    hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+    nodes, first, position = np.unique(ends, return_index=True, return_inverse=True)
+    by_hash = np.argsort(hashes[first])
+    least = _least_connected(*np.argsort(by_hash)[position].reshape(2, -1), len(nodes))
+    return pa.record_batch({"node": nodes[by_hash], "component": nodes[by_hash][least]})
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    hashed = partial(F.xxhash64, F.lit(seed))
-    return (
-        edges.select("a", "b", hashed("a").alias("hash_a"), hashed("b").alias("hash_b"))
-        .mapInArrow(_local_leaders, "node long, candidate long")
-        .groupBy("node")
-        .agg(F.min_by("candidate", hashed("candidate")).alias("component"))
+def _solve_chunks(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
+    return edges.select("a", "b", *hashes).mapInArrow(
+        lambda batches: map(_local_leaders, batched(batches, batches_per_chunk)),
+        "node long, component long",
     )
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    leader = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    return _solve_chunks(edges, seed, _BATCHES_PER_CHUNK).groupBy("node").agg(leader)
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         edges = join_on(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner")
@@ -72,14 +74,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is labelled by one of its own nodes.
     """
     passes = []
-    edges = checkpoint(edges.distinct())
-    while (remaining := edges.count()) or not passes:
+    edges = stage(edges.distinct())
+    while (remaining := edges.count()) > _EDGES_PER_CHUNK:
         # Full chunks settle more in a pass than the thin partitions that contraction leaves.
-        chunks = edges.coalesce(max(1, math.ceil(remaining / _EDGES_PER_CHUNK)))
+        chunks = edges.coalesce(math.ceil(remaining / _EDGES_PER_CHUNK))
         passes.append(checkpoint(_choose_leaders(chunks, seed=len(passes))))
         edges = checkpoint(_contract(edges, passes[-1]))
 
-    labels = passes.pop()
+    # What is left is no more than one chunk, so solving it leaves nothing to contract.
+    labels = stage(_solve_chunks(edges.coalesce(1), len(passes), batches_per_chunk=remaining + 1))
     for leaders in reversed(passes):
         relabelled = join_on(leaders, labels.toDF("component", "final"), ["component"], "left")
         labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
