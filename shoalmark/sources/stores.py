@@ -140,8 +140,10 @@ class SurveyStore:
     def _house(self, facts: list[DataFrame]) -> DataFrame:
         """Give a home to each sample of the facts that has none yet, and list the homes of all."""
         samples = stack(*(rows.select("sample_url") for rows in facts)).distinct()
-        new = self._with_campaigns(without_match(samples, self._homes.history(), ["sample_url"]))
-        self._homes.put(new.withColumn("home", dealt(_HOMES, "campaignid")))
+        if self._homes.exists():
+            samples = without_match(samples, self._homes.history(), ["sample_url"])
+        home = dealt(_HOMES, "campaignid")
+        self._homes.put(self._with_campaigns(samples).withColumn("home", home))
         return self._homes.history()
 
     def update(self, start: Survey, changes: Survey) -> int:
