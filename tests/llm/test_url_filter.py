@@ -19,6 +19,7 @@ from shoalmark.llm.url_filter import (
     train_url_model,
 )
 from shoalmark.sources.tables import MissingColumnsError
+from tests.llm.addresses import ALLOWED, BLOCKED
 from tests.llm.corpus import (
     assert_other_columns_survive,
     with_clashing_columns,
@@ -74,20 +75,17 @@ def test_held_out_accuracy(spark):
 
 
 def test_the_starter_labels_carry_over_to_held_out_hosts_better_than_a_word_list(spark):
-    urls, fold = split_urls(starter_labels(spark)), F.crc32("host") % 4
-    assert urls.select("host").distinct().count() == urls.count()
-    judged = [
-        row
-        for at in range(4)
-        for row in judge_urls(urls.filter(fold == at), train_url_model(urls.filter(fold != at)))
-        .collect()
-    ]
+    labelled = starter_labels(spark)
+    rows = dict.fromkeys(ALLOWED.split(), False) | dict.fromkeys(BLOCKED.split(), True)
+    tested = split_urls(spark.createDataFrame(list(rows.items()), labelled.schema))
+    held_out = tested.join(split_urls(labelled), "host", "anti")
+    judged = judge_urls(held_out, train_url_model(labelled)).collect()
+    assert len(judged) > 150
     listed = set("casino poker bet bets betting slots lottery pills viagra cialis".split())
     listed |= set("adult porn xxx escort ads adserver tracker spam".split())
     by_list = sum(bool(listed & set(re.split("[^a-z]+", row.url))) == row.blocked for row in judged)
     by_model = sum((row.verdict == BLOCK) == row.blocked for row in judged)
-    print(by_list, by_model, len(judged))
-    assert by_model > max(by_list, 0.8 * len(judged))
+    assert by_model > max(by_list, 0.9 * len(judged))
 
 
 def test_the_job_blocks_unseen_hosts_and_paths_by_default(spark, tmp_path):
