@@ -107,13 +107,13 @@ def _unsettled(members: DataFrame, neighbourhoods: DataFrame, components: DataFr
 def _crowds(unsettled: DataFrame) -> DataFrame:
     """Each node once, with a ``crowd`` that holds all of its unsettled neighbourhoods."""
     ties = unsettled.select(F.col("label").alias("a"), F.col("pivot").alias("b"))
-    crowds = stage(connected_components(ties)).toDF("label", "crowd")
+    crowds = connected_components(ties).toDF("label", "crowd")
     return join_on(unsettled.select("node", "label").distinct(), crowds, ["label"], "inner")
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = _memberships(nodes)
-    neighbourhoods = _neighbourhoods(members, similarity)
+    neighbourhoods = stage(_neighbourhoods(members, similarity))
     visitors = _visitors(docs, members, neighbourhoods)
     links = _links_in_blocks(visitors, similarity)
     components = stage(connected_components(links))

@@ -8,9 +8,8 @@ left, so the result is the optimum over all terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage
 from shoalmark.llm.fitting import SPARSE_ROW, SparseRows, minimise, sigmoid
-from shoalmark.llm.words import Ragged
+from shoalmark.llm.words import Ragged, portions, utf8_bytes
 
 RIDGE = 0.05
 
@@ -27,23 +26,22 @@ RIDGE = 0.05
 BIAS_RIDGE = RIDGE / 100
 
 _SLICES = 256
+_PORTION_BYTES = 1 << 20
 _TERMS_PER_PASS = 4096
 _LEAST_GAIN = 1e-3
 _ENTRIES = "slice int, term array<int>, example array<int>, amount array<float>"
 _COLUMNS = f"term int, uses struct<{SPARSE_ROW}>"
 
 
-def _in_slices(orders: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of each batch of examples, in one row for each slice of the terms."""
-    for batch in batches:
-        terms, amounts = SparseRows.from_arrow(batch["features"])
-        examples = np.searchsorted(orders, batch["order"].to_numpy()).astype(np.int32)
-        slices = (terms.values % _SLICES).astype(np.int16)
-        by_slice, sizes = np.argsort(slices, kind="stable"), np.bincount(slices, minlength=_SLICES)
-        entries = {"term": terms.values, "example": examples[terms.owners], "amount": amounts}
-        rows = [Ragged.of_sizes(values[by_slice], sizes).to_arrow() for values in entries.values()]
-        numbers = np.arange(_SLICES, dtype=np.int32)
-        yield pa.record_batch([numbers, *rows], ["slice", *entries]).filter(sizes > 0)
+def _in_slices(features: SparseRows, examples: np.ndarray) -> pa.RecordBatch:
+    """The entries of some examples, in one row for each slice of the terms."""
+    terms, amounts = features.columns, features.amounts.astype(np.float32)
+    slices = (terms.values % _SLICES).astype(np.int16)
+    by_slice, sizes = np.argsort(slices, kind="stable"), np.bincount(slices, minlength=_SLICES)
+    entries = {"term": terms.values, "example": examples[terms.owners], "amount": amounts}
+    rows = [Ragged.of_sizes(values[by_slice], sizes).to_arrow() for values in entries.values()]
+    numbers = np.arange(_SLICES, dtype=np.int32)
+    return pa.record_batch([numbers, *rows], ["slice", *entries]).filter(sizes > 0)
 
 
 def _by_term(labels: np.ndarray, price: float, entries: pa.Table) -> pa.Table:
@@ -67,11 +65,22 @@ class Examples:
     price: float
 
     @classmethod
-    def store(cls, rows: DataFrame, price: float) -> Examples:
-        """Take rows of ``features``, with a ``label`` of 0 or 1 and a unique number ``order``."""
-        listed = rows.select("order", "label").toArrow().sort_by("order")
+    def store(
+        cls, labelled: DataFrame, features: Callable[[pa.Array], SparseRows], price: float
+    ) -> Examples:
+        """Take different rows of a ``text`` and a ``label`` of 0 or 1."""
+        order = F.xxhash64("text", "label").alias("order")
+        listed = labelled.select(order, "label").toArrow().sort_by("order")
         orders, labels = (column.to_numpy() for column in listed.columns)
-        slices = rows.mapInArrow(partial(_in_slices, orders), _ENTRIES).groupBy("slice")
+
+        def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                examples = np.searchsorted(orders, batch["order"].to_numpy()).astype(np.int32)
+                for part in portions(utf8_bytes(batch["text"]).sizes, _PORTION_BYTES):
+                    yield _in_slices(features(batch["text"][part]), examples[part])
+
+        texts = labelled.select(order, F.make_valid_utf8("text").alias("text"))
+        slices = texts.mapInArrow(sliced, _ENTRIES).groupBy("slice")
         by_term = slices.applyInArrow(lambda entries: _by_term(labels, price, entries), _COLUMNS)
         return cls(labels, stage(by_term), price)
 

@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.parallel import concurrently
@@ -87,8 +87,8 @@ def _strengths(terms: np.ndarray, owners: np.ndarray, lengths: np.ndarray) -> Sp
     return SparseRows(columns, 2 * counts / (counts + damping))
 
 
-def _features(text: str) -> Column:
-    return from_text(lambda texts: _strengths(*_terms(texts)).to_arrow(), SPARSE_ROW, F.col(text))
+def _features(texts: pa.Array) -> SparseRows:
+    return _strengths(*_terms(texts))
 
 
 def counterfactuals(
@@ -128,8 +128,7 @@ def counterfactuals(
 
 
 def _differences(before: pa.Array, after: pa.Array) -> pa.Array:
-    first, second = (_strengths(*_terms(texts)) for texts in (before, after))
-    return second.minus(first).to_arrow()
+    return _features(after).minus(_features(before)).to_arrow()
 
 
 def _swap_changes(pairs: DataFrame) -> tuple[SparseRows, np.ndarray]:
@@ -162,13 +161,10 @@ def train_toxicity(
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     texts = stage(labelled_texts(docs, labels, "toxic", max_examples))
-    described = texts.select(
-        F.xxhash64("text", "label").alias("order"), "label", _features("text").alias("features")
-    )
     examples, (changes, is_listed) = concurrently(
         docs.sparkSession,
         [
-            lambda: Examples.store(described, sparsity),
+            lambda: Examples.store(texts, _features, sparsity),
             lambda: _swap_changes(counterfactuals(texts, identity_terms, max_examples)),
         ],
     )

@@ -131,10 +131,11 @@ def test_pages_that_differ_only_in_common_values_are_not_all_paired(spark, work)
         similarity = Similarity(0.85, block_size=32, block_tokens=17 * 48)
         found = by_key(near_duplicates(documents(spark, rows), similarity), "doc_id")
         assert found == compare_all_pairs(rows, 85)
-        assert work["visits"] <= 4 * count
+        assert work["visits"] <= 4 * len(rows)
         dealt.append(work.pop("tiles"))
         work.clear()
     assert sum(not row.kept for row in found.values()) >= 30
+    print(dealt)
     assert dealt[1] < 3**2 * dealt[0]
 
 

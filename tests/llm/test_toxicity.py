@@ -96,13 +96,13 @@ def test_the_fit_is_the_optimum_of_a_dense_one_over_all_terms(spark, biased, mon
     labelled = docs.join(labels.toDF("doc_id", "label"), "doc_id")
     examples, pairs = labelled.toPandas(), counterfactuals(labelled).toPandas()
     texts = pa.array([*examples.text, *pairs.sentence, *pairs.swapped])
-    columns, amounts = toxicity._strengths(*toxicity._terms(texts))
+    columns, amounts = toxicity._features(texts)
     terms, places = np.unique(columns.values, return_inverse=True)
     dense = np.zeros((len(texts), len(terms) + 1))
     dense[columns.owners, places], dense[:, -1] = amounts, 1
     features, before, after = np.split(dense, [len(examples), len(examples) + len(pairs)])
     ridge = np.append(np.full(len(terms), sparse_logistic.RIDGE), sparse_logistic.BIAS_RIDGE)
-    per_pair = 0.1 * len(examples) / len(pairs)
+    per_pair = 0.1 * np.where(pairs.listed, 1, len(examples) / 4 / (~pairs.listed).sum())
     penalty = 2 * (per_pair * (after - before).T @ (after - before) + np.diag(ridge))
     is_weight = np.arange(len(ridge)) < len(terms)
 
