@@ -9,27 +9,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage
 from shoalmark.cluster.tiles import task_count
 from shoalmark.llm.bloom import bloom_filter
-from shoalmark.llm.documents import KEY, document_key, from_text, unwrapped, wrapped
+from shoalmark.llm.documents import KEY, document_key, from_text, unwrapped
 from shoalmark.llm.edit_distance import closest_stretch
 from shoalmark.llm.window_keys import INDEX, SUSPECTS, WindowKeys, allowed_edits, word_symbols
-from shoalmark.operators.joins import join_on
+from shoalmark.operators.joins import join_on, stack
 
 _ITEM = "words binary, length int, allowed int"
 _STRETCH = pa.struct(dict.fromkeys(("edits", "start", "end"), pa.int32()))
 _STRETCHES = "array<struct<edits:int,start:int,end:int>>"
 _MATCHES = "array<struct<item_id:long,edits:int,start:int,end:int>>"
 _BYTES_PER_WORD = 4
-_FILTER_BYTES = 32 << 20
 
 
 def _describe_items(share: float, texts: pa.Array) -> pa.Array:
@@ -87,20 +87,16 @@ def _verified(candidates: DataFrame, items: DataFrame, suspects: DataFrame) -> D
     )
 
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, share: float, recall: float, filter_bytes: int
-) -> DataFrame:
-    if not (0 <= share < 0.5 and 0 < recall < 1):
-        raise ValueError("The edit share must be below a half, and the recall between 0 and 1.")
-    items = _items(benchmark, share)
+def _indexed(
+    items: DataFrame, share: float, recall: float, filter_bytes: int
+) -> tuple[DataFrame, Column]:
+    """The items' keys as a table, and a column of what in each ``text`` might collide with them."""
     (lengths,) = items.agg(F.collect_set("length")).first()
     windows = WindowKeys.for_items(lengths, share, recall)
     index = stage(items.repartition(task_count(items)).mapInArrow(windows.index, INDEX))
     cells = bloom_filter(index.select("key"), index.count(), filter_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(cells)
-    entries = from_text(lambda texts: windows.suspects(shared.value, texts), SUSPECTS)
-    suspects = stage(docs.select(*document_key(), F.inline(entries)))
-    return stage(_verified(_candidates(suspects, index), items, suspects))
+    shared = items.sparkSession.sparkContext.broadcast(cells)
+    return index, from_text(lambda texts: windows.suspects(shared.value, texts), SUSPECTS)
 
 
 def find_contamination(
@@ -108,7 +104,8 @@ def find_contamination(
     benchmark: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    filter_bytes: int = _FILTER_BYTES,
+    filter_bytes: int = 32 << 20,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Add ``contaminated``, and the ``matches`` with the ``item_id`` and ``text`` of a benchmark.
 
@@ -125,20 +122,24 @@ def find_contamination(
     A null text, or one without words, matches nothing, be it a document or an item, and so does an
     empty benchmark. An empty table gives no rows. A very long text is searched whole; verifying a
     very long item takes time in the square of its length. A repeated item counts once, and an item
-    without an id matches with a null id. Repeated rows all get their text's result. Input columns
-    named like the two results are replaced, and all others kept.
+    without an id matches with a null id. Repeated rows all get their text's result. The input
+    columns ``keep`` are returned, except that any named like the two results are replaced. They are
+    stored meanwhile, so it pays to leave out those not needed.
     """
-    found = _matches(docs, benchmark, max_edit_share, recall, filter_bytes)
+    if not (0 <= max_edit_share < 0.5 and 0 < recall < 1):
+        raise ValueError("The edit share must be below a half, and the recall between 0 and 1.")
+    items = _items(benchmark, max_edit_share)
+    index, entries = _indexed(items, max_edit_share, recall, filter_bytes)
+    searched = docs.select(*document_key(), F.struct(*keep).alias("row"), F.inline_outer(entries))
+    # Cleared rows are stored in a column of their own, so that no step reads or shuffles them.
+    is_cleared, row = F.col("words").isNull(), F.col("row")
+    apart = {"cleared": F.when(is_cleared, row), "row": F.when(~is_cleared, row)}
+    searched = stage(searched.withColumns(apart))
+    suspects = searched.drop("cleared").filter(~is_cleared)
+    found = _verified(_candidates(suspects, index), items, suspects)
+    judged = join_on(suspects.select(*KEY, "row"), found, KEY, "left")
     return unwrapped(
-        join_on(wrapped(docs), found, KEY, "left"),
+        stack(judged, searched.select(F.col("cleared").alias("row")).dropna()),
         contaminated=F.col("matches").isNotNull(),
         matches=F.coalesce("matches", F.array().cast(_MATCHES)),
     )
-
-
-def drop_contaminated_documents(
-    docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99
-) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with just the columns they had."""
-    found = _matches(docs, benchmark, max_edit_share, recall, _FILTER_BYTES)
-    return unwrapped(join_on(wrapped(docs), found.select(*KEY), KEY, "anti"))

@@ -64,8 +64,7 @@ def benchmark_contamination(
 ) -> DataFrame:
     """For every document, the benchmark items that it holds, verbatim or lightly edited."""
     docs, benchmark = recipe.documents(spark, data_dir), read(spark, data_dir, BENCHMARK)
-    searched = find_contamination(docs, benchmark, max_edit_share, recall)
-    return searched.select("doc_id", "contaminated", "matches")
+    return find_contamination(docs, benchmark, max_edit_share, recall, keep=["doc_id"])
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

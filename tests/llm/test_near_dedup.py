@@ -135,7 +135,6 @@ def test_pages_that_differ_only_in_common_values_are_not_all_paired(spark, work)
         dealt.append(work.pop("tiles"))
         work.clear()
     assert sum(not row.kept for row in found.values()) >= 30
-    print(dealt)
     assert dealt[1] < 3**2 * dealt[0]
 
 

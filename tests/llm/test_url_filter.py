@@ -63,7 +63,9 @@ def labelled_urls(spark, count):
 
 def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
     pages = [*enumerate(CASES), (None, "http://a.com/")]
-    found = by_key(jobs.url_verdicts(spark, write_corpus(tmp_path, pages=pages)), "page_id")
+    data_dir = write_corpus(tmp_path, pages=pages)
+    without_examples = f"{data_dir}/url_labels.parquet"
+    found = by_key(jobs.url_verdicts(spark, data_dir, labelled_urls=without_examples), "page_id")
     assert [found[at][1:5] for at in range(len(CASES))] == list(CASES.values())
     assert found[None][1:] == found[0][1:]
 
