@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage, staged
 from shoalmark.llm import recipe
-from shoalmark.llm.decontamination import drop_contaminated_documents
+from shoalmark.llm.decontamination import find_contamination
 from shoalmark.llm.documents import unwrapped
 from shoalmark.llm.language_id import identify_language, learn_dictionaries
 from shoalmark.llm.line_dedup import remove_repeated_lines
@@ -75,7 +75,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Wordless texts stay, and a very long one goes whole for an item anywhere in it.
     """
     recipe.prepare(spark)
-    return drop_contaminated_documents(docs, read(spark, sf_dir, BENCHMARK))
+    searched = find_contamination(_shielded(docs), read(spark, sf_dir, BENCHMARK), keep=["row"])
+    return unwrapped(searched.filter(~F.col("contaminated")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
