@@ -27,6 +27,9 @@ from shoalmark.operators.joins import join_on, with_match
 
 _VISITS = 4
 
+# Where not all members can meet, blocks only sample the pairs, and small ones do that as well.
+_SAMPLE_FULLNESS = 1 / 4
+
 
 def _nodes(rows: DataFrame) -> DataFrame:
     """One ``node`` for each different shingle set, described by its first document."""
@@ -56,7 +59,8 @@ def _neighbourhoods(members: DataFrame, similarity: Similarity) -> DataFrame:
     visits = F.col("choice") <= _VISITS
     by_count = F.count_if(visits) / similarity.block_size
     by_bytes = F.sum(F.when(visits, F.col("bytes"))) / similarity.block_bytes
-    blocks = F.ceil(F.greatest(by_count, by_bytes))
+    fullness = F.greatest(by_count, by_bytes)
+    blocks = F.when(fullness <= 1, 1).otherwise(F.ceil(fullness / _SAMPLE_FULLNESS))
     all_meet = F.bool_and(visits) & (blocks == 1)
     return members.groupBy("pivot").agg(blocks.alias("blocks"), all_meet.alias("all_meet"))
 
