@@ -50,22 +50,28 @@ def _items(benchmark: DataFrame, share: float) -> DataFrame:
 
 def _candidates(suspects: DataFrame, index: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` word at which collisions have an item begin, per item length."""
-    keys = suspects.select(*KEY, F.inline(F.arrays_zip("keys", "places")).alias("key", "place"))
-    begin = F.col("place") - F.col("anchor")
+    keys = suspects.select(*KEY, F.inline("keys"))
+    first, last = F.col("first") - F.col("last_anchor"), F.col("last") - F.col("first_anchor")
     return (
-        join_on(keys, index.dropna(subset="anchor"), ["key"], "inner")
-        .groupBy(*KEY, "item", F.floor(begin / F.col("length")))
-        .agg(F.min(begin).alias("first"), F.max(begin).alias("last"))
+        join_on(keys, index.dropna(subset="first_anchor"), ["key"], "inner")
+        .groupBy(*KEY, "item", F.floor(first / F.col("length")))
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
         .select(*KEY, "item", "first", "last")
     )
 
 
-def _closest_stretches(items: pa.Array, regions: pa.Array, allowed: pa.Array) -> pa.Array:
-    def symbols(words: pa.Scalar) -> list[int]:
-        return np.frombuffer(words.as_buffer(), np.uint32).tolist()
+def _closest(item: bytes, region: bytes, allowed: int) -> list[tuple[int, int, int]]:
+    start, misalignment = divmod(region.find(item), _BYTES_PER_WORD)
+    if start >= 0 and not misalignment:
+        return [(0, start, start + len(item) // _BYTES_PER_WORD)]
+    pattern, text = (np.frombuffer(words, np.uint32).tolist() for words in (item, region))
+    stretch = closest_stretch(pattern, text, allowed)
+    return [stretch] if stretch else []
+
 
-    found = map(closest_stretch, map(symbols, items), map(symbols, regions), allowed.to_pylist())
-    return pa.array([[stretch] if stretch else [] for stretch in found], pa.list_(_STRETCH))
+def _closest_stretches(items: pa.Array, regions: pa.Array, allowed: pa.Array) -> pa.Array:
+    found = map(_closest, items.to_pylist(), regions.to_pylist(), allowed.to_pylist())
+    return pa.array([*found], pa.list_(_STRETCH))
 
 
 def _verified(candidates: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -18,14 +18,17 @@ from shoalmark.llm.bloom import possible_members
 from shoalmark.llm.cgk import Embedding, calibrated_embedding
 from shoalmark.llm.words import GOLDEN_GAMMA, Ragged, fold, hashed_words, mix, portions, ranges
 
-INDEX = "key long, item long, length int, anchor int"
-SUSPECTS = "array<struct<words:binary,keys:array<long>,places:array<int>>>"
+INDEX = "key long, item long, length int, first_anchor int, last_anchor int"
+SUSPECTS = "array<struct<words:binary,keys:array<struct<key:long,first:int,last:int>>>>"
 
 _WIDEST_ANCHOR = 5
 
 # Walks that went further would seldom be in step again. The next anchors cover what lies beyond.
 _FARTHEST_REACH = 1024
 
+# A text that repeats itself has one key many times. That is reported once in so many words.
+_ZONE_WORDS = 1024
+
 _WINDOWS_AT_ONCE = 1024
 _ITEM_WORDS_AT_ONCE = 1 << 15
 
@@ -70,6 +73,14 @@ def _phrases(symbols: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.nd
             yield width, mix(hashes)
 
 
+def _spans(zones: np.ndarray, keys: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """Each different key of each zone, in the order of the zones, with its first and last place."""
+    order = np.lexsort([keys, zones])
+    zones, keys, places = zones[order], keys[order], places[order]
+    opening = np.flatnonzero((np.diff(zones, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0))
+    return [keys[opening], *(end.reduceat(places, opening) for end in (np.minimum, np.maximum))]
+
+
 @dataclass(frozen=True)
 class WindowKeys:
     """The ``widths`` of a benchmark's anchors, and the embedding for each reach of its windows."""
@@ -95,20 +106,20 @@ class WindowKeys:
 
     def _keys(
         self, symbols: np.ndarray, places: np.ndarray, anchors: np.ndarray, width: int, reach: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the keys of the windows at ``places``, each with the place of its window."""
+    ) -> Iterator[np.ndarray]:
+        """Batches of the keys of the windows at ``places``, each above the place of its window."""
         for first in range(0, len(places), _WINDOWS_AT_ONCE):
             some = places[first : first + _WINDOWS_AT_ONCE]
             for backward, origins in ((False, some + width), (True, some - 1)):
                 sampled = self.embeddings[reach].keys(symbols, origins, backward).T
                 window = first + np.nonzero(sampled)[0]
                 keys = mix(mix(sampled[sampled > 0]) + anchors[window] + backward)
-                yield keys.view(np.int64), places[window]
+                yield np.vstack([keys.view(np.int64), places[window]])
 
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``INDEX`` rows of items, which have an ``item`` number and binary ``words``.
 
-        A row without an ``anchor`` holds no window's key, but a hash by which anchors are spotted.
+        A row without anchors holds no window's key, but a hash by which anchors are spotted.
         """
         for batch in batches:
             for part in portions(batch["length"].to_numpy(), _ITEM_WORDS_AT_ONCE):
@@ -119,27 +130,31 @@ class WindowKeys:
         words = np.frombuffer(b"".join(items["words"].to_pylist()), np.uint32)
         symbols, starts = _separated(Ragged.of_sizes(words, lengths))
 
-        def rows(keys: np.ndarray, places: np.ndarray, is_window: bool) -> pa.RecordBatch:
-            item = np.searchsorted(starts, places, "right") - 1
-            anchor = pa.array(places - starts[item]) if is_window else pa.nulls(len(item))
+        def rows(keys: np.ndarray, first: np.ndarray, last: np.ndarray | None) -> pa.RecordBatch:
+            item = np.searchsorted(starts, first, "right") - 1
             about = {name: items[name].take(item) for name in ("item", "length")}
-            return pa.record_batch({"key": keys.view("i8"), **about, "anchor": anchor.cast("i4")})
+            for name, places in (("first_anchor", first), ("last_anchor", last)):
+                anchor = pa.nulls(len(item)) if last is None else pa.array(places - starts[item])
+                about[name] = anchor.cast(pa.int32())
+            return pa.record_batch({"key": keys.view(np.int64), **about})
 
         item, offset, widths = _anchors(lengths, self.share)
+        found = [np.zeros((2, 0), np.int64)]
         for width, phrases in _phrases(symbols, self.widths):
             for reach in self.embeddings:
                 is_alike = (widths == width) & (_reach(lengths)[item] == reach)
                 places = (starts[item] + offset)[is_alike]
                 anchors = mix(phrases[places] + reach)
-                yield from (rows(hashes, places, False) for hashes in (phrases[places], anchors))
-                for keys in self._keys(symbols, places, anchors, width, reach):
-                    yield rows(*keys, True)
+                yield from (rows(hashes, places, None) for hashes in (phrases[places], anchors))
+                found += self._keys(symbols, places, anchors, width, reach)
+        keys, places = np.hstack(found)
+        yield rows(*_spans(np.searchsorted(starts, places, "right"), keys, places))
 
     def suspects(self, cells: np.ndarray, texts: pa.Array) -> pa.Array:
         """For each text its ``SUSPECTS`` entry, or none if the filter holds none of its keys."""
         words = word_symbols(texts)
         symbols, starts = _separated(words)
-        found = [np.zeros((2, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         for width, phrases in _phrases(symbols, self.widths):
             spotted = possible_members(cells, phrases)
             spotted = spotted[(symbols[spotted] > 0) & (symbols[spotted + width - 1] > 0)]
@@ -147,16 +162,17 @@ class WindowKeys:
                 anchors = mix(phrases[spotted] + reach)
                 fitting = possible_members(cells, anchors)
                 for batch in self._keys(symbols, spotted[fitting], anchors[fitting], width, reach):
-                    found.append(np.vstack(batch)[:, possible_members(cells, batch[0])])
+                    keys, places = batch[:, possible_members(cells, batch[0])]
+                    zones = np.searchsorted(starts, places, "right") + places // _ZONE_WORDS
+                    found.append(np.vstack(_spans(zones, keys, places)))
 
         found = np.hstack(found)
-        keys, places = found[:, np.argsort(found[1])]
-        text = np.searchsorted(starts, places, "right") - 1
+        keys, *ends = found[:, np.argsort(found[1])]
+        text = np.searchsorted(starts, ends[0], "right") - 1
         suspect, counts = np.unique(text, return_counts=True)
-        columns = {
-            "words": pa.array([row.tobytes() for row in words.take(suspect).rows()], pa.binary()),
-            "keys": Ragged.of_sizes(keys, counts).to_arrow(),
-            "places": Ragged.of_sizes((places - starts[text]).astype(np.int32), counts).to_arrow(),
-        }
-        entries = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        ends = [(places - starts[text]).astype(np.int32) for places in ends]
+        spans = pa.StructArray.from_arrays([keys, *ends], ["key", "first", "last"])
+        held = pa.array([row.tobytes() for row in words.take(suspect).rows()], pa.binary())
+        columns = [held, Ragged.of_sizes(spans, counts).to_arrow()]
+        entries = pa.StructArray.from_arrays(columns, ["words", "keys"])
         return Ragged.of_sizes(entries, np.bincount(suspect, minlength=len(texts))).to_arrow()

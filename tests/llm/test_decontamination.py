@@ -140,6 +140,22 @@ def test_a_large_benchmark_takes_one_pass_and_a_filter_of_bounded_size(spark, mo
     assert filters[0].nbytes < filters[1].nbytes == 1 << 20
 
 
+def test_texts_that_repeat_one_word_do_not_multiply_their_keys(spark, monkeypatch):
+    joined, candidates = [], decontamination._candidates
+
+    def count_collisions(suspects, index):
+        joined.append(suspects.selectExpr("inline(keys)").join(index, "key").count())
+        return candidates(suspects, index)
+
+    monkeypatch.setattr(decontamination, "_candidates", count_collisions)
+    texts = [["x", *["la"] * 3000], ["la"] * 2500 + ["end"], ["la"] * 39]
+    assert search(spark, texts, [["la"] * 50, ["la"] * 49 + ["end"]]) == {
+        0: [(0, 0, 1, 51), (1, 1, 1, 50)],
+        1: [(0, 0, 0, 50), (1, 0, 2451, 2501)],
+    }
+    assert joined[0] < sum(map(len, texts))
+
+
 def test_case_punctuation_and_the_borders_of_documents(spark):
     item = words(20, "item", "bb")
     halves = " ".join(item[:10]), " ".join(item[10:])
