@@ -28,7 +28,7 @@ from shoalmark.operators.joins import join_on, with_match
 _VISITS = 4
 
 # Where not all members can meet, blocks only sample the pairs, and small ones do that as well.
-_SAMPLE_FULLNESS = 1 / 4
+_SAMPLED_TOGETHER = 64
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def _neighbourhoods(members: DataFrame, similarity: Similarity) -> DataFrame:
     visits = F.col("choice") <= _VISITS
     by_count = F.count_if(visits) / similarity.block_size
     by_bytes = F.sum(F.when(visits, F.col("bytes"))) / similarity.block_bytes
-    fullness = F.greatest(by_count, by_bytes)
-    blocks = F.when(fullness <= 1, 1).otherwise(F.ceil(fullness / _SAMPLE_FULLNESS))
+    fullness, samples = F.greatest(by_count, by_bytes), F.count_if(visits) / _SAMPLED_TOGETHER
+    blocks = F.when(fullness <= 1, 1).otherwise(F.ceil(F.greatest(fullness, samples)))
     all_meet = F.bool_and(visits) & (blocks == 1)
     return members.groupBy("pivot").agg(blocks.alias("blocks"), all_meet.alias("all_meet"))
 

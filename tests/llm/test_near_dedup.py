@@ -95,18 +95,19 @@ def test_the_members_of_a_crowd_do_not_meet_each_other_again(spark):
 
 @pytest.fixture
 def work(monkeypatch):
-    """Counts the ``visits`` of texts to neighbourhoods, and the nodes dealt to ``tiles``."""
-    counts, in_blocks, in_tiles = Counter(), near_dedup._links_in_blocks, crowds._links_in
+    """Counts the ``members`` of neighbourhoods, their texts' ``visits``, and nodes in ``tiles``."""
+    counts, fetch, in_tiles = Counter(), near_dedup._visitors, crowds._links_in
 
-    def counting_visits(visitors, similarity):
-        counts["visits"] += visitors.select(F.explode("visits")).count()
-        return in_blocks(visitors, similarity)
+    def counting_visits(docs, members, neighbourhoods):
+        visitors = fetch(docs, members, neighbourhoods)
+        counts.update(members=members.count(), visits=visitors.select(F.explode("visits")).count())
+        return visitors
 
     def counting_tiles(tiles, similarity):
         counts["tiles"] += tiles.count()
         return in_tiles(tiles, similarity)
 
-    monkeypatch.setattr(near_dedup, "_links_in_blocks", counting_visits)
+    monkeypatch.setattr(near_dedup, "_visitors", counting_visits)
     monkeypatch.setattr(crowds, "_links_in", counting_tiles)
     return counts
 
@@ -119,7 +120,7 @@ def test_a_crowd_costs_work_in_proportion_to_its_size(spark, work, crowd):
         texts = [" ".join(template + words(40 + at % 2, at // 2)) for at in range(600)]
     found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_size=32))
     assert by_key(found, "doc_id") == compare_all_pairs(list(enumerate(texts)), 85)
-    assert work["tiles"] <= work["visits"] / 10
+    assert work["tiles"] <= work["members"] / 10
 
 
 def test_pages_that_differ_only_in_common_values_are_not_all_paired(spark, work):
