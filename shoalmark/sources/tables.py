@@ -60,6 +60,18 @@ def _convert(stored: StructField, declared: StructField) -> Column:
     return F.upper(converted) if is_flag else converted
 
 
+def as_declared(stored: StructType, table: Table) -> tuple[StructType, dict[str, Column]]:
+    """The schema to read stored files with, and the conversions that give the declared types."""
+    conversions = {
+        field.name: _convert(stored[field.name], field)
+        for field in table.schema
+        if stored[field.name].dataType != field.dataType
+    }
+    fields = [stored[field.name] if field.name in conversions else field for field in table.schema]
+    fields += [field for field in stored if field.name not in table.schema.names]
+    return StructType(fields), conversions
+
+
 def read_table(
     spark: SparkSession, path: str, table: Table, long_texts: Sequence[str] = ()
 ) -> DataFrame:
@@ -68,15 +80,8 @@ def read_table(
     A column stored under another type is converted: boolean success flags become 'TRUE' and
     'FALSE', and a value that the declared type cannot hold becomes null.
     """
-    stored = stored_schema(spark, path, table, long_texts)
-    conversions = {
-        field.name: _convert(stored[field.name], field)
-        for field in table.schema
-        if stored[field.name].dataType != field.dataType
-    }
-    fields = [stored[field.name] if field.name in conversions else field for field in table.schema]
-    fields += [field for field in stored if field.name not in table.schema.names]
-    rows = spark.read.schema(StructType(fields)).parquet(path)
+    schema, conversions = as_declared(stored_schema(spark, path, table, long_texts), table)
+    rows = spark.read.schema(schema).parquet(path)
     return rows.withColumns(conversions) if conversions else rows
 
 

@@ -12,7 +12,7 @@ from shoalmark.cluster import files
 from shoalmark.cluster.scratch import staged
 from shoalmark.sources.layered import LayeredTable, Ledger
 from shoalmark.sources.schemas import Table
-from shoalmark.sources.tables import SurveyFolder, stored_schema, table_path
+from shoalmark.sources.tables import SurveyFolder, as_declared, stored_schema, table_path
 
 # Spark would skip a new file whose modification time is a week behind the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -21,16 +21,19 @@ _ANY_FILE_AGE = "36500d"
 def read_stream(folder: SurveyFolder, table: Table, files_per_batch: int | None) -> DataFrame:
     """The table as a stream with its declared schema. It may be one file or a growing folder."""
     try:
-        stored_schema(folder.spark, table_path(folder.path, table.name), table)
+        stored = stored_schema(folder.spark, table_path(folder.path, table.name), table)
     except AnalysisException as error:
         nothing_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
         if not nothing_has_arrived:
             raise
-    reader = folder.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_FILE_AGE)
+        stored = table.schema
+    schema, conversions = as_declared(stored, table)
+    reader = folder.spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.parquet(files.child(files.escape_glob(folder.path), f"{{{table.name}.parquet}}"))
+    rows = reader.parquet(files.child(files.escape_glob(folder.path), f"{{{table.name}.parquet}}"))
+    return (rows.withColumns(conversions) if conversions else rows).select(*table.schema.names)
 
 
 def catch_up(writer: DataStreamWriter, output_dir: str, name: str) -> None:

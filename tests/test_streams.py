@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -93,6 +94,14 @@ def test_a_stream_with_a_missing_column_does_not_start(spark, tmp_path):
         JOBS["stream_oversize_alerts"](spark, data_dir)
 
 
+def test_a_stream_converts_other_storage_types(spark, tmp_path):
+    data_dir = start_folder(tmp_path / "in", [], [])
+    row = sample("u1", site="x", latitude_dd=-32.5, successful_count=True, boat="B")
+    only_file = f"{data_dir}/survey_metadata.parquet/part-0.parquet"
+    pq.write_table(pa.Table.from_pylist([row]), only_file)
+    assert JOBS["stream_metadata_format"](spark, data_dir).collect() == [("A", 1, 100)]
+
+
 def test_a_half_written_table_of_scores_is_not_trusted(spark, tmp_path):
     data_dir = start_folder(tmp_path / "in", [sample("u1")], [])
     (tmp_path / "out" / "metadata_format.parquet" / "_temporary").mkdir(parents=True)
