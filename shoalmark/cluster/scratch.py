@@ -81,6 +81,24 @@ def staged(
         files.remove_now(spark, path)
 
 
+class Passes:
+    """The results of an iteration in which each pass reads no older result than the last.
+
+    Only the latest is kept, so the shared folder holds two at most, however many passes there are.
+    """
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """``stage`` the result of a pass and, once it is written, remove that of the one before."""
+        spark = frame.sparkSession
+        previous, self._latest = self._latest, _write(frame, spark)
+        if previous is not None:
+            files.remove_now(spark, previous)
+        return spark.read.schema(frame.schema).parquet(self._latest)
+
+
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """``stage`` several independent frames at once."""
     return concurrently(frames[0].sparkSession, [partial(stage, frame) for frame in frames])

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import checkpoint, staged
+from shoalmark.cluster.scratch import Passes, staged
 from shoalmark.models.profiles import Profiles, array_of, cached_profiles
 
 _DRAWING_PASSES = 2
@@ -30,7 +30,7 @@ def _means(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFram
     return profiles.accumulate(weighted, len(sizes))
 
 
-def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFrame:
+def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray, passes: Passes) -> DataFrame:
     """Per row: its ``cluster`` and ``distance``, the ``nearest`` one and its squared ``gap``."""
     clusters = len(sizes)
     with staged(_means(profiles, labels, sizes)) as centres:
@@ -38,7 +38,7 @@ def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFr
         offsets = F.lit(np.where(sizes > 0, 1 + np.array(norms), np.inf).tolist())
         squares = F.zip_with(offsets, "scores", lambda offset, score: offset - 2 * score)
         own, gap = F.get("squares", F.col("cluster")), F.array_min("squares")
-        return checkpoint(
+        return passes.stage(
             profiles.project(centres, clusters)
             .select("row", squares.alias("squares"))
             .join(labels, "row", "left")
@@ -52,7 +52,9 @@ def _measure(profiles: Profiles, labels: DataFrame, sizes: np.ndarray) -> DataFr
         )
 
 
-def _draw_cells(profiles: Profiles, draws: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+def _draw_cells(
+    profiles: Profiles, draws: int, seed: int, passes: Passes
+) -> tuple[DataFrame, np.ndarray]:
     """Each row's nearest among the drawn centres, as its ``cluster``, and the size of each cell."""
     measured = profiles.entries.select("row").distinct().withColumn("gap", F.lit(1.0))
     centres: set[int] = set()
@@ -63,7 +65,7 @@ def _draw_cells(profiles: Profiles, draws: int, seed: int) -> tuple[DataFrame, n
         centres |= set(measured.filter(F.col("gap") > _NOISE).agg(winners).first()[0]) - {None}
         numbered = F.posexplode(F.lit(sorted(centres)).cast("array<long>")).alias("cluster", "row")
         labels = measured.sparkSession.range(1, numPartitions=1).select(numbered)
-        measured = _measure(profiles, labels, np.ones(len(centres)))
+        measured = _measure(profiles, labels, np.ones(len(centres)), passes)
     (sizes,) = measured.agg(array_of("count_if(nearest = {at})", len(centres))).first()
     return measured.select("row", F.col("nearest").alias("cluster")), np.array(sizes)
 
@@ -83,9 +85,11 @@ def _merge_cells(products: np.ndarray, sizes: np.ndarray, clusters: int) -> np.n
     return members.argmax(axis=0)
 
 
-def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+def _seed_labels(
+    profiles: Profiles, clusters: int, seed: int, passes: Passes
+) -> tuple[DataFrame, np.ndarray]:
     """A first ``cluster`` for every row, and the size of each cluster."""
-    cells, sizes = _draw_cells(profiles, _DRAWS_PER_CLUSTER * clusters, seed)
+    cells, sizes = _draw_cells(profiles, _DRAWS_PER_CLUSTER * clusters, seed, passes)
     products = (
         _means(profiles, cells, sizes)
         .select("weights", F.posexplode("weights").alias("cell", "weight"))
@@ -99,10 +103,11 @@ def _seed_labels(profiles: Profiles, clusters: int, seed: int) -> tuple[DataFram
 
 def _cluster_rows(profiles: Profiles, clusters: int, tolerance: float, seed: int) -> DataFrame:
     """Lloyd's algorithm, until few rows would move and no cluster is empty that could be filled."""
-    labels, sizes = _seed_labels(profiles, clusters, seed)
+    passes = Passes()
+    labels, sizes = _seed_labels(profiles, clusters, seed, passes)
     is_assignment = False
     for _ in range(_MAX_PASSES):
-        measured = _measure(profiles, labels, sizes)
+        measured = _measure(profiles, labels, sizes, passes)
         nearest = F.col("nearest")
         tally = measured.agg(
             F.count_if(~nearest.eqNullSafe(F.col("cluster"))).alias("moved"),

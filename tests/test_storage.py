@@ -88,6 +88,21 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.application_folder(spark) == scratch.application_folder(spark)
 
 
+def test_an_iteration_keeps_only_its_latest_completed_pass(spark):
+    def is_stored(paths):
+        return [files.exists(spark, path) for path in paths]
+
+    passes = scratch.Passes()
+    first = passes.stage(spark.range(3, numPartitions=1))
+    first_files = first.inputFiles()
+    assert is_stored(first_files) == [True]
+    second = passes.stage(first.selectExpr("id + 1 AS id"))
+    assert is_stored(first_files) == [False]
+    with pytest.raises(Exception, match="stopped"):
+        passes.stage(second.selectExpr("if(id > 0, raise_error('stopped'), id) AS id"))
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+
+
 def test_only_own_scratch_tables_are_released(spark, tmp_path):
     with scratch.staged(spark.range(3)) as staged:
         (folder,) = {path.rpartition("/")[0] for path in staged.inputFiles()}
