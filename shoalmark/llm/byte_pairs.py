@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.documents import from_text, per_worker
 from shoalmark.llm.perfect_hash import PerfectHash
+from shoalmark.llm.pre_tokens import Splitter
 from shoalmark.llm.tokens import BYTE_LEVEL_SPLIT
 from shoalmark.llm.words import Ragged, hash_spans, utf8_bytes
 
@@ -87,7 +88,7 @@ class Codec:
         self.id_in_slot = np.zeros(len(ranks), np.int32)
         self.id_in_slot[self.perfect_hash.slots(hashes)] = sorted(by_id)
         self.merge = lru_cache(_REMEMBERED_MERGES)(partial(merge_bytes, ranks))
-        self.split = regex.compile(pattern).findall
+        self.split = Splitter(pattern)
 
     def _ids(self, pieces: pa.Array) -> Ragged:
         """The ids of each pre-token. The token in its slot is compared with it in full."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoalmark.llm import jobs, recipe
 from shoalmark.llm.byte_pairs import BytePairVocabulary, Codec, decode_ids, encode_texts
 from shoalmark.llm.perfect_hash import PerfectHash
+from shoalmark.llm.pre_tokens import every_character
 from shoalmark.llm.tokens import read_definition
 from shoalmark.llm.words import mix
 from tests.llm.brute_force import sha256
@@ -60,7 +61,7 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(name):
     pieced = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
     @settings(database=None, deadline=None, max_examples=300)
-    @given(st.lists(pieced | st.text(st.characters(max_codepoint=0x52F)), min_size=1))
+    @given(st.lists(pieced | st.text(), min_size=1))
     def check(texts):
         ids = codec.encode(pa.array(texts))
         assert ids.to_pylist() == list(map(expected, texts))
@@ -69,6 +70,18 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(name):
     check()
 
 
+def test_every_character_is_a_letter_or_digit_only_if_it_is_one_to_tiktoken():
+    # A mark merges with the next character's first byte exactly if both are in one pre-token.
+    pairs = [bytes([mark, byte]) for mark in b"a1" for byte in range(128, 256)]
+    vocabulary = made_up_vocabulary({pair: rank for rank, pair in enumerate(pairs, 256)})
+    codec, expected = Codec(vocabulary.ranks(), vocabulary.pattern), library_encoder(vocabulary)
+    # Unicode has letters and digits only in its first four planes.
+    characters = every_character()[: 4 << 16]
+    for mark in "a1":
+        texts = [mark.join(characters[at : at + 64]) for at in range(0, len(characters), 63)]
+        assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_whole_tokens_never_reach_the_heap_and_ties_merge_from_the_left():
     vocabulary = made_up_vocabulary({b"aa": 300, b"ab": 301, b"xyz": 400})
     codec = Codec(vocabulary.ranks(), vocabulary.pattern)
