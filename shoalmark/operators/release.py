@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.cluster.scratch import stage
+from shoalmark.cluster.scratch import stage, stage_all
 from shoalmark.functions.missing import sum_or_zero
 from shoalmark.operators import scores
 from shoalmark.operators.catalogue import count_exceeded_limits
@@ -21,6 +21,9 @@ from shoalmark.survey import TAXON, Survey
 
 RELEASED = "released"
 
+_SAMPLE = ("sample_url",)
+_SIGHTING = (*_SAMPLE, *TAXON)
+
 
 def _judge_samples(
     survey: Survey, catalogue: DataFrame, min_score: float, standard: Standard
@@ -60,13 +63,29 @@ def _judge_facts(facts: DataFrame, catalogue: DataFrame, value: str) -> DataFram
     return _withhold(named, F.col(value).isNull() | (F.col(value) < 0), "bad_value")
 
 
-def _withhold_repeats(rows: DataFrame, keys: Sequence[str], merit: Column) -> DataFrame:
-    """Leave one released row per key, one of the greatest merit, however many there are."""
-    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    candidates = numbered.filter(F.col("verdict") == RELEASED)
-    chosen = candidates.groupBy(*keys).agg(F.max_by("_row", merit).alias("_row"))
-    marked = mark_match(numbered, chosen, ["_row"], "_is_chosen")
-    return stage(_withhold(marked, ~F.col("_is_chosen"), "repeat").drop("_row", "_is_chosen"))
+def _recurring(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each hash ``_key`` of the keys that several rows have."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("n_rows"))
+    return sizes.filter(F.col("n_rows") > 1).select("_key")
+
+
+def _withhold_repeats(
+    rows: DataFrame, keys: Sequence[str], recurring: DataFrame, merit: Column
+) -> DataFrame:
+    """Leave one released row per key, one of the greatest merit, however many there are.
+
+    Only rows with a ``recurring`` hash are grouped and stored again. They are grouped by the keys
+    themselves, so a collision of hashes changes no verdict.
+    """
+    hashed = mark_match(rows.withColumn("_key", F.xxhash64(*keys)), recurring, ["_key"], "_recurs")
+    is_rival = F.col("_recurs") & (F.col("verdict") == RELEASED)
+    number = F.when(is_rival, F.monotonically_increasing_id())
+    numbered = stage(hashed.withColumn("_row", number).drop("_key", "_recurs"))
+    rivals = numbered.filter(F.col("_row").isNotNull())
+    chosen = rivals.groupBy(*keys).agg(F.max_by("_row", merit).alias("_row"))
+    marked = mark_match(rivals, chosen, ["_row"], "_is_chosen")
+    settled = stage(_withhold(marked, ~F.col("_is_chosen"), "repeat").drop("_is_chosen"))
+    return stack(numbered.filter(F.col("_row").isNull()), settled).drop("_row")
 
 
 def judge_survey(
@@ -82,7 +101,11 @@ def judge_survey(
     """
     if any(name.lower() == "verdict" for rows in survey for name in rows.columns):
         raise ValueError("An input table has a column called verdict; rename it before a release.")
-    samples = stage(_judge_samples(survey, catalogue, min_score, standard))
+    samples, recurring_samples, recurring_sightings = stage_all(
+        _judge_samples(survey, catalogue, min_score, standard),
+        _recurring(survey.metadata, _SAMPLE),
+        _recurring(survey.counts, _SIGHTING),
+    )
 
     def by_sample(name: str, rows: DataFrame) -> DataFrame:
         verdicts = samples.select("sample_url", F.col(name).alias("verdict"))
@@ -94,8 +117,8 @@ def judge_survey(
     lengths = count_exceeded_limits(_judge_facts(lengths, catalogue, "number"), catalogue)
     lengths = _withhold(lengths, F.col("limits_exceeded") > 0, "oversize").drop("limits_exceeded")
     finishing = [
-        partial(_withhold_repeats, metadata, ["sample_url"], F.lit(0)),
-        partial(_withhold_repeats, counts, ["sample_url", *TAXON], F.col("count")),
+        partial(_withhold_repeats, metadata, _SAMPLE, recurring_samples, F.lit(0)),
+        partial(_withhold_repeats, counts, _SIGHTING, recurring_sightings, F.col("count")),
         partial(stage, lengths),
     ]
     return Survey(*concurrently(catalogue.sparkSession, finishing))
