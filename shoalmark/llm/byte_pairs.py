@@ -11,7 +11,6 @@ import base64
 from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -27,7 +26,7 @@ from shoalmark.llm.pre_tokens import Splitter
 from shoalmark.llm.tokens import BYTE_LEVEL_SPLIT
 from shoalmark.llm.words import Ragged, hash_spans, utf8_bytes
 
-_REMEMBERED_MERGES = 1 << 19
+_REMEMBERED_MERGES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -72,13 +71,29 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
     return array("i", [ranks[piece[start:end]] for start, end in enumerate(ends) if end]).tobytes()
 
 
+class _Merges(dict[bytes, bytes]):
+    """The packed ids of the pre-tokens merged so far, all forgotten when there are too many.
+
+    Keeping them in order of use would take twice the memory, and slow every lookup.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= _REMEMBERED_MERGES:
+            self.clear()
+        ids = self[piece] = merge_bytes(self.ranks, piece)
+        return ids
+
+
 def _hashes(pieces: pa.Array) -> np.ndarray:
     data, offsets = utf8_bytes(pieces.view(pa.large_string()))
     return hash_spans(data, offsets[:-1], offsets[1:])
 
 
 class Codec:
-    """Encodes and decodes batches. It remembers the merges of the pre-tokens met most recently."""
+    """Encodes and decodes batches. It remembers the merges of a bounded number of pre-tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         by_id = {rank: token for token, rank in ranks.items()}
@@ -87,14 +102,14 @@ class Codec:
         self.perfect_hash = PerfectHash(hashes)
         self.id_in_slot = np.zeros(len(ranks), np.int32)
         self.id_in_slot[self.perfect_hash.slots(hashes)] = sorted(by_id)
-        self.merge = lru_cache(_REMEMBERED_MERGES)(partial(merge_bytes, ranks))
+        self.merges = _Merges(ranks)
         self.split = Splitter(pattern)
 
     def _ids(self, pieces: pa.Array) -> Ragged:
         """The ids of each pre-token. The token in its slot is compared with it in full."""
         in_slot = self.id_in_slot[self.perfect_hash.slots(_hashes(pieces))]
         is_miss = np.asarray(pc.not_equal(self.tokens.take(in_slot), pieces))
-        merged = [*map(self.merge, np.asarray(pieces.filter(is_miss)))]
+        merged = [*map(self.merges.__getitem__, np.asarray(pieces.filter(is_miss)))]
         sizes = np.ones(len(pieces), np.int64)
         sizes[is_miss] = np.fromiter(map(len, merged), np.int64) // in_slot.itemsize
         ids = np.repeat(in_slot, sizes)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoalmark.llm import jobs, recipe
+from shoalmark.llm import byte_pairs, jobs, recipe
 from shoalmark.llm.byte_pairs import BytePairVocabulary, Codec, decode_ids, encode_texts
 from shoalmark.llm.perfect_hash import PerfectHash
 from shoalmark.llm.pre_tokens import every_character
@@ -86,7 +86,7 @@ def test_whole_tokens_never_reach_the_heap_and_ties_merge_from_the_left():
     vocabulary = made_up_vocabulary({b"aa": 300, b"ab": 301, b"xyz": 400})
     codec = Codec(vocabulary.ranks(), vocabulary.pattern)
     assert codec.encode(pa.array(["xyz", "aa", "!"])).to_pylist() == [[400], [300], [33]]
-    assert codec.merge.cache_info().misses == 0
+    assert not codec.merges
     assert codec.encode(pa.array(["aaab", "aab", "xyzz"])).to_pylist() == [
         [300, 301],
         [300, 98],
@@ -94,6 +94,15 @@ def test_whole_tokens_never_reach_the_heap_and_ties_merge_from_the_left():
     ]
 
 
+def test_remembered_merges_are_bounded_and_forgetting_changes_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_MERGES", 5)
+    codec, expected = Codec(vocabulary.ranks(), vocabulary.pattern), library_encoder(vocabulary)
+    texts = [" ".join("zq" * size for size in range(2, end)) for end in (6, 20, 12)]
+    for text in texts:
+        assert codec.encode(pa.array([text])).to_pylist() == [expected(text)]
+        assert 0 < len(codec.merges) <= 5
+
+
 def test_unusable_vocabularies_are_refused(spark, vocabulary):
     faults = {
         "every byte": BytePairVocabulary("YQ== 0"),
