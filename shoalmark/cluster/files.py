@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file or folder at ``path``; 0 if there is none."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that two spellings of one place compare equal."""
     file_system, located = _locate(spark, str(path))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import stage_all
-from shoalmark.operators.joins import join_on
+from shoalmark.cluster.scratch import stage, stage_all
+from shoalmark.operators.joins import join_on, stack
 from shoalmark.survey import TAXON
 
+TAXON_NUMBER = "_taxon"
+
+_TAXON_LABELS = (*TAXON, "caab_code", "scientific_name")
+
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
     """Add a unique id that is consecutive within each partition.
@@ -22,6 +26,38 @@ def with_ids(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id())
 
 
+class TaxonNumbers:
+    """A number for each taxon of some facts, to cross shuffles in place of its names.
+
+    The names are most of a shuffled fact's bytes, as those of its sample repeat from row to row and
+    compress away. Taxa are few, so Spark broadcasts their table unless it measures large.
+    """
+
+    def __init__(self, *facts: DataFrame, by: Sequence[str] = TAXON):
+        self.by = list(by)
+        taxa = stack(*(rows.select(*by) for rows in facts)).distinct()
+        self.table = stage(with_ids(taxa.sortWithinPartitions(*by), TAXON_NUMBER))
+
+    @classmethod
+    def of_labels(cls, facts: DataFrame) -> TaxonNumbers:
+        """Numbers that also stand for the code and the display name, if the facts have them."""
+        return cls(facts, by=[name for name in _TAXON_LABELS if name in facts.columns])
+
+    def numbered(self, facts: DataFrame) -> DataFrame:
+        """The facts of these taxa, with ``TAXON_NUMBER`` in place of the names."""
+        return join_on(facts, self.table, self.by, "inner").drop(*self.by)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Numbered rows with their names again."""
+        return rows.join(self.table, TAXON_NUMBER, "left").drop(TAXON_NUMBER)
+
+    def through(self, facts: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``step`` makes of the facts, if it keeps their columns and needs no taxon names."""
+        result = self.named(step(self.numbered(facts)))
+        order = dict.fromkeys([*facts.columns, *result.columns])
+        return result.select(*(f"`{name.replace('`', '``')}`" for name in order))
+
+
 class MaxnMatrix(NamedTuple):
     """MaxN as a sparse matrix: ``entries`` has ``row``, ``column`` and a positive ``maxn``."""
 

@@ -2,20 +2,21 @@
 
 Lengths, of which a sighting has many, are reduced per sample address before they meet the metadata.
 Counts have about one row per sighting already, and a huge sample's are split by adaptive execution.
-Both are reduced per sample name before they meet each other, so a much-used name does no harm.
+Taxa travel as numbers, and rows meet in ranges of sample name and taxon. That keeps a sample's rows
+together, where its name compresses away, yet cuts up a huge campaign or a much-used name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.hashing import FINGERPRINT, fingerprint
 from shoalmark.functions.missing import is_present, strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage, positive_part
 from shoalmark.operators.joins import join_on, repeat_rows, stack, stack_labelled
+from shoalmark.operators.numbering import TAXON_NUMBER, TaxonNumbers
 from shoalmark.operators.samples import describe_facts, distinct_samples, link_columns, weigh_facts
 from shoalmark.operators.validation import (
     clean_metadata,
@@ -25,45 +26,70 @@ from shoalmark.operators.validation import (
 )
 from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
+_NUMBERED_SIGHTING = (*SAMPLE_NAME, TAXON_NUMBER)
 
-def _pooled_lengths(
-    metadata: DataFrame, lengths: DataFrame, keys: Sequence[Column | str], within: Sequence[str]
-) -> DataFrame:
-    is_measured, copies = is_present("length_mm"), F.col("copies")
-    per_address = lengths.groupBy(*link_columns(lengths, within), *TAXON).agg(
+
+def _weighted_lengths(metadata: DataFrame, lengths: DataFrame, within: Sequence[str]) -> DataFrame:
+    is_measured = is_present("length_mm")
+    per_address = lengths.groupBy(*link_columns(lengths, within), TAXON_NUMBER).agg(
         strict_sum("number").alias("fish"),
         strict_sum("number", where=is_measured).alias("measured"),
         F.bool_or(is_measured).alias("any_measured"),
     )
+    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in ("fish", "measured")]
+    linked = weigh_facts(per_address, metadata, within)
+    return linked.select(*within, *_NUMBERED_SIGHTING, *weighted, "any_measured")
+
+
+def _totals() -> dict[str, Column]:
+    any_measured = F.col("any_measured")
+    return {
+        "stereo_maxn": strict_sum("fish", where=any_measured.isNotNull()),
+        "number_length": strict_sum("measured", where=any_measured),
+        "has_measurements": F.bool_or(any_measured),
+    }
+
+
+def _pooled_lengths(metadata: DataFrame, lengths: DataFrame) -> DataFrame:
     return (
-        weigh_facts(per_address, metadata, within)
-        .groupBy(*keys)
-        .agg(
-            strict_sum(F.col("fish") * copies).alias("stereo_maxn"),
-            strict_sum(F.col("measured") * copies, F.col("any_measured")).alias("number_length"),
-            F.bool_or("any_measured").alias("has_measurements"),
-        )
+        _weighted_lengths(metadata, lengths, within=())
+        .repartitionByRange(*_NUMBERED_SIGHTING)
+        .groupBy(*_NUMBERED_SIGHTING)
+        .agg(*(total.alias(name) for name, total in _totals().items()))
     )
 
 
-def _tallied_counts(
+def _tallies_and_totals(
     metadata: DataFrame,
     counts: DataFrame,
-    keys: Sequence[Column | str],
-    within: Sequence[str],
+    lengths: DataFrame,
     keep: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    narrow = counts.select(*link_columns(counts, within), *TAXON, *keep, "count")
-    rows = F.col("copies")
+    """Each distinct count of a numbered sighting with its totals, or else the totals alone."""
+    sighting, rows, totals = [*within, *_NUMBERED_SIGHTING], F.col("copies"), _totals()
+    weighted_counts = weigh_facts(counts, metadata, within).select(
+        *sighting, *keep, "count", "copies", "measured_copies", "complete_copies"
+    )
+    together, is_count = Window.partitionBy(*sighting), F.col("is_count")
     return (
-        weigh_facts(narrow, metadata, within)
-        .groupBy(*keys, *keep, "count")
+        stack(weighted_counts, _weighted_lengths(metadata, lengths, within))
+        .repartitionByRange(*sighting)
+        .groupBy(*sighting, *keep, "count", rows.isNotNull().alias("is_count"))
         .agg(
             F.sum(rows).alias("count_rows"),
             sum_or_zero(rows * F.col("measured_copies")).alias("checks"),
             # Times a total, this weight grows with the cube of the copies: too fast for 64 bits.
             sum_or_zero(rows.cast("double") * F.col("complete_copies")).alias("comparisons"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+        .withColumns(
+            {name: F.max(name).over(together) for name in totals}
+            | {"is_counted": F.max(is_count).over(together)}
         )
+        .filter(is_count | ~F.col("is_counted"))
+        .withColumns({name: F.when(is_count, F.col(name)) for name in ("checks", "comparisons")})
+        .drop("is_count", "is_counted")
     )
 
 
@@ -74,7 +100,9 @@ def length_totals(metadata: DataFrame, lengths: DataFrame) -> DataFrame:
     ``number_length`` leaves them out. A total is null if it has no rows or a row without a
     number; ``has_measurements`` tells these apart. Samples that share a name are pooled.
     """
-    return _pooled_lengths(metadata, lengths, SIGHTING, within=())
+    taxa = TaxonNumbers(lengths)
+    pooled = _pooled_lengths(metadata, taxa.numbered(lengths))
+    return taxa.named(pooled).select(*SIGHTING, *_totals())
 
 
 def counts_with_totals(
@@ -90,19 +118,21 @@ def counts_with_totals(
     row that reports a successful measurement (``checks``), and compared with its measured fish
     once per metadata row that reports a successful count as well (``comparisons``).
 
-    This is the largest join in scoring, so sample and taxon go into it as a fingerprint. Only
-    the campaign and the columns in ``keep`` and ``within`` come out again.
+    Of a sighting's columns, only the campaign and those in ``keep`` and ``within`` come out again.
     """
-    sighting = fingerprint([*within, *SIGHTING])
-    tallies = _tallied_counts(metadata, counts, [*sighting, *within, "campaignid"], within, keep)
-    totals = _pooled_lengths(metadata, lengths, sighting, within)
-    return tallies.join(totals, list(FINGERPRINT), "left").drop(*FINGERPRINT)
+    taxa = TaxonNumbers(counts)
+    carried = [name for name in keep if name not in TAXON]
+    paired = _tallies_and_totals(metadata, *map(taxa.numbered, (counts, lengths)), carried, within)
+    weights = ("count_rows", "checks", "comparisons")
+    counted = taxa.named(paired.filter(F.col("count_rows").isNotNull()))
+    return counted.select(*within, "campaignid", *keep, "count", *weights, *_totals())
 
 
 def all_sightings(metadata: DataFrame, counts: DataFrame, lengths: DataFrame) -> DataFrame:
     """Like ``counts_with_totals``, but with names, and with the totals that have no count."""
-    tallies = _tallied_counts(metadata, counts, SIGHTING, within=())
-    return join_on(tallies, length_totals(metadata, lengths), SIGHTING, "full")
+    taxa = TaxonNumbers(counts, lengths)
+    paired = _tallies_and_totals(metadata, taxa.numbered(counts), taxa.numbered(lengths))
+    return taxa.named(paired).select(*SIGHTING, *paired.drop(*_NUMBERED_SIGHTING).columns)
 
 
 def reconcile_counts(metadata: DataFrame, counts: DataFrame, lengths: DataFrame) -> DataFrame:

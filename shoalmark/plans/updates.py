@@ -22,6 +22,7 @@ from shoalmark.operators.refresh import catalogue_edition, touched_campaigns
 from shoalmark.operators.revisions import merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
 from shoalmark.plans.scoring import SCORECARD
+from shoalmark.session import sized_for
 from shoalmark.sources import schemas
 from shoalmark.sources.layered import LayeredTable
 from shoalmark.sources.stores import FactStore, MetadataStore, SurveyStore
@@ -88,6 +89,7 @@ def scorecard_refresh(
     length totals bear on every campaign's ``count_vs_length``. A changed species catalogue touches
     every campaign.
     """
+    spark = sized_for(spark, data_dir)
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
     inputs = SurveyStore(spark, files.child(output_dir, "scorecard_inputs"))

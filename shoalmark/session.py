@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from shoalmark.cluster import files
+from shoalmark.sources import schemas
+from shoalmark.sources.tables import SURVEY_TABLES, table_path
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +34,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_GROWING_TABLES = (*SURVEY_TABLES, schemas.COUNT_UPLOADS, schemas.LENGTH_UPLOADS)
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
+_SCAN_BYTES = 16 * 2**20
+_SHUFFLE_BYTES = 8 * 2**20
+
 
 def build_session(
     app_name: str = "shoalmark",
@@ -44,3 +54,27 @@ def build_session(
         # Survey tables compress so well that a few megabytes are worth several tasks.
         builder = builder.config("spark.sql.files.openCostInBytes", "512k")
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def sized_for(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session like ``spark`` in which a larger survey makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and survey rows take some twenty times as much in memory,
+    so its usual tasks would spill. Task sizes that the caller has set are kept, and the caller's
+    own session is not changed. It is returned as it is if one task could read the whole survey.
+    """
+    stored = sum(files.size(spark, table_path(data_dir, table.name)) for table in _GROWING_TABLES)
+    if stored <= _SCAN_BYTES:
+        return spark
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = {
+        _FIRST_PARTITIONS: max(fewest, stored // _STORED_BYTES_PER_PARTITION),
+        "spark.sql.files.maxPartitionBytes": _SCAN_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_BYTES,
+    }
+    sized = spark.newSession()
+    inherited = sized.conf.getAll
+    for name, value in (sizes | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            sized.conf.set(name, value)
+    return sized

@@ -42,8 +42,8 @@ class LayeredTable:
     up a few keys reads a few partitions. As with the state of a stream, there are as many buckets
     as the session had shuffle partitions when the table was started.
 
-    With ``cluster_by`` instead, the rows of each value of that column lie together in few files and
-    pages. A filter on it then skips all others by their statistics.
+    With ``cluster_by`` instead, the rows of each value of that column lie together in few pages of
+    each file. A filter on it then skips all others by their statistics.
     """
 
     def __init__(
@@ -110,7 +110,7 @@ class LayeredTable:
             spread = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
             writer = spread.write.partitionBy(_BUCKET)
         elif self.cluster_by:
-            together = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+            together = rows.sortWithinPartitions(self.cluster_by)
             writer = together.write.option("parquet.page.row.count.limit", _ROWS_PER_CLUSTERED_PAGE)
         (
             writer.mode("overwrite")
@@ -154,6 +154,12 @@ class LayeredTable:
         """The current rows and superseded ones, which is cheaper than telling them apart."""
         return self._read_layers(self._live_layers())
 
+    def numbered_history(self) -> DataFrame:
+        """``history`` with each row's ``layer``, from 0. A key's greatest has its current rows."""
+        tables = [*map(self._read_layer, self._live_layers())] or [self.history()]
+        numbered = (rows.withColumn("layer", F.lit(at)) for at, rows in enumerate(tables))
+        return reduce(DataFrame.union, numbered)
+
     def changes_after(self, version: int) -> DataFrame:
         """The rows that later updates brought, whether or not they are still current."""
         later = (layer for layer in self._layers() if layer.version > version)

@@ -14,9 +14,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
-from shoalmark.cluster.scratch import stage_all
+from shoalmark.cluster.scratch import stage, stage_all
 from shoalmark.cluster.tiles import dealt
 from shoalmark.operators.joins import join_on, stack, with_match, without_match
+from shoalmark.operators.numbering import TaxonNumbers
 from shoalmark.operators.revisions import (
     REVISION,
     UPLOAD,
@@ -112,6 +113,20 @@ class FactStore:
         """The current rows, with ``uploaded_at`` and ``upload_id`` for those that were uploaded."""
         return self.table.read(where=where)
 
+    def numbered_rows(
+        self, taxa: TaxonNumbers, where: str = "true", samples: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` with numbered taxa, by one narrow join; only those of ``samples``, if given."""
+        stored, keys = self.table.numbered_history().filter(where), self.table.keys
+        newest = stored.filter("layer > 0").groupBy(*keys).agg(F.max("layer").alias("newest"))
+        if samples is not None:
+            newest = join_on(samples.select(*keys).distinct(), newest, keys, "left")
+        return (
+            join_on(taxa.numbered(stored), newest, keys, "left" if samples is None else "inner")
+            .filter(F.col("layer") == F.coalesce("newest", F.lit(0)))
+            .drop("layer", "newest")
+        )
+
 
 class SurveyStore:
     """The columns of a survey that its scores depend on, in three stores with common versions.
@@ -156,7 +171,10 @@ class SurveyStore:
 
         def update_one(store: FactStore, rows: DataFrame, uploads: DataFrame) -> None:
             housed = partial(join_on, right=homes, keys=["sample_url"], how="inner")
-            store.start_from(housed(rows.drop("home")))
+            if not store.table.exists():
+                archived = rows.select(*(c for c in rows.columns if c in store.table.schema.names))
+                taxa = TaxonNumbers.of_labels(archived)
+                store.start_from(taxa.through(archived.drop("home"), housed))
             nearby = _in_homes_of(with_match(homes, uploads, ["sample_url"]))
             store.merge(housed(uploads.drop("home")), version, nearby)
 
@@ -175,5 +193,11 @@ class SurveyStore:
         wanted = partial(with_match, lookup=campaigns, keys=["campaignid"])
         metadata, listed = stage_all(wanted(self.metadata.rows()), wanted(samples))
         nearby = _in_homes_of(listed)
-        facts = (with_match(store.rows(nearby), listed, ["sample_url"]) for store in self._facts)
-        return Survey(metadata, *stage_all(*facts))
+
+        def facts_of(store: FactStore) -> DataFrame:
+            taxa = TaxonNumbers.of_labels(store.table.history().filter(nearby))
+            current = store.numbered_rows(taxa, nearby, listed).drop("home", *UPLOAD)
+            return stage(taxa.named(current))
+
+        reading = [partial(facts_of, store) for store in self._facts]
+        return Survey(metadata, *concurrently(self.spark, reading))

@@ -31,7 +31,8 @@ def table_path(folder: str, name: str) -> str:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the given columns and no rows."""
     blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*blanks).limit(0)
+    # Spark knows that the table is empty only if the limit has something to cut.
+    return spark.range(1).select(*blanks).limit(0)
 
 
 def stored_schema(
