@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
 from operator import add
 
 import pandas as pd
@@ -19,13 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _MERGES = {"sum": add, "max": max}
-_BATCHES_COMBINED = 50
+_BYTES_COMBINED = 4 * 2**20
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of a few megabytes, however many rows a task has and however wide."""
+    held, size = [], 0
+    for batch in batches:
+        step = max(1, batch.num_rows * _BYTES_COMBINED // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            held.append(batch.slice(start, step))
+            size += held[-1].nbytes
+            if size >= _BYTES_COMBINED:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _combined(
     keys: Sequence[str], aggregates: Mapping[str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_COMBINED)):
+    for rows in _portions(batches):
         reduced = rows.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
         reduced = reduced.select([*keys, *(f"{name}_{how}" for name, how in aggregates.items())])
         yield from reduced.rename_columns(rows.column_names).to_batches()

@@ -9,6 +9,7 @@ import pytest
 from shoalmark.cluster import files
 from shoalmark.cluster.scratch import application_folder
 from shoalmark.sources.tables import MissingColumnsError
+from shoalmark.streaming import transitions
 from tests.builders import (
     TABLES,
     count,
@@ -151,3 +152,11 @@ def test_ingest_reads_the_metadata_once_per_batch_and_leaves_no_scratch(spark, t
         JOBS["stream_count_ingest"](spark, data_dir, output_dir=str(tmp_path / "out"))
     assert sum("survey_metadata.parquet" in plan for plan in plans) == 1
     assert files.completed_tables(spark, application_folder(spark)) == scratch_before
+
+
+def test_rows_are_combined_a_few_megabytes_at_a_time():
+    megabyte = pa.record_batch({"key": ["k" * 1024] * 1024, "fish": [1] * 1024})
+    combined = transitions._combined(["key"], {"fish": "sum"}, iter([megabyte] * 61))
+    rows_at_once = [fish for batch in combined for fish in batch["fish"].to_pylist()]
+    assert sum(rows_at_once) == 61 * 1024
+    assert max(rows_at_once) <= 8 * 1024
