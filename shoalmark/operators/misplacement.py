@@ -80,6 +80,27 @@ def _weigh(questions: DataFrame, points: DataFrame, reach_m: float, chord_m: flo
     )
 
 
+def _in_occupied_cells(questions: DataFrame, points: DataFrame) -> DataFrame:
+    """Leave each question those of its ``cells`` that hold points, if these could be enough.
+
+    Neighbouring questions have the same cells, which are looked up once for all of them.
+    """
+    keys = ["location", "corner"]
+    cornered = questions.withColumn("corner", F.col("cells")[0])
+    corners = cornered.select(*keys, "cells").distinct().withColumn("cell", F.explode("cells"))
+    sizes = points.groupBy("location", "cell").agg(F.sum("samples").alias("samples"))
+    occupied = (
+        join_on(corners.drop("cells"), sizes, ["location", "cell"], "inner")
+        .groupBy(*keys)
+        .agg(F.collect_list("cell").alias("cells"), F.sum("samples").alias("around"))
+    )
+    return (
+        join_on(cornered.select(*_QUESTION, "lacking", "corner"), occupied, keys, "inner")
+        .filter(F.col("lacking") <= F.col("around"))
+        .drop("corner", "around")
+    )
+
+
 def well_surrounded(questions: DataFrame, points: DataFrame, reach_m: float) -> DataFrame:
     """The questions that have at least the samples ``needed`` within ``reach_m``, one or more.
 
@@ -94,6 +115,7 @@ def well_surrounded(questions: DataFrame, points: DataFrame, reach_m: float) ->
     start = {"cells": F.expr(f"array({around})"), "lacking": F.col("needed")}
     undecided = questions.select(*_QUESTION).distinct().withColumns(in_space).withColumns(start)
     points = points.withColumns(in_space).withColumn("cell", F.expr(_cell(side_m)))
+    undecided = _in_occupied_cells(undecided, points).withColumns(in_space)
     decided = []
     while True:
         side_m /= _PARTS_PER_SIDE
@@ -129,6 +151,12 @@ def _trials(samples: DataFrame, reach_m: float) -> DataFrame:
     )
 
 
+def _mark_fitting(trials: DataFrame, points: DataFrame, reach_m: float) -> DataFrame:
+    surrounded = well_surrounded(trials.filter("is_on_earth"), points, reach_m)
+    fits = F.col("is_on_earth") & (F.col("is_surrounded") | (F.col("needed") == 0))
+    return mark_match(trials, surrounded, _QUESTION, "is_surrounded").withColumn("fits", fits)
+
+
 def misplaced_samples(
     metadata: DataFrame, reach_m: float = 50_000.0, min_peers: int = 5
 ) -> DataFrame:
@@ -156,15 +184,16 @@ def misplaced_samples(
         .filter(F.col("peers") >= min_peers)
     )
     points = samples.filter("is_valid").groupBy("location", *position).count()
-    trials, points = stage_all(_trials(judged, reach_m), points.toDF(*_QUESTION[:3], "samples"))
-    surrounded = well_surrounded(trials.filter("is_on_earth"), points, reach_m)
-    fits = F.col("is_on_earth") & (F.col("is_surrounded") | (F.col("needed") == 0))
+    own = _trials(judged, reach_m).filter(F.col("turn") == 0)
+    own, points = stage_all(own, points.toDF(*_QUESTION[:3], "samples"))
+    # Nearly all samples fit where they are, so only the others have their repairs tried.
+    misplaced = _mark_fitting(own, points, reach_m).filter(~F.col("fits")).select(*judged.columns)
+    repairs = stage(_trials(misplaced, reach_m).filter(F.col("turn") > 0))
     repaired = (F.col(name).alias(f"repaired_{name}_dd") for name in ("latitude", "longitude"))
     return (
-        mark_match(trials, surrounded, _QUESTION, "is_surrounded")
+        _mark_fitting(repairs, points, reach_m)
         .groupBy(*about)
-        .agg(F.min(F.when(fits, F.struct("turn", "repair", *repaired))).alias("first"))
-        .filter(~F.col("first.turn").eqNullSafe(0))
+        .agg(F.min(F.when(F.col("fits"), F.struct("turn", "repair", *repaired))).alias("first"))
         .select(*about, "first.*")
         .drop("turn")
     )

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from shoalmark import session
+from shoalmark.operators import misplacement
+from tests.builders import frame, sample
 from tests.support import JOBS, assert_same_rows, executed_plans, run_sql, settings, sql_of
 
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -53,3 +55,18 @@ def test_a_refresh_stores_facts_without_a_second_shuffle(run_as_large):
     plans = run_as_large("scorecard_refresh")
     assert {"home"} not in shuffle_keys(plans)
     assert_sightings_travel_numbered(plans)
+
+
+def test_well_placed_samples_try_no_repairs_and_visit_no_empty_cells(spark, monkeypatch):
+    weigh, visits = misplacement._weigh, []
+
+    def counting(questions, *others):
+        visits.append(questions.count())
+        return weigh(questions, *others)
+
+    monkeypatch.setattr(misplacement, "_weigh", counting)
+    rows = [sample(f"u{at}", latitude_dd=f"-32.00{at:02d}") for at in range(100)]
+    metadata = frame(spark, "metadata", [*rows, sample("north", latitude_dd="32.0")])
+    found = misplacement.misplaced_samples(metadata).select("sample_url", "repair")
+    assert found.collect() == [("north", "negate_latitude")]
+    assert sum(visits) < 3 * len(rows)
