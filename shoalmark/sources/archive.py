@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from shoalmark.cluster import files
 from shoalmark.cluster.parallel import concurrently
 from shoalmark.operators.joins import stack, with_match, without_match
+from shoalmark.operators.numbering import TaxonNumbers
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SURVEY_TABLES, empty_table, read_saved, table_path
-from shoalmark.survey import Survey
+from shoalmark.survey import TAXON, Survey
 
 _PARTITION = "synthesis"
 
@@ -46,12 +47,18 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_saved(spark, path, schema).drop(_PARTITION)
 
 
+def _by_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PARTITION, _folder_name_column()).hint("rebalance", _PARTITION)
+
+
 def _replacing_folders(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces the folders of the rows' syntheses, a large one in several tasks."""
+    if set(TAXON) <= set(rows.columns):
+        gathered = TaxonNumbers.of_labels(rows).through(rows, _by_folder)
+    else:
+        gathered = _by_folder(rows)
     return (
-        rows.withColumn(_PARTITION, _folder_name_column())
-        .hint("rebalance", _PARTITION)
-        .write.mode("overwrite")
+        gathered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(_PARTITION)
     )

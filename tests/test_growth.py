@@ -70,3 +70,11 @@ def test_well_placed_samples_try_no_repairs_and_visit_no_empty_cells(spark, monk
     found = misplacement.misplaced_samples(metadata).select("sample_url", "repair")
     assert found.collect() == [("north", "negate_latitude")]
     assert sum(visits) < 3 * len(rows)
+
+
+def test_syntheses_are_archived_and_scored_with_numbered_taxa(run_as_large):
+    plans = run_as_large("synthesis_to_scorecard")
+    gathered = re.findall(r"REBALANCE_PARTITIONS_BY_COL.*\n(.*)", plans)
+    assert sum("_taxon#" in columns for columns in gathered) == 2
+    assert not any("species#" in columns for columns in gathered)
+    assert_sightings_travel_numbered(plans)
