@@ -78,3 +78,14 @@ def test_syntheses_are_archived_and_scored_with_numbered_taxa(run_as_large):
     assert sum("_taxon#" in columns for columns in gathered) == 2
     assert not any("species#" in columns for columns in gathered)
     assert_sightings_travel_numbered(plans)
+
+
+def assert_facts_meet_samples_numbered(plans):
+    carried = re.findall(r"isnull\(sample_url#\d+\), \d+\), ENSURE_REQUIREMENTS.*\n(.*)", plans)
+    assert sum("_taxon#" in columns for columns in carried) >= 2
+    assert not any("species#" in columns for columns in carried)
+
+
+def test_a_release_judges_facts_with_numbered_taxa(spark, run_as_large):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_facts_meet_samples_numbered(run_as_large("analysis_ready_release"))
