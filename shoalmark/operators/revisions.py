@@ -54,10 +54,10 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, version: Sequence[str]
     )
 
 
-def merged_sample_summary(facts: DataFrame, value: str) -> DataFrame:
+def merged_sample_summary(facts: DataFrame, value: str, by: Sequence[str] = TAXON) -> DataFrame:
     """Per sample of a merged table: the upload that it came from, its rows, taxa and fish."""
     return (
-        facts.groupBy("sample_url", "upload_id", *TAXON)
+        facts.groupBy("sample_url", "upload_id", *by)
         .agg(F.count("*").alias("n_rows"), F.sum(value).alias("individuals"))
         .groupBy("sample_url", "upload_id")
         .agg(

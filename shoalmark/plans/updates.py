@@ -18,6 +18,7 @@ from shoalmark.functions.missing import nan_to_null
 from shoalmark.operators import evidence
 from shoalmark.operators.change_log import upload_changes
 from shoalmark.operators.joins import stack, stack_labelled
+from shoalmark.operators.numbering import TAXON_NUMBER, TaxonNumbers
 from shoalmark.operators.refresh import catalogue_edition, touched_campaigns
 from shoalmark.operators.revisions import merged_sample_summary
 from shoalmark.operators.scores import scorecard_from_evidence
@@ -43,6 +44,7 @@ def metadata_revision_upsert(
 
 def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace stored counts and lengths by each sample's latest upload, and report per sample."""
+    spark = sized_for(spark, data_dir)
     folder = SurveyFolder(spark, data_dir)
     output_dir = folder.output_folder(output_dir)
 
@@ -50,7 +52,7 @@ def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
         store = FactStore(spark, files.child(output_dir, name), table)
         store.start_from(facts)
         store.merge(uploads)
-        return store.rows()
+        return store.numbered_rows(TaxonNumbers(store.table.history()))
 
     merges = [
         partial(merge, "current_counts", schemas.COUNTS, folder.counts, folder.count_uploads),
@@ -58,8 +60,8 @@ def upload_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     ]
     counts, lengths = concurrently(spark, merges)
     summaries = {
-        "count": merged_sample_summary(counts, "count"),
-        "length": merged_sample_summary(lengths, "number"),
+        "count": merged_sample_summary(counts, "count", [TAXON_NUMBER]),
+        "length": merged_sample_summary(lengths, "number", [TAXON_NUMBER]),
     }
     return stack_labelled("source", summaries)
 

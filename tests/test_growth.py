@@ -89,3 +89,7 @@ def assert_facts_meet_samples_numbered(plans):
 def test_a_release_judges_facts_with_numbered_taxa(spark, run_as_large):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_facts_meet_samples_numbered(run_as_large("analysis_ready_release"))
+
+
+def test_merged_uploads_are_summed_up_with_numbered_taxa(run_as_large):
+    assert_sightings_travel_numbered(run_as_large("upload_merge"))
