@@ -23,7 +23,7 @@ from shoalmark.operators.catalogue import count_exceeded_limits, large_bodied_ca
 from shoalmark.operators.joins import join_on, mark_match, stack
 from shoalmark.operators.numbering import TAXON_NUMBER, TaxonNumbers
 from shoalmark.operators.reconcile import all_sightings, counts_with_totals
-from shoalmark.operators.samples import link_columns, sample_records, weigh_facts
+from shoalmark.operators.samples import link_columns, sample_records, weigh_facts, with_repeats
 from shoalmark.operators.validation import (
     lengths_not_uploaded,
     meets_standard,
@@ -89,7 +89,7 @@ def of_sample_names(
 def counted_taxa(metadata: DataFrame, counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The distinct taxa counted in each campaign."""
     taxa, keys = TaxonNumbers(counts), [*within, "campaignid", TAXON_NUMBER]
-    seen = taxa.numbered(counts.select(*link_columns(counts, within), *TAXON))
+    seen = with_repeats(taxa.numbered(counts.select(*link_columns(counts, within), *TAXON)))
     # In ranges, a sample's rows stay together, so their campaign's name compresses away.
     placed = weigh_facts(seen, metadata, within).select(*keys).repartitionByRange(*keys)
     return taxa.named(placed.distinct()).select(*within, "campaignid", *TAXON)

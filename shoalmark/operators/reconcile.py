@@ -17,7 +17,13 @@ from shoalmark.functions.missing import is_present, strict_sum, sum_or_zero
 from shoalmark.functions.numbers import percentage, positive_part
 from shoalmark.operators.joins import join_on, repeat_rows, stack, stack_labelled
 from shoalmark.operators.numbering import TAXON_NUMBER, TaxonNumbers
-from shoalmark.operators.samples import describe_facts, distinct_samples, link_columns, weigh_facts
+from shoalmark.operators.samples import (
+    describe_facts,
+    distinct_samples,
+    link_columns,
+    weigh_facts,
+    with_repeats,
+)
 from shoalmark.operators.validation import (
     clean_metadata,
     lengths_not_uploaded,
@@ -68,8 +74,11 @@ def _tallies_and_totals(
 ) -> DataFrame:
     """Each distinct count of a numbered sighting with its totals, or else the totals alone."""
     sighting, rows, totals = [*within, *_NUMBERED_SIGHTING], F.col("copies"), _totals()
-    weighted_counts = weigh_facts(counts, metadata, within).select(
-        *sighting, *keep, "count", "copies", "measured_copies", "complete_copies"
+    narrow = counts.select(*link_columns(counts, within), TAXON_NUMBER, *keep, "count")
+    weighted_counts = (
+        weigh_facts(with_repeats(narrow), metadata, within)
+        .withColumn("copies", rows * F.col("repeats"))
+        .select(*sighting, *keep, "count", "copies", "measured_copies", "complete_copies")
     )
     together, is_count = Window.partitionBy(*sighting), F.col("is_count")
     return (

@@ -21,6 +21,8 @@ from shoalmark.survey import SAMPLE_NAME
 
 POSITION = ("latitude_dd", "longitude_dd")
 
+_MOST_ROWS_UNCOLLAPSED = 100_000
+
 
 def link_columns(facts: DataFrame, within: Sequence[str] = ()) -> list[str]:
     """The columns on which facts meet their metadata.
@@ -31,6 +33,17 @@ def link_columns(facts: DataFrame, within: Sequence[str] = ()) -> list[str]:
     return [*within, "sample_url", *(name for name in SAMPLE_NAME if name in facts.columns)]
 
 
+def with_repeats(facts: DataFrame) -> DataFrame:
+    """The facts with the number of rows that each stands for, ``repeats``.
+
+    Collapsing equal rows takes a shuffle, so it is done only if a sample's rows could crowd a task.
+    """
+    sizes = facts.groupBy("sample_url").agg(F.count("*").alias("n_rows"))
+    if sizes.filter(F.col("n_rows") > _MOST_ROWS_UNCOLLAPSED).isEmpty():
+        return facts.withColumn("repeats", F.lit(1))
+    return facts.groupBy(*facts.columns).agg(F.count("*").alias("repeats"))
+
+
 def sample_records(metadata: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per sample: its name, its ``copies`` and how many of these report success."""
     return metadata.groupBy(*within, "sample_url", *SAMPLE_NAME).agg(

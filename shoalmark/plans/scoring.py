@@ -35,7 +35,7 @@ def campaign_scorecard(
     The table ``scorecard`` replaces any earlier one. The species catalogue is the one in
     ``data_dir`` unless ``catalogue_path`` names another.
     """
-    folder = SurveyFolder(spark, data_dir, catalogue_path)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir, catalogue_path)
     output_dir = folder.output_folder(output_dir)
     card = scores.scorecard(*folder.survey, folder.catalogue, standard=standard)
     return save_table(card, output_dir, SCORECARD)
@@ -54,7 +54,7 @@ def upload_scorecard(
     Uploads carry sample names as typed, so a typing error lowers the scores. The scored rows are
     saved beside ``upload_scorecard`` as ``latest_counts`` and ``latest_lengths``.
     """
-    folder = SurveyFolder(spark, data_dir, catalogue_path)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir, catalogue_path)
     output_dir = folder.output_folder(output_dir)
     metadata, catalogue = folder.metadata, folder.catalogue
     latest = {
@@ -134,18 +134,18 @@ def metadata_matches_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_matches_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign by the percentage of its counted taxa that are in the catalogue."""
-    folder = SurveyFolder(spark, data_dir)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir)
     return scores.count_matches_schema(folder.metadata, folder.counts, folder.catalogue)
 
 
 def count_vs_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign by the percentage of its counts that occur among all length totals."""
-    return scores.count_vs_length(*SurveyFolder(spark, data_dir).survey)
+    return scores.count_vs_length(*SurveyFolder(sized_for(spark, data_dir), data_dir).survey)
 
 
 def count_vs_length_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign by the percentage of its counts that equal their own length total."""
-    return scores.count_vs_length_by_row(*SurveyFolder(spark, data_dir).survey)
+    return scores.count_vs_length_by_row(*SurveyFolder(sized_for(spark, data_dir), data_dir).survey)
 
 
 def _carnivore_gaps(folder: SurveyFolder) -> DataFrame:
@@ -156,26 +156,26 @@ def _carnivore_gaps(folder: SurveyFolder) -> DataFrame:
 
 def count_less_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign by the fish measured beyond their counts, per hundred fish counted."""
-    gaps = scores.length_gaps(*SurveyFolder(spark, data_dir).survey)
+    gaps = scores.length_gaps(*SurveyFolder(sized_for(spark, data_dir), data_dir).survey)
     return gaps.select("campaignid", gaps.surplus_pct.alias("count_less_length"))
 
 
 def count_greater_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign by the fish missing from its measurements, per hundred fish counted."""
-    gaps = scores.length_gaps(*SurveyFolder(spark, data_dir).survey)
+    gaps = scores.length_gaps(*SurveyFolder(sized_for(spark, data_dir), data_dir).survey)
     return gaps.select("campaignid", gaps.shortfall_pct.alias("count_greater_length"))
 
 
 def count_less_length_large_bodied_carnivores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign as ``count_less_length`` does, on large-bodied carnivores alone."""
-    gaps = _carnivore_gaps(SurveyFolder(spark, data_dir))
+    gaps = _carnivore_gaps(SurveyFolder(sized_for(spark, data_dir), data_dir))
     score = gaps.surplus_pct.alias("count_less_length_large_bodied_carnivores")
     return gaps.select("campaignid", score)
 
 
 def count_greater_length_large_bodied_carnivores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each campaign as ``count_greater_length`` does, on large-bodied carnivores alone."""
-    gaps = _carnivore_gaps(SurveyFolder(spark, data_dir))
+    gaps = _carnivore_gaps(SurveyFolder(sized_for(spark, data_dir), data_dir))
     score = gaps.shortfall_pct.alias("count_greater_length_large_bodied_carnivores")
     return gaps.select("campaignid", score)
 

@@ -6,6 +6,7 @@ import pytest
 
 from shoalmark import session
 from shoalmark.operators import misplacement
+from shoalmark.operators.samples import with_repeats
 from tests.builders import frame, sample
 from tests.support import JOBS, assert_same_rows, executed_plans, run_sql, settings, sql_of
 
@@ -93,3 +94,15 @@ def test_a_release_judges_facts_with_numbered_taxa(spark, run_as_large):
 
 def test_merged_uploads_are_summed_up_with_numbered_taxa(run_as_large):
     assert_sightings_travel_numbered(run_as_large("upload_merge"))
+
+
+def test_copies_are_collapsed_only_where_they_could_crowd_a_task(spark):
+    few, many = (spark.range(n).selectExpr("'u' AS sample_url", "1 AS count") for n in (2, 200_000))
+    assert with_repeats(few).collect() == [("u", 1, 1)] * 2
+    assert with_repeats(many).collect() == [("u", 1, 200_000)]
+
+
+def test_a_scorecard_pairs_counts_and_lengths_in_one_shuffle(run_as_large):
+    plans = run_as_large("campaign_scorecard")
+    assert sum({"sample", "_taxon"} <= key for key in shuffle_keys(plans)) == 1
+    assert_sightings_travel_numbered(plans)
