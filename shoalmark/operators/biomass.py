@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.cluster.scratch import stage
-from shoalmark.functions.missing import is_finite_positive, sum_or_zero
-from shoalmark.operators.abundance import sightings
+from shoalmark.cluster.scratch import stage, stage_all
+from shoalmark.functions.missing import is_finite_positive
 from shoalmark.operators.catalogue import MM_PER_CM, count_exceeded_limits, large_bodied_carnivores
 from shoalmark.operators.joins import join_on, mark_match, stack
+from shoalmark.operators.numbering import TAXON_NUMBER, TaxonNumbers
 from shoalmark.operators.samples import counted_samples, distinct_samples
-from shoalmark.survey import TAXON
 
 _GRAMS_PER_KG = 1000
 
 
 def _mean_weights(measured: DataFrame, name: str, *pool: str) -> DataFrame:
-    return measured.groupBy(*pool, *TAXON).agg((F.sum("grams") / F.sum("fish")).alias(name))
+    return measured.groupBy(*pool, TAXON_NUMBER).agg((F.sum("grams") / F.sum("fish")).alias(name))
 
 
 def sample_biomass(
@@ -37,34 +36,41 @@ def sample_biomass(
     """
     usable = lengths.filter(is_finite_positive("length_mm") & (F.col("number") > 0))
     grams = F.col("number") * factor * F.pow(F.col("length_mm") / MM_PER_CM, exponent)
-    measured = stage(
-        count_exceeded_limits(usable, catalogue)
-        .filter(F.col("limits_exceeded") == 0)
-        .groupBy("sample_url", *TAXON)
-        .agg(F.sum("number").alias("fish"), F.sum(grams).alias("grams"))
+    plausible = count_exceeded_limits(usable, catalogue).filter(F.col("limits_exceeded") == 0)
+    positive = counts.filter(F.col("count") > 0)
+    taxa, sighting = TaxonNumbers(positive), ("sample_url", TAXON_NUMBER)
+    facts = stack(
+        taxa.numbered(positive).select(*sighting, "count"),
+        taxa.numbered(plausible).select(*sighting, "number", grams.alias("grams")),
     )
-    placed = join_on(measured, distinct_samples(metadata, "campaignid"), ["sample_url"], "inner")
-    pools = [
-        measured.select("sample_url", *TAXON, (F.col("grams") / F.col("fish")).alias("own")),
-        _mean_weights(placed, "in_campaign", "campaignid"),
-        _mean_weights(measured, "anywhere"),
-    ]
+    # One aggregation sets each MaxN beside the sample's own measurements.
+    paired = facts.groupBy(*sighting).agg(
+        F.max("count").alias("maxn"), F.sum("number").alias("fish"), F.sum("grams").alias("grams")
+    )
+    campaigns = distinct_samples(metadata, "campaignid").withColumn("is_known", F.lit(True))
+    placed = stage(join_on(paired, campaigns, ["sample_url"], "left"))
 
-    samples = counted_samples(metadata, "campaignid", "status")
-    seen = sightings(samples, counts)
-    for pool in pools:
-        seen = join_on(seen, pool, pool.columns[:-1], "left")
-    seen = mark_match(seen, large_bodied_carnivores(catalogue), TAXON, "is_carnivore")
+    maxn, is_measured = F.col("maxn"), F.col("fish").isNotNull()
+    measured = placed.filter(is_measured)
+    in_campaign = _mean_weights(measured.filter("is_known"), "in_campaign", "campaignid")
+    seen = stack(
+        measured.filter(maxn.isNotNull()).withColumn("own", F.col("grams") / F.col("fish")),
+        join_on(placed.filter(~is_measured), in_campaign, ["campaignid", TAXON_NUMBER], "left"),
+    )
+    carnivores = taxa.numbered(large_bodied_carnivores(catalogue)).select(TAXON_NUMBER)
+    anywhere, carnivores = stage_all(_mean_weights(measured, "anywhere"), carnivores)
+    seen = join_on(seen, anywhere, [TAXON_NUMBER], "left")
+    seen = mark_match(seen, carnivores, [TAXON_NUMBER], "is_carnivore")
 
-    maxn, is_sized = F.col("maxn"), F.col("anywhere").isNotNull()
+    is_sized = F.col("anywhere").isNotNull()
     kilograms = maxn * F.coalesce("own", "in_campaign", "anywhere") / _GRAMS_PER_KG
-    return (
-        stack(seen, samples)
-        .groupBy(*samples.columns)
-        .agg(
-            sum_or_zero(kilograms).alias("biomass_kg"),
-            sum_or_zero(F.when(F.col("is_carnivore"), kilograms)).alias("carnivore_kg"),
-            sum_or_zero(F.when(is_sized & F.col("own").isNull(), maxn)).alias("borrowed_fish"),
-            sum_or_zero(F.when(~is_sized, maxn)).alias("unsized_fish"),
-        )
-    )
+    terms = {
+        "biomass_kg": kilograms,
+        "carnivore_kg": F.when(F.col("is_carnivore"), kilograms),
+        "borrowed_fish": F.when(is_sized & F.col("own").isNull(), maxn),
+        "unsized_fish": F.when(~is_sized, maxn),
+    }
+    sums = seen.groupBy("sample_url").agg(*(F.sum(term).alias(n) for n, term in terms.items()))
+    samples = counted_samples(metadata, "campaignid", "status")
+    zeros = {name: F.coalesce(name, F.lit(0)) for name in terms}
+    return join_on(samples, sums, ["sample_url"], "left").withColumns(zeros)

@@ -106,3 +106,9 @@ def test_a_scorecard_pairs_counts_and_lengths_in_one_shuffle(run_as_large):
     plans = run_as_large("campaign_scorecard")
     assert sum({"sample", "_taxon"} <= key for key in shuffle_keys(plans)) == 1
     assert_sightings_travel_numbered(plans)
+
+
+def test_biomass_meets_a_samples_own_sizes_in_one_shuffle(run_as_large):
+    plans = run_as_large("sample_biomass")
+    assert shuffle_keys(plans).count({"sample_url", "_taxon"}) == 1
+    assert_sightings_travel_numbered(plans)
