@@ -182,7 +182,8 @@ def count_greater_length_large_bodied_carnivores(spark: SparkSession, data_dir:
 
 def length_gaps_with_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score surplus and shortfall of measurements, including taxa only counted or only measured."""
-    return scores.length_gaps(*SurveyFolder(spark, data_dir).survey, include_unmatched=True)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir)
+    return scores.length_gaps(*folder.survey, include_unmatched=True)
 
 
 def length_greater_maximum_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,9 @@ def test_biomass_meets_a_samples_own_sizes_in_one_shuffle(run_as_large):
     plans = run_as_large("sample_biomass")
     assert shuffle_keys(plans).count({"sample_url", "_taxon"}) == 1
     assert_sightings_travel_numbered(plans)
+
+
+def test_unmatched_sightings_need_no_outer_join(run_as_large):
+    plans = run_as_large("length_gaps_with_unmatched")
+    assert "FullOuter" not in plans
+    assert_sightings_travel_numbered(plans)
