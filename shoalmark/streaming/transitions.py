@@ -13,7 +13,8 @@ from operator import add
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -21,6 +22,15 @@ _MERGES = {"sum": add, "max": max}
 _BYTES_COMBINED = 4 * 2**20
 
 
+def _batch_number(rows: pa.Array) -> pa.Array:
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+
+def batch_number() -> Column:
+    """The number of the running micro-batch, which Spark tells only to its tasks."""
+    return F.arrow_udf(_batch_number, "long")(F.lit(True))
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows in tables of a few megabytes, however many rows a task has and however wide."""
     held, size = [], 0
@@ -83,3 +93,30 @@ def transitions(
     return groups.applyInPandasWithState(
         advance, result, "items string", "update", GroupStateTimeout.NoTimeout
     )
+
+
+def maximum_transitions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``transitions`` of one greatest ``value``, for keys too many to call Python for each.
+
+    Spark's own aggregation keeps the values that batches have offered, so the old maximum is that
+    of all batches but the last. Rows are combined where they are read, so a key's state gains at
+    most one offer for every few megabytes of rows that mention it.
+    """
+    narrow = rows.select(*keys, value)
+    combine = partial(_combined, list(keys), {value: "max"})
+    offers = F.col("offers")
+    earlier = F.filter(offers, lambda offer: offer["batch"] < F.col("last"))
+    old, new = F.array_max(earlier[value]), F.array_max(offers[value])
+    moves = (
+        F.struct(side.alias(value), F.lit(sign).alias("sign"))
+        for side, sign in ((old, -1), (new, 1))
+    )
+    return (
+        narrow.mapInArrow(combine, narrow.schema.toNullable())
+        .withColumn("batch", batch_number())
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("batch", value)).alias("offers"), F.max("batch").alias("last"))
+        .filter(~old.eqNullSafe(new))
+        .select(*keys, F.inline(F.array(*moves)))
+        .filter(F.col(value).isNotNull())
+    )

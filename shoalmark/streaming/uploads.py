@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +17,13 @@ from shoalmark.operators.joins import mark_match, stack, without_match
 from shoalmark.sources.schemas import COUNT_UPLOADS, LENGTH_UPLOADS
 from shoalmark.sources.tables import SurveyFolder, read_saved, table_path
 from shoalmark.streaming.runner import catch_up, keep_summary, keep_totals, read_stream
-from shoalmark.streaming.transitions import transitions
+from shoalmark.streaming.transitions import batch_number, transitions
 from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 _ACCEPTED = "accepted"
 _BELOW_ANY_COUNT = -(2**63)
 
 
-def _batch_number(rows: pa.Array) -> pa.Array:
-    """The number of the running micro-batch, which Spark tells only to its tasks."""
-    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
-
-
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
 
@@ -38,7 +31,7 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     before the shuffle, and a row is new as long as all its copies came in one batch.
     """
     return (
-        rows.withColumn("batch", F.arrow_udf(_batch_number, "long")(F.lit(True)))
+        rows.withColumn("batch", batch_number())
         .groupBy(*rows.columns)
         .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .filter("is_new")

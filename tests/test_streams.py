@@ -160,3 +160,8 @@ def test_rows_are_combined_a_few_megabytes_at_a_time():
     rows_at_once = [fish for batch in combined for fish in batch["fish"].to_pylist()]
     assert sum(rows_at_once) == 61 * 1024
     assert max(rows_at_once) <= 8 * 1024
+
+
+def test_metadata_scores_need_no_python_call_per_sample(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", None)
+    assert_matches_sql(spark, "stream_metadata_format", messy_dir)
