@@ -8,6 +8,7 @@ one row, and they are expanded again only where a result lists rows one by one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from shoalmark.functions.geo import is_latitude, is_longitude
 from shoalmark.functions.missing import sum_or_zero
 from shoalmark.functions.numbers import parse_decimal
 from shoalmark.operators.joins import join_on, repeat_rows, stack
+from shoalmark.operators.numbering import TaxonNumbers
 from shoalmark.operators.validation import was_counted, was_measured
-from shoalmark.survey import SAMPLE_NAME
+from shoalmark.survey import SAMPLE_NAME, TAXON
 
 POSITION = ("latitude_dd", "longitude_dd")
 
@@ -82,8 +84,11 @@ def attach_metadata(
 
 
 def attach_sample_keys(facts: DataFrame, metadata: DataFrame) -> DataFrame:
-    """``attach_metadata`` for just the campaign and sample names."""
-    return attach_metadata(facts, metadata, SAMPLE_NAME)
+    """``attach_metadata`` for just the campaign and sample names. Taxa travel as numbers."""
+    attach = partial(attach_metadata, metadata=metadata, columns=SAMPLE_NAME)
+    if not set(TAXON) <= set(facts.columns):
+        return attach(facts)
+    return TaxonNumbers.of_labels(facts).through(facts, attach)
 
 
 def distinct_samples(metadata: DataFrame, *columns: str) -> DataFrame:

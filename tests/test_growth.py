@@ -118,3 +118,8 @@ def test_unmatched_sightings_need_no_outer_join(run_as_large):
     plans = run_as_large("length_gaps_with_unmatched")
     assert "FullOuter" not in plans
     assert_sightings_travel_numbered(plans)
+
+
+def test_facts_get_their_keys_with_numbered_taxa(spark, run_as_large):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_facts_meet_samples_numbered(run_as_large("keyed_fact_tables"))
