@@ -33,7 +33,8 @@ def synthesis_extract(
     include_zeros: bool = False,
 ) -> DataFrame:
     """Save one synthesis' metadata, counts and lengths, and report what was saved per sample."""
-    saved = _extract(SurveyFolder(spark, data_dir), synthesis_id, output_dir, include_zeros)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir)
+    saved = _extract(folder, synthesis_id, output_dir, include_zeros)
     return rows_per_sample(saved.counts, saved.lengths, saved.metadata)
 
 
@@ -45,7 +46,8 @@ def synthesis_extract_with_zeros(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save one synthesis with a zero for every absence, and report what was saved per taxon."""
-    saved = _extract(SurveyFolder(spark, data_dir), synthesis_id, output_dir, include_zeros=True)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir)
+    saved = _extract(folder, synthesis_id, output_dir, include_zeros=True)
     summaries = {
         "count": filled_taxon_summary(saved.counts, "count"),
         "length": filled_taxon_summary(saved.lengths, "number"),

@@ -123,3 +123,9 @@ def test_unmatched_sightings_need_no_outer_join(run_as_large):
 def test_facts_get_their_keys_with_numbered_taxa(spark, run_as_large):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_facts_meet_samples_numbered(run_as_large("keyed_fact_tables"))
+
+
+def test_a_dense_synthesis_is_summed_up_in_more_tasks_as_it_grows(run_as_large):
+    plans = run_as_large("synthesis_extract_with_zeros")
+    tasks = re.findall(r"Exchange hashpartitioning\(family.*, (\d+)\), ENSURE", plans)
+    assert tasks and min(map(int, tasks)) > 4
