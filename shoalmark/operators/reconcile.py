@@ -33,6 +33,7 @@ from shoalmark.operators.validation import (
 from shoalmark.survey import SAMPLE_NAME, SIGHTING, TAXON
 
 _NUMBERED_SIGHTING = (*SAMPLE_NAME, TAXON_NUMBER)
+_TAXA_PER_LIST = 512
 
 
 def _weighted_lengths(metadata: DataFrame, lengths: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -151,9 +152,20 @@ def reconcile_counts(metadata: DataFrame, counts: DataFrame, lengths: DataFrame)
     delivered m times, since the record supplies first the names and then the flags.
     """
     flags = ("successful_count", "successful_length")
-    described = describe_facts(counts, metadata, [*SAMPLE_NAME, *flags])
-    paired = join_on(described, length_totals(metadata, lengths), SIGHTING, "left")
-    return repeat_rows(paired, F.col("copies") * F.col("copies")).select(
+    taxa, taxon = TaxonNumbers(counts), F.col(TAXON_NUMBER)
+    described = describe_facts(taxa.numbered(counts), metadata, [*SAMPLE_NAME, *flags])
+    # Totals are joined in short lists, so that a sample's rows stay together and compress.
+    its_list = F.floor(taxon / _TAXA_PER_LIST).alias("_list")
+    entry = F.struct(taxon, F.struct("stereo_maxn", "number_length"))
+    totals = (
+        _pooled_lengths(metadata, taxa.numbered(lengths))
+        .groupBy(*SAMPLE_NAME, its_list)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_totals"))
+    )
+    own = {name: F.col("_totals")[taxon][name] for name in ("stereo_maxn", "number_length")}
+    listed = join_on(described.select("*", its_list), totals, [*SAMPLE_NAME, "_list"], "left")
+    paired = listed.withColumns(own).drop("_totals")
+    return taxa.named(repeat_rows(paired, F.col("copies") * F.col("copies"))).select(
         "sample_url",
         *SIGHTING,
         "count",

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.operators import reconcile
+from shoalmark.session import sized_for
 from shoalmark.sources.tables import SurveyFolder
 
 
 def length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the fish in the length data per sample and taxon, with and without 3D points."""
-    folder = SurveyFolder(spark, data_dir)
+    folder = SurveyFolder(sized_for(spark, data_dir), data_dir)
     return reconcile.length_totals(folder.metadata, folder.lengths).drop("has_measurements")
 
 
 def count_length_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up every count with its length totals and flags, showing its surplus or shortfall."""
-    return reconcile.reconcile_counts(*SurveyFolder(spark, data_dir).survey)
+    return reconcile.reconcile_counts(*SurveyFolder(sized_for(spark, data_dir), data_dir).survey)
 
 
 def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,7 @@ def test_a_dense_synthesis_is_summed_up_in_more_tasks_as_it_grows(run_as_large):
     plans = run_as_large("synthesis_extract_with_zeros")
     tasks = re.findall(r"Exchange hashpartitioning\(family.*, (\d+)\), ENSURE", plans)
     assert tasks and min(map(int, tasks)) > 4
+
+
+def test_counts_are_reconciled_with_numbered_taxa(run_as_large):
+    assert_sightings_travel_numbered(run_as_large("count_length_reconciliation"))
