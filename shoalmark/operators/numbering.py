@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.cluster.scratch import stage, stage_all
-from shoalmark.operators.joins import join_on, stack
+from shoalmark.operators.joins import join_on, stack, stack_labelled
 from shoalmark.survey import TAXON
 
 TAXON_NUMBER = "_taxon"
@@ -26,6 +27,10 @@ def with_ids(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id())
 
 
+def _labels(facts: DataFrame) -> list[str]:
+    return [name for name in _TAXON_LABELS if name in facts.columns]
+
+
 class TaxonNumbers:
     """A number for each taxon of some facts, to cross shuffles in place of its names.
 
@@ -41,7 +46,19 @@ class TaxonNumbers:
     @classmethod
     def of_labels(cls, facts: DataFrame) -> TaxonNumbers:
         """Numbers that also stand for the code and the display name, if the facts have them."""
-        return cls(facts, by=[name for name in _TAXON_LABELS if name in facts.columns])
+        return cls(facts, by=_labels(facts))
+
+    @classmethod
+    def of_each(cls, *facts: DataFrame) -> list[TaxonNumbers]:
+        """``of_labels`` for each of several tables, in one job."""
+        labelled = {str(at): rows.select(*_labels(rows)) for at, rows in enumerate(facts)}
+        stacked = stack_labelled("_source", labelled)
+        together = cls(stacked, by=stacked.columns)
+        parts = [copy(together) for _ in facts]
+        for part, (source, rows) in zip(parts, labelled.items()):
+            own = together.table.filter(F.col("_source") == source)
+            part.by, part.table = rows.columns, own.select(*rows.columns, TAXON_NUMBER)
+        return parts
 
     def numbered(self, facts: DataFrame) -> DataFrame:
         """The facts of these taxa, with ``TAXON_NUMBER`` in place of the names."""

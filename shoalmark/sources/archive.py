@@ -16,7 +16,7 @@ from shoalmark.operators.joins import stack, with_match, without_match
 from shoalmark.operators.numbering import TaxonNumbers
 from shoalmark.sources.schemas import Table
 from shoalmark.sources.tables import SURVEY_TABLES, empty_table, read_saved, table_path
-from shoalmark.survey import TAXON, Survey
+from shoalmark.survey import Survey
 
 _PARTITION = "synthesis"
 
@@ -51,12 +51,9 @@ def _by_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_PARTITION, _folder_name_column()).hint("rebalance", _PARTITION)
 
 
-def _replacing_folders(rows: DataFrame) -> DataFrameWriter:
+def _replacing_folders(rows: DataFrame, taxa: TaxonNumbers | None = None) -> DataFrameWriter:
     """A writer that replaces the folders of the rows' syntheses, a large one in several tasks."""
-    if set(TAXON) <= set(rows.columns):
-        gathered = TaxonNumbers.of_labels(rows).through(rows, _by_folder)
-    else:
-        gathered = _by_folder(rows)
+    gathered = _by_folder(rows) if taxa is None else taxa.through(rows, _by_folder)
     return (
         gathered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -76,18 +73,21 @@ def synthesis_ids(survey: Survey) -> DataFrame:
     return stack(*(rows.select("synthesis_id") for rows in survey)).distinct()
 
 
-def save_by_synthesis(rows: DataFrame, folder: str, name: str, replaced: DataFrame) -> DataFrame:
+def save_by_synthesis(
+    rows: DataFrame, folder: str, name: str, replaced: DataFrame, taxa: TaxonNumbers | None = None
+) -> DataFrame:
     """Make ``rows`` the only rows of the ``replaced`` syntheses, and read those back.
 
     Each synthesis has a folder, and those of other syntheses stay as they are. An overwrite passes
     over a synthesis that has lost all its rows, so a second job empties all such folders at once.
     Any reader of Parquet then finds exactly the stored rows, and the table's columns even if there
-    are none. If a run stops between the two jobs, the next one completes it.
+    are none. If a run stops between the two jobs, the next one completes it. Given their ``taxa``,
+    facts are shuffled without their names.
     """
     spark, path = rows.sparkSession, table_path(folder, name)
     replaced = replaced.select("synthesis_id")
     is_rerun = files.exists(spark, path)
-    _replacing_folders(rows).parquet(path)
+    _replacing_folders(rows, taxa).parquet(path)
     if is_rerun:
         _empty_folders(without_match(replaced, rows, replaced.columns), path)
     stored = _read(spark, path, rows.schema)
@@ -119,8 +119,9 @@ class SynthesisArchive:
     def store(self, survey: Survey) -> None:
         """Store every synthesis of ``survey`` in place of its earlier rows; others stay."""
         save = partial(save_by_synthesis, folder=self.root, replaced=synthesis_ids(survey))
-        tables = zip(SURVEY_TABLES, survey)
-        concurrently(self.spark, [partial(save, rows, name=table.name) for table, rows in tables])
+        tables = zip(SURVEY_TABLES, survey, [None, *TaxonNumbers.of_each(*survey[1:])])
+        saves = [partial(save, rows, name=table.name, taxa=taxa) for table, rows, taxa in tables]
+        concurrently(self.spark, saves)
 
     def replace(self, synthesis_id: str, survey: Survey) -> None:
         """Store one synthesis of ``survey`` in place of its earlier rows."""
